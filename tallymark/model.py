@@ -233,3 +233,11 @@ IMPORT_ROWS = _incoming(
     **{table.id: ID for table in STRICT.tables},
     **{field.name: TEXT for table in STRICT.tables for field in table.fields if field.type != ID},
 )
+INCOMING = (
+    SCORE_ENTRIES,
+    WEIGHT_CHANGES,
+    CATEGORY_EDITS,
+    ASSIGNMENT_REQUESTS,
+    CURVE_REQUESTS,
+    IMPORT_ROWS,
+)
