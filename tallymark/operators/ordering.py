@@ -140,16 +140,16 @@ def _over_slices(
     )
     piece = ["_group", "_slice"]
     summaries = sliced.groupBy(*piece).agg(
-        *[column.summary.alias(f"_{name}") for name, column in columns.items()]
+        *[column.summary.alias(f"_other_{name}") for name, column in columns.items()]
     )
     across = Window.partitionBy("_group").orderBy("_slice")
     carried = summaries.withColumns(
-        {f"_{name}": column.carried(f"_{name}", across) for name, column in columns.items()}
+        {f"_other_{name}": column.carried(f"_other_{name}", across) for name, column in columns.items()}
     )
     inside = Window.partitionBy(*piece).orderBy("_place")
     return sliced.join(carried, piece).withColumns(
         {
-            name: column.combine(column.within(inside), F.col(f"_{name}"))
+            name: column.combine(column.within(inside), F.col(f"_other_{name}"))
             for name, column in columns.items()
         }
     )
