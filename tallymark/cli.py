@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 
@@ -66,6 +67,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     job = jobs[arguments.job]
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("tallymark").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"tallymark {arguments.job}").getOrCreate()
     try:
         result = job(spark, arguments.data_dir, **_values(job, arguments))

@@ -78,7 +78,7 @@ def midterm_features(book: Book) -> DataFrame:
     work, plans = _course_plans(book)
     early_ratio = F.when(F.col("is_early"), capped_ratio())
     categories = grading.category_totals(
-        grading.marks(book.replace(assignments=work)),
+        grading.marks(book.replace(assignments=work)).repartition(*GRADE_KEY),
         "weight_cents",
         early_count=F.count(early_ratio),
         early_mean=F.avg(early_ratio),

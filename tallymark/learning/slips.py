@@ -47,9 +47,10 @@ def _best_explanation(typed: Column) -> Column:
 def suspicious_entries(entries: DataFrame, book: Book, threshold: float) -> DataFrame:
     """The valid entries at least ``threshold`` spreads away from what the stored scores suggest.
 
-    A zero is how markers record work that was not handed in, so it is never suspicious.
+    A zero is how markers record work that was not handed in, so it is never suspicious and says
+    nothing about how the student usually does.
     """
-    model = Baseline.fit(book.scores, book.assignments)
+    model = Baseline.fit(book.scores.where("score > 0"), book.assignments)
     candidates = valid(screen(entries, book)).where("score > 0")
     cells = candidates.select("entry_id", "assignment_id", "student_id", "score")
     typed = cents("score")

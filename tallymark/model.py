@@ -44,12 +44,16 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose first field is its id."""
+    """A table whose first field is its id.
+
+    ``trace`` lists the columns in which jobs note, beside a row, the request that set it.
+    """
 
     name: str
     fields: tuple[Field, ...]
     unique_key: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
+    trace: tuple[Field, ...] = ()
 
     @property
     def id(self) -> str:
@@ -144,6 +148,7 @@ ASSIGNMENTS = Table(
         _KNOWN_COURSE,
         ForeignKey(("course_id", "category_id"), "categories", "category_course_mismatch"),
     ),
+    trace=(Field("request_id"),),
 )
 SCORES = Table(
     "scores",
@@ -159,6 +164,7 @@ SCORES = Table(
         ForeignKey(("student_id", "course_id"), "enrollments", "not_enrolled"),
         ForeignKey(("assignment_id", "course_id"), "assignments", "score_course_mismatch"),
     ),
+    trace=(Field("entered_at", T.TimestampType()), Field("entry_id"), Field("curved_by", TEXT)),
 )
 
 FLAT_ASSIGNMENTS = replace(

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tallymark import settings
 from tallymark.book import Book
-from tallymark.functions.amounts import cents, int_div
+from tallymark.functions.amounts import cents
 from tallymark.functions.ratios import score_ratio
 from tallymark.operators.grading import GRADE_KEY, marks
-from tallymark.operators.ordering import so_far
-from tallymark.operators.skew import join_summary
+from tallymark.operators.ordering import earlier
+from tallymark.operators.skew import crowded_groups, join_summary
+from tallymark.sources.scratch import materialize
 
 MIN_PAIRS = 3
 MIN_SPREAD = 1e-6
@@ -80,32 +81,28 @@ def moderation_sample(scores: DataFrame, one_in: int, seed: int) -> DataFrame:
     """Exactly one in ``one_in`` of each assignment's scores, rounded up, drawn by a hash of the id.
 
     The scores with the lowest hashes are drawn. A large assignment's hash range is cut into
-    stripes that are numbered separately, and stripes past its quota are never sorted.
+    stripes that are numbered separately, so the scores are shuffled once and evenly.
     """
     limit = settings.max_group_rows(scores.sparkSession)
-    counts = scores.groupBy("assignment_id").agg(F.count("*").alias("score_count"))
+    crowded = materialize(crowded_groups(scores, ["assignment_id"], limit))
     ticket = F.shiftrightunsigned(F.xxhash64("score_id", F.lit(seed)), 11) / float(2**53)
-    stripe_key = ["assignment_id", "stripe"]
-    striped = (
-        join_summary(scores, counts, "assignment_id")
-        .withColumn("ticket", ticket)
-        .withColumn("stripe", F.floor(F.col("ticket") * F.ceil(F.col("score_count") / limit)))
-    )
+    stripe = F.floor(ticket * F.ceil(F.zeroifnull("group_rows") / limit))
+    striped = scores.join(crowded, "assignment_id", "left").withColumn("stripe", stripe)
 
-    stripes = so_far(Window.partitionBy("assignment_id").orderBy("stripe"))
+    stripe_key = ["assignment_id", "stripe"]
+    lower_stripes = earlier(Window.partitionBy("assignment_id").orderBy("stripe"))
     offsets = (
-        striped.where(F.col("score_count") > limit)
+        striped.where(F.isnotnull("group_rows"))
         .groupBy(*stripe_key)
         .agg(F.count("*").alias("size"))
-        .select(*stripe_key, (F.sum("size").over(stripes) - F.col("size")).alias("offset"))
+        .select(*stripe_key, F.sum("size").over(lower_stripes).alias("offset"))
     )
-    quota = int_div(F.col("score_count") + (one_in - 1), one_in)
-    offset = F.coalesce("offset", F.lit(0))
-    place = F.row_number().over(Window.partitionBy(*stripe_key).orderBy("ticket", "score_id"))
+    in_stripe = Window.partitionBy(*stripe_key)
     return (
-        striped.join(offsets, stripe_key, "left")
-        .where(offset < quota)
-        .withColumn("draw_no", offset + place)
-        .where(F.col("draw_no") <= quota)
+        striped.withColumn("place", F.row_number().over(in_stripe.orderBy(ticket, "score_id")))
+        .withColumn("score_count", F.coalesce("group_rows", F.count("*").over(in_stripe)))
+        .join(offsets, stripe_key, "left")
+        .withColumn("draw_no", F.zeroifnull("offset") + F.col("place"))
+        .where((F.col("draw_no") - 1) * one_in < F.col("score_count"))
         .select("assignment_id", "draw_no", "score_count", "score_id", "student_id", "score")
     )

@@ -25,11 +25,11 @@ _AUDIENCE = ["assignment_id", "filters"]
 
 def apply_queue(book: Book, requests: DataFrame) -> DataFrame:
     """The scores that distinct ``requests`` hit: their final value, ``hits`` and ``changed``."""
-    steps = _as_steps(requests, book.assignments)
+    steps = materialize(_as_steps(requests, book.assignments))
     scores = materialize(_with_matching_filters(book, steps))
     audiences = scores.select(*_AUDIENCE).distinct().withColumn("filter", F.explode("filters"))
     hits = fan_out(steps, audiences, ["assignment_id", "filter"], spread_by="curve_id")
-    first_id, last_id = requests.agg(F.min("curve_id"), F.max("curve_id")).first()
+    first_id, last_id = steps.agg(F.min("curve_id"), F.max("curve_id")).first()
     effects = _compose_in_order(hits, first_id or 0, last_id or 0)
 
     new = from_cents(_limit(cents("score"), F.col("step")), POINTS)

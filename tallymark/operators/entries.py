@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from tallymark.book import Book
 from tallymark.model import SCORES
 from tallymark.operators.frames import any_of, flag_matches
-from tallymark.operators.ordering import assign_ids, following, over_groups, position, previous
+from tallymark.operators.ordering import (
+    assign_ids,
+    complete_ids,
+    following,
+    over_groups,
+    position,
+    previous,
+)
 from tallymark.sources.scratch import materialize
 
 SCORE_KEY = list(SCORES.unique_key)
 ENTRY_ORDER = ["entered_at", "entry_id"]
 
-# The columns by which a stored score remembers the entry that set it.
-ENTRY_TRACE = {"entered_at": "timestamp", "entry_id": "bigint"}
-
 
 def _entry_order() -> Column:
     return F.struct(*ENTRY_ORDER)
@@ -63,21 +67,14 @@ def latest(entries: DataFrame) -> DataFrame:
     return winners.select(*SCORE_KEY, "last.*")
 
 
-def overlay(scores: DataFrame, winners: DataFrame) -> DataFrame:
-    """The current values: those of the winning entries, and the stored ones elsewhere."""
-    untouched = scores.join(winners, SCORE_KEY, "left_anti")
-    return untouched.select(*SCORE_KEY, "score").union(winners.select(*SCORE_KEY, "score"))
-
-
 def judge_inserts(entries: DataFrame, book: Book) -> DataFrame:
     """Each ``insert`` entry with its ``outcome`` and, if accepted, its new ``score_id``."""
-    screened = materialize(screen(of_kind(entries, "insert"), book))
+    screened = screen(of_kind(entries, "insert"), book)
+    screened = materialize(flag_matches(screened, book.scores.select(*SCORE_KEY), "is_scored"))
     first_unscored = (
-        valid(screened)
+        valid(screened.where("NOT is_scored"))
         .groupBy(*SCORE_KEY)
         .agg(F.min(_entry_order())["entry_id"].alias("entry_id"))
-        .join(_stored_values(book), SCORE_KEY, "left")
-        .where(F.isnull("score_id"))
     )
     accepted = assign_ids(first_unscored.select("entry_id"), "entry_id", book.scores, "score_id")
     verdict = F.when(F.isnull("score_id"), "duplicate_key").otherwise("accepted")
@@ -124,16 +121,13 @@ def corrected_scores(judged_updates: DataFrame) -> DataFrame:
     return final.where("score <> stored_score").select(*SCORES.columns, *ENTRY_ORDER)
 
 
-def upserted_scores(
-    winners: DataFrame, scores: DataFrame, concerned: DataFrame | None = None
-) -> DataFrame:
+def upserted_scores(winners: DataFrame, traced_scores: DataFrame, ids: DataFrame) -> DataFrame:
     """The score rows to merge for ``winners``, each ``inserted``, ``changed`` or ``unchanged``.
 
-    ``scores`` carries the columns of ``ENTRY_TRACE``. A winner is left out unless it is newer than
-    the entry that set the stored value, so late and repeated deliveries do no harm. If known,
-    ``concerned`` is a part of ``scores`` outside which no winner has a match.
+    A winner is left out unless it is newer than the entry that set the stored value, so late and
+    repeated deliveries do no harm. New rows are numbered from the greatest ``score_id`` in ``ids``.
     """
-    stored = (scores if concerned is None else concerned).select(
+    stored = traced_scores.select(
         *SCORE_KEY, "score_id", F.col("score").alias("stored_score"), _entry_order().alias("set_by")
     )
     status = (
@@ -141,14 +135,12 @@ def upserted_scores(
         .when(F.col("score") != F.col("stored_score"), "changed")
         .otherwise("unchanged")
     )
-    newer = materialize(
+    newer = (
         winners.join(stored, SCORE_KEY, "left")
         .where(F.isnull("set_by.entry_id") | (_entry_order() > F.col("set_by")))
         .select(*SCORES.columns, *ENTRY_ORDER, status.alias("status"))
     )
-    unnumbered = newer.where(F.isnull("score_id")).drop("score_id")
-    inserted = assign_ids(unnumbered, "entry_id", scores, "score_id")
-    return newer.where(F.isnotnull("score_id")).unionByName(inserted)
+    return complete_ids(newer, "entry_id", ids, "score_id")
 
 
 def score_history(entries: DataFrame, book: Book) -> DataFrame:

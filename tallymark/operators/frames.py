@@ -24,6 +24,12 @@ def flag_matches(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     return marked.withColumn(name, F.col(name).isNotNull())
 
 
+def overlay(rows: DataFrame, newer: DataFrame, key: list[str]) -> DataFrame:
+    """``newer``, and the ``rows`` whose key it lacks. Columns that one side lacks are null."""
+    untouched = rows.join(newer, key, "left_anti")
+    return untouched.unionByName(newer, allowMissingColumns=True)
+
+
 def explode_rules(rows: DataFrame, rules: Mapping[str, Column], name: str = "rule") -> DataFrame:
     """One row per row and rule whose condition holds, with the rule's label in ``name``."""
     labels = F.array(*[F.when(broken, label) for label, broken in rules.items()])

@@ -16,18 +16,15 @@ from tallymark.book import Book
 from tallymark.functions.amounts import cents
 from tallymark.functions.ratios import Split, score_ratio
 from tallymark.operators.gate import in_passing_courses
+from tallymark.operators.skew import look_up
 
 GRADE_KEY = ["course_id", "student_id"]
 CATEGORY_KEY = [*GRADE_KEY, "category_id"]
 
 
-def _join_scores(book: Book, assignments: DataFrame) -> DataFrame:
-    return book.scores.drop("course_id").join(assignments, "assignment_id")
-
-
 def marks(book: Book) -> DataFrame:
     """Every score with the columns of its assignment."""
-    return _join_scores(book, book.assignments)
+    return book.scores.drop("course_id").join(book.assignments, "assignment_id")
 
 
 def category_weights(book: Book, gated: bool = True) -> DataFrame:
@@ -39,10 +36,13 @@ def category_weights(book: Book, gated: bool = True) -> DataFrame:
 def weighted_marks(book: Book, weights: DataFrame | None = None) -> DataFrame:
     """The marks in the categories that ``weights`` lists, by default those passing the gate.
 
-    The weights are attached to the assignments first, so the scores are joined only once.
+    The weights are attached to the assignments first, so the scores are joined only once. That
+    join scatters a student's scores, which leaves a partial aggregate nothing to combine. One
+    shuffle by course and student serves all later steps, per category as well as per grade.
     """
     weights = category_weights(book) if weights is None else weights
-    return _join_scores(book, book.assignments.join(weights, "category_id"))
+    assignments = look_up(book.assignments, weights, "category_id")
+    return marks(book.replace(assignments=assignments)).repartition(*GRADE_KEY)
 
 
 def category_totals(marked: DataFrame, *also_by: str, **also: Column) -> DataFrame:
@@ -134,7 +134,6 @@ def mark_shares(book: Book) -> DataFrame:
     scored = F.count("*").over(Window.partitionBy(*CATEGORY_KEY))
     return (
         weighted_marks(book)
-        .repartition(*GRADE_KEY)
         .withColumn("effective_weight", F.col("weight_cents") / (scored * 100))
         .withColumn("grade_points", F.col("effective_weight") * score_ratio())
     )

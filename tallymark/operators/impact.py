@@ -20,7 +20,7 @@ def reweight_impact(book: Book, changes: DataFrame) -> DataFrame:
     """Grades under the stored and the proposed weights, both from one pass over the scores."""
     staging = materialize(weights.stage(changes))
     verdicts = weights.judge_proposals(staging, book.categories)
-    both_weights = (
+    both_weights = materialize(
         weights.replace_weightings(book.categories, staging, verdicts)
         .where(F.col("outcome") == "applied")
         .select("category_id", cents("weight_percentage").alias("new_weight_cents"))

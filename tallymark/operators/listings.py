@@ -14,6 +14,7 @@ from tallymark.model import POINTS, STRICT, Table
 from tallymark.operators.frames import union_all
 from tallymark.operators.grading import GRADE_KEY
 from tallymark.operators.ordering import group_size, over_groups, position
+from tallymark.operators.repeats import with_first_holder
 from tallymark.operators.skew import fan_out, join_summary
 from tallymark.sources.scratch import materialize
 
@@ -35,9 +36,8 @@ def as_text_rows(rows: DataFrame, table: Table, *keep: str) -> DataFrame:
 
 
 def table_contents(book: Book, tables: Sequence[Table] = STRICT.tables) -> DataFrame:
-    """The rows of ``tables`` as text, by table name and id."""
-    rows = union_all(as_text_rows(book.table(table.name), table) for table in tables)
-    return rows.orderBy("table_name", "row_id")
+    """The rows of ``tables`` as text, one table after another and each in id order."""
+    return union_all(as_text_rows(book.table(each.name).orderBy(each.id), each) for each in tables)
 
 
 def score_statistics(scores: DataFrame) -> DataFrame:
@@ -57,11 +57,12 @@ def assignment_stats(book: Book) -> DataFrame:
     )
 
 
-def course_roster(book: Book) -> DataFrame:
-    """Each course's students, numbered by last name, first name and id."""
+def _in_name_order(book: Book, *details: str) -> DataFrame:
+    """The enrollments with the students' names and other ``details``, numbered in each course."""
     members = book.enrollments.join(book.courses, "course_id").join(book.students, "student_id")
+    columns = ["course_id", "course_name", "student_id", "first_name", "last_name", *details]
     return over_groups(
-        members.select("course_id", "course_name", "student_id", "first_name", "last_name", "email"),
+        members.select(*columns),
         ["course_id"],
         [folded("last_name"), folded("first_name"), "student_id"],
         sized_by=book.enrollments,
@@ -69,6 +70,11 @@ def course_roster(book: Book) -> DataFrame:
     )
 
 
+def course_roster(book: Book) -> DataFrame:
+    """Each course's students, numbered by last name, first name and id."""
+    return _in_name_order(book, "email")
+
+
 def sheet_columns(book: Book) -> DataFrame:
     """The assignments with their ``column_no`` on the course's sheet and its ``cell_count``."""
     return over_groups(
@@ -81,23 +87,23 @@ def sheet_columns(book: Book) -> DataFrame:
 
 
 def _sheet_lines(book: Book) -> DataFrame:
-    """The roster with each student's number of ``namesakes`` and the place of the first of them."""
-    name = ["course_id", "last_key", "first_key"]
-    roster = materialize(course_roster(book).drop("email")).withColumns(
-        {"last_key": folded("last_name"), "first_key": folded("first_name")}
-    )
-    shared_names = (
-        roster.groupBy(*name)
-        .agg(F.count("*").alias("namesakes"), F.min("sort_position").alias("first_place"))
-        .where("namesakes > 1")
+    """The roster, with how many ``namesakes`` each student is one of and where the first stands.
+
+    Collated grouping is slow, so it is done once per student and not once per enrollment.
+    """
+    enrolled = book.students.join(book.enrollments, "student_id", "left_semi")
+    students = with_first_holder(enrolled, ["last_name", "first_name"], "student_id")
+    roster = materialize(_in_name_order(book.replace(students=students), "first_holder"))
+    name = ["course_id", "first_holder"]
+    shared_names = roster.groupBy(*name).agg(
+        F.count("*").alias("namesakes"), F.min("sort_position").alias("first_place")
     )
-    lines = join_summary(roster, shared_names, name, "left").withColumns(
+    return join_summary(roster, shared_names.where("namesakes > 1"), name, "left").withColumns(
         {
             "namesakes": F.coalesce("namesakes", F.lit(1)),
             "first_place": F.coalesce("first_place", "sort_position"),
         }
     )
-    return lines.drop("last_key", "first_key")
 
 
 def score_sheet(book: Book) -> DataFrame:

@@ -171,8 +171,20 @@ def number_sorted_files(saved: DataFrame, key: str, name: str) -> DataFrame:
     return located.join(offsets, "_file").select(*saved.columns, number.alias(name))
 
 
+def greatest_id(table: DataFrame, id_column: str) -> DataFrame:
+    """One row with the greatest id in use, or 0."""
+    return table.select(F.zeroifnull(F.max(id_column)).alias(id_column))
+
+
 def assign_ids(rows: DataFrame, order: str, existing: DataFrame, id_column: str) -> DataFrame:
-    """Give ``rows`` the consecutive ids after the greatest in ``existing``, by a unique ``order``."""
+    """Give ``rows``, by their unique ``order``, the ids after the greatest in ``existing``."""
     numbered = number_sorted_files(materialize(rows.orderBy(order)), order, id_column)
-    greatest = existing.select(F.coalesce(F.max(id_column), F.lit(0))).scalar()
-    return numbered.withColumn(id_column, F.col(id_column) + greatest)
+    new_id = F.col(id_column) + greatest_id(existing, id_column).scalar()
+    return numbered.withColumn(id_column, new_id)
+
+
+def complete_ids(rows: DataFrame, order: str, existing: DataFrame, id_column: str) -> DataFrame:
+    """Like ``assign_ids``, for just those ``rows`` whose id is null."""
+    rows = materialize(rows)
+    added = assign_ids(rows.where(F.isnull(id_column)).drop(id_column), order, existing, id_column)
+    return rows.where(F.isnotnull(id_column)).unionByName(added)

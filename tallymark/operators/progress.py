@@ -15,6 +15,7 @@ from tallymark.operators.gate import passing_courses
 from tallymark.operators.grading import CATEGORY_KEY, GRADE_KEY
 from tallymark.operators.ordering import so_far
 from tallymark.operators.skew import join_summary
+from tallymark.sources.scratch import materialize
 
 
 def missing_work(book: Book) -> DataFrame:
@@ -22,7 +23,7 @@ def missing_work(book: Book) -> DataFrame:
 
     Gaps are counted, not listed, so students are never paired with assignments.
     """
-    workload = (
+    workload = materialize(
         book.assignments.groupBy("course_id", "category_id")
         .agg(F.count("*").alias("assigned"))
         .join(grading.category_weights(book), "category_id")
@@ -82,8 +83,7 @@ def grade_progress(book: Book) -> DataFrame:
     A date changes only the categories scored on it, so the grade is the running sum of those
     changes. Undated work sorts first and counts from the start.
     """
-    by_student = grading.weighted_marks(book).repartition(*GRADE_KEY)
-    daily = grading.category_totals(by_student, "weight_cents", "due_date")
+    daily = grading.category_totals(grading.weighted_marks(book), "weight_cents", "due_date")
 
     category = Window.partitionBy(*CATEGORY_KEY).orderBy("due_date")
     total = Split.named("total").map(lambda part: F.sum(part).over(so_far(category)))

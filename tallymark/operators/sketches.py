@@ -11,6 +11,7 @@ from tallymark.book import Book
 from tallymark.functions.ratios import score_ratio
 from tallymark.operators.grading import marks
 from tallymark.operators.ordering import so_far
+from tallymark.operators.skew import look_up
 
 # Quantiles are off by at most 1/1000 in rank.
 QUANTILE_ACCURACY = 1000
@@ -37,7 +38,7 @@ def distinct_students(book: Book) -> DataFrame:
     """Students marked by each department per year and, by merging the years' sketches, to date."""
     offerings = book.courses.withColumn("department", F.lower("department"))
     years = (
-        marks(book.replace(assignments=book.assignments.join(offerings, "course_id")))
+        marks(book.replace(assignments=look_up(book.assignments, offerings, "course_id")))
         .groupBy("department", "course_year")
         .agg(
             F.count("*").alias("score_count"),

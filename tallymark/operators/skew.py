@@ -23,6 +23,15 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` to a table in which ``key`` is unique, and let the planner know that it is.
+
+    Spark otherwise takes the result to be as large as the product of both sides, and in the next
+    join would rather broadcast the scores than their few assignments.
+    """
+    return join_summary(rows, table.dropDuplicates([key]), key)
+
+
 def crowded_groups(rows: DataFrame, group: Sequence[str], limit: int) -> DataFrame:
     """The groups with more than ``limit`` rows, and their sizes in ``group_rows``."""
     sizes = rows.groupBy(*group).agg(F.count("*").alias("group_rows"))
@@ -37,6 +46,7 @@ def fan_out(rows: DataFrame, partners: DataFrame, on: Sequence[str], spread_by:
     copied to each lane.
     """
     spark = rows.sparkSession
+    # With up to as many partners as rows, a lane then stays within the limit for one task.
     lane_rows = isqrt(settings.max_group_rows(spark))
     lane_count = F.least(
         F.ceil(F.col("group_rows") / lane_rows), F.lit(settings.shuffle_partitions(spark))

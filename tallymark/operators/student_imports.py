@@ -9,9 +9,8 @@ from tallymark.functions.parsing import too_long
 from tallymark.functions.text import folded
 from tallymark.model import STUDENTS
 from tallymark.operators.frames import any_of
-from tallymark.operators.ordering import assign_ids
+from tallymark.operators.ordering import complete_ids
 from tallymark.operators.raw_checks import lines_for
-from tallymark.sources.scratch import materialize
 
 
 def screen(import_rows: DataFrame) -> DataFrame:
@@ -36,13 +35,12 @@ def upserted_students(screened: DataFrame, students: DataFrame) -> DataFrame:
     stored = students.select(
         "student_id", F.col("email").alias("stored_email"), name.alias("stored_name")
     )
-    status = F.when(F.isnull("student_id"), "inserted").when(name != F.col("stored_name"), "changed")
-    differing = materialize(
+    is_renamed = name != F.col("stored_name")
+    status = F.when(F.isnull("student_id"), "inserted").when(is_renamed, "changed")
+    differing = (
         winners.join(stored, folded("email") == folded("stored_email"), "left")
         .withColumns({"email": F.coalesce("stored_email", "email"), "status": status})
         .where(F.isnotnull("status"))
         .select(*STUDENTS.columns, "status", "line_id")
     )
-    unnumbered = differing.where(F.isnull("student_id")).drop("student_id")
-    inserted = assign_ids(unnumbered, "line_id", students, "student_id")
-    return differing.where(F.isnotnull("student_id")).unionByName(inserted)
+    return complete_ids(differing, "line_id", students, "student_id").drop("line_id")

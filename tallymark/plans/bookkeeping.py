@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from tallymark.sources.store import Store, Transaction
 RUN_REPORT = "run_report"
 GATE_FAILURES = "gate_failures"
 
+_log = logging.getLogger(__name__)
+
 
 def unhandled(store: Store, queue: str, requests: DataFrame) -> DataFrame:
     """The requests whose id, their first column, is not in the queue's log yet."""
@@ -46,4 +49,5 @@ def report_gate(
     failures = gate.gate_failures(course_ids, categories)
     if stop_on_failure:
         gate.stop_if_any(failures)
-    tx.replace(GATE_FAILURES, failures)
+    if count := tx.replace(GATE_FAILURES, failures).result().count():
+        _log.warning("%d courses fail the gate; see %s in %s", count, GATE_FAILURES, tx.store.root)

@@ -36,7 +36,7 @@ def add_assignments(
         gate.stop_if_any(gate.gate_failures(requested.distinct(), store.book().categories))
     with store.transaction("add_assignments") as tx:
         write_assignments(tx, requests, STRICT)
-    return store.read("assignments").select(*ASSIGNMENTS.columns, "request_id")
+    return store.read("assignments", traced=True)
 
 
 def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

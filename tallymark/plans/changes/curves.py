@@ -14,9 +14,8 @@ from tallymark.model import CURVE_REQUESTS, FLAT_CAP
 from tallymark.operators import curve_queue, curves
 from tallymark.operators.curves import DEFAULT_NAME_PART, DEFAULT_POINTS, Curve
 from tallymark.operators.entries import SCORE_KEY
-from tallymark.operators.frames import flag_matches
+from tallymark.operators.frames import flag_matches, overlay
 from tallymark.plans.bookkeeping import log_verdicts, report_counts, unhandled
-from tallymark.sources.scratch import materialize
 from tallymark.sources.store import Store, Transaction, read_book
 from tallymark.sources.tables import read_table
 
@@ -41,7 +40,7 @@ def _curve_once(store: Store, curve: Curve, assignment_id: int | None, run_id: s
         with store.transaction(step) as tx:
             write_curve(tx, curve, assignment_id)
 
-    scores = store.read("scores", curved_by="string")
+    scores = store.read("scores", traced=True)
     changed = F.col("curved_by").eqNullSafe(step).alias("changed")
     if curve.name_contains is None:
         return scores.select(*_SCORE_IDS, "score", changed)
@@ -131,10 +130,7 @@ def apply_curve_requests(
     with store.transaction("apply_curve_requests") as tx:
         judged = known.select(*requests.columns, outcome)
         applied = log_verdicts(tx, "curve_request", judged, passing=["applied"])
-        hit = materialize(curve_queue.apply_queue(book, applied))
-        tx.merge("scores", hit.where("changed").drop("hits", "changed"), SCORE_KEY)
+        hit = tx.merge("scores", curve_queue.apply_queue(book, applied), SCORE_KEY).result()
         report_counts(tx, hit, rows_matched=F.lit(True), rows_changed=F.col("changed"))
-
-    scores = store.read("scores").select(*_SCORE_IDS, "score")
-    listed = scores.join(hit.select("score_id", "hits", "changed"), "score_id", "left")
-    return listed.fillna({"hits": 0, "changed": False})
+    listed = overlay(book.scores, hit, ["score_id"]).fillna({"hits": 0, "changed": False})
+    return listed.select(*_SCORE_IDS, "score", "hits", "changed")

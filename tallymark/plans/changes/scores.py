@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallymark.model import SCORE_ENTRIES, SCORES
 from tallymark.operators import audits, entries, grading
-from tallymark.operators.entries import ENTRY_ORDER, ENTRY_TRACE, SCORE_KEY
+from tallymark.operators.entries import ENTRY_ORDER, SCORE_KEY
+from tallymark.operators.frames import overlay
 from tallymark.operators.grading import GRADE_KEY
 from tallymark.plans.bookkeeping import log_verdicts, report_counts, unhandled
 from tallymark.sources.store import Store, Transaction, read_book
@@ -54,7 +55,8 @@ def _merge_entries(tx: Transaction, data_dir: str) -> DataFrame:
     invalid = screened.where(F.isnotnull("fault")).withColumnRenamed("fault", "rule")
     tx.merge("score_upsert_quarantine", invalid.distinct(), ["entry_id"])
     winners = entries.latest(entries.valid(screened))
-    upserts = entries.upserted_scores(winners, tx.store.read("scores", **ENTRY_TRACE))
+    stored = tx.store.read("scores", traced=True)
+    upserts = entries.upserted_scores(winners, stored, ids=stored)
     merged = tx.merge("scores", upserts, SCORE_KEY).result()
     status = F.col("status")
     report_counts(tx, merged, rows_inserted=status == "inserted", rows_changed=status == "changed")
@@ -68,10 +70,11 @@ def upsert_scores(spark: SparkSession, data_dir: str, store_dir: str | None = No
     ``score_upsert_quarantine``.
     """
     store = Store(spark, store_dir, source=data_dir)
+    before = store.book().scores
     with store.transaction("upsert_scores") as tx:
         merged = _merge_entries(tx, data_dir)
-    scores = store.book().scores.join(merged.select("score_id", "status"), "score_id", "left")
-    return scores.select(*SCORE_KEY, "score_id", "score", "status").fillna({"status": "unchanged"})
+    after = overlay(before, merged, ["score_id"]).fillna({"status": "unchanged"})
+    return after.select(*SCORE_KEY, "score_id", "score", "status")
 
 
 def regrade_changed_students(
@@ -91,9 +94,9 @@ def regrade_changed_students(
 
     with store.transaction("regrade_changed_students") as tx:
         merged = _merge_entries(tx, data_dir)
-        after = book.replace(scores=entries.overlay(book.scores, merged))
-        touched = merged.select(*GRADE_KEY).distinct()
-        new = tx.merge(GRADES, grading.course_grades(after, only=touched), GRADE_KEY).result()
+        touched = book.scores.join(merged, "student_id", "left_semi")
+        after = book.replace(scores=overlay(touched, merged, ["score_id"]))
+        new = tx.merge(GRADES, grading.course_grades(after, only=merged), GRADE_KEY).result()
     both = new.join(old, GRADE_KEY, "left")
     return both.select(*GRADE_KEY, "old_grade", F.col("final_grade").alias("new_grade"))
 

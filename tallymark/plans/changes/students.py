@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymark.model import IMPORT_ROWS
 from tallymark.operators import student_imports
+from tallymark.operators.frames import overlay
 from tallymark.plans.bookkeeping import report_counts
 from tallymark.sources.store import Store
 from tallymark.sources.tables import read_table
@@ -19,13 +20,13 @@ def upsert_students(spark: SparkSession, data_dir: str, store_dir: str | None =
     are listed in ``student_import_quarantine``.
     """
     store = Store(spark, store_dir, source=data_dir)
+    before = store.book().students
     screened = student_imports.screen(read_table(spark, data_dir, IMPORT_ROWS))
     unusable = screened.where(F.isnotnull("fault")).withColumnRenamed("fault", "rule")
     with store.transaction("upsert_students") as tx:
         tx.replace("student_import_quarantine", unusable.distinct())
-        upserts = student_imports.upserted_students(screened, store.book().students)
+        upserts = student_imports.upserted_students(screened, before)
         merged = tx.merge("students", upserts, ["student_id"]).result()
         inserted = F.col("status") == "inserted"
         report_counts(tx, merged, rows_inserted=inserted, rows_changed=~inserted)
-    listed = store.book().students.join(merged.select("student_id", "status"), "student_id", "left")
-    return listed.fillna({"status": "unchanged"})
+    return overlay(before, merged, ["student_id"]).fillna({"status": "unchanged"})

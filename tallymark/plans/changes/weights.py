@@ -24,10 +24,11 @@ def _read_changes(spark: SparkSession, data_dir: str, course_id: int | None) ->
     return changes if course_id is None else changes.where(F.col("course_id") == course_id)
 
 
-def write_categories(tx: Transaction, categories: DataFrame) -> None:
-    """Store all categories and report how many of them are flagged as ``changed``."""
+def write_categories(tx: Transaction, categories: DataFrame) -> DataFrame:
+    """Store all categories, report how many are flagged as ``changed``, and read them back."""
     written = tx.replace("categories", categories).result()
     report_counts(tx, written, rows_changed=F.col("changed"))
+    return written
 
 
 def _write_staging(tx: Transaction, changes: DataFrame) -> DataFrame:
@@ -36,14 +37,14 @@ def _write_staging(tx: Transaction, changes: DataFrame) -> DataFrame:
     return staging
 
 
-def write_reweighting(tx: Transaction, changes: DataFrame) -> None:
+def write_reweighting(tx: Transaction, changes: DataFrame) -> DataFrame:
     """Stage, preview and judge the proposals, and store the weights of those that pass."""
     categories = tx.store.book().categories
     tx.replace("weight_preview", weights.preview(changes))
     staging = _write_staging(tx, changes)
     verdicts = weights.judge_proposals(staging, categories)
     tx.replace("refused_weight_proposals", verdicts.where(F.col("outcome") != "applied"))
-    write_categories(tx, weights.replace_weightings(categories, staging, verdicts))
+    return write_categories(tx, weights.replace_weightings(categories, staging, verdicts))
 
 
 def stage_weights(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -73,8 +74,8 @@ def reweight_courses(
     """
     store = Store(spark, store_dir, source=data_dir)
     with store.transaction("reweight_courses") as tx:
-        write_reweighting(tx, _read_changes(spark, data_dir, course_id))
-    return store.read("categories").select(*CATEGORIES.columns, "outcome")
+        categories = write_reweighting(tx, _read_changes(spark, data_dir, course_id))
+    return categories.select(*CATEGORIES.columns, "outcome")
 
 
 def update_weights(
@@ -90,8 +91,7 @@ def update_weights(
     verdicts = weights.judge_updates(updates)
     with store.transaction("update_weights") as tx:
         tx.replace("refused_weight_updates", verdicts.where(F.col("outcome") != "applied"))
-        write_categories(tx, weights.apply_updates(updates, verdicts))
-    updated = store.read("categories")
+        updated = write_categories(tx, weights.apply_updates(updates, verdicts))
     return updated.select("category_id", "course_id", "weight_percentage", "outcome")
 
 
@@ -107,9 +107,9 @@ def reweight_by_name(
     Returns all categories afterwards with their course's total, so that odd ones can be seen.
     """
     store = Store(spark, store_dir, source=data_dir)
+    reweighted = weights.set_by_name(store.book().categories, new_weights, course_id)
     with store.transaction("reweight_by_name") as tx:
-        write_categories(tx, weights.set_by_name(store.book().categories, new_weights, course_id))
-    categories = store.read("categories")
+        categories = write_categories(tx, reweighted)
     return join_summary(categories, gate.course_totals(categories), "course_id").select(
         *CATEGORIES.columns, "changed", F.col("total_weight").alias("course_total")
     )
@@ -128,8 +128,7 @@ def set_course_weights(
     with store.transaction("set_course_weights") as tx:
         judged = weights.judge_levelling(edits, categories)
         usable = log_verdicts(tx, "course_weight", judged, passing=["usable"])
-        write_categories(tx, weights.take_last(categories, usable, "course_id"))
-    levelled = store.read("categories")
+        levelled = write_categories(tx, weights.take_last(categories, usable, "course_id"))
     return levelled.select("category_id", "course_id", "weight_percentage", "changed")
 
 

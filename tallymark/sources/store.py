@@ -9,7 +9,8 @@ that are done, which is how a restarted job knows what to skip. A store has one
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 from copy import copy
@@ -18,47 +19,62 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallymark import settings
 from tallymark.book import Book
 from tallymark.concurrency import JobPool
-from tallymark.model import STORED_NAMES, STRICT
+from tallymark.model import STORED_NAMES, STRICT, Field
 from tallymark.sources import files
 from tallymark.sources.tables import table_path
 
-MAX_PATCHES = 8
+# This many appends or merges of equal standing are rewritten as one, so that a table fed by a
+# stream for years still has only a few dozen folders.
+FOLDERS_PER_REWRITE = 8
+
+_log = logging.getLogger(__name__)
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def _types(fields: Iterable[Field]) -> dict[str, str]:
+    return {each.name: each.type.simpleString() for each in fields}
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """Where a table's rows lie. A patch's rows replace all earlier rows with the same key."""
+    """Where a table's rows lie, with the number of appends or merges that each folder holds.
+
+    The rows of a patch take the place of all earlier rows with the same key.
+    """
 
-    columns: dict[str, str] = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
+    columns: dict[str, str]
+    folders: dict[str, int] = field(default_factory=dict)
+    patches: dict[str, int] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
     file_format: str = "parquet"
     version: int = 0
 
-    def scan(self, spark: SparkSession, *folders: str) -> DataFrame:
+    def scan(self, spark: SparkSession, folders: Iterable[str]) -> DataFrame:
         schema = ", ".join(f"`{name}` {type_}" for name, type_ in self.columns.items())
         return spark.read.load(list(folders), self.file_format, schema)
 
-
-def _column_types(schema: T.StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
-
-
-def _patched_rows(spark: SparkSession, layout: _Layout) -> DataFrame:
-    """For each patched key, its rows in the newest patch that has it."""
-    patches = [layout.scan(spark, folder) for folder in layout.patches]
-    if len(patches) == 1:
-        return patches[0]
-    numbered = [rows.withColumn("_patch", F.lit(number)) for number, rows in enumerate(patches)]
-    newest_first = Window.partitionBy(*layout.key).orderBy(F.desc("_patch"))
-    ranked = reduce(DataFrame.union, numbered).withColumn("_age", F.rank().over(newest_first))
-    return ranked.where("_age = 1").drop("_patch", "_age")
+    def newest(
+        self, spark: SparkSession, patches: Iterable[str], within: Narrowing = _everything
+    ) -> DataFrame:
+        """For each key in ``patches``, its rows in the last of them that has it."""
+        numbered = [
+            self.scan(spark, [folder]).withColumn("_patch", F.lit(number))
+            for number, folder in enumerate(patches)
+        ]
+        rows = within(reduce(DataFrame.union, numbered))
+        if len(numbered) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_patch"))
+            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+        return rows.select(*self.columns)
 
 
 class Store:
@@ -84,7 +100,7 @@ class Store:
             self._tables = {name: replace(original[name], version=0) for name in STORED_NAMES}
         else:
             self._tables = {
-                table.name: _Layout(_column_types(table.schema), [table_path(self.root, table)])
+                table.name: _Layout(_types(table.fields), {table_path(self.root, table): 0})
                 for table in STRICT.tables
             }
 
@@ -96,8 +112,8 @@ class Store:
         return name in self._tables
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold the table's rows, oldest first."""
-        return self._tables[name].folders + self._tables[name].patches
+        """The folders that hold the table's rows."""
+        return [*self._tables[name].folders, *self._tables[name].patches]
 
     def is_current(self, name: str, inputs: Sequence[str]) -> bool:
         """Whether a derived table exists and none of its ``inputs`` was written after it."""
@@ -109,27 +125,26 @@ class Store:
         """Whether ``step``, or that batch of it, has been committed."""
         return self._steps.get(step, -1) >= batch
 
-    def read(self, name: str, **optional: str) -> DataFrame:
-        """A table's rows. ``optional`` maps columns to types; they are null where not written."""
+    def read(self, name: str, traced: bool = False, within: Narrowing = _everything) -> DataFrame:
+        """A table's rows; if ``traced``, a stored table's with the columns that say who set them.
+
+        ``within`` picks rows by their key. It is applied before patches are joined in, so that
+        the rest of a large table is never shuffled.
+        """
         layout = self._tables[name]
-        missing = {column: type_ for column, type_ in optional.items() if column not in layout.columns}
-        layout = replace(layout, columns=layout.columns | missing)
-        rows = layout.scan(self.spark, *layout.folders)
-        if not layout.patches:
-            return rows
-        patched_keys = layout.scan(self.spark, *layout.patches).select(*layout.key)
-        untouched = rows.join(patched_keys, layout.key, "left_anti").select(*layout.columns)
-        return untouched.union(_patched_rows(self.spark, layout))
+        if traced:
+            layout = replace(layout, columns=layout.columns | _types(STRICT.table(name).trace))
+        rows = within(layout.scan(self.spark, layout.folders))
+        if layout.patches:
+            patched_keys = within(layout.scan(self.spark, layout.patches))
+            rows = rows.join(patched_keys, layout.key, "left_anti")
+            rows = rows.unionByName(layout.newest(self.spark, layout.patches, within))
+        return rows.select(*layout.columns)
 
     def book(self) -> Book:
-        """The six stored tables as they are now, without the columns that jobs add for tracing."""
+        """The six stored tables as they are now. Flat-profile scores get a null ``course_id``."""
         snapshot = copy(self)
-
-        def open_declared(name: str) -> DataFrame:
-            declared = _column_types(STRICT.table(name).schema)
-            return snapshot.read(name, **declared).select(*declared)
-
-        return Book(open_declared)
+        return Book(lambda name: snapshot.read(name).to(STRICT.table(name).schema))
 
     def create_views(self, *names: str) -> None:
         """Make tables, by default all of them, queryable by name through ``spark.sql``."""
@@ -144,22 +159,21 @@ class Store:
             yield transaction
             written = transaction._finish()
         version = self.version + 1
-        tables = self._tables | {name: replace(new, version=version) for name, new in written.items()}
+        tables = self._tables | {name: replace(written[name], version=version) for name in written}
         steps = self._steps | {step: batch}
         commit = {"version": version, "steps": steps, "tables": tables}
-        files.publish_text(
-            self.spark,
-            f"{self.root}/_commits/{version:012d}.json",
-            json.dumps(commit, default=asdict, indent=1),
-        )
+        path = f"{self.root}/_commits/{version:012d}.json"
+        files.publish_text(self.spark, path, json.dumps(commit, default=asdict, indent=1))
         self.version, self._tables, self._steps = version, tables, steps
+        _log.info("%s wrote %s in %s", step, ", ".join(sorted(written)), self.root)
 
 
 class Transaction:
     """Writes to different tables, run side by side as Spark jobs.
 
-    Each method returns a future of the rows just written, read back from their files. Deriving
-    further tables from it spares computing them twice.
+    Each method returns a future of the rows just written, read back from their files, so nothing
+    derived from them is computed twice. A stored table's rows may carry further columns for that
+    purpose, such as an outcome. They do not become part of the table.
     """
 
     def __init__(self, store: Store, step: str, pool: JobPool):
@@ -173,15 +187,22 @@ class Transaction:
         self, name: str, rows: DataFrame, file_format: str = "parquet"
     ) -> Future[DataFrame]:
         """Make ``rows`` the whole table."""
-        empty = _Layout(file_format=file_format)
-        return self._write(name, rows, empty, lambda new, folder: replace(new, folders=[folder]))
+        declared = STRICT.table(name).columns if name in STORED_NAMES else rows.columns
+        types = dict(rows.dtypes)
+        columns = {column: types[column] for column in declared if column in types}
+        layout = _Layout(columns, file_format=file_format)
+        return self._write(name, rows, layout, lambda new: replace(layout, folders={new: 0}))
 
     def append(self, name: str, rows: DataFrame) -> Future[DataFrame]:
         """Add rows with new keys, creating the table if need be."""
-        old = self.store._tables.get(name, _Layout())
-        return self._write(
-            name, rows, old, lambda new, folder: replace(new, folders=[*old.folders, folder])
-        )
+        if not self.store.has(name):
+            return self.replace(name, rows)
+        old = self.store._tables[name]
+
+        def place(new: str) -> _Layout:
+            return replace(old, folders=self._add_folder(name, old.folders, new, old.scan))
+
+        return self._write(name, rows, old, place)
 
     def merge(self, name: str, rows: DataFrame, key: Sequence[str]) -> Future[DataFrame]:
         """Put ``rows`` in place of those with the same key. Only ``rows`` are written."""
@@ -190,39 +211,48 @@ class Transaction:
         old = self.store._tables[name]
         if old.patches and old.key != list(key):
             raise ValueError(f"{name} is merged by {old.key}, not by {list(key)}")
+        old = replace(old, key=list(key))
 
-        def add_patch(new: _Layout, folder: str) -> _Layout:
-            earlier = old.patches
-            if len(earlier) >= MAX_PATCHES:
-                earlier = [self._save(name, _patched_rows(self.store.spark, old), old)]
-            return replace(new, patches=[*earlier, folder], key=list(key))
+        def place(new: str) -> _Layout:
+            return replace(old, patches=self._add_folder(name, old.patches, new, old.newest))
 
-        return self._write(name, rows, old, add_patch)
-
-    def _save(self, name: str, rows: DataFrame, layout: _Layout) -> str:
-        folder = files.new_folder_name(f"{self.store.root}/{name}", f"v{self.store.version + 1}")
-        rows.write.save(folder, layout.file_format)
-        return folder
+        return self._write(name, rows, old, place)
 
     def _write(
-        self, name: str, rows: DataFrame, old: _Layout, place: Callable[[_Layout, str], _Layout]
+        self, name: str, rows: DataFrame, layout: _Layout, place: Callable[[str], _Layout]
     ) -> Future[DataFrame]:
         if name in self._writes:
             raise ValueError(f"{name} is written twice in one transaction")
-        spark = self.store.spark
-        for column, type_ in _column_types(rows.schema).items():
-            if old.columns.get(column, type_) != type_:
-                rows = rows.withColumn(column, F.col(column).cast(old.columns[column]))
-        columns = _column_types(rows.schema)
+        for column, type_ in rows.dtypes:
+            if layout.columns.get(column, type_) != type_:
+                rows = rows.withColumn(column, F.col(column).cast(layout.columns[column]))
 
         def write() -> DataFrame:
-            folder = self._save(name, rows, old)
-            self._layouts[name] = place(replace(old, columns=old.columns | columns), folder)
-            return replace(old, columns=columns).scan(spark, folder)
+            folder = self._save(name, rows, layout.file_format)
+            self._layouts[name] = place(folder)
+            return self.store.spark.read.load(folder, layout.file_format, rows.schema)
 
         self._writes[name] = self._pool.submit(write)
         return self._writes[name]
 
+    def _save(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
+        folder = files.new_folder_name(f"{self.store.root}/{name}", f"v{self.store.version + 1}")
+        rows.write.save(folder, file_format)
+        return folder
+
+    def _add_folder(
+        self,
+        name: str,
+        folders: dict[str, int],
+        new: str,
+        read_together: Callable[[SparkSession, list[str]], DataFrame],
+    ) -> dict[str, int]:
+        folders, writes = folders | {new: 1}, 1
+        while len(peers := [f for f in folders if folders[f] == writes]) >= FOLDERS_PER_REWRITE:
+            writes = sum(folders.pop(folder) for folder in peers)
+            folders[self._save(name, read_together(self.store.spark, peers))] = writes
+        return folders
+
     def _finish(self) -> dict[str, _Layout]:
         for write in self._writes.values():
             write.result()

@@ -15,7 +15,7 @@ MARKING_SESSIONS = "marking_sessions"
 def _count_once(tx: Transaction, batch: Batch, table: str) -> DataFrame:
     """The entries that ``table`` has not counted yet. Their ids are remembered from now on."""
     counted = f"{table}_counted"
-    new = batch.first_deliveries(tx.store, counted)
+    new = batch.first_deliveries(counted)
     tx.append(counted, new.select("entry_id"))
     return new
 
@@ -23,8 +23,7 @@ def _count_once(tx: Transaction, batch: Batch, table: str) -> DataFrame:
 def _add_days(tx: Transaction, batch: Batch) -> None:
     counts = activity.daily_counts(_count_once(tx, batch, DAILY_ENTRIES))
     if tx.store.has(DAILY_ENTRIES):
-        stored = batch.touching(tx.store.read(DAILY_ENTRIES), "course_id")
-        counts = activity.add_counts(counts, stored)
+        counts = activity.add_counts(counts, batch.related(DAILY_ENTRIES, "course_id"))
     tx.merge(DAILY_ENTRIES, counts, activity.DAY_KEY)
 
 
@@ -40,7 +39,7 @@ def stream_daily_entries(
 def _extend_sessions(tx: Transaction, batch: Batch) -> None:
     spans = activity.bursts(_count_once(tx, batch, MARKING_SESSIONS))
     if tx.store.has(MARKING_SESSIONS):
-        spans = spans.unionByName(batch.touching(tx.store.read(MARKING_SESSIONS), "assignment_id"))
+        spans = spans.unionByName(batch.related(MARKING_SESSIONS, "assignment_id"))
     tx.merge(MARKING_SESSIONS, activity.sessions(spans), ["assignment_id"])
 
 

@@ -14,16 +14,12 @@ _EDIT_LOG = "course_gates_edits"
 
 
 def _refresh_gates(tx: Transaction, batch: Batch) -> None:
-    store, edits = tx.store, batch.rows
-    tx.append(_EDIT_LOG, batch.first_deliveries(store, _EDIT_LOG))
-    if store.has(_EDIT_LOG):
-        edits = edits.unionByName(batch.touching(store.read(_EDIT_LOG), "course_id"))
-    book = store.book()
-    concerned = book.replace(
-        courses=batch.touching(book.courses, "course_id"),
-        categories=batch.touching(book.categories, "course_id"),
-    )
-    tx.merge(COURSE_GATES, gates_after(edits, concerned), ["course_id"])
+    tx.append(_EDIT_LOG, batch.first_deliveries(_EDIT_LOG))
+    edits = batch.rows
+    if tx.store.has(_EDIT_LOG):
+        edits = edits.unionByName(batch.related(_EDIT_LOG, "course_id"))
+    book = batch.book(courses="course_id", categories="course_id")
+    tx.merge(COURSE_GATES, gates_after(edits, book), ["course_id"])
 
 
 def stream_weight_totals(

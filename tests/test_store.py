@@ -46,7 +46,7 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, store_dir):
 
 
 def test_merges_replace_all_rows_of_a_key_and_are_folded(spark, store_dir, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
+    monkeypatch.setattr(store_module, "FOLDERS_PER_REWRITE", 2)
     store = Store(spark, store_dir)
     batches = [
         [(1, "a"), (1, "b"), (2, "a"), (3, "a")],
