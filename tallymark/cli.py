@@ -12,8 +12,7 @@ import logging
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 
-from pyspark.sql import SparkSession
-
+from tallymark import settings
 from tallymark.jobs import Job, all_jobs
 from tallymark.operators.gate import GateError
 from tallymark.streaming.runner import Feed
@@ -69,7 +68,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = jobs[arguments.job]
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallymark").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"tallymark {arguments.job}").getOrCreate()
+    spark = settings.start_session(f"tallymark {arguments.job}")
     try:
         result = job(spark, arguments.data_dir, **_values(job, arguments))
     except GateError as error:

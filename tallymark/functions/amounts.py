@@ -14,7 +14,7 @@ Amount = Decimal | int | float | str
 
 
 def amount_literal(value: Amount, type_: T.DecimalType) -> Column:
-    """A parameter as a decimal. Going through its text keeps 0.1 from being 0.1000000000000000055."""
+    """A parameter as a decimal, read from its text so that the float 0.1 is exactly 0.1."""
     return F.lit(Decimal(str(value))).cast(type_)
 
 

@@ -30,7 +30,7 @@ def score_ratio(score: Column | str = "score") -> Column:
 
 @dataclass(frozen=True)
 class Split:
-    """The number ``units + leftover``, kept in the columns ``<name>_units``, ``<name>_leftover``."""
+    """The number ``units + leftover``, as the columns ``<name>_units`` and ``<name>_leftover``."""
 
     units: Column
     leftover: Column

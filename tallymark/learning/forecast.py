@@ -16,6 +16,7 @@ from tallymark.book import Book
 from tallymark.learning.baseline import capped_ratio
 from tallymark.operators import grading
 from tallymark.operators.grading import GRADE_KEY
+from tallymark.operators.ordering import earlier
 from tallymark.operators.skew import join_summary
 from tallymark.sources.scratch import materialize
 
@@ -44,12 +45,10 @@ def _course_plans(book: Book) -> tuple[DataFrame, DataFrame]:
         F.min("due_date").alias("first_due"), F.max("due_date").alias("last_due")
     )
     is_early = F.datediff("due_date", "first_due") * 2 <= F.datediff("last_due", "first_due")
-    work = materialize(
-        join_summary(book.assignments, spans, "course_id")
-        .join(grading.category_weights(book), "category_id")
-        .withColumn("is_early", is_early.eqNullSafe(True))
-        .drop("assignment_name", "first_due", "last_due")
+    dated = join_summary(book.assignments, spans, "course_id").select(
+        *book.assignments.columns, is_early.eqNullSafe(True).alias("is_early")
     )
+    work = grading.weighted_assignments(dated, grading.category_weights(book))
     weight = F.col("weight_cents") / 100
     plans = (
         work.groupBy("course_id", "category_id", "weight_cents")
@@ -64,21 +63,12 @@ def _course_plans(book: Book) -> tuple[DataFrame, DataFrame]:
     return work, plans.join(book.courses.select("course_id", "course_year"), "course_id")
 
 
-def _past_form(early_percent: Column) -> Column:
-    """How far the student's grades of earlier years lie above this course's early results."""
-    by_year = Window.partitionBy("student_id").orderBy(F.col("course_year").cast("bigint"))
-    past = by_year.rangeBetween(Window.unboundedPreceding, -1)
-    count = F.count("*").over(past)
-    total = F.zeroifnull(F.sum(F.least("final_grade", F.lit(100))).over(past)).cast("double")
-    return (total - count * early_percent) / (count + 2)
-
-
-def midterm_features(book: Book) -> DataFrame:
-    """Per grade with an early score: its year, the true ``final_grade`` and the ``FEATURES``."""
+def _early_results(book: Book) -> DataFrame:
+    """Per grade with an early score: the true grade, the early marks and the course's set-up."""
     work, plans = _course_plans(book)
     early_ratio = F.when(F.col("is_early"), capped_ratio())
     categories = grading.category_totals(
-        grading.marks(book.replace(assignments=work)).repartition(*GRADE_KEY),
+        grading.marks_by_student(book, work),
         "weight_cents",
         early_count=F.count(early_ratio),
         early_mean=F.avg(early_ratio),
@@ -91,26 +81,44 @@ def midterm_features(book: Book) -> DataFrame:
         F.sum(F.col("early_mean") * weight).alias("earned"),
         F.sum(F.when(F.col("early_count") > 0, weight)).alias("started_weight"),
     )
+    return join_summary(students.where("early_count > 0"), plans, "course_id")
+
+
+def _with_past_grades(results: DataFrame) -> DataFrame:
+    """Add the ``past_count`` and ``past_total`` of the student's grades in earlier years."""
+    key = ["student_id", "course_year"]
+    years = results.groupBy(*key).agg(
+        F.count("*").alias("past_count"), F.sum(_capped_grade()).alias("past_total")
+    )
+    past = earlier(Window.partitionBy("student_id").orderBy("course_year"))
+    sums = {name: F.zeroifnull(F.sum(name).over(past)) for name in ("past_count", "past_total")}
+    return results.join(years.withColumns(sums), key)
 
+
+def _capped_grade() -> Column:
+    """The final grade, at most 100, so that a score far above its cap cannot bend a fit."""
+    return F.least(F.col("final_grade").cast("double"), F.lit(100.0))
+
+
+def midterm_features(book: Book) -> DataFrame:
+    """Per grade with an early score: its year, the true ``final_grade`` and the ``FEATURES``."""
     early_mean = F.col("early_total") / F.col("early_count")
     unstarted = F.col("reachable_weight") - F.col("started_weight")
     projected = F.col("earned") + unstarted * early_mean
     early_missing = 1 - F.col("early_count") / F.col("early_work")
+    past_above_early = F.col("past_total") - F.col("past_count") * early_mean * 100
     features = {
         "projected_grade": projected,
         "early_percent": early_mean * 100,
         "early_missing": early_missing,
         "skipped_weight": F.col("early_weight") - F.col("started_weight"),
         "weight_at_stake": unstarted * early_missing,
-        "past_form": _past_form(early_mean * 100),
+        "past_form": past_above_early / (F.col("past_count") + 2),
         "thin_evidence": 1 / F.col("early_count"),
         "thin_projection": projected / F.col("early_count"),
     }
-    return (
-        join_summary(students.where("early_count > 0"), plans, "course_id")
-        .withColumns(features)
-        .select(*GRADE_KEY, "course_year", "final_grade", *FEATURES)
-    )
+    examples = _with_past_grades(materialize(_early_results(book))).withColumns(features)
+    return examples.select(*GRADE_KEY, "course_year", "final_grade", *FEATURES)
 
 
 def _forecast(book: Book, family: str, label: Column, stand_in: Column) -> DataFrame:
@@ -130,9 +138,7 @@ def _forecast(book: Book, family: str, label: Column, stand_in: Column) -> DataF
 
 def predict_final_grades(book: Book) -> DataFrame:
     """The latest year's true and forecast grades, by least squares."""
-    # A score far above its cap must not bend the fit.
-    label = F.least("final_grade", F.lit(100))
-    forecast = _forecast(book, "gaussian", label, stand_in=F.col("projected_grade"))
+    forecast = _forecast(book, "gaussian", _capped_grade(), stand_in=F.col("projected_grade"))
     predicted = F.greatest("prediction", F.lit(0.0))
     return forecast.select(*GRADE_KEY, "final_grade", predicted.alias("predicted_grade"))
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.book import Book
 from tallymark.learning.baseline import Baseline
 from tallymark.operators.entries import SCORE_KEY
-from tallymark.operators.grading import GRADE_KEY, marks
+from tallymark.operators.grading import marks, over_students_work
+from tallymark.operators.ordering import group_size, position
 from tallymark.operators.skew import fan_out
 from tallymark.sources.scratch import materialize
 
@@ -17,11 +18,9 @@ MIN_SCORES_TO_HOLD_OUT = 5
 
 def _with_hold_out(book: Book) -> DataFrame:
     """The scores, with ``held_out`` on the last one of each student who has enough in a course."""
-    student = Window.partitionBy(*GRADE_KEY)
-    newest_first = student.orderBy(F.desc_nulls_last("due_date"), F.desc("assignment_id"))
-    has_enough = F.count("*").over(student) >= MIN_SCORES_TO_HOLD_OUT
-    held_out = (F.row_number().over(newest_first) == 1) & has_enough
-    return marks(book).select(*SCORE_KEY, "score", held_out.alias("held_out"))
+    dated = over_students_work(marks(book), book, ["due_date"], nth=position(), scored=group_size())
+    held_out = (F.col("nth") == F.col("scored")) & (F.col("scored") >= MIN_SCORES_TO_HOLD_OUT)
+    return dated.select(*SCORE_KEY, "score", held_out.alias("held_out"))
 
 
 def _gaps(book: Book) -> DataFrame:

@@ -7,14 +7,16 @@ solve in about a dozen passes over the grades. Every vector is a DataFrame with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallymark.operators.frames import union_all
+from tallymark.operators.ordering import Crowding, group_size, group_total, over_groups
 from tallymark.sources.scratch import materialize
 
 MAX_ITERATIONS = 1000
 
-_VECTORS = ["diagonal", "row_sum", "effect", "residual", "direction", "direction_image"]
+_VECTORS = ["grade_count", "row_sum", "effect", "residual", "direction", "direction_image"]
 
 
 def adjusted_means(grades: DataFrame, penalty: float, tolerance: float) -> DataFrame:
@@ -24,44 +26,51 @@ def adjusted_means(grades: DataFrame, penalty: float, tolerance: float) -> DataF
     )
     mean = grades.agg(F.avg("grade")).first()[0] or 0.0
     centred = grades.withColumn("grade", F.col("grade") - mean)
-    fitted = centred.join(_solve(centred, penalty, tolerance), "course_id")
-
-    def report(entity: str, effect: Column) -> DataFrame:
-        key = [F.lit(entity).alias("entity"), F.col(f"{entity}_id").alias("entity_id")]
-        return fitted.groupBy(*key).agg(
-            F.count("*").alias("grade_count"), (effect + mean).alias("adjusted_mean")
+    courses = _solve(centred, penalty, tolerance)
+    own_effect = F.sum(F.col("grade") - F.col("effect")) / (F.count("*") + penalty)
+    students = (
+        centred.join(courses, "course_id")
+        .groupBy("student_id")
+        .agg(F.count("*").alias("grade_count"), own_effect.alias("effect"))
+    )
+    return union_all(
+        effects.select(
+            F.lit(entity).alias("entity"),
+            F.col(f"{entity}_id").alias("entity_id"),
+            "grade_count",
+            (F.col("effect") + mean).alias("adjusted_mean"),
         )
-
-    student_effect = F.sum(F.col("grade") - F.col("effect")) / (F.count("*") + penalty)
-    return report("student", student_effect).union(report("course", F.max("effect")))
+        for entity, effects in {"student": students, "course": courses}.items()
+    )
 
 
-def _absorbed(value: Column, penalty: float) -> Column:
-    """The effect that a student would take if ``value`` were all there is to explain."""
-    record = Window.partitionBy("student_id")
-    return F.sum(value).over(record) / (F.count("*").over(record) + penalty)
+def _with_absorbed(
+    grades: DataFrame, crowding: Crowding, penalty: float, **values: Column
+) -> DataFrame:
+    """For each value, add the effect its student would take if it were all there is to explain."""
+    totals = {name: group_total(value) for name, value in values.items()}
+    sums = over_groups(grades, ["student_id"], ["course_id"], crowding, n=group_size(), **totals)
+    return sums.withColumns({name: F.col(name) / (F.col("n") + penalty) for name in values})
 
 
-def _starting_point(centred: DataFrame, penalty: float) -> DataFrame:
-    shares = centred.select(
-        "course_id",
-        (F.col("grade") - _absorbed(F.col("grade"), penalty)).alias("unexplained"),
-        (1 - _absorbed(F.lit(1), penalty)).alias("kept"),
-    )
+def _starting_point(centred: DataFrame, crowding: Crowding, penalty: float) -> DataFrame:
+    shares = _with_absorbed(centred, crowding, penalty, of_grade=F.col("grade"), of_one=F.lit(1))
     return shares.groupBy("course_id").agg(
-        (F.count("*") + penalty).alias("diagonal"),
-        (F.sum("kept") + penalty).alias("row_sum"),
-        F.sum("unexplained").alias("residual"),
+        F.count("*").alias("grade_count"),
+        (F.sum(1 - F.col("of_one")) + penalty).alias("row_sum"),
+        F.sum(F.col("grade") - F.col("of_grade")).alias("residual"),
         *[F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_image")],
     )
 
 
-def _with_image(state: DataFrame, centred: DataFrame, penalty: float) -> DataFrame:
+def _with_image(
+    state: DataFrame, centred: DataFrame, crowding: Crowding, penalty: float
+) -> DataFrame:
     """Add the preconditioned residual as ``probe``, and the system applied to it as ``image``."""
-    probe = F.col("residual") / F.col("diagonal")
-    absorbed = centred.join(state.select("course_id", probe.alias("probe")), "course_id").select(
-        "course_id", _absorbed(F.col("probe"), penalty).alias("absorbed")
-    )
+    probe = F.col("residual") / (F.col("grade_count") + penalty)
+    probed = centred.join(state.select("course_id", probe.alias("probe")), "course_id")
+    shares = _with_absorbed(probed, crowding, penalty, absorbed=F.col("probe"))
+    absorbed = shares.select("course_id", "absorbed")
     return (
         absorbed.unionByName(state, allowMissingColumns=True)
         .groupBy("course_id")
@@ -76,12 +85,13 @@ def _solve(centred: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     The system's inverse has no negative entry, so no effect is further from its optimum than the
     greatest residual divided by its row sum. That is the stopping test.
     """
-    state = materialize(_starting_point(centred, penalty))
+    crowding = Crowding.count(centred, "student_id")
+    state = materialize(_starting_point(centred, crowding, penalty))
     last_fit = last_step = None
     for _ in range(MAX_ITERATIONS):
         sums = Observation()
         state = materialize(
-            _with_image(state, centred, penalty).observe(
+            _with_image(state, centred, crowding, penalty).observe(
                 sums,
                 F.sum(F.col("residual") * F.col("probe")).alias("fit"),
                 F.sum(F.col("image") * F.col("probe")).alias("curvature"),
@@ -90,7 +100,7 @@ def _solve(centred: DataFrame, penalty: float, tolerance: float) -> DataFrame:
         )
         fit, curvature, error = (sums.get.get(name) for name in ("fit", "curvature", "error"))
         if error is None or error <= tolerance:
-            return state.select("course_id", "effect")
+            return state.select("course_id", "grade_count", "effect")
 
         carry = fit / last_fit if last_fit else 0.0
         step = fit / (curvature - (carry * fit / last_step if last_step else 0.0))

@@ -10,21 +10,14 @@ from tallymark.functions.amounts import cents, from_cents, int_div
 from tallymark.learning.baseline import Baseline
 from tallymark.model import POINTS
 from tallymark.operators.entries import screen, valid
+from tallymark.operators.skew import drop_copies
 
 # Even a student with identical results so far is allowed this much spread, as a ratio.
 MIN_SPREAD = 0.02
 # A slip explains an entry if undoing it lands within this many spreads of the expectation.
 EXPLAINED_WITHIN = 2.0
-
-
-def _intended_values(typed: Column) -> dict[str, Column]:
-    """For each kind of slip, the hundredths that the marker would have meant; null if none."""
-    tens, ones = int_div(typed, 1000) % 10, int_div(typed, 100) % 10
-    return {
-        "digit_dropped": typed * 10,
-        "digit_added": int_div(typed, 10),
-        "digits_swapped": F.when(typed >= 1000, typed + (ones - tens) * 900),
-    }
+# Markers give quarter points, so ten times a typed value is known only to within five of these.
+MARKING_STEP_CENTS = 25
 
 
 def _deviation(hundredths: Column) -> Column:
@@ -33,14 +26,24 @@ def _deviation(hundredths: Column) -> Column:
     return (hundredths / cents("max_points") - F.col("expected")) / spread
 
 
+def _intended_values(typed: Column) -> dict[str, tuple[Column, int]]:
+    """For each kind of slip, the hundredths that the marker would have meant, give or take."""
+    tens, ones = int_div(typed, 1000) % 10, int_div(typed, 100) % 10
+    return {
+        "digit_dropped": (typed * 10, 5 * MARKING_STEP_CENTS),
+        "digit_added": (int_div(typed, 10), 0),
+        "digits_swapped": (F.when(typed >= 1000, typed + (ones - tens) * 900), 0),
+    }
+
+
 def _best_explanation(typed: Column) -> Column:
     """The slip whose intended value fits best, if any fits."""
-    fits = []
-    for slip, intended in _intended_values(typed).items():
-        miss = F.abs(_deviation(intended))
-        plausible = (intended <= cents("max_points")) & (miss <= EXPLAINED_WITHIN)
-        fit = F.struct(miss.alias("miss"), F.lit(slip).alias("slip"), intended.alias("intended"))
-        fits.append(F.when(plausible, fit))
+    cap, fits = cents("max_points"), []
+    for slip, (value, margin) in _intended_values(typed).items():
+        miss = F.greatest(_deviation(value - margin), -_deviation(value + margin))
+        intended = F.least(value, cap).alias("intended")
+        fit = F.struct(miss.alias("miss"), F.lit(slip).alias("slip"), intended)
+        fits.append(F.when((value - margin <= cap) & (miss <= EXPLAINED_WITHIN), fit))
     return F.least(*fits)
 
 
@@ -54,7 +57,7 @@ def suspicious_entries(entries: DataFrame, book: Book, threshold: float) -> Data
     candidates = valid(screen(entries, book)).where("score > 0")
     cells = candidates.select("entry_id", "assignment_id", "student_id", "score")
     typed = cents("score")
-    return (
+    flagged = (
         model.expect(cells)
         .withColumn("deviation", _deviation(typed))
         .where(F.abs("deviation") >= threshold)
@@ -66,5 +69,5 @@ def suspicious_entries(entries: DataFrame, book: Book, threshold: float) -> Data
             F.coalesce("best.slip", F.lit("unexplained")).alias("likely_slip"),
             from_cents(F.col("best.intended"), POINTS).alias("suggested_score"),
         )
-        .distinct()
     )
+    return drop_copies(flagged, "entry_id")

@@ -11,8 +11,8 @@ from tallymark import settings
 from tallymark.book import Book
 from tallymark.functions.amounts import cents
 from tallymark.functions.ratios import score_ratio
-from tallymark.operators.grading import GRADE_KEY, marks
-from tallymark.operators.ordering import earlier
+from tallymark.operators.grading import GRADE_KEY, marks, over_students_work
+from tallymark.operators.ordering import earlier, group_size, group_total
 from tallymark.operators.skew import crowded_groups, join_summary
 from tallymark.sources.scratch import materialize
 
@@ -24,16 +24,14 @@ FENCE_WIDTH = 1.5
 
 def assignment_discrimination(book: Book) -> DataFrame:
     """The correlation of each assignment's results with its students' other work in the course."""
-    student = Window.partitionBy(*GRADE_KEY)
-    others = F.try_divide(F.sum("own").over(student) - F.col("own"), F.count("*").over(student) - 1)
+    ratios = marks(book).select(*GRADE_KEY, "assignment_id", score_ratio().alias("own"))
     own_spread, other_spread = F.stddev_pop("own"), F.stddev_pop("others")
     correlation = F.try_divide(F.covar_pop("own", "others"), own_spread * other_spread)
     measurable = (F.count("*") >= MIN_PAIRS) & (F.least(own_spread, other_spread) >= MIN_SPREAD)
     return (
-        marks(book)
-        .withColumn("own", score_ratio())
-        .withColumn("others", others)
-        .where(F.isnotnull("others"))
+        over_students_work(ratios, book, total=group_total(F.col("own")), scored=group_size())
+        .where("scored > 1")
+        .withColumn("others", (F.col("total") - F.col("own")) / (F.col("scored") - 1))
         .groupBy("assignment_id", "course_id")
         .agg(
             F.count("*").alias("pairs"),
@@ -81,15 +79,16 @@ def moderation_sample(scores: DataFrame, one_in: int, seed: int) -> DataFrame:
     """Exactly one in ``one_in`` of each assignment's scores, rounded up, drawn by a hash of the id.
 
     The scores with the lowest hashes are drawn. A large assignment's hash range is cut into
-    stripes that are numbered separately, so the scores are shuffled once and evenly.
+    stripes that are numbered separately, and then offset by the sizes of the stripes below.
     """
     limit = settings.max_group_rows(scores.sparkSession)
     crowded = materialize(crowded_groups(scores, ["assignment_id"], limit))
     ticket = F.shiftrightunsigned(F.xxhash64("score_id", F.lit(seed)), 11) / float(2**53)
     stripe = F.floor(ticket * F.ceil(F.zeroifnull("group_rows") / limit))
-    striped = scores.join(crowded, "assignment_id", "left").withColumn("stripe", stripe)
-
     stripe_key = ["assignment_id", "stripe"]
+    sized = scores.join(crowded, "assignment_id", "left")
+    striped = sized.withColumn("stripe", stripe).repartition(*stripe_key)
+
     lower_stripes = earlier(Window.partitionBy("assignment_id").orderBy("stripe"))
     offsets = (
         striped.where(F.isnotnull("group_rows"))

@@ -17,7 +17,7 @@ from tallymark.sources.scratch import materialize
 
 
 def apply_defaults(requests: DataFrame) -> DataFrame:
-    """Fill an omitted ``max_points`` and type ``due_date``, keeping its text in ``due_date_text``."""
+    """Fill an omitted ``max_points`` and type ``due_date``; ``due_date_text`` keeps its text."""
     return requests.withColumns(
         {
             "max_points": F.coalesce("max_points", F.lit(DEFAULT_MAX_POINTS).cast(POINTS)),
@@ -55,10 +55,11 @@ def judge_requests(requests: DataFrame, book: Book, profile: Profile) -> DataFra
     screened = materialize(_screen(apply_defaults(requests.distinct()), book, profile))
     claims = screened.where(F.isnull("fault")).select("course_id", "assignment_name", "request_id")
     in_use = book.assignments.select("course_id", "assignment_name")
+    is_free = F.every(F.isnotnull("request_id"))
     first_for_a_free_name = (
         claims.unionByName(in_use, allowMissingColumns=True)
         .groupBy("course_id", folded("assignment_name"))
-        .agg(F.min("request_id").alias("request_id"), F.every(F.isnotnull("request_id")).alias("free"))
+        .agg(F.min("request_id").alias("request_id"), is_free.alias("free"))
         .where("free")
         .select("request_id")
     )

@@ -122,12 +122,15 @@ def judge_updates(edits: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def gates_after(edits: DataFrame | None, book: Book) -> DataFrame:
-    """Each course's totals and gate status after edits of all three kinds, or before any."""
+def gates_before(book: Book) -> DataFrame:
+    """Each course's totals and gate status before any edit."""
     totals = totals_of(book.courses.select("course_id"), book.categories)
-    if edits is None:
-        return totals.withColumns({"edits_accepted": F.lit(0).cast("bigint"), "gate": gate_status()})
+    return totals.withColumns({"edits_accepted": F.lit(0).cast("bigint"), "gate": gate_status()})
 
+
+def gates_after(edits: DataFrame, book: Book) -> DataFrame:
+    """Each course's totals and gate status after edits of all three kinds."""
+    totals = totals_of(book.courses.select("course_id"), book.categories)
     moves = union_all(
         [
             _insert_moves(_of_kind(edits, "insert"), book.categories),

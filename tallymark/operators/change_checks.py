@@ -21,7 +21,7 @@ def overweight_inserts(edits: DataFrame, categories: DataFrame) -> DataFrame:
     """The new categories at which a course is above 100, if all offered before them go in too."""
     inserts = _complete(edits, "insert", "course_id", "weight_percentage").distinct()
     offered = running_total(cents("weight_percentage"))
-    running = over_groups(inserts, ["course_id"], ["edit_id"], sized_by=edits, offered=offered)
+    running = over_groups(inserts, ["course_id"], ["edit_id"], offered=offered)
     total = from_cents(F.zeroifnull(cents("total_weight")) + F.col("offered"))
     return (
         join_summary(running, course_totals(categories), "course_id", "left")

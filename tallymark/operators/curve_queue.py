@@ -78,12 +78,13 @@ def _with_matching_filters(book: Book, steps: DataFrame) -> DataFrame:
     """
     used = steps.select("assignment_id", "filter").distinct()
     by_name = used.where(F.col("filter") != _EVERYONE)
-    texts = by_name.select("filter").distinct()
+    texts = by_name.select("filter").distinct().withColumn("part", folded("filter"))
     matching_names = (
         book.students.select("last_name")
         .distinct()
         .withColumn("part", F.explode(substrings(F.col("last_name"))))
-        .join(texts, folded("part") == folded("filter"))
+        .withColumn("part", folded("part"))
+        .join(texts, "part")
         .select("last_name", "filter")
         .distinct()
     )
@@ -97,7 +98,7 @@ def _with_matching_filters(book: Book, steps: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("filter")).alias("matched"))
     )
     filters = F.array_prepend(F.coalesce("matched", F.array()), _EVERYONE)
-    return scores.join(matched, "score_id", "left").select(*scores.columns, filters.alias("filters"))
+    return scores.join(matched, "score_id", "left").withColumn("filters", filters).drop("matched")
 
 
 def _compose_in_order(hits: DataFrame, first_id: int, last_id: int) -> DataFrame:

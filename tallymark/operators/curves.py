@@ -51,7 +51,7 @@ def apply_curve(book: Book, curve: Curve) -> DataFrame:
     """All scores after the curve, with ``changed`` true where the value really differs."""
     scores, old = book.scores, F.col("score")
     if curve.cap is None:
-        scores = scores.join(book.assignments.select("assignment_id", "max_points"), "assignment_id")
+        scores = scores.join(book.assignments.drop("course_id"), "assignment_id")
         new = curved(old, curve.points)
     else:
         new = curved(old, curve.points, amount_literal(curve.cap, POINTS))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.book import Book
-from tallymark.functions.amounts import rounded_mean
+from tallymark.functions.amounts import cents, rounded_mean, rounded_quotient
 from tallymark.model import TOTAL
-from tallymark.operators.standings import offered_grades
+from tallymark.operators.grading import course_grades
+from tallymark.operators.standings import offered_grades, offerings
 
 
 def department_rollup(book: Book) -> DataFrame:
@@ -32,13 +33,18 @@ def department_rollup(book: Book) -> DataFrame:
 
 def offering_trends(book: Book) -> DataFrame:
     """Each catalogue course's yearly average, and its change since the last year it was graded."""
+    per_course = (
+        course_grades(book)
+        .groupBy("course_id")
+        .agg(F.count("*").alias("grades"), F.sum(cents("final_grade")).alias("total"))
+    )
     years = (
-        offered_grades(book)
+        per_course.join(offerings(book), "course_id")
         .groupBy("department", "course_number", "course_year")
         .agg(
-            F.count_distinct("course_id").alias("offerings"),
-            F.count("*").alias("grade_count"),
-            rounded_mean("final_grade").alias("average_grade"),
+            F.count("*").alias("offerings"),
+            F.sum("grades").alias("grade_count"),
+            rounded_quotient(F.sum("total"), F.sum("grades")).alias("average_grade"),
         )
     )
     history = Window.partitionBy("department", "course_number").orderBy("course_year")

@@ -61,7 +61,7 @@ def replay(edits: DataFrame) -> DataFrame:
     if crowded.isEmpty():
         return _replay_whole(edits)
     short = join_summary(edits, crowded, "course_id", "left_anti")
-    long = join_summary(edits, crowded, "course_id", "left_semi")
+    long = materialize(join_summary(edits, crowded, "course_id", "left_semi"))
     return _replay_whole(short).union(_replay_in_chunks(long, limit))
 
 
@@ -153,7 +153,7 @@ def _with_implied_starts(scanned: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
-                "implied_size": F.col("size") + F.sum("added").over(so_far(course)) - F.col("added"),
+                "implied_size": F.col("size") + F.zeroifnull(F.sum("added").over(earlier(course))),
                 "last_levelling": F.max("levelling").over(earlier(course)),
             }
         )

@@ -9,6 +9,7 @@ from tallymark.book import Book
 from tallymark.model import SCORES
 from tallymark.operators.frames import any_of, flag_matches
 from tallymark.operators.ordering import (
+    Crowding,
     assign_ids,
     complete_ids,
     following,
@@ -16,6 +17,7 @@ from tallymark.operators.ordering import (
     position,
     previous,
 )
+from tallymark.operators.skew import drop_copies
 from tallymark.sources.scratch import materialize
 
 SCORE_KEY = list(SCORES.unique_key)
@@ -94,7 +96,7 @@ def judge_updates(entries: DataFrame, book: Book) -> DataFrame:
         screened.join(_stored_values(book), SCORE_KEY, "left"),
         SCORE_KEY,
         ENTRY_ORDER,
-        sized_by=entries,
+        Crowding.count(entries, *SCORE_KEY),
         last_entered=previous(F.when(F.isnull("fault"), F.col("score"))),
     )
     before = F.when(F.isnotnull("score_id"), F.coalesce("last_entered", "stored_score"))
@@ -148,9 +150,14 @@ def score_history(entries: DataFrame, book: Book) -> DataFrame:
 
     Only entries pass through the windows. The far larger stored table is just joined.
     """
-    entered = valid(screen(entries, book)).distinct().join(_stored_values(book), SCORE_KEY, "left")
+    crowding = Crowding.count(entries, *SCORE_KEY)
+    entered = drop_copies(valid(screen(entries, book)), "entry_id")
     ordered = over_groups(
-        entered, SCORE_KEY, ENTRY_ORDER, sized_by=entries, last_entered=previous(F.col("score"))
+        entered.join(_stored_values(book), SCORE_KEY, "left"),
+        SCORE_KEY,
+        ENTRY_ORDER,
+        crowding,
+        last_entered=previous(F.col("score")),
     )
     changes = ordered.where(~F.col("score").eqNullSafe(F.coalesce("last_entered", "stored_score")))
     versions = materialize(
@@ -158,7 +165,7 @@ def score_history(entries: DataFrame, book: Book) -> DataFrame:
             changes.select(*SCORE_KEY, *ENTRY_ORDER, "score", "score_id"),
             SCORE_KEY,
             ENTRY_ORDER,
-            sized_by=entries,
+            crowding,
             change_no=position(),
             valid_to=following(F.col("entered_at")),
         )

@@ -9,14 +9,18 @@ Everything here is keyed by course *and* student, so a large course is never one
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.book import Book
 from tallymark.functions.amounts import cents
 from tallymark.functions.ratios import Split, score_ratio
 from tallymark.operators.gate import in_passing_courses
-from tallymark.operators.skew import look_up
+from tallymark.operators.ordering import Crowding, WindowColumn, group_size, over_groups, position
+from tallymark.operators.skew import join_summary
+from tallymark.sources.scratch import materialize
 
 GRADE_KEY = ["course_id", "student_id"]
 CATEGORY_KEY = [*GRADE_KEY, "category_id"]
@@ -33,18 +37,30 @@ def category_weights(book: Book, gated: bool = True) -> DataFrame:
     return categories.select("category_id", cents("weight_percentage").alias("weight_cents"))
 
 
-def weighted_marks(book: Book, weights: DataFrame | None = None) -> DataFrame:
-    """The marks in the categories that ``weights`` lists, by default those passing the gate.
+def weighted_assignments(assignments: DataFrame, weights: DataFrame) -> DataFrame:
+    """The assignments of the categories that ``weights`` lists, with its columns.
 
-    The weights are attached to the assignments first, so the scores are joined only once. That
-    join scatters a student's scores, which leaves a partial aggregate nothing to combine. One
-    shuffle by course and student serves all later steps, per category as well as per grade.
+    They are written out so that the planner knows their size. It takes a join's result to be as
+    large as the product of its sides, and would sooner broadcast the scores.
+    """
+    return materialize(join_summary(assignments.drop("assignment_name"), weights, "category_id"))
+
+
+def marks_by_student(book: Book, assignments: DataFrame) -> DataFrame:
+    """The scores on ``assignments``, partitioned by course and student.
+
+    The join scatters a student's scores, which leaves a partial aggregate nothing to combine.
+    This one shuffle serves all later steps, per category as well as per grade.
     """
-    weights = category_weights(book) if weights is None else weights
-    assignments = look_up(book.assignments, weights, "category_id")
     return marks(book.replace(assignments=assignments)).repartition(*GRADE_KEY)
 
 
+def weighted_marks(book: Book, weights: DataFrame | None = None) -> DataFrame:
+    """The marks in the categories that ``weights`` lists, by default those passing the gate."""
+    weights = category_weights(book) if weights is None else weights
+    return marks_by_student(book, weighted_assignments(book.assignments, weights))
+
+
 def category_totals(marked: DataFrame, *also_by: str, **also: Column) -> DataFrame:
     """Per student and category: how many are ``scored``, their ``total`` and ``lowest`` ratio.
 
@@ -115,25 +131,30 @@ def category_averages(book: Book) -> DataFrame:
     )
 
 
+def over_students_work(
+    marked: DataFrame, book: Book, order: Sequence[Column | str] = (), **columns: WindowColumn
+) -> DataFrame:
+    """Add window ``columns`` over each student's marks in a course, by ``order`` and then id."""
+    crowding = Crowding.count(book.assignments, "course_id")
+    return over_groups(marked, GRADE_KEY, [*order, "assignment_id"], crowding, **columns)
+
+
 def ranked_scores(book: Book) -> DataFrame:
     """Each score's rank among the student's in its category; rank 1 is the one to be dropped."""
-    category = Window.partitionBy(*CATEGORY_KEY)
-    rank = F.row_number().over(category.orderBy(score_ratio(), "assignment_id"))
-    return marks(book).select(
-        *CATEGORY_KEY,
-        "assignment_id",
-        "score",
-        "max_points",
-        rank.cast("bigint").alias("score_rank"),
-        F.count("*").over(category).alias("assignment_count"),
+    return over_groups(
+        marks(book).select(*CATEGORY_KEY, "assignment_id", "score", "max_points"),
+        CATEGORY_KEY,
+        [score_ratio(), "assignment_id"],
+        Crowding.count(book.assignments, "category_id"),
+        score_rank=position(),
+        assignment_count=group_size(),
     )
 
 
 def mark_shares(book: Book) -> DataFrame:
     """The graded marks with their ``effective_weight`` and the ``grade_points`` that they earn."""
-    scored = F.count("*").over(Window.partitionBy(*CATEGORY_KEY))
-    return (
-        weighted_marks(book)
-        .withColumn("effective_weight", F.col("weight_cents") / (scored * 100))
-        .withColumn("grade_points", F.col("effective_weight") * score_ratio())
-    )
+    crowding = Crowding.count(book.assignments, "category_id")
+    marked = weighted_marks(book)
+    counted = over_groups(marked, CATEGORY_KEY, ["assignment_id"], crowding, scored=group_size())
+    weight = F.col("weight_cents") / (F.col("scored") * 100)
+    return counted.withColumns({"effective_weight": weight, "grade_points": weight * score_ratio()})

@@ -28,16 +28,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     with the logarithm of a component's size, even for a chain.
     """
     while True:
-        links = materialize(_contract_blocks(links))
+        links = materialize(_collapse_blocks(links))
         if _are_stars(links):
             return links.select("node", F.col("parent").alias("component"))
         links = materialize(_small_star(materialize(_large_star(links))))
 
 
-def _contract_blocks(links: DataFrame) -> DataFrame:
+def _collapse_blocks(links: DataFrame) -> DataFrame:
     """Replace each block of links by stars that connect the same nodes."""
 
-    def contract(block: pd.DataFrame) -> pd.DataFrame:
+    def to_stars(block: pd.DataFrame) -> pd.DataFrame:
         parents: dict[int, int] = {}
 
         def root(node: int) -> int:
@@ -61,7 +61,7 @@ def _contract_blocks(links: DataFrame) -> DataFrame:
         .withColumn("block", F.pmod(F.xxhash64("node", "parent"), "blocks"))
         .repartition("part", "block")
         .groupBy("part", "block")
-        .applyInPandas(contract, "part bigint, node bigint, parent bigint")
+        .applyInPandas(to_stars, "part bigint, node bigint, parent bigint")
     )
 
 

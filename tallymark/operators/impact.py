@@ -12,7 +12,7 @@ from tallymark.model import TOTAL
 from tallymark.operators import grading, weights
 from tallymark.operators.curves import curved
 from tallymark.operators.grading import GRADE_KEY
-from tallymark.operators.ordering import so_far
+from tallymark.operators.ordering import group_total, so_far
 from tallymark.sources.scratch import materialize
 
 
@@ -20,7 +20,7 @@ def reweight_impact(book: Book, changes: DataFrame) -> DataFrame:
     """Grades under the stored and the proposed weights, both from one pass over the scores."""
     staging = materialize(weights.stage(changes))
     verdicts = weights.judge_proposals(staging, book.categories)
-    both_weights = materialize(
+    both_weights = (
         weights.replace_weightings(book.categories, staging, verdicts)
         .where(F.col("outcome") == "applied")
         .select("category_id", cents("weight_percentage").alias("new_weight_cents"))
@@ -43,11 +43,11 @@ def curve_impact(book: Book, points: Amount) -> DataFrame:
 
     A grade is linear in each score, so one pass covers every assignment's what-if.
     """
+    shares = grading.mark_shares(book)
     new_score = curved(F.col("score"), points)
     gain = F.col("effective_weight") * (score_ratio(new_score) - score_ratio())
     return (
-        grading.mark_shares(book)
-        .withColumn("grade", F.sum("grade_points").over(Window.partitionBy(*GRADE_KEY)))
+        grading.over_students_work(shares, book, grade=group_total(F.col("grade_points")))
         .groupBy("assignment_id", "course_id")
         .agg(
             F.count("*").alias("students_scored"),

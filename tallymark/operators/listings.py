@@ -13,7 +13,7 @@ from tallymark.functions.text import folded
 from tallymark.model import POINTS, STRICT, Table
 from tallymark.operators.frames import union_all
 from tallymark.operators.grading import GRADE_KEY
-from tallymark.operators.ordering import group_size, over_groups, position
+from tallymark.operators.ordering import Crowding, group_size, over_groups, position
 from tallymark.operators.repeats import with_first_holder
 from tallymark.operators.skew import fan_out, join_summary
 from tallymark.sources.scratch import materialize
@@ -65,7 +65,7 @@ def _in_name_order(book: Book, *details: str) -> DataFrame:
         members.select(*columns),
         ["course_id"],
         [folded("last_name"), folded("first_name"), "student_id"],
-        sized_by=book.enrollments,
+        Crowding.count(book.enrollments, "course_id"),
         sort_position=position(),
     )
 

@@ -6,7 +6,6 @@ one summary row per slice carries counts and boundary values over to the group's
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -66,15 +65,20 @@ def position() -> WindowColumn:
     return running_total(F.lit(1))
 
 
-def group_size() -> WindowColumn:
+def group_total(value: Column) -> WindowColumn:
+    """The sum of a non-null ``value`` over the whole group."""
     return WindowColumn(
-        within=lambda rows: F.count("*").over(_whole(rows)),
-        summary=F.count("*"),
-        carried=lambda size, slices: F.sum(size).over(_whole(slices)) - F.col(size),
-        combine=_add,
+        within=lambda rows: F.sum(value).over(_whole(rows)),
+        summary=F.sum(value),
+        carried=lambda total, slices: F.sum(total).over(_whole(slices)),
+        combine=lambda own, carried: carried,
     )
 
 
+def group_size() -> WindowColumn:
+    return group_total(F.lit(1))
+
+
 def previous(value: Column) -> WindowColumn:
     """The last non-null ``value`` before this row."""
     return WindowColumn(
@@ -95,61 +99,72 @@ def following(value: Column) -> WindowColumn:
     )
 
 
+@dataclass(frozen=True)
+class Crowding:
+    """Which values of ``key`` have too many rows for one task: ``groups``, or ``None`` if none."""
+
+    key: Sequence[str]
+    groups: DataFrame | None
+
+    @classmethod
+    def count(cls, rows: DataFrame, *key: str) -> Crowding:
+        groups = crowded_groups(rows, key, settings.max_group_rows(rows.sparkSession))
+        return cls(key, groups if groups.count() else None)
+
+
 def over_groups(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[Column | str],
-    *,
-    sized_by: DataFrame | None = None,
+    crowding: Crowding | None = None,
     **columns: WindowColumn,
 ) -> DataFrame:
     """Add window ``columns`` over each group, whose rows ``order`` must tell apart.
 
-    Group sizes are counted first, and only groups over the limit pay for being sliced. They are
-    counted on ``sized_by`` if given: any cheaper frame whose groups are at least as large.
+    Sizes are counted first, and only crowded groups pay for being sliced. ``crowding`` may come
+    from any cheaper table that bounds them, by all or some of the group's columns: a student has
+    no more scores in a course than the course has assignments.
     """
-    spark = rows.sparkSession
-    limit = settings.max_group_rows(spark)
-    crowded = crowded_groups(rows if sized_by is None else sized_by, group, limit)
-    crowded_rows = crowded.agg(F.sum("group_rows")).first()[0]
+    crowding = crowding or Crowding.count(rows, *group)
     window = Window.partitionBy(*group).orderBy(*order)
     unsliced = {name: column.within(window) for name, column in columns.items()}
-    if not crowded_rows:
+    if crowding.groups is None:
         return rows.withColumns(unsliced)
 
     # As a struct, a key that contains a null still matches itself in a join.
-    key = F.struct(*group).alias("_group")
-    marked = materialize(
-        join_summary(rows.select("*", key), crowded.select(key, "group_rows"), "_group", "left")
-    )
-    slices = min(math.ceil(crowded_rows / limit), settings.shuffle_partitions(spark))
+    key = F.struct(*crowding.key).alias("_key")
+    sizes = crowding.groups.select(key, "group_rows")
+    marked = materialize(join_summary(rows.select("*", key), sizes, "_key", "left").drop("_key"))
     small = marked.where(F.isnull("group_rows")).withColumns(unsliced)
-    large = _over_slices(marked.where(F.isnotnull("group_rows")), order, slices, columns)
+    large = marked.where(F.isnotnull("group_rows")).withColumn("_group", F.struct(*group))
     wanted = [*rows.columns, *columns]
-    return small.select(*wanted).union(large.select(*wanted))
+    return small.select(*wanted).union(_over_slices(large, order, columns).select(*wanted))
 
 
 def _over_slices(
-    rows: DataFrame, order: Sequence[Column | str], slices: int, columns: dict[str, WindowColumn]
+    rows: DataFrame, order: Sequence[Column | str], columns: dict[str, WindowColumn]
 ) -> DataFrame:
+    spark = rows.sparkSession
+    slices = rows.count() // settings.max_group_rows(spark) + 1
     # Range borders are sampled anew on every evaluation, so the slices are fixed on disk.
     sliced = materialize(
-        rows.repartitionByRange(slices, "_group", *order)
+        rows.repartitionByRange(min(slices, settings.shuffle_partitions(spark)), "_group", *order)
         .sortWithinPartitions("_group", *order)
         .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
     piece = ["_group", "_slice"]
+    others = {name: f"_carried_{name}" for name in columns}
     summaries = sliced.groupBy(*piece).agg(
-        *[column.summary.alias(f"_other_{name}") for name, column in columns.items()]
+        *[column.summary.alias(others[name]) for name, column in columns.items()]
     )
     across = Window.partitionBy("_group").orderBy("_slice")
     carried = summaries.withColumns(
-        {f"_other_{name}": column.carried(f"_other_{name}", across) for name, column in columns.items()}
+        {others[name]: column.carried(others[name], across) for name, column in columns.items()}
     )
     inside = Window.partitionBy(*piece).orderBy("_place")
     return sliced.join(carried, piece).withColumns(
         {
-            name: column.combine(column.within(inside), F.col(f"_other_{name}"))
+            name: column.combine(column.within(inside), F.col(others[name]))
             for name, column in columns.items()
         }
     )

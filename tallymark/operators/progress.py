@@ -15,7 +15,6 @@ from tallymark.operators.gate import passing_courses
 from tallymark.operators.grading import CATEGORY_KEY, GRADE_KEY
 from tallymark.operators.ordering import so_far
 from tallymark.operators.skew import join_summary
-from tallymark.sources.scratch import materialize
 
 
 def missing_work(book: Book) -> DataFrame:
@@ -23,7 +22,7 @@ def missing_work(book: Book) -> DataFrame:
 
     Gaps are counted, not listed, so students are never paired with assignments.
     """
-    workload = materialize(
+    workload = (
         book.assignments.groupBy("course_id", "category_id")
         .agg(F.count("*").alias("assigned"))
         .join(grading.category_weights(book), "category_id")

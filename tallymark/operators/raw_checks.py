@@ -138,10 +138,8 @@ def fill_missing_ids(import_rows: DataFrame) -> DataFrame:
     lines = _own_ids(import_rows)
     # One row for each of the six tables.
     greatest = F.broadcast(lines.groupBy("target_table").agg(F.max("row_id").alias("greatest")))
-    unnumbered = lines.where(F.isnull("row_id"))
-    numbered = over_groups(
-        unnumbered.distinct(), ["target_table"], ["line_id"], sized_by=unnumbered, number=position()
-    )
+    unnumbered = lines.where(F.isnull("row_id")).distinct()
+    numbered = over_groups(unnumbered, ["target_table"], ["line_id"], number=position())
     new_id = F.coalesce("greatest", F.lit(0)) + F.col("number")
     assigned = numbered.join(greatest, "target_table").select(
         *_LINE, new_id.alias("row_id"), F.lit(True).alias("assigned")

@@ -21,9 +21,9 @@ def with_first_holder(
 ) -> DataFrame:
     """Add the lowest ``order`` that holds the row's key, if several different ones do.
 
-    Text in the key ignores case and accents, and a key with a null equals no other. Only ``holders``,
-    by default all rows, can hold a key. Just the repeated keys are joined back, and there are
-    usually few.
+    Text in the key ignores case and accents, and a key with a null equals no other. Only
+    ``holders``, by default all rows, can hold a key. Just the repeated keys are joined back, and
+    there are usually few.
     """
     parts = {
         f"_{column}": folded(column) if rows.schema[column].dataType == TEXT else F.col(column)

@@ -1,5 +1,5 @@
 -- Adds the fractions in terms(item, numerator, denominator), given in hundredths, over each
--- item's common denominator, and rounds the exact total half up.
+-- item's common denominator, with the exact total rounded half up.
 SELECT item,
        CAST((2 * sum(numerator * (common // denominator)) + common) // (2 * common) AS BIGINT)
            * 0.01 AS total

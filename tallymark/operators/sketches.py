@@ -11,7 +11,8 @@ from tallymark.book import Book
 from tallymark.functions.ratios import score_ratio
 from tallymark.operators.grading import marks
 from tallymark.operators.ordering import so_far
-from tallymark.operators.skew import look_up
+from tallymark.operators.standings import offerings
+from tallymark.sources.scratch import materialize
 
 # Quantiles are off by at most 1/1000 in rank.
 QUANTILE_ACCURACY = 1000
@@ -36,9 +37,10 @@ def score_quantiles(book: Book) -> DataFrame:
 
 def distinct_students(book: Book) -> DataFrame:
     """Students marked by each department per year and, by merging the years' sketches, to date."""
-    offerings = book.courses.withColumn("department", F.lower("department"))
+    work = book.assignments.join(offerings(book), "course_id")
+    labels = materialize(work.select("assignment_id", "department", "course_year"))
     years = (
-        marks(book.replace(assignments=look_up(book.assignments, offerings, "course_id")))
+        book.scores.join(labels, "assignment_id")
         .groupBy("department", "course_year")
         .agg(
             F.count("*").alias("score_count"),

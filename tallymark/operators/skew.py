@@ -23,13 +23,13 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Join ``rows`` to a table in which ``key`` is unique, and let the planner know that it is.
+def drop_copies(joined: DataFrame, receipt_id: str) -> DataFrame:
+    """Remove repeated deliveries from the result of a join on other columns than ``receipt_id``.
 
-    Spark otherwise takes the result to be as large as the product of both sides, and in the next
-    join would rather broadcast the scores than their few assignments.
+    ``distinct()`` would run in the join's own partitions, and to spare it a shuffle adaptive
+    execution would leave the join's hot key unsplit.
     """
-    return join_summary(rows, table.dropDuplicates([key]), key)
+    return joined.dropDuplicates([receipt_id])
 
 
 def crowded_groups(rows: DataFrame, group: Sequence[str], limit: int) -> DataFrame:

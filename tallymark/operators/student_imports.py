@@ -24,21 +24,22 @@ def screen(import_rows: DataFrame) -> DataFrame:
 
 def upserted_students(screened: DataFrame, students: DataFrame) -> DataFrame:
     """The student rows to merge, each ``inserted`` or ``changed``. An email's last line wins."""
+    email_key = folded("email").alias("email_key")
     last_line = F.max(F.struct("line_id", "first_name", "last_name", "email"))
     winners = (
         screened.where(F.isnull("fault"))
-        .groupBy(folded("email"))
+        .groupBy(email_key)
         .agg(last_line.alias("line"))
-        .select("line.*")
+        .select("email_key", "line.*")
     )
     name = F.struct("first_name", "last_name")
     stored = students.select(
-        "student_id", F.col("email").alias("stored_email"), name.alias("stored_name")
+        email_key, "student_id", F.col("email").alias("stored_email"), name.alias("stored_name")
     )
     is_renamed = name != F.col("stored_name")
     status = F.when(F.isnull("student_id"), "inserted").when(is_renamed, "changed")
     differing = (
-        winners.join(stored, folded("email") == folded("stored_email"), "left")
+        winners.join(stored, "email_key", "left")
         .withColumns({"email": F.coalesce("stored_email", "email"), "status": status})
         .where(F.isnotnull("status"))
         .select(*STUDENTS.columns, "status", "line_id")

@@ -42,8 +42,9 @@ def _set_weight(categories: DataFrame, new_weight: Column) -> DataFrame:
 def _apply_verdicts(categories: DataFrame, verdicts: DataFrame, new_weight: Column) -> DataFrame:
     """Set ``new_weight`` in the courses whose outcome is ``applied``."""
     outcomes = verdicts.select("course_id", "outcome")
-    judged = join_summary(categories, outcomes, "course_id", "left").fillna({"outcome": "untouched"})
-    return _set_weight(judged, F.when(F.col("outcome") == "applied", new_weight))
+    judged = join_summary(categories, outcomes, "course_id", "left")
+    updated = _set_weight(judged, F.when(F.col("outcome") == "applied", new_weight))
+    return updated.fillna({"outcome": "untouched"})
 
 
 def stage(changes: DataFrame) -> DataFrame:

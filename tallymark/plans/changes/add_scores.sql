@@ -1,8 +1,7 @@
 WITH outcomes AS (
     SELECT entry_id, assignment_id, student_id,
-           coalesce(fault,
-                    if(s.score_id IS NULL AND row_number() OVER pair = 1, 'accepted', 'duplicate_key'))
-               AS outcome
+           coalesce(fault, if(s.score_id IS NULL AND row_number() OVER pair = 1,
+                              'accepted', 'duplicate_key')) AS outcome
     FROM ($screened_entries)
     LEFT JOIN scores s USING (student_id, assignment_id)
     WHERE kind = 'insert'

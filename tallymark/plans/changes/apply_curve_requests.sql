@@ -11,7 +11,7 @@ WITH queues AS (
 curved AS (
     SELECT score_id, hits,
            list_reduce(shifts,
-                       lambda value, shift: least(greatest(value + shift, 0), (max_points * 100)::BIGINT),
+                       lambda x, shift: least(greatest(x + shift, 0), (max_points * 100)::BIGINT),
                        (score * 100)::BIGINT) * 0.01 AS final
     FROM queues
     JOIN scores USING (score_id)

@@ -10,6 +10,7 @@ from tallymark.operators import audits, entries, grading
 from tallymark.operators.entries import ENTRY_ORDER, SCORE_KEY
 from tallymark.operators.frames import overlay
 from tallymark.operators.grading import GRADE_KEY
+from tallymark.operators.skew import drop_copies
 from tallymark.plans.bookkeeping import log_verdicts, report_counts, unhandled
 from tallymark.sources.store import Store, Transaction, read_book
 from tallymark.sources.tables import read_table
@@ -53,7 +54,7 @@ def _merge_entries(tx: Transaction, data_dir: str) -> DataFrame:
     offered = read_table(tx.store.spark, data_dir, SCORE_ENTRIES)
     screened = entries.screen(offered, tx.store.book())
     invalid = screened.where(F.isnotnull("fault")).withColumnRenamed("fault", "rule")
-    tx.merge("score_upsert_quarantine", invalid.distinct(), ["entry_id"])
+    tx.merge("score_upsert_quarantine", drop_copies(invalid, "entry_id"), ["entry_id"])
     winners = entries.latest(entries.valid(screened))
     stored = tx.store.read("scores", traced=True)
     upserts = entries.upserted_scores(winners, stored, ids=stored)

@@ -21,7 +21,7 @@ replay AS (
            ids, if(judged = 'accepted', proposed, weights)
     FROM (
         SELECT o.*, ids, weights,
-               list_transform(weights, lambda old, i: if(ids[i] = category_id, weight_percentage, old))
+               list_transform(weights, lambda w, i: if(ids[i] = category_id, weight_percentage, w))
                    AS proposed
         FROM replay r
         JOIN offered o ON o.own_course = r.own_course AND o.turn = r.turn + 1

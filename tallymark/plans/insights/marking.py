@@ -29,7 +29,7 @@ def moderation_sample(
 
 
 def suspicious_score_entries(
-    spark: SparkSession, data_dir: str, threshold: float = 3.0
+    spark: SparkSession, data_dir: str, threshold: float = 4.0
 ) -> DataFrame:
     """Valid entries far from what the class and the student usually score.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.model import CATEGORY_EDITS, SCORE_ENTRIES
 from tallymark.operators import change_checks
+from tallymark.operators.skew import drop_copies
 from tallymark.sources.store import read_book
 from tallymark.sources.tables import read_table
 
@@ -36,14 +37,15 @@ def check_score_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score entries whose assignment is not in the course that they name."""
     entries = read_table(spark, data_dir, SCORE_ENTRIES)
     faulty = change_checks.wrong_course(entries, read_book(spark, data_dir).assignments)
-    return faulty.select("entry_id", "assignment_id", "course_id").distinct()
+    return drop_copies(faulty, "entry_id").select("entry_id", "assignment_id", "course_id")
 
 
 def check_score_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score entries, in the right course, that are above their assignment's maximum."""
     entries = read_table(spark, data_dir, SCORE_ENTRIES)
     faulty = change_checks.over_cap(entries, read_book(spark, data_dir).assignments)
-    return faulty.select("entry_id", "assignment_id", "score", "max_points").distinct()
+    listed = faulty.select("entry_id", "assignment_id", "score", "max_points")
+    return drop_copies(listed, "entry_id")
 
 
 def check_score_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,9 +55,7 @@ def recreate_and_load(store: Store, import_rows: DataFrame, profile: Profile) ->
 
         outcomes = union_all(_outcomes(judged[table.name], table) for table in profile.tables)
         outcomes = outcomes.unionByName(_strays(import_rows), allowMissingColumns=True)
-        refused = outcomes.where(F.col("outcome") != "loaded")
-        rules = refused.select("line_id", F.col("outcome").alias("rule"))
-        tx.replace("load_quarantine", import_rows.join(rules, "line_id").distinct())
+        tx.replace("load_quarantine", _refused_lines(import_rows, outcomes))
         if profile.cross_row_rules:
             bare = loaded.courses.join(gate.course_totals(loaded.categories), "course_id", "anti")
             tx.replace("courses_without_categories", bare)
@@ -80,26 +78,45 @@ def _strays(import_rows: DataFrame) -> DataFrame:
     return unknown.select("line_id", target, F.lit("unknown_table").alias("outcome")).distinct()
 
 
-def rebuild_and_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Recreate the six tables from ``import_rows`` under every strict rule.
+def _refused_lines(import_rows: DataFrame, outcomes: DataFrame) -> DataFrame:
+    refused = outcomes.where(F.col("outcome") != "loaded")
+    lines = import_rows.join(refused.select("line_id", F.col("outcome").alias("rule")), "line_id")
+    # The extra shuffle lets adaptive execution split a line with very many copies in the join.
+    return lines.hint("rebalance").distinct()
+
+
+def _start_over(store: Store, data_dir: str, profile: Profile, only: str | None) -> DataFrame:
+    if only == "create":
+        create_tables(store, profile)
+        created = [(name, *column) for name in STORED_NAMES for column in store.read(name).dtypes]
+        return store.spark.createDataFrame(created, ["table_name", "column_name", "column_type"])
+    if only not in (None, "load"):
+        raise ValueError(f"only must be 'create' or 'load', not {only!r}.")
+    load = load_tables if only else recreate_and_load
+    return load(store, read_table(store.spark, data_dir, IMPORT_ROWS), profile)
+
+
+def rebuild_and_load(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, only: str | None = None
+) -> DataFrame:
+    """Recreate the six tables and load ``import_rows`` into them under every strict rule.
 
     Returns each line's outcome and the amount stored for it. Refused lines go, whole, to
     ``load_quarantine``, and courses that cannot be graded yet to ``courses_without_categories``.
+    ``only="create"`` just makes the empty tables and lists their columns, and ``only="load"``
+    just fills them.
     """
-    import_rows = read_table(spark, data_dir, IMPORT_ROWS)
-    return recreate_and_load(Store(spark, store_dir), import_rows, STRICT)
+    return _start_over(Store(spark, store_dir), data_dir, STRICT, only)
 
 
 def flat_rebuild_and_load(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, only: str | None = None
 ) -> DataFrame:
-    """Recreate the six tables under the flat rules: no enrollment needed, no points above 100.
+    """Recreate and load the tables under the flat rules: no enrollment needed, nothing above 100.
 
-    Returns each line's outcome and the amount stored for it. Refused lines go, whole, to
-    ``load_quarantine``.
+    The result and the options are those of ``rebuild_and_load``.
     """
-    import_rows = read_table(spark, data_dir, IMPORT_ROWS)
-    return recreate_and_load(Store(spark, store_dir), import_rows, FLAT)
+    return _start_over(Store(spark, store_dir), data_dir, FLAT, only)
 
 
 def assign_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:

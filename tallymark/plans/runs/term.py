@@ -9,10 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.book import Book
+from tallymark.concurrency import side_by_side
 from tallymark.model import ASSIGNMENT_REQUESTS, FLAT, FLAT_CAP, STRICT, WEIGHT_CHANGES
 from tallymark.operators import grading, listings, weights
 from tallymark.operators.curves import DEFAULT_NAME_PART, Curve
@@ -27,15 +30,19 @@ from tallymark.sources.tables import read_table
 
 @dataclass(frozen=True)
 class Task:
-    """A step of the run, and the table in which its result can be read afterwards."""
+    """A step of the run, and the table in which its result can be read afterwards.
+
+    Neighbouring tasks of one ``group`` run side by side and are committed together.
+    """
 
     name: str
     result: str
     write: Callable[[Transaction], object]
+    group: str | None = None
 
 
 def _report(name: str, build: Callable[[Book], DataFrame]) -> Task:
-    return Task(name, name, lambda tx: tx.replace(name, build(tx.store.book())))
+    return Task(name, name, lambda tx: tx.replace(name, build(tx.store.book())), group="reports")
 
 
 _REPORTS = (
@@ -63,6 +70,10 @@ def _write_gated_grades(tx: Transaction, stop_on_failure: bool) -> None:
     tx.replace("final_grades", grading.named_grades(book))
 
 
+def _write_ungated_grades(tx: Transaction) -> None:
+    tx.replace("final_grades", grading.named_grades(tx.store.book(), gated=False))
+
+
 def _write_standard_weights(tx: Transaction) -> None:
     write_categories(tx, weights.set_by_name(tx.store.book().categories, weights.STANDARD_WEIGHTS))
 
@@ -83,11 +94,11 @@ def _run(
         store_dir = store_dir and files.new_folder_name(f"{store_dir}/single_tasks", only)
 
     store = Store(spark, store_dir, source=data_dir)
-    for task in tasks:
-        step = f"{run_id}: {task.name}"
+    for name, together in groupby(tasks, key=lambda task: task.group or task.name):
+        step = f"{run_id}: {name}"
         if not store.applied(step):
             with store.transaction(step) as tx:
-                task.write(tx)
+                side_by_side(spark, methodcaller("write", tx), together)
     return store.read(tasks[-1].result)
 
 
@@ -136,6 +147,6 @@ def flat_run_all_tasks(
         Task("add_assignments", "assignments", lambda tx: write_assignments(tx, requests, FLAT)),
         Task("reweight_by_name", "categories", _write_standard_weights),
         *_curves(FLAT_CAP, assignment_id),
-        _report("final_grades", partial(grading.named_grades, gated=False)),
+        Task("final_grades", "final_grades", _write_ungated_grades),
     ]
     return _run(spark, data_dir, store_dir, run_id, tasks, task)

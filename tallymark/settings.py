@@ -1,4 +1,4 @@
-"""The session settings that the library reads."""
+"""The session settings that the library reads and recommends."""
 
 from __future__ import annotations
 
@@ -9,6 +9,21 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.tallymark.maxGroupRows"
 MAX_BROADCAST_KEYS = "spark.tallymark.maxBroadcastKeys"
 
+# No result depends on these. They let adaptive execution split a hot join key even at the price
+# of a shuffle, and spare sorting the scores when the other side's partitions prove to be small.
+RECOMMENDED = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+
+def start_session(name: str) -> SparkSession:
+    """A session with the recommended settings, unless the cluster has chosen its own."""
+    spark = SparkSession.builder.appName(name).getOrCreate()
+    for key, value in RECOMMENDED.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows of one group a task may take before the group is split."""

@@ -24,7 +24,7 @@ replay AS (
                         THEN list_append(weights, weight_percentage)
                     WHEN kind = 'update' AND list_contains(ids, category_id)
                         THEN list_transform(
-                            weights, lambda old, i: if(ids[i] = category_id, weight_percentage, old))
+                            weights, lambda w, i: if(ids[i] = category_id, weight_percentage, w))
                     WHEN kind = 'set_all' AND len(weights) > 0
                         THEN list_transform(weights, lambda old: weight_percentage)
                END AS proposed,

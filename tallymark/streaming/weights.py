@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.model import CATEGORY_EDITS
-from tallymark.operators.category_edits import gates_after
+from tallymark.operators.category_edits import gates_after, gates_before
 from tallymark.sources.store import Store, Transaction
 from tallymark.streaming.runner import Batch, Feed, follow
 
@@ -33,6 +33,6 @@ def stream_weight_totals(
     store = Store(spark, store_dir, source=data_dir)
     if not store.has(COURSE_GATES):
         with store.transaction(f"{COURSE_GATES}: start") as tx:
-            tx.replace(COURSE_GATES, gates_after(None, store.book()))
+            tx.replace(COURSE_GATES, gates_before(store.book()))
     follow(store, COURSE_GATES, CATEGORY_EDITS, data_dir, feed, _refresh_gates)
     return store.read(COURSE_GATES)

@@ -30,7 +30,8 @@ CAPS = ["0.01", "3", "7", "10", "12.5", "30", "100", "100", "150"]
 WEIGHTS = [None, "-1", "0", "0", "0.01", "5", "10", "20", "25", "30", "50", "100", "100.01"]
 RAW_AMOUNTS = ["", "-0.004", "-0.005", "0.004", "2.675", "007.50", "100.005", "999.995", "1e1"]
 RAW_AMOUNTS += ["99999.994", "99999.995", " 5", "5\n", "5.", ".5", "+5", "٣", "9" * 60, None]
-RAW_DATES = ["", None, "2024-02-29", "2025-02-29", "2024-2-9", "2024-02-09 ", "0000-00-00", "1500-01-01"]
+RAW_DATES = ["", None, "2024-02-29", "2025-02-29", "2024-2-9", "2024-02-09 "]
+RAW_DATES += ["0000-00-00", "1500-01-01"]
 NAME_FILTERS = [None, None, "", "Q", "q", "ENA", "ñ", "van ", "O'", "%", "_", ".", "ö"]
 START = datetime(2024, 3, 30, 22, tzinfo=UTC)
 
@@ -136,7 +137,8 @@ class School:
         changes += [(self._id(), None, categories[0][0], "100"), (self._id(), 7, 7, "100")]
         self._deliver("weight_changes", changes)
 
-        names = [*CATEGORY_NAMES, "homework", "Projects", "Extra", "ÉXTRA", "Extra ", "x" * 51, None]
+        names = [*CATEGORY_NAMES, "homework", "Projects", "Extra", "ÉXTRA", "Extra "]
+        names += ["x" * 51, None]
         courses = [course[0] for course in self.tables["courses"]]
         edits = []
         for _ in range(500):

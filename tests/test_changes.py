@@ -47,7 +47,7 @@ def _report(spark, store_dir) -> list:
         (curves.curve_scores_by_name_fixed_cap, {"name_contains": "ENA"}, {1: 40, 2: 51, 5: 0}),
     ],
 )
-def test_a_curve_on_one_assignment_leaves_the_rest(spark, patchy, store_dir, job, options, expected):
+def test_curving_one_assignment_leaves_the_rest(spark, patchy, store_dir, job, options, expected):
     data_dir = patchy()
     listed = job(spark, data_dir, store_dir, assignment_id=4, **options)
     assert _exam(spark, store_dir) == expected

@@ -9,11 +9,10 @@ import pytest
 
 from tallymark import FLAT, STRICT, Store, read_book
 from tallymark.functions.parsing import type_problem, typed_value
-from tallymark.model import ASSIGNMENTS, COURSES, IMPORT_ROWS, SCORES
+from tallymark.model import ASSIGNMENTS, COURSES, SCORES
 from tallymark.plans.changes.scores import migrate_scores_to_strict
 from tallymark.plans.quality.stored import audit_stored_tables
 from tallymark.plans.runs import load
-from tallymark.sources.tables import read_table
 from tests.support import assert_same_rows, by_key, frame, sample_dir, values
 
 # Raw text, much of it corrupted on purpose, with the value and the problem that it must give.
@@ -37,7 +36,8 @@ READINGS = {
     ASSIGNMENTS.field("due_date"): {
         "2024-02-29": (date(2024, 2, 29), None),
         "": (None, None),
-        **dict.fromkeys(["2025-02-29", "2024-2-9", "2024-02-09T", "0000-01-01"], (None, "bad_date")),
+        "0000-01-01": (None, "bad_date"),
+        **dict.fromkeys(["2025-02-29", "2024-2-9", "2024-02-09T"], (None, "bad_date")),
     },
     COURSES.field("department"): {"𝒜" * 10: ("𝒜" * 10, None), " " * 11: (" " * 11, "too_long")},
 }
@@ -93,13 +93,13 @@ def test_the_profiles_judge_the_same_lines_differently(spark, tmp_path):
 
 def test_tables_can_be_created_loaded_and_loaded_again(spark, store_dir):
     data_dir = sample_dir("sf0.001")
-    import_rows = read_table(spark, data_dir, IMPORT_ROWS)
-    store = Store(spark, store_dir, source=data_dir)
+    created = values(load.rebuild_and_load(spark, data_dir, store_dir, only="create"))
+    assert len(created) == 28 and ("scores", "score", "decimal(7,2)") in created
+    outcomes = load.rebuild_and_load(spark, data_dir, store_dir, only="load")
     with pytest.raises(ValueError, match="needs empty tables"):
-        load.load_tables(store, import_rows)
+        load.rebuild_and_load(spark, data_dir, store_dir, only="load")
 
-    load.create_tables(store)
-    outcomes = load.load_tables(store, import_rows)
+    store = Store(spark, store_dir)
     loaded = Counter(values(outcomes.where("outcome = 'loaded'"), "target_table"))
     assert loaded == {table.name: store.read(table.name).count() for table in STRICT.tables}
     refused = by_key(outcomes.where("outcome <> 'loaded'"), "line_id", "outcome")

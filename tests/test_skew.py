@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark import settings
+from tallymark.jobs import all_jobs
 from tallymark.operators import ordering
 from tallymark.operators.skew import fan_out, join_summary
 from tests.support import assert_same_rows, configured, values
@@ -59,6 +60,24 @@ def test_sliced_windows_equal_plain_ones(rows):
     assert _largest_share(sliced) < 0.15
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ranked_scores",
+        "curve_impact",
+        "assignment_discrimination",
+        "predict_missing_scores",
+        "score_sheet",
+        "assign_missing_ids",
+    ],
+)
+def test_splitting_even_one_students_work_changes_nothing(spark, school_dir, name):
+    job = all_jobs()[name]
+    whole = job(spark, school_dir).toArrow()
+    with configured(spark, {settings.MAX_GROUP_ROWS: 3}):
+        assert_same_rows(job(spark, school_dir), whole)
+
+
 def test_joining_a_summary_splits_the_crowded_key(rows):
     summary = rows.groupBy("key").agg(F.min("id").alias("first"))
     assert _largest_share(rows.join(summary, "key", "left")) > 0.33

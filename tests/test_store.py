@@ -45,7 +45,7 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, store_dir):
     assert values(Store(spark, store_dir).read("pairs")) == [(1, "early")]
 
 
-def test_merges_replace_all_rows_of_a_key_and_are_folded(spark, store_dir, monkeypatch):
+def test_merges_and_appends_stack_up_in_few_folders(spark, store_dir, monkeypatch):
     monkeypatch.setattr(store_module, "FOLDERS_PER_REWRITE", 2)
     store = Store(spark, store_dir)
     batches = [
@@ -53,16 +53,19 @@ def test_merges_replace_all_rows_of_a_key_and_are_folded(spark, store_dir, monke
         [(1, "c"), (4, "c")],
         [(2, "d"), (2, "e"), (4, "d")],
         [(5, "f")],
+        [(1, "x")],
         [(1, "g")],
     ]
     for number, rows in enumerate(batches):
         with store.transaction("merge", number) as tx:
             tx.merge("pairs", _pairs(spark, *rows), ["key"])
+            tx.append("log", _pairs(spark, *rows))
 
+    assert sorted(values(store.read("log"))) == sorted(row for rows in batches for row in rows)
     merged = sorted(values(Store(spark, store_dir).read("pairs")))
     assert merged == [(1, "g"), (2, "d"), (2, "e"), (3, "a"), (4, "d"), (5, "f")]
-    assert len(store.folders("pairs")) <= 3
-    assert store.applied("merge", 4) and not store.applied("merge", 5)
+    assert len(store.folders("pairs")) == len(store.folders("log")) == 3
+    assert store.applied("merge", len(batches) - 1) and not store.applied("merge", len(batches))
     with pytest.raises(ValueError, match="merged by"), store.transaction("other key") as tx:
         tx.merge("pairs", _pairs(spark, (1, "h")), ["value"])
 

@@ -100,13 +100,15 @@ def test_the_flat_run_adds_work_without_the_gate_but_not_above_100(spark, tmp_pa
     tables = tidy_term()
     tables["categories"][0] = (1, 1, "Participation", 5)
     tables["assignment_requests"] = [(1, 1, 2, "Long essay", 150), (2, 1, 2, "Short essay", 100)]
-    listed = term.flat_run_all_tasks(spark, write_tables(tmp_path, **tables), task="add_assignments")
+    data_dir = write_tables(tmp_path, **tables)
+    listed = term.flat_run_all_tasks(spark, data_dir, task="add_assignments")
     assert values(listed.where("assignment_id > 15"), "assignment_name") == ["Short essay"]
 
 
 def test_a_full_course_takes_no_further_weight(spark, tmp_path):
     edits = [(1, "insert", None, 1, "Bonus", 5), (2, "insert", None, 1, "Bonus", 0)]
-    judged = weights.add_categories(spark, write_tables(tmp_path, **tidy_term(), category_edits=edits))
+    data_dir = write_tables(tmp_path, **tidy_term(), category_edits=edits)
+    judged = weights.add_categories(spark, data_dir)
     assert sorted(values(judged)) == [(1, 1, "weights_over_100", None), (2, 1, "accepted", 11)]
 
 

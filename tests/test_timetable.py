@@ -20,7 +20,7 @@ def tangle_dir(tmp_path_factory) -> str:
     chain = random.Random(1).sample(range(150), 150)
     timetables = [*pairwise(chain), *[(199, spoke) for spoke in range(150, 199)], range(200, 212)]
     timetables += combinations(range(209, 215), 2)
-    courses = [(n, "GEO", str(n), "Rivers", "Autumn" if n % 2 else "AUTUMN", 2025) for n in range(220)]
+    courses = [(n, "GEO", str(n), "Rivers", ["Fall", "FALL"][n % 2], 2025) for n in range(220)]
     taken = [(student, course) for student, own in enumerate(timetables) for course in own]
     enrollments = [(n, *pair) for n, pair in enumerate(taken)]
     return write_tables(tmp_path_factory.mktemp("tangle"), courses=courses, enrollments=enrollments)
