@@ -58,7 +58,8 @@ def apply_curve(book: Book, curve: Curve) -> DataFrame:
     if curve.name_contains is not None:
         scores = _flag_named(scores, book.students, curve.name_contains)
         new = F.when(F.col("is_named"), new).otherwise(old)
-    changed = scores.withColumns({"score": new, "changed": new != old})
+    stored_type = book.scores.schema["score"].dataType
+    changed = scores.withColumns({"score": new.cast(stored_type), "changed": new != old})
     return changed.select(*book.scores.columns, "changed")
 
 

@@ -22,6 +22,7 @@ from tallymark.operators.ordering import Crowding, WindowColumn, group_size, ove
 from tallymark.operators.skew import join_summary
 from tallymark.sources.scratch import materialize
 
+GRADE_INPUTS = ["categories", "assignments", "scores"]
 GRADE_KEY = ["course_id", "student_id"]
 CATEGORY_KEY = [*GRADE_KEY, "category_id"]
 

@@ -18,9 +18,12 @@ def join_summary(
 
     Adaptive execution splits a hot key only if both inputs of a join come straight out of a
     shuffle. An aggregate on the join key would be joined where it lies, which sends all rows of
-    the hot key to one task. Rebalancing the small side gives the join its own shuffles.
+    the hot key to one task. Partitioning the summary by its key *as a struct* gives the join its
+    own shuffles. Dealing its rows out in turn would too, but a summary that is recomputed after a
+    lost executor can differ in its last bits and would then be dealt differently.
     """
-    return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    key = [on] if isinstance(on, str) else list(on)
+    return rows.join(summary.repartition(F.struct(*key)), key, how)
 
 
 def drop_copies(joined: DataFrame, receipt_id: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,15 @@ def unhandled(store: Store, queue: str, requests: DataFrame) -> DataFrame:
     return requests.join(store.read(f"{queue}_log"), requests.columns[0], "left_anti")
 
 
+def bring_up_to_date(
+    store: Store, table: str, inputs: Sequence[str], build: Callable[[Store], DataFrame]
+) -> None:
+    """Build a derived table in full if it is missing or older than one of its ``inputs``."""
+    if not store.is_current(table, inputs):
+        with store.transaction(f"build {table}") as tx:
+            tx.replace(table, build(store))
+
+
 def log_verdicts(
     tx: Transaction, queue: str, judged: DataFrame, passing: Sequence[str] = ("accepted",)
 ) -> DataFrame:

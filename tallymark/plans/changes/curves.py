@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymark.book import Book
 from tallymark.functions.amounts import Amount
 from tallymark.model import CURVE_REQUESTS, FLAT_CAP
 from tallymark.operators import curve_queue, curves
@@ -22,9 +23,14 @@ from tallymark.sources.tables import read_table
 _SCORE_IDS = ["score_id", "assignment_id", "student_id"]
 
 
+def _traced_book(store: Store) -> Book:
+    """Curved scores keep the entry that set them, so delivering it again cannot undo the curve."""
+    return store.book().replace(scores=store.read("scores", traced=True))
+
+
 def write_curve(tx: Transaction, curve: Curve, assignment_id: int | None = None) -> None:
     """Store the curved scores, noting the step in ``curved_by`` on those that really changed."""
-    curved = curves.apply_curve(tx.store.book().only(assignment_id=assignment_id), curve)
+    curved = curves.apply_curve(_traced_book(tx.store).only(assignment_id=assignment_id), curve)
     traced = curved.withColumn("curved_by", F.when(F.col("changed"), tx.step)).drop("changed")
     if assignment_id is None:
         written = tx.replace("scores", traced)
@@ -123,7 +129,7 @@ def apply_curve_requests(
     a later run takes only new ones.
     """
     store = Store(spark, store_dir, source=data_dir)
-    book = store.book()
+    book = _traced_book(store)
     requests = unhandled(store, "curve_request", read_table(spark, data_dir, CURVE_REQUESTS))
     known = flag_matches(requests.distinct(), book.assignments.select("assignment_id"), "known")
     outcome = F.when(F.col("known"), "applied").otherwise("no_such_assignment").alias("outcome")

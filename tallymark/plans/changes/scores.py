@@ -9,9 +9,9 @@ from tallymark.model import SCORE_ENTRIES, SCORES
 from tallymark.operators import audits, entries, grading
 from tallymark.operators.entries import ENTRY_ORDER, SCORE_KEY
 from tallymark.operators.frames import overlay
-from tallymark.operators.grading import GRADE_KEY
+from tallymark.operators.grading import GRADE_INPUTS, GRADE_KEY
 from tallymark.operators.skew import drop_copies
-from tallymark.plans.bookkeeping import log_verdicts, report_counts, unhandled
+from tallymark.plans.bookkeeping import bring_up_to_date, log_verdicts, report_counts, unhandled
 from tallymark.sources.store import Store, Transaction, read_book
 from tallymark.sources.tables import read_table
 
@@ -88,9 +88,7 @@ def regrade_changed_students(
     """
     store = Store(spark, store_dir, source=data_dir)
     book = store.book()
-    if not store.is_current(GRADES, ["categories", "assignments", "scores"]):
-        with store.transaction("grade_all") as tx:
-            tx.replace(GRADES, grading.course_grades(book))
+    bring_up_to_date(store, GRADES, GRADE_INPUTS, lambda _: grading.course_grades(book))
     old = store.read(GRADES).select(*GRADE_KEY, F.col("final_grade").alias("old_grade"))
 
     with store.transaction("regrade_changed_students") as tx:

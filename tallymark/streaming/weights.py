@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.model import CATEGORY_EDITS
 from tallymark.operators.category_edits import gates_after, gates_before
+from tallymark.plans.bookkeeping import bring_up_to_date
 from tallymark.sources.store import Store, Transaction
 from tallymark.streaming.runner import Batch, Feed, follow
 
@@ -13,6 +14,11 @@ COURSE_GATES = "course_gates"
 _EDIT_LOG = "course_gates_edits"
 
 
+def _all_gates(store: Store) -> DataFrame:
+    book = store.book()
+    return gates_after(store.read(_EDIT_LOG), book) if store.has(_EDIT_LOG) else gates_before(book)
+
+
 def _refresh_gates(tx: Transaction, batch: Batch) -> None:
     tx.append(_EDIT_LOG, batch.first_deliveries(_EDIT_LOG))
     edits = batch.rows
@@ -31,8 +37,6 @@ def stream_weight_totals(
     touched course are replayed from its stored categories.
     """
     store = Store(spark, store_dir, source=data_dir)
-    if not store.has(COURSE_GATES):
-        with store.transaction(f"{COURSE_GATES}: start") as tx:
-            tx.replace(COURSE_GATES, gates_before(store.book()))
+    bring_up_to_date(store, COURSE_GATES, ["courses", "categories"], _all_gates)
     follow(store, COURSE_GATES, CATEGORY_EDITS, data_dir, feed, _refresh_gates)
     return store.read(COURSE_GATES)

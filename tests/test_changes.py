@@ -150,6 +150,14 @@ def test_an_older_entry_in_a_later_merge_does_not_win(spark, patchy, store_dir):
     assert [count for _, count in _report(spark, store_dir)] == [1, 0, 0, 1]
 
 
+def test_merging_the_same_entries_again_does_not_undo_a_curve(spark, patchy, store_dir):
+    data_dir = patchy(score_entries=[entry(1, "update", 4, 1, 1, 30)], curve_requests=[(1, 4, 1)])
+    for job in (scores.upsert_scores, curves.curve_scores, curves.apply_curve_requests):
+        job(spark, data_dir, store_dir)
+    scores.upsert_scores(spark, data_dir, store_dir)
+    assert _exam(spark, store_dir)[1] == 33
+
+
 @pytest.mark.parametrize(
     ("job", "table", "quarantine"),
     [
