@@ -12,7 +12,7 @@ from tallymark.book import Book
 from tallymark.functions.amounts import cents
 from tallymark.functions.ratios import score_ratio
 from tallymark.operators.grading import GRADE_KEY, marks, over_students_work
-from tallymark.operators.ordering import earlier, group_size, group_total
+from tallymark.operators.ordering import earlier, group_size, group_total, whole
 from tallymark.operators.skew import crowded_groups, join_summary
 from tallymark.sources.scratch import materialize
 
@@ -79,7 +79,7 @@ def moderation_sample(scores: DataFrame, one_in: int, seed: int) -> DataFrame:
     """Exactly one in ``one_in`` of each assignment's scores, rounded up, drawn by a hash of the id.
 
     The scores with the lowest hashes are drawn. A large assignment's hash range is cut into
-    stripes that are numbered separately, and then offset by the sizes of the stripes below.
+    stripes that are numbered separately, and stripes past its quota are never sorted.
     """
     limit = settings.max_group_rows(scores.sparkSession)
     crowded = materialize(crowded_groups(scores, ["assignment_id"], limit))
@@ -96,11 +96,13 @@ def moderation_sample(scores: DataFrame, one_in: int, seed: int) -> DataFrame:
         .agg(F.count("*").alias("size"))
         .select(*stripe_key, F.sum("size").over(lower_stripes).alias("offset"))
     )
-    in_stripe = Window.partitionBy(*stripe_key)
+    in_stripe = Window.partitionBy(*stripe_key).orderBy("ticket", "score_id")
+    score_count = F.coalesce("group_rows", F.count("*").over(whole(in_stripe)))
     return (
-        striped.withColumn("place", F.row_number().over(in_stripe.orderBy(ticket, "score_id")))
-        .withColumn("score_count", F.coalesce("group_rows", F.count("*").over(in_stripe)))
-        .join(offsets, stripe_key, "left")
+        striped.join(offsets, stripe_key, "left")
+        .where(F.isnull("offset") | (F.col("offset") * one_in < F.col("group_rows")))
+        .withColumn("ticket", ticket)
+        .withColumns({"place": F.row_number().over(in_stripe), "score_count": score_count})
         .withColumn("draw_no", F.zeroifnull("offset") + F.col("place"))
         .where((F.col("draw_no") - 1) * one_in < F.col("score_count"))
         .select("assignment_id", "draw_no", "score_count", "score_id", "student_id", "score")

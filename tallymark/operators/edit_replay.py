@@ -56,7 +56,7 @@ _TARGET = ["course_id", "kind", "target"]
 def replay(edits: DataFrame) -> DataFrame:
     """Add the verdicts to distinct edits, none of whose columns is null."""
     edits = materialize(edits.select(*_EDIT))
-    limit = settings.max_group_rows(edits.sparkSession)
+    limit = settings.max_replay_edits(edits.sparkSession)
     crowded = crowded_groups(edits, ["course_id"], limit)
     if crowded.isEmpty():
         return _replay_whole(edits)

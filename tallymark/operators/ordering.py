@@ -42,7 +42,8 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _whole(window: WindowSpec) -> WindowSpec:
+def whole(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows. Keeping the order lets it share a pass with the other frames."""
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
@@ -68,9 +69,9 @@ def position() -> WindowColumn:
 def group_total(value: Column) -> WindowColumn:
     """The sum of a non-null ``value`` over the whole group."""
     return WindowColumn(
-        within=lambda rows: F.sum(value).over(_whole(rows)),
+        within=lambda rows: F.sum(value).over(whole(rows)),
         summary=F.sum(value),
-        carried=lambda total, slices: F.sum(total).over(_whole(slices)),
+        carried=lambda total, slices: F.sum(total).over(whole(slices)),
         combine=lambda own, carried: carried,
     )
 
@@ -109,7 +110,7 @@ class Crowding:
     @classmethod
     def count(cls, rows: DataFrame, *key: str) -> Crowding:
         groups = crowded_groups(rows, key, settings.max_group_rows(rows.sparkSession))
-        return cls(key, groups if groups.count() else None)
+        return cls(key, None if groups.isEmpty() else groups)
 
 
 def over_groups(

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.tallymark.maxGroupRows"
+MAX_REPLAY_EDITS = "spark.tallymark.maxReplayEdits"
 MAX_BROADCAST_KEYS = "spark.tallymark.maxBroadcastKeys"
 
 # No result depends on these. They let adaptive execution split a hot join key even at the price
@@ -30,6 +31,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "50000"))
 
 
+def max_replay_edits(spark: SparkSession) -> int:
+    """How many of a course's edits a task may replay. Splitting them costs several passes."""
+    return int(spark.conf.get(MAX_REPLAY_EDITS, "500000"))
+
+
 def max_broadcast_keys(spark: SparkSession) -> int:
     """How many ids of a micro-batch may be broadcast to filter the stored tables."""
     return int(spark.conf.get(MAX_BROADCAST_KEYS, "2000000"))

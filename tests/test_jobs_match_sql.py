@@ -17,6 +17,7 @@ CASES = ["sample", "hostile", "hostile_split", "empty"]
 # Makes small tables take the paths that large, skewed ones take, in a less forgiving session.
 SPLIT_SETTINGS = {
     settings.MAX_GROUP_ROWS: 25,
+    settings.MAX_REPLAY_EDITS: 25,
     settings.MAX_BROADCAST_KEYS: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
