@@ -20,6 +20,9 @@ from tallymark.streaming.runner import Feed
 # How to read an option, by the first word of its parameter's annotation. The rest are text.
 _READERS = {"int": int, "float": float, "Amount": Decimal, "Mapping[str,": json.loads}
 
+# Outer spaces in a name count, and Spark would trim them.
+_CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def _options(function: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(function).parameters.values()
@@ -74,6 +77,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     except GateError as error:
         parser.exit(1, f"{error}\n")
     if arguments.output:
-        result.write.save(arguments.output, arguments.format, header=True)
+        result.write.save(arguments.output, arguments.format, **_CSV_OPTIONS)
     else:
         result.show(truncate=False)

@@ -109,6 +109,11 @@ def list_updates(categories: DataFrame, changes: DataFrame) -> DataFrame:
     return categories.join(first_usable, _CATEGORY, "left")
 
 
+def list_constant(categories: DataFrame, chosen: Column, weight: Amount) -> DataFrame:
+    """All categories, the ``chosen`` ones with ``weight`` as their ``new_weight_percentage``."""
+    return categories.withColumn("new_weight_percentage", F.when(chosen, _weight_literal(weight)))
+
+
 def judge_updates(updates: DataFrame) -> DataFrame:
     """Per course with a listed weight: its final total, ``applied`` unless that exceeds 100."""
     totals = updates.groupBy("course_id").agg(

@@ -47,6 +47,13 @@ def write_reweighting(tx: Transaction, changes: DataFrame) -> DataFrame:
     return write_categories(tx, weights.replace_weightings(categories, staging, verdicts))
 
 
+def _write_updates(tx: Transaction, updates: DataFrame) -> DataFrame:
+    verdicts = weights.judge_updates(updates)
+    tx.replace("refused_weight_updates", verdicts.where(F.col("outcome") != "applied"))
+    updated = write_categories(tx, weights.apply_updates(updates, verdicts))
+    return updated.select("category_id", "course_id", "weight_percentage", "outcome")
+
+
 def stage_weights(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Refill ``staged_weights`` with the complete, in-range, first rows for each category.
 
@@ -87,12 +94,35 @@ def update_weights(
     """
     store = Store(spark, store_dir, source=data_dir)
     changes = _read_changes(spark, data_dir, course_id)
-    updates = weights.list_updates(store.book().categories, changes)
-    verdicts = weights.judge_updates(updates)
     with store.transaction("update_weights") as tx:
-        tx.replace("refused_weight_updates", verdicts.where(F.col("outcome") != "applied"))
-        updated = write_categories(tx, weights.apply_updates(updates, verdicts))
-    return updated.select("category_id", "course_id", "weight_percentage", "outcome")
+        return _write_updates(tx, weights.list_updates(store.book().categories, changes))
+
+
+def set_weights(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    weight: Amount = 0,
+    course_id: int | None = None,
+    category_id: int | None = None,
+) -> DataFrame:
+    """Give one category, or all of one course's, the same weight, unless the total passes 100.
+
+    Without either id it covers the courses that have a proposal in ``weight_changes``, which
+    makes room for redistributing them edit by edit. The result is that of ``update_weights``.
+    """
+    store = Store(spark, store_dir, source=data_dir)
+    categories = store.book().categories
+    if category_id is not None:
+        chosen = F.col("category_id") == category_id
+    elif course_id is not None:
+        chosen = F.col("course_id") == course_id
+    else:
+        proposing = read_table(spark, data_dir, WEIGHT_CHANGES).groupBy("course_id").count()
+        categories = join_summary(categories, proposing, "course_id", "left")
+        chosen = F.isnotnull("count")
+    with store.transaction("set_weights") as tx:
+        return _write_updates(tx, weights.list_constant(categories, chosen, weight))
 
 
 def reweight_by_name(

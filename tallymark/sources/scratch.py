@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymark import settings
 from tallymark.sources import files
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 @lru_cache(maxsize=8)
 def _scratch_root(spark: SparkSession) -> str:
     return files.make_session_folder(spark, settings.checkpoint_dir(spark), "tallymark-scratch")
 
 
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Discard what the block materializes when it ends, not only when the application does."""
+    with files.temporary_folder(spark, _scratch_root(spark), "block") as folder:
+        token = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared checkpoint folder and read them back.
 
@@ -22,6 +38,6 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     reader skip the columns it does not need, and tells the planner its true size.
     """
     spark = spark or rows.sparkSession
-    folder = files.new_folder_name(_scratch_root(spark), "rows")
+    folder = files.new_folder_name(_short_lived_folder.get() or _scratch_root(spark), "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -92,6 +92,14 @@ def test_updating_keeps_unlisted_weights_and_so_can_overshoot(spark, patchy, sto
     assert values(refused, "course_id", "proposed_total") == [(1, 120)]
 
 
+def test_a_constant_weight_may_lower_a_total_but_not_pass_100(spark, patchy, store_dir):
+    data_dir = patchy()
+    weights.set_weights(spark, data_dir, store_dir, weight=10, category_id=3)
+    refused = weights.set_weights(spark, data_dir, store_dir, weight="33.34", course_id=1)
+    assert set(values(refused, "outcome")) == {"weights_over_100"}
+    assert _weights(spark, store_dir) == {"Labs": 30, "Exam": 50, "Essay": 10}
+
+
 def test_weights_by_name_are_not_totalled(spark, patchy, store_dir):
     data_dir = patchy()
     weights.reweight_by_name(spark, data_dir, store_dir, course_id=2, new_weights={"Exam": 1})

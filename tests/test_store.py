@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymark import Store, read_book, settings
 from tallymark.sources import store as store_module
-from tallymark.sources.scratch import materialize
+from tallymark.sources.scratch import materialize, short_lived_results
 from tests.examples import patchy_course
 from tests.support import values, write_tables
 
@@ -92,6 +93,14 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert written and all(folder in path for path in written)
 
 
+def test_only_short_lived_results_are_discarded_early(spark):
+    kept = materialize(spark.range(3))
+    with short_lived_results(spark):
+        (discarded,) = materialize(kept.coalesce(1)).inputFiles()
+    assert not Path(urlparse(discarded).path).exists()
+    assert kept.count() == materialize(kept).count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
