@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,5 +59,9 @@ def report_gate(
     failures = gate.gate_failures(course_ids, categories)
     if stop_on_failure:
         gate.stop_if_any(failures)
-    if count := tx.replace(GATE_FAILURES, failures).result().count():
-        _log.warning("%d courses fail the gate; see %s in %s", count, GATE_FAILURES, tx.store.root)
+
+    def warn(written: Future[DataFrame]) -> None:
+        if not written.exception() and (count := written.result().count()):
+            _log.warning("%d courses fail the gate: %s in %s", count, GATE_FAILURES, tx.store.root)
+
+    tx.replace(GATE_FAILURES, failures).add_done_callback(warn)

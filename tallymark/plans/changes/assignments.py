@@ -26,6 +26,8 @@ def add_assignments(
 ) -> DataFrame:
     """Append the requested assignments to courses whose weights total 100, and list them all.
 
+    A request needs a category of its course, a name not in use there, positive points (100 if
+    omitted) and a real date or none. New ids follow the greatest stored one in request order.
     Refused requests go to ``assignment_request_quarantine``. With ``stop_on_failure``, a request
     for a course that fails the gate raises ``GateError`` before anything is written.
     """

@@ -125,6 +125,7 @@ def apply_curve_requests(
 ) -> DataFrame:
     """Apply the queued curves in order, and list all scores with this run's hits on each.
 
+    Each hit adds the request's points and limits the score to 0..max_points, so requests stack.
     The requests are logged in ``curve_request_log`` by the same commit that stores the scores, so
     a later run takes only new ones.
     """

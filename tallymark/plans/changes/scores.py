@@ -21,7 +21,10 @@ GRADES = "grades"
 def add_scores(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append the entered scores that are in bounds, for enrolled students and not scored yet.
 
-    Returns every entry's outcome and new id. Refused entries go to ``score_insert_quarantine``.
+    Returns every ``insert`` entry's new id, if any, and the first outcome that applies of
+    ``null_value``, ``score_course_mismatch``, ``score_over_max``, ``out_of_range``,
+    ``not_enrolled``, ``duplicate_key`` and ``accepted``. Of several valid entries for one score
+    the earliest wins. Refused entries go to ``score_insert_quarantine``.
     """
     store = Store(spark, store_dir, source=data_dir)
     offered = unhandled(store, "score_insert", read_table(spark, data_dir, SCORE_ENTRIES))
@@ -36,7 +39,8 @@ def add_scores(spark: SparkSession, data_dir: str, store_dir: str | None = None)
 def update_scores(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply corrections to stored scores in the order in which they were entered.
 
-    Returns every entry's outcome and the value that it found. Refused entries go to
+    Returns every ``update`` entry with the value that it found and its outcome: ``changed``,
+    ``unchanged``, ``no_such_score`` or a rule as in ``add_scores``. Refused entries go to
     ``score_update_quarantine``.
     """
     store = Store(spark, store_dir, source=data_dir)
@@ -67,8 +71,9 @@ def _merge_entries(tx: Transaction, data_dir: str) -> DataFrame:
 def upsert_scores(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge entries of any kind into the scores; per student and assignment the latest valid wins.
 
-    Returns all scores afterwards with what this run did to each. Invalid entries go to
-    ``score_upsert_quarantine``.
+    An entry is valid if its assignment is in its course, its student is enrolled there and its
+    score is within 0..max_points. Returns all scores afterwards, each ``inserted``, ``changed``
+    or ``unchanged`` by this run. Invalid entries go to ``score_upsert_quarantine``.
     """
     store = Store(spark, store_dir, source=data_dir)
     before = store.book().scores
@@ -117,8 +122,8 @@ def migrate_scores_to_strict(
 ) -> DataFrame:
     """Rewrite the scores under the strict rules, each with its assignment's course.
 
-    Returns every score's outcome. Scores above the cap or without an enrollment go to
-    ``score_migration_quarantine``.
+    Returns every score's outcome: its course was ``kept``, ``filled`` in or ``corrected``, or it
+    went to ``score_migration_quarantine`` as ``score_over_max`` or ``not_enrolled``.
     """
     store = Store(spark, store_dir, source=data_dir)
     migrated = audits.migrate_scores(store.book())

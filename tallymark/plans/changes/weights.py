@@ -76,8 +76,10 @@ def reweight_courses(
 ) -> DataFrame:
     """Replace each course's whole weighting by its proposal, if that is sound and totals 100.
 
-    Returns all categories afterwards with their course's outcome. Refused proposals, those for
-    unknown courses included, are listed in ``refused_weight_proposals``.
+    Categories that a proposal leaves out get 0, and ids of other courses are ignored. Returns all
+    categories afterwards with their course's outcome: ``applied``, ``untouched``, ``bad_rows`` or
+    ``weights_not_100``. Refused proposals, those for unknown courses included, are listed in
+    ``refused_weight_proposals``.
     """
     store = Store(spark, store_dir, source=data_dir)
     with store.transaction("reweight_courses") as tx:
@@ -165,7 +167,10 @@ def set_course_weights(
 def add_categories(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append new categories in order, refusing names in use and totals above 100.
 
-    Returns every edit's outcome and new id. Refused edits go to ``category_insert_quarantine``.
+    Returns every ``insert`` edit's new id, if any, and the first outcome that applies of
+    ``null_value``, ``bad_type``, ``orphan``, ``weights_over_100``, ``out_of_range``,
+    ``duplicate_key`` and ``accepted``. A refused edit takes neither room nor name, and goes to
+    ``category_insert_quarantine``.
     """
     store = Store(spark, store_dir, source=data_dir)
     edits = unhandled(store, "category_insert", read_table(spark, data_dir, CATEGORY_EDITS))
@@ -183,8 +188,9 @@ def update_categories(
 ) -> DataFrame:
     """Apply weight updates one after another, refusing moves and totals above 100.
 
-    Returns every edit's outcome and the course's total right after it. Refused edits go to
-    ``category_update_quarantine``.
+    Returns every ``update`` edit with the course's total right after it and the first outcome
+    that applies of ``no_such_category``, ``null_value``, ``category_moved``, ``weights_over_100``,
+    ``out_of_range`` and ``accepted``. Refused edits go to ``category_update_quarantine``.
     """
     store = Store(spark, store_dir, source=data_dir)
     categories = store.book().categories

@@ -101,7 +101,9 @@ def rebuild_and_load(
 ) -> DataFrame:
     """Recreate the six tables and load ``import_rows`` into them under every strict rule.
 
-    Returns each line's outcome and the amount stored for it. Refused lines go, whole, to
+    Returns each line with the amount stored for it and the first outcome that applies of
+    ``unknown_table``, ``null_value``, ``bad_type``, ``out_of_range``, ``orphan``,
+    ``score_over_max``, ``duplicate_key``, ``weights_not_100`` and ``loaded``. Refused lines go to
     ``load_quarantine``, and courses that cannot be graded yet to ``courses_without_categories``.
     ``only="create"`` just makes the empty tables and lists their columns, and ``only="load"``
     just fills them.

@@ -113,7 +113,9 @@ def run_all_tasks(
 ) -> DataFrame:
     """Run every end-of-term task in order under the strict rules, and return both final grades.
 
-    ``task`` runs just that one on a fresh copy of the tables and returns its result.
+    The tasks are ``table_contents``, ``assignment_stats``, ``course_roster``, ``score_sheet``,
+    ``add_assignments``, ``reweight_courses``, ``curve_scores``, ``curve_scores_by_name`` and
+    ``final_grades``. ``task`` runs just one on a fresh copy of the tables and returns its result.
     ``assignment_id`` limits the curves. ``run_report`` gets the rows that each change really
     altered, and ``gate_failures`` the courses that could not be graded.
     """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tallymark import settings
 from tallymark.operators import assessment, sketches
 from tallymark.plans.insights import marking, summaries
-from tests.support import assert_same_rows, configured, duck, frame, sample_dir
+from tests.support import assert_same_rows, configured, duck, frame, sample_dir, values
 
 
 @pytest.fixture(params=["sample", "hostile"])
@@ -68,6 +69,13 @@ def test_busy_courses_are_found_among_far_more_than_the_sketch_tracks(spark):
         assert row.estimated_deliveries == pytest.approx(row.course_id * 100, abs=0.0025 * total)
 
 
+def test_busy_courses_count_copies_but_not_entries_without_a_course(spark, school, school_dir):
+    deliveries = Counter(row[4] for row in school["score_entries"] if row[4] is not None)
+    total = deliveries.total()
+    expected = {(course, n, total) for course, n in deliveries.items() if n >= 0.00375 * total}
+    assert set(values(summaries.approx_busiest_courses(spark, school_dir))) == expected
+
+
 def test_the_sample_is_an_unbiased_twentieth(spark, data_dir):
     with duck(data_dir) as connection:
         scores = connection.sql("FROM scores").df().set_index("score_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -10,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymark import Book, read_book
+from tallymark.jobs import sql_for
 from tallymark.learning import forecast, imputation, segments, slips
 from tallymark.model import POINTS
 from tallymark.operators import grading
 from tallymark.plans.insights import advising
 from tests.examples import entry, patchy_course
-from tests.support import assert_same_rows, by_key, frame, sample_dir, values, write_tables
+from tests.support import assert_same_rows, by_key, duck, frame, sample_dir, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +72,35 @@ def test_later_scores_of_the_year_never_reach_a_forecast(book, late_work):
     assert_same_rows(*[forecast.failure_risks(each, 60).drop("failed") for each in books])
 
 
+def _marks_in_duckdb(data_dir: str) -> pd.DataFrame:
+    query = """
+        WITH work AS (
+            SELECT *, 2 * (due_date - min(due_date) OVER course)
+                          <= max(due_date) OVER course - min(due_date) OVER course AS is_early
+            FROM assignments WINDOW course AS (PARTITION BY course_id)
+        )
+        SELECT w.course_id, student_id, coalesce(is_early, false) AS is_early,
+               100 * score / max_points AS percent
+        FROM scores JOIN work w USING (assignment_id)
+    """
+    with duck(data_dir) as connection:
+        return connection.sql(query).df()
+
+
+def test_hostile_tables_get_a_sound_forecast_for_every_early_starter(spark, school_dir):
+    with duck(school_dir) as connection:
+        grades = connection.sql(sql_for("offered_grades")).df().query("course_year == 2025")
+    starters = _marks_in_duckdb(school_dir).query("is_early")[grading.GRADE_KEY].drop_duplicates()
+    expected = grades.merge(starters).set_index(grading.GRADE_KEY).final_grade.to_dict()
+
+    forecasts = values(advising.predict_final_grades(spark, school_dir))
+    assert {row[:2]: row[2] for row in forecasts} == expected != {}
+    assert all(0 <= row[3] < 200 for row in forecasts)
+    risks = values(advising.flag_at_risk_students(spark, school_dir))
+    assert {row[:2]: row[2] for row in risks} == {key: expected[key] < 60 for key in expected}
+    assert all(0 <= row[3] <= 1 for row in risks)
+
+
 def test_a_first_year_is_forecast_by_projection(spark, tmp_path):
     tables = patchy_course()
     tables["assignments"] = [(*row, row[0]) for row in tables["assignments"]]
@@ -131,6 +162,20 @@ def test_segments_are_tight_and_numbered_by_level(spark):
     assert distances[students.index, students.segment].sum() <= 0.5 * (points.values**2).sum()
 
 
+def test_profiles_cover_only_the_courses_that_a_student_takes(spark, school, school_dir):
+    enrolled = pd.DataFrame(school["enrollments"], columns=["id", "student_id", "course_id"])
+    work = Counter(course for _, course, *_ in school["assignments"])
+    assigned = enrolled.course_id.map(work).groupby(enrolled.student_id).sum()
+    percents = _marks_in_duckdb(school_dir).merge(enrolled).groupby("student_id").percent
+    expected = {
+        student: pytest.approx((own.mean(), own.std(ddof=0), 1 - len(own) / assigned[student]))
+        for student, own in percents
+        if len(own) >= 5
+    }
+    profiles = advising.student_segments(spark, school_dir)
+    assert by_key(profiles, "student_id", *segments.FEATURES) == expected
+
+
 def test_a_lone_student_has_a_profile_and_a_segment(spark, tmp_path):
     tables = patchy_course()
     tables["assignments"].append((6, 1, 3, "Unmarked", 10))
