@@ -50,7 +50,7 @@ def _screen(requests: DataFrame, book: Book, profile: Profile) -> DataFrame:
     return placed.select(*requests.columns, fault.alias("fault"))
 
 
-def judge_requests(requests: DataFrame, book: Book, profile: Profile) -> DataFrame:
+def vet_requests(requests: DataFrame, book: Book, profile: Profile) -> DataFrame:
     """Each request with its defaults, its ``outcome`` and, if accepted, its ``assignment_id``."""
     screened = materialize(_screen(apply_defaults(requests.distinct()), book, profile))
     claims = screened.where(F.isnull("fault")).select("course_id", "assignment_name", "request_id")
@@ -64,6 +64,6 @@ def judge_requests(requests: DataFrame, book: Book, profile: Profile) -> DataFra
         .select("request_id")
     )
     accepted = assign_ids(first_for_a_free_name, "request_id", book.assignments, "assignment_id")
-    verdict = F.when(F.isnull("assignment_id"), "duplicate_key").otherwise("accepted")
-    judged = screened.join(accepted, "request_id", "left")
-    return judged.withColumn("outcome", F.coalesce("fault", verdict)).drop("fault")
+    decision = F.when(F.isnull("assignment_id"), "duplicate_key").otherwise("accepted")
+    vetted = screened.join(accepted, "request_id", "left")
+    return vetted.withColumn("outcome", F.coalesce("fault", decision)).drop("fault")

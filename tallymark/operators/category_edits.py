@@ -81,14 +81,14 @@ def _replay(moves: DataFrame, totals: DataFrame) -> DataFrame:
     return replay(join_summary(moves, starts, "course_id"))
 
 
-def judge_inserts(edits: DataFrame, book: Book) -> DataFrame:
+def vet_inserts(edits: DataFrame, book: Book) -> DataFrame:
     """Each ``insert`` edit with its ``outcome`` and, if accepted, its new ``category_id``."""
     inserts = _of_kind(edits, "insert").drop("category_id")
     totals = totals_of(book.courses.select("course_id"), book.categories)
     replayed = _replay(_insert_moves(inserts, book.categories), totals)
-    verdicts = materialize(replayed.select("edit_id", "projected", "accepted"))
+    decisions = materialize(replayed.select("edit_id", "projected", "accepted"))
     new_ids = assign_ids(
-        verdicts.where("accepted").select("edit_id"), "edit_id", book.categories, "category_id"
+        decisions.where("accepted").select("edit_id"), "edit_id", book.categories, "category_id"
     )
     outcome = (
         _insert_fault()
@@ -98,15 +98,15 @@ def judge_inserts(edits: DataFrame, book: Book) -> DataFrame:
         .when(~F.col("accepted"), "duplicate_key")
         .otherwise("accepted")
     )
-    judged = inserts.join(verdicts, "edit_id", "left").join(new_ids, "edit_id", "left")
-    return judged.select(*edits.columns, outcome.alias("outcome"))
+    vetted = inserts.join(decisions, "edit_id", "left").join(new_ids, "edit_id", "left")
+    return vetted.select(*edits.columns, outcome.alias("outcome"))
 
 
-def judge_updates(edits: DataFrame, categories: DataFrame) -> DataFrame:
+def vet_updates(edits: DataFrame, categories: DataFrame) -> DataFrame:
     """Each ``update`` edit with its ``outcome`` and the ``course_total`` right after it."""
     updates = _of_kind(edits, "update")
     replayed = _replay(_update_moves(updates, categories), course_totals(categories))
-    verdicts = replayed.select("edit_id", "eligible", "projected", "accepted", "total_after")
+    decisions = replayed.select("edit_id", "eligible", "projected", "accepted", "total_after")
     outcome = (
         F.when(F.isnull("accepted"), "no_such_category")
         .when(F.isnull("course_id") | F.isnull("weight_percentage"), "null_value")
@@ -115,7 +115,7 @@ def judge_updates(edits: DataFrame, categories: DataFrame) -> DataFrame:
         .when(~F.col("accepted"), "out_of_range")
         .otherwise("accepted")
     )
-    return updates.join(verdicts, "edit_id", "left").select(
+    return updates.join(decisions, "edit_id", "left").select(
         *edits.columns,
         outcome.alias("outcome"),
         from_cents(F.col("total_after")).alias("course_total"),

@@ -95,5 +95,5 @@ def score_faults(rows: DataFrame, assignments: DataFrame) -> DataFrame:
         .when(F.col("score") > F.col("max_points"), "score_over_max")
         .when(F.col("score") < 0, "out_of_range")
     )
-    judged = with_cap(rows, assignments).select(*rows.columns, rule.alias("rule"))
-    return judged.where(F.isnotnull("rule"))
+    vetted = with_cap(rows, assignments).select(*rows.columns, rule.alias("rule"))
+    return vetted.where(F.isnotnull("rule"))

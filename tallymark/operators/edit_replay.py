@@ -1,11 +1,12 @@
-"""Replaying category edits in order, where each verdict depends on the verdicts before it.
+"""Replaying category edits in order, where each decision depends on the decisions before it.
 
 Courses are independent, so each is replayed by one scan of its sorted edits. A course with more
 edits than one task should take is cut into chunks that are scanned side by side, at first all
-from the stored state. Their verdicts give each chunk a better starting state, and the scan is
+from the stored state. Their decisions give each chunk a better starting state, and the scan is
 repeated until no starting state changes. Every pass settles at least one more chunk, so the
-result is exactly that of a single scan. As edits overwrite weights, a wrong start is soon
-forgotten, and a few passes are the rule.
+result is exactly that of a single scan. With the usual handful of categories a wrong start is
+soon overwritten, and two or three passes do. Dozens of categories that keep competing for the
+last of the 100 can take a pass per chunk.
 
 An edit comes in as
 
@@ -43,7 +44,7 @@ FULL_CENTS = FULL_WEIGHT * 100
 
 _STATE = ["total", "size", "held"]
 _EDIT = ["course_id", "edit_id", "kind", "target", "weight", "eligible", *_STATE]
-_VERDICT = {
+_DECISION = {
     "projected": "bigint",
     "accepted": "boolean",
     "total_after": "bigint",
@@ -54,7 +55,7 @@ _TARGET = ["course_id", "kind", "target"]
 
 
 def replay(edits: DataFrame) -> DataFrame:
-    """Add the verdicts to distinct edits, none of whose columns is null."""
+    """Add the decisions to distinct edits, none of whose columns is null."""
     edits = materialize(edits.select(*_EDIT))
     limit = settings.max_replay_edits(edits.sparkSession)
     crowded = crowded_groups(edits, ["course_id"], limit)
@@ -71,7 +72,7 @@ def _from_stored_state(edits: DataFrame, chunk: Column) -> DataFrame:
 
 
 def _replay_whole(edits: DataFrame) -> DataFrame:
-    return _scan_chunks(_from_stored_state(edits, F.lit(0))).select(*_EDIT, *_VERDICT)
+    return _scan_chunks(_from_stored_state(edits, F.lit(0))).select(*_EDIT, *_DECISION)
 
 
 def _replay_in_chunks(edits: DataFrame, limit: int) -> DataFrame:
@@ -84,19 +85,19 @@ def _replay_in_chunks(edits: DataFrame, limit: int) -> DataFrame:
         scanned = materialize(_with_implied_starts(materialize(_scan_chunks(chunks))))
         moved = any_of(F.col(f"implied_{name}") != F.col(f"start_{name}") for name in _STATE)
         if scanned.where(moved).isEmpty():
-            return scanned.select(*_EDIT, *_VERDICT)
+            return scanned.select(*_EDIT, *_DECISION)
         restarted = {f"start_{name}": F.col(f"implied_{name}") for name in _STATE}
         chunks = scanned.withColumns(restarted).select(*inputs)
 
 
 def _scan_chunks(chunks: DataFrame) -> DataFrame:
-    """Judge each chunk's edits in order, from the state in its ``start_`` columns."""
+    """Vet each chunk's edits in order, from the state in its ``start_`` columns."""
     needed = [*_CHUNK, "kind", "target", "weight", "eligible", *[f"start_{s}" for s in _STATE]]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None
         for batch in batches:
-            verdicts = []
+            decisions = []
             for row in zip(*[batch[name].to_pylist() for name in needed]):
                 course, chunk, kind, target, weight, eligible, start_total, start_size, held = row
                 if (course, chunk) != current:
@@ -121,13 +122,13 @@ def _scan_chunks(chunks: DataFrame) -> DataFrame:
                         new_weights[target] = weight
                     else:
                         new_weights, level = {}, weight
-                verdicts.append((projected, accepted, total, size))
+                decisions.append((projected, accepted, total, size))
 
-            for name, values in zip(_VERDICT, zip(*verdicts)):
+            for name, values in zip(_DECISION, zip(*decisions)):
                 batch = batch.append_column(name, pa.array(values))
             yield batch
 
-    schema = ", ".join(f"{name} {type_}" for name, type_ in [*chunks.dtypes, *_VERDICT.items()])
+    schema = ", ".join(f"{name} {type_}" for name, type_ in [*chunks.dtypes, *_DECISION.items()])
     in_order = chunks.repartition(*_CHUNK).sortWithinPartitions(*_CHUNK, "edit_id")
     return in_order.mapInArrow(scan, schema)
 
@@ -138,7 +139,7 @@ def _last_accepted(condition: Column) -> Column:
 
 
 def _with_implied_starts(scanned: DataFrame) -> DataFrame:
-    """Add the state at the start of each edit's chunk that the earlier chunks' verdicts imply.
+    """Add the state at the start of each edit's chunk that the earlier chunks' decisions imply.
 
     The windows here have one row per chunk of a course.
     """

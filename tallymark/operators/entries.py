@@ -69,7 +69,7 @@ def latest(entries: DataFrame) -> DataFrame:
     return winners.select(*SCORE_KEY, "last.*")
 
 
-def judge_inserts(entries: DataFrame, book: Book) -> DataFrame:
+def vet_inserts(entries: DataFrame, book: Book) -> DataFrame:
     """Each ``insert`` entry with its ``outcome`` and, if accepted, its new ``score_id``."""
     screened = screen(of_kind(entries, "insert"), book)
     screened = materialize(flag_matches(screened, book.scores.select(*SCORE_KEY), "is_scored"))
@@ -79,13 +79,13 @@ def judge_inserts(entries: DataFrame, book: Book) -> DataFrame:
         .agg(F.min(_entry_order())["entry_id"].alias("entry_id"))
     )
     accepted = assign_ids(first_unscored.select("entry_id"), "entry_id", book.scores, "score_id")
-    verdict = F.when(F.isnull("score_id"), "duplicate_key").otherwise("accepted")
+    decision = F.when(F.isnull("score_id"), "duplicate_key").otherwise("accepted")
     return screened.join(accepted, "entry_id", "left").select(
-        *entries.columns, F.coalesce("fault", verdict).alias("outcome"), "score_id"
+        *entries.columns, F.coalesce("fault", decision).alias("outcome"), "score_id"
     )
 
 
-def judge_updates(entries: DataFrame, book: Book) -> DataFrame:
+def vet_updates(entries: DataFrame, book: Book) -> DataFrame:
     """Each ``update`` entry with its ``outcome``, ``score_id`` and ``score_before``.
 
     Whether an entry is valid does not depend on the others. The value that it finds is therefore
@@ -116,9 +116,9 @@ def judge_updates(entries: DataFrame, book: Book) -> DataFrame:
     )
 
 
-def corrected_scores(judged_updates: DataFrame) -> DataFrame:
+def corrected_scores(vetted_updates: DataFrame) -> DataFrame:
     """The score rows whose last accepted correction leaves them different from what is stored."""
-    changes = judged_updates.where(F.col("outcome") == "changed")
+    changes = vetted_updates.where(F.col("outcome") == "changed")
     final = latest(changes.select(*SCORES.columns, *ENTRY_ORDER, "stored_score"))
     return final.where("score <> stored_score").select(*SCORES.columns, *ENTRY_ORDER)
 

@@ -19,9 +19,9 @@ from tallymark.sources.scratch import materialize
 def reweight_impact(book: Book, changes: DataFrame) -> DataFrame:
     """Grades under the stored and the proposed weights, both from one pass over the scores."""
     staging = materialize(weights.stage(changes))
-    verdicts = weights.judge_proposals(staging, book.categories)
+    decisions = weights.vet_proposals(staging, book.categories)
     both_weights = (
-        weights.replace_weightings(book.categories, staging, verdicts)
+        weights.replace_weightings(book.categories, staging, decisions)
         .where(F.col("outcome") == "applied")
         .select("category_id", cents("weight_percentage").alias("new_weight_cents"))
         .join(grading.category_weights(book), "category_id", "left")

@@ -16,7 +16,7 @@ from tallymark.operators.skew import join_summary
 from tallymark.sources.scratch import materialize
 
 
-def judge_lines(import_rows: DataFrame, table: Table, profile: Profile, loaded: Book) -> DataFrame:
+def vet_lines(import_rows: DataFrame, table: Table, profile: Profile, loaded: Book) -> DataFrame:
     """The table's lines, typed, each with the first rule it breaks in ``fault``, or null.
 
     ``loaded`` holds the accepted rows of the table's parents. A refused parent makes orphans of

@@ -14,7 +14,7 @@ from tallymark.operators.ordering import so_far
 from tallymark.operators.standings import offerings
 from tallymark.sources.scratch import materialize
 
-# Quantiles are off by at most 1/1000 in rank.
+# Quantiles are off by a thousandth or two in rank.
 QUANTILE_ACCURACY = 1000
 # 2**14 HyperLogLog registers give a standard error of 0.8 percent.
 REGISTER_BITS = 14

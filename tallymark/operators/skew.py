@@ -44,7 +44,7 @@ def crowded_groups(rows: DataFrame, group: Sequence[str], limit: int) -> DataFra
 def fan_out(rows: DataFrame, partners: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
     """An inner join in which each row meets several partners, salted where a key is crowded.
 
-    Adaptive execution judges skew by a join's input, but here the output is what grows. The rows
+    Adaptive execution measures skew by a join's input, but here the output is what grows. The rows
     of a crowded key are dealt into lanes by ``spread_by``, and only that key's partners are
     copied to each lane.
     """

@@ -1,4 +1,4 @@
-"""Changes to category weights that are judged on the result, not edit by edit."""
+"""Changes to category weights that are vetted on the result, not edit by edit."""
 
 from __future__ import annotations
 
@@ -39,11 +39,11 @@ def _set_weight(categories: DataFrame, new_weight: Column) -> DataFrame:
     )
 
 
-def _apply_verdicts(categories: DataFrame, verdicts: DataFrame, new_weight: Column) -> DataFrame:
+def _apply_decisions(categories: DataFrame, decisions: DataFrame, new_weight: Column) -> DataFrame:
     """Set ``new_weight`` in the courses whose outcome is ``applied``."""
-    outcomes = verdicts.select("course_id", "outcome")
-    judged = join_summary(categories, outcomes, "course_id", "left")
-    updated = _set_weight(judged, F.when(F.col("outcome") == "applied", new_weight))
+    outcomes = decisions.select("course_id", "outcome")
+    vetted = join_summary(categories, outcomes, "course_id", "left")
+    updated = _set_weight(vetted, F.when(F.col("outcome") == "applied", new_weight))
     return updated.fillna({"outcome": "untouched"})
 
 
@@ -75,7 +75,7 @@ def preview(changes: DataFrame) -> DataFrame:
     )
 
 
-def judge_proposals(staging: DataFrame, categories: DataFrame) -> DataFrame:
+def vet_proposals(staging: DataFrame, categories: DataFrame) -> DataFrame:
     """Per proposal: ``bad_rows``, ``weights_not_100`` or ``applied``, and the total it gives.
 
     Ids that are not the course's add nothing, so a proposal for an unknown course totals 0.
@@ -92,10 +92,12 @@ def judge_proposals(staging: DataFrame, categories: DataFrame) -> DataFrame:
     return proposals.agg(outcome.alias("outcome"), total.alias("proposed_total"))
 
 
-def replace_weightings(categories: DataFrame, staging: DataFrame, verdicts: DataFrame) -> DataFrame:
+def replace_weightings(
+    categories: DataFrame, staging: DataFrame, decisions: DataFrame
+) -> DataFrame:
     """All categories after the accepted proposals. Categories that one leaves out get 0."""
     proposed = categories.join(staged_rows(staging), _CATEGORY, "left")
-    replaced = _apply_verdicts(proposed, verdicts, F.coalesce("new_weight_percentage", F.lit(0)))
+    replaced = _apply_decisions(proposed, decisions, F.coalesce("new_weight_percentage", F.lit(0)))
     return replaced.select(*categories.columns, "outcome", "changed")
 
 
@@ -114,7 +116,7 @@ def list_constant(categories: DataFrame, chosen: Column, weight: Amount) -> Data
     return categories.withColumn("new_weight_percentage", F.when(chosen, _weight_literal(weight)))
 
 
-def judge_updates(updates: DataFrame) -> DataFrame:
+def vet_updates(updates: DataFrame) -> DataFrame:
     """Per course with a listed weight: its final total, ``applied`` unless that exceeds 100."""
     totals = updates.groupBy("course_id").agg(
         F.count("new_weight_percentage").alias("weights_listed"),
@@ -126,9 +128,9 @@ def judge_updates(updates: DataFrame) -> DataFrame:
     return totals.where("weights_listed > 0").withColumn("outcome", outcome)
 
 
-def apply_updates(updates: DataFrame, verdicts: DataFrame) -> DataFrame:
+def apply_updates(updates: DataFrame, decisions: DataFrame) -> DataFrame:
     """All categories after the accepted updates. Unlisted ones keep their weight."""
-    updated = _apply_verdicts(updates, verdicts, F.col("new_weight_percentage"))
+    updated = _apply_decisions(updates, decisions, F.col("new_weight_percentage"))
     return updated.drop("new_weight_percentage")
 
 
@@ -142,7 +144,7 @@ def set_by_name(
     return _set_weight(categories, F.when(in_scope, F.coalesce(*matches, F.lit(None))))
 
 
-def judge_levelling(edits: DataFrame, categories: DataFrame) -> DataFrame:
+def vet_levelling(edits: DataFrame, categories: DataFrame) -> DataFrame:
     """The ``set_all`` edits, each ``usable`` or with the rule that it breaks."""
     requests = edits.where(F.col("kind") == "set_all").distinct()
     sized = join_summary(requests, course_totals(categories), "course_id", "left")

@@ -34,11 +34,11 @@ def bring_up_to_date(
             tx.replace(table, build(store))
 
 
-def log_verdicts(
-    tx: Transaction, queue: str, judged: DataFrame, passing: Sequence[str] = ("accepted",)
+def log_decisions(
+    tx: Transaction, queue: str, vetted: DataFrame, passing: Sequence[str] = ("accepted",)
 ) -> DataFrame:
     """Append to ``<queue>_log`` and ``<queue>_quarantine``; returns the requests that passed."""
-    logged = tx.append(f"{queue}_log", judged).result()
+    logged = tx.append(f"{queue}_log", vetted).result()
     passed = F.col("outcome").isin(*passing)
     tx.append(f"{queue}_quarantine", logged.where(~passed).withColumnRenamed("outcome", "rule"))
     return logged.where(passed)

@@ -4,7 +4,7 @@ WITH RECURSIVE offered AS (
     FROM (SELECT DISTINCT * FROM category_edits WHERE kind = 'insert')
 ),
 replay AS (
-    SELECT course_id, 0::BIGINT AS turn, NULL::TEXT AS verdict,
+    SELECT course_id, 0::BIGINT AS turn, NULL::TEXT AS decision,
            coalesce(sum(weight_percentage), 0)::DECIMAL(14, 2) AS total,
            list(lower(strip_accents(category_name))) AS names
     FROM courses
@@ -18,9 +18,9 @@ replay AS (
                 WHEN weight_percentage < 0 THEN 'out_of_range'
                 WHEN list_contains(names, name) THEN 'duplicate_key'
                 ELSE 'accepted'
-           END AS judged,
-           if(judged = 'accepted', total + weight_percentage, total),
-           if(judged = 'accepted', list_append(names, name), names)
+           END AS vetted,
+           if(vetted = 'accepted', total + weight_percentage, total),
+           if(vetted = 'accepted', list_append(names, name), names)
     FROM replay r
     JOIN offered o ON o.course_id = r.course_id AND o.turn = r.turn + 1
 ),
@@ -29,7 +29,7 @@ outcomes AS (
            CASE WHEN course_id IS NULL OR name IS NULL OR weight_percentage IS NULL
                      THEN 'null_value'
                 WHEN length(category_name) > 50 THEN 'bad_type'
-                ELSE coalesce(verdict, 'orphan')
+                ELSE coalesce(decision, 'orphan')
            END AS outcome
     FROM offered
     LEFT JOIN replay USING (course_id, turn)

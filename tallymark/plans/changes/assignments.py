@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymark.model import ASSIGNMENT_REQUESTS, ASSIGNMENTS, STRICT, Profile
 from tallymark.operators import assignment_requests, gate
-from tallymark.plans.bookkeeping import log_verdicts, report_counts, unhandled
+from tallymark.plans.bookkeeping import log_decisions, report_counts, unhandled
 from tallymark.sources.store import Store, Transaction
 from tallymark.sources.tables import read_table
 
@@ -15,8 +15,8 @@ from tallymark.sources.tables import read_table
 def write_assignments(tx: Transaction, requests: DataFrame, profile: Profile) -> None:
     """Append the new requests that the profile accepts, each traceable by its ``request_id``."""
     pending = unhandled(tx.store, "assignment_request", requests)
-    judged = assignment_requests.judge_requests(pending, tx.store.book(), profile)
-    accepted = log_verdicts(tx, "assignment_request", judged)
+    vetted = assignment_requests.vet_requests(pending, tx.store.book(), profile)
+    accepted = log_decisions(tx, "assignment_request", vetted)
     tx.append("assignments", accepted.select(*ASSIGNMENTS.columns, "request_id"))
     report_counts(tx, accepted, rows_inserted=F.lit(True))
 

@@ -16,7 +16,7 @@ from tallymark.operators import curve_queue, curves
 from tallymark.operators.curves import DEFAULT_NAME_PART, DEFAULT_POINTS, Curve
 from tallymark.operators.entries import SCORE_KEY
 from tallymark.operators.frames import flag_matches, overlay
-from tallymark.plans.bookkeeping import log_verdicts, report_counts, unhandled
+from tallymark.plans.bookkeeping import log_decisions, report_counts, unhandled
 from tallymark.sources.store import Store, Transaction, read_book
 from tallymark.sources.tables import read_table
 
@@ -135,8 +135,8 @@ def apply_curve_requests(
     known = flag_matches(requests.distinct(), book.assignments.select("assignment_id"), "known")
     outcome = F.when(F.col("known"), "applied").otherwise("no_such_assignment").alias("outcome")
     with store.transaction("apply_curve_requests") as tx:
-        judged = known.select(*requests.columns, outcome)
-        applied = log_verdicts(tx, "curve_request", judged, passing=["applied"])
+        vetted = known.select(*requests.columns, outcome)
+        applied = log_decisions(tx, "curve_request", vetted, passing=["applied"])
         hit = tx.merge("scores", curve_queue.apply_queue(book, applied), SCORE_KEY).result()
         report_counts(tx, hit, rows_matched=F.lit(True), rows_changed=F.col("changed"))
     listed = overlay(book.scores, hit, ["score_id"]).fillna({"hits": 0, "changed": False})

@@ -5,7 +5,7 @@ WITH proposals AS (
     FROM (SELECT DISTINCT * FROM weight_changes)
     GROUP BY course_id
 ),
-judged AS (
+vetted AS (
     SELECT c.*, coalesce(listed, 0) AS proposed,
            CASE WHEN sound IS NULL THEN 'untouched'
                 WHEN NOT sound THEN 'bad_rows'
@@ -23,4 +23,4 @@ judged AS (
 SELECT category_id, course_id, category_name,
        if(outcome = 'applied', proposed, weight_percentage)::DECIMAL(5, 2) AS weight_percentage,
        outcome
-FROM judged
+FROM vetted

@@ -11,7 +11,7 @@ from tallymark.operators.entries import ENTRY_ORDER, SCORE_KEY
 from tallymark.operators.frames import overlay
 from tallymark.operators.grading import GRADE_INPUTS, GRADE_KEY
 from tallymark.operators.skew import drop_copies
-from tallymark.plans.bookkeeping import bring_up_to_date, log_verdicts, report_counts, unhandled
+from tallymark.plans.bookkeeping import bring_up_to_date, log_decisions, report_counts, unhandled
 from tallymark.sources.store import Store, Transaction, read_book
 from tallymark.sources.tables import read_table
 
@@ -29,7 +29,7 @@ def add_scores(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     store = Store(spark, store_dir, source=data_dir)
     offered = unhandled(store, "score_insert", read_table(spark, data_dir, SCORE_ENTRIES))
     with store.transaction("add_scores") as tx:
-        accepted = log_verdicts(tx, "score_insert", entries.judge_inserts(offered, store.book()))
+        accepted = log_decisions(tx, "score_insert", entries.vet_inserts(offered, store.book()))
         tx.append("scores", accepted.select(*SCORES.columns, *ENTRY_ORDER))
         report_counts(tx, accepted, rows_inserted=F.lit(True))
     log = store.read("score_insert_log")
@@ -46,8 +46,8 @@ def update_scores(spark: SparkSession, data_dir: str, store_dir: str | None = No
     store = Store(spark, store_dir, source=data_dir)
     offered = unhandled(store, "score_update", read_table(spark, data_dir, SCORE_ENTRIES))
     with store.transaction("update_scores") as tx:
-        judged = entries.judge_updates(offered, store.book())
-        applied = log_verdicts(tx, "score_update", judged, passing=["changed", "unchanged"])
+        vetted = entries.vet_updates(offered, store.book())
+        applied = log_decisions(tx, "score_update", vetted, passing=["changed", "unchanged"])
         corrected = tx.merge("scores", entries.corrected_scores(applied), SCORE_KEY).result()
         report_counts(tx, corrected, rows_changed=F.lit(True))
     return store.read("score_update_log").select("entry_id", "outcome", "score_id", "score_before")

@@ -5,7 +5,7 @@ WITH RECURSIVE offered AS (
     LEFT JOIN categories c USING (category_id)
 ),
 replay AS (
-    SELECT course_id AS own_course, 0::BIGINT AS turn, NULL::TEXT AS verdict,
+    SELECT course_id AS own_course, 0::BIGINT AS turn, NULL::TEXT AS decision,
            list(category_id ORDER BY category_id) AS ids,
            list(weight_percentage ORDER BY category_id) AS weights
     FROM categories
@@ -17,8 +17,8 @@ replay AS (
                 WHEN list_sum(proposed) > 100 THEN 'weights_over_100'
                 WHEN weight_percentage < 0 THEN 'out_of_range'
                 ELSE 'accepted'
-           END AS judged,
-           ids, if(judged = 'accepted', proposed, weights)
+           END AS vetted,
+           ids, if(vetted = 'accepted', proposed, weights)
     FROM (
         SELECT o.*, ids, weights,
                list_transform(weights, lambda w, i: if(ids[i] = category_id, weight_percentage, w))
@@ -27,7 +27,7 @@ replay AS (
         JOIN offered o ON o.own_course = r.own_course AND o.turn = r.turn + 1
     )
 )
-SELECT edit_id, category_id, coalesce(verdict, 'no_such_category') AS outcome,
+SELECT edit_id, category_id, coalesce(decision, 'no_such_category') AS outcome,
        list_sum(weights)::DECIMAL(14, 2) AS course_total
 FROM offered
 LEFT JOIN replay USING (own_course, turn)

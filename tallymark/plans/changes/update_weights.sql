@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH vetted AS (
     SELECT c.*, coalesce(listed, weight_percentage) AS proposed,
            CASE WHEN count(listed) OVER course = 0 THEN 'untouched'
                 WHEN sum(proposed) OVER course > 100 THEN 'weights_over_100'
@@ -15,4 +15,4 @@ WITH judged AS (
 )
 SELECT category_id, course_id,
        if(outcome = 'applied', proposed, weight_percentage) AS weight_percentage, outcome
-FROM judged
+FROM vetted

@@ -11,7 +11,7 @@ from tallymark.functions.amounts import Amount
 from tallymark.model import CATEGORIES, CATEGORY_EDITS, WEIGHT_CHANGES
 from tallymark.operators import category_edits, gate, weights
 from tallymark.operators.skew import join_summary
-from tallymark.plans.bookkeeping import log_verdicts, report_counts, unhandled
+from tallymark.plans.bookkeeping import log_decisions, report_counts, unhandled
 from tallymark.sources.scratch import materialize
 from tallymark.sources.store import Store, Transaction
 from tallymark.sources.tables import read_table
@@ -38,19 +38,19 @@ def _write_staging(tx: Transaction, changes: DataFrame) -> DataFrame:
 
 
 def write_reweighting(tx: Transaction, changes: DataFrame) -> DataFrame:
-    """Stage, preview and judge the proposals, and store the weights of those that pass."""
+    """Stage, preview and vet the proposals, and store the weights of those that pass."""
     categories = tx.store.book().categories
     tx.replace("weight_preview", weights.preview(changes))
     staging = _write_staging(tx, changes)
-    verdicts = weights.judge_proposals(staging, categories)
-    tx.replace("refused_weight_proposals", verdicts.where(F.col("outcome") != "applied"))
-    return write_categories(tx, weights.replace_weightings(categories, staging, verdicts))
+    decisions = weights.vet_proposals(staging, categories)
+    tx.replace("refused_weight_proposals", decisions.where(F.col("outcome") != "applied"))
+    return write_categories(tx, weights.replace_weightings(categories, staging, decisions))
 
 
 def _write_updates(tx: Transaction, updates: DataFrame) -> DataFrame:
-    verdicts = weights.judge_updates(updates)
-    tx.replace("refused_weight_updates", verdicts.where(F.col("outcome") != "applied"))
-    updated = write_categories(tx, weights.apply_updates(updates, verdicts))
+    decisions = weights.vet_updates(updates)
+    tx.replace("refused_weight_updates", decisions.where(F.col("outcome") != "applied"))
+    updated = write_categories(tx, weights.apply_updates(updates, decisions))
     return updated.select("category_id", "course_id", "weight_percentage", "outcome")
 
 
@@ -158,8 +158,8 @@ def set_course_weights(
     categories = store.book().categories
     edits = unhandled(store, "course_weight", read_table(spark, data_dir, CATEGORY_EDITS))
     with store.transaction("set_course_weights") as tx:
-        judged = weights.judge_levelling(edits, categories)
-        usable = log_verdicts(tx, "course_weight", judged, passing=["usable"])
+        vetted = weights.vet_levelling(edits, categories)
+        usable = log_decisions(tx, "course_weight", vetted, passing=["usable"])
         levelled = write_categories(tx, weights.take_last(categories, usable, "course_id"))
     return levelled.select("category_id", "course_id", "weight_percentage", "changed")
 
@@ -175,8 +175,8 @@ def add_categories(spark: SparkSession, data_dir: str, store_dir: str | None = N
     store = Store(spark, store_dir, source=data_dir)
     edits = unhandled(store, "category_insert", read_table(spark, data_dir, CATEGORY_EDITS))
     with store.transaction("add_categories") as tx:
-        judged = category_edits.judge_inserts(edits, store.book())
-        accepted = log_verdicts(tx, "category_insert", judged)
+        vetted = category_edits.vet_inserts(edits, store.book())
+        accepted = log_decisions(tx, "category_insert", vetted)
         tx.append("categories", accepted.select(*CATEGORIES.columns))
         report_counts(tx, accepted, rows_inserted=F.lit(True))
     log = store.read("category_insert_log")
@@ -196,8 +196,8 @@ def update_categories(
     categories = store.book().categories
     edits = unhandled(store, "category_update", read_table(spark, data_dir, CATEGORY_EDITS))
     with store.transaction("update_categories") as tx:
-        judged = category_edits.judge_updates(edits, categories)
-        accepted = log_verdicts(tx, "category_update", judged)
+        vetted = category_edits.vet_updates(edits, categories)
+        accepted = log_decisions(tx, "category_update", vetted)
         write_categories(tx, weights.take_last(categories, accepted, "category_id"))
     log = store.read("category_update_log")
     return log.select("edit_id", "category_id", "outcome", "course_total")

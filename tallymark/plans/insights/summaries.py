@@ -11,7 +11,7 @@ from tallymark.sources.tables import read_table
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The low, middle and high score percentage of each course, to 0.1 percent of rank."""
+    """The low, middle and high score percentage of each course, to about 0.2 percent of rank."""
     return sketches.score_quantiles(read_book(spark, data_dir))
 
 

@@ -31,7 +31,7 @@ score_lines AS (
     )
     $without_repeats
 ),
-judged AS (
+vetted AS (
     FROM student_lines UNION ALL FROM course_lines UNION ALL FROM enrollment_lines
     UNION ALL FROM category_lines UNION ALL FROM assignment_lines UNION ALL FROM score_lines
 )

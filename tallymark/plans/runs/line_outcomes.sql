@@ -1,6 +1,6 @@
--- Every import line's outcome and stored amount, from the judged lines of the known tables.
+-- Every import line's outcome and stored amount, from the vetted lines of the known tables.
 SELECT line_id, i.target_table,
        if(j.line_id IS NULL, 'unknown_table', coalesce(fault, 'loaded')) AS outcome,
        if(fault IS NULL, amount, NULL) AS amount
 FROM (SELECT DISTINCT line_id, target_table FROM import_rows) i
-LEFT JOIN judged j USING (line_id)
+LEFT JOIN vetted j USING (line_id)

@@ -39,21 +39,21 @@ def recreate_and_load(store: Store, import_rows: DataFrame, profile: Profile) ->
 
     It is one commit, so readers see the old tables or the new ones and never a partial load.
     """
-    judged: dict[str, DataFrame] = {}
+    vetted: dict[str, DataFrame] = {}
     loaded = Book(
-        lambda name: judged[name].where(F.isnull("fault")).select(*profile.table(name).columns)
+        lambda name: vetted[name].where(F.isnull("fault")).select(*profile.table(name).columns)
     )
 
-    def judge(name: str) -> DataFrame:
-        return materialize(loading.judge_lines(import_rows, profile.table(name), profile, loaded))
+    def vet(name: str) -> DataFrame:
+        return materialize(loading.vet_lines(import_rows, profile.table(name), profile, loaded))
 
     with store.transaction(f"load_{profile.name}_tables") as tx:
         for stage in _STAGES:
-            judged.update(zip(stage, side_by_side(store.spark, judge, stage)))
+            vetted.update(zip(stage, side_by_side(store.spark, vet, stage)))
             for name in stage:
                 tx.replace(name, loaded.table(name))
 
-        outcomes = union_all(_outcomes(judged[table.name], table) for table in profile.tables)
+        outcomes = union_all(_outcomes(vetted[table.name], table) for table in profile.tables)
         outcomes = outcomes.unionByName(_strays(import_rows), allowMissingColumns=True)
         tx.replace("load_quarantine", _refused_lines(import_rows, outcomes))
         if profile.cross_row_rules:
@@ -62,9 +62,9 @@ def recreate_and_load(store: Store, import_rows: DataFrame, profile: Profile) ->
     return outcomes
 
 
-def _outcomes(judged: DataFrame, table: Table) -> DataFrame:
+def _outcomes(vetted: DataFrame, table: Table) -> DataFrame:
     amount = next((F.col(field.name) for field in table.fields if field.low is not None), None)
-    return judged.select(
+    return vetted.select(
         "line_id",
         F.lit(table.name).alias("target_table"),
         F.coalesce("fault", F.lit("loaded")).alias("outcome"),

@@ -1,4 +1,4 @@
--- The verdicts on the four tables that both profiles load alike, as named subqueries over lines.
+-- The decisions on the four tables that both profiles load alike, as named subqueries over lines.
 student_lines AS (
     WITH candidates AS (FROM lines WHERE target_table = 'students')
     $without_repeats

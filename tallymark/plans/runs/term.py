@@ -117,7 +117,8 @@ def run_all_tasks(
     ``add_assignments``, ``reweight_courses``, ``curve_scores``, ``curve_scores_by_name`` and
     ``final_grades``. ``task`` runs just one on a fresh copy of the tables and returns its result.
     ``assignment_id`` limits the curves. ``run_report`` gets the rows that each change really
-    altered, and ``gate_failures`` the courses that could not be graded.
+    altered, and ``gate_failures`` the courses that could not be graded. With ``stop_on_failure``
+    any such course raises ``GateError``, and no grades are written.
     """
     requests = read_table(spark, data_dir, ASSIGNMENT_REQUESTS)
     changes = read_table(spark, data_dir, WEIGHT_CHANGES)

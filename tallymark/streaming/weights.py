@@ -33,7 +33,7 @@ def stream_weight_totals(
 ) -> DataFrame:
     """Keep ``course_gates`` as if all category edits so far had been applied in id order.
 
-    An edit that arrives late can overturn the verdicts on later ones, so the edits of each
+    An edit that arrives late can overturn the decisions on later ones, so the edits of each
     touched course are replayed from its stored categories.
     """
     store = Store(spark, store_dir, source=data_dir)

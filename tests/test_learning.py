@@ -199,7 +199,7 @@ def test_adjusted_grades_match_a_direct_solution(spark, school_dir, case):
     assert adjusted == pytest.approx(effects + target.mean(), abs=1e-6, rel=0)
 
 
-def test_slips_are_judged_against_the_students_own_level(spark):
+def test_slips_are_measured_against_the_students_own_level(spark):
     dice = random.Random(1)
     levels = {student: 30 if student == 0 else 82 for student in range(12)}
     tables = {

@@ -60,7 +60,7 @@ def _lines(spark, *rows: tuple):
     return frame(spark, "import_rows", lines)
 
 
-def test_the_profiles_judge_the_same_lines_differently(spark, tmp_path):
+def test_the_profiles_vet_the_same_lines_differently(spark, tmp_path):
     expected = {
         ("scores", 1, 1, 1, 1, "60"): ("score_over_max", "loaded"),
         ("students", 1, "Kim", "Oak", "kim@example.org"): ("loaded", "loaded"),

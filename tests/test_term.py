@@ -108,8 +108,8 @@ def test_the_flat_run_adds_work_without_the_gate_but_not_above_100(spark, tmp_pa
 def test_a_full_course_takes_no_further_weight(spark, tmp_path):
     edits = [(1, "insert", None, 1, "Bonus", 5), (2, "insert", None, 1, "Bonus", 0)]
     data_dir = write_tables(tmp_path, **tidy_term(), category_edits=edits)
-    judged = weights.add_categories(spark, data_dir)
-    assert sorted(values(judged)) == [(1, 1, "weights_over_100", None), (2, 1, "accepted", 11)]
+    vetted = weights.add_categories(spark, data_dir)
+    assert sorted(values(vetted)) == [(1, 1, "weights_over_100", None), (2, 1, "accepted", 11)]
 
 
 def test_a_lowered_weight_is_stored_and_then_fails_the_gate(spark, tmp_path, store_dir):
@@ -138,8 +138,8 @@ def test_each_bad_score_is_refused_by_its_own_rule(spark, tmp_path):
         entry(3, "insert", 1, 1, 1, 105),
         entry(4, "insert", 1, 1, 1, 100),
     ]
-    judged = scores.add_scores(spark, write_tables(tmp_path, **tidy_term(), score_entries=entries))
-    assert by_key(judged, "entry_id", "outcome") == {
+    vetted = scores.add_scores(spark, write_tables(tmp_path, **tidy_term(), score_entries=entries))
+    assert by_key(vetted, "entry_id", "outcome") == {
         1: "not_enrolled",
         2: "score_course_mismatch",
         3: "score_over_max",
