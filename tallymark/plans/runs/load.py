@@ -19,9 +19,9 @@ _STAGES = (("students", "courses"), ("enrollments", "categories"), ("assignments
 
 
 def create_tables(store: Store, profile: Profile = STRICT) -> None:
-    """Drop the store's six tables and recreate them empty, with the profile's types."""
+    """Drop all that the store holds and recreate the six tables empty, with declared types."""
     nothing = store.spark.range(0)
-    with store.transaction(f"create_{profile.name}_tables") as tx:
+    with store.transaction(f"create_{profile.name}_tables", start_over=True) as tx:
         for table in profile.tables:
             columns = [F.lit(None).cast(field.type).alias(field.name) for field in table.fields]
             tx.replace(table.name, nothing.select(*columns))
@@ -35,7 +35,7 @@ def load_tables(store: Store, import_rows: DataFrame, profile: Profile = STRICT)
 
 
 def recreate_and_load(store: Store, import_rows: DataFrame, profile: Profile) -> DataFrame:
-    """Put newly loaded tables in place of the store's six, and return every line's outcome.
+    """Put six newly loaded tables in place of all the store's, and return every line's outcome.
 
     It is one commit, so readers see the old tables or the new ones and never a partial load.
     """
@@ -47,7 +47,7 @@ def recreate_and_load(store: Store, import_rows: DataFrame, profile: Profile) ->
     def vet(name: str) -> DataFrame:
         return materialize(loading.vet_lines(import_rows, profile.table(name), profile, loaded))
 
-    with store.transaction(f"load_{profile.name}_tables") as tx:
+    with store.transaction(f"load_{profile.name}_tables", start_over=True) as tx:
         for stage in _STAGES:
             vetted.update(zip(stage, side_by_side(store.spark, vet, stage)))
             for name in stage:

@@ -82,18 +82,20 @@ class Store:
 
     A store without commits starts as a copy of the six stored tables of ``source``, which is a
     plain input folder or another store. The copy shares the source's files until a table is
-    rewritten, so it costs nothing, and those files must stay in place.
+    rewritten, so it costs nothing, and those files must stay in place. ``version`` counts the
+    commits, and ``epoch`` the times that the store has started over.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, source: str | None = None):
         root = root or files.new_folder_name(settings.checkpoint_dir(spark), "tallymark-store")
         self.spark = spark
         self.root = files.qualify(spark, str(root))
-        self.version = 0
+        self.version = self.epoch = 0
         self._steps: dict[str, int] = {}
         if latest := files.last_match(spark, f"{self.root}/_commits/*.json"):
             commit = json.loads(files.read_text(spark, latest))
-            self.version, self._steps = commit["version"], commit["steps"]
+            self.version, self.epoch = commit["version"], commit["epoch"]
+            self._steps = commit["steps"]
             self._tables = {name: _Layout(**found) for name, found in commit["tables"].items()}
         elif source:
             original = Store(spark, source)._tables
@@ -152,19 +154,27 @@ class Store:
             self.read(name).createOrReplaceTempView(name)
 
     @contextmanager
-    def transaction(self, step: str, batch: int = 0) -> Iterator[Transaction]:
-        """Publish the writes made in the block, and mark ``step`` as done, if all succeed."""
+    def transaction(
+        self, step: str, batch: int = 0, start_over: bool = False
+    ) -> Iterator[Transaction]:
+        """Publish the writes made in the block, and mark ``step`` as done, if all succeed.
+
+        ``start_over`` also drops every other table and forgets the steps done before.
+        """
         with JobPool(self.spark) as pool:
             transaction = Transaction(self, step, pool)
             yield transaction
             written = transaction._finish()
-        version = self.version + 1
-        tables = self._tables | {name: replace(written[name], version=version) for name in written}
-        steps = self._steps | {step: batch}
-        commit = {"version": version, "steps": steps, "tables": tables}
+
+        version, epoch = self.version + 1, self.epoch + start_over
+        tables = {name: replace(layout, version=version) for name, layout in written.items()}
+        steps = {step: batch}
+        if not start_over:
+            tables, steps = self._tables | tables, self._steps | steps
+        commit = {"version": version, "epoch": epoch, "steps": steps, "tables": tables}
         path = f"{self.root}/_commits/{version:012d}.json"
         files.publish_text(self.spark, path, json.dumps(commit, default=asdict, indent=1))
-        self.version, self._tables, self._steps = version, tables, steps
+        self.version, self.epoch, self._tables, self._steps = version, epoch, tables, steps
         _log.info("%s wrote %s in %s", step, ", ".join(sorted(written)), self.root)
 
 

@@ -10,9 +10,12 @@ import pytest
 from tallymark import FLAT, STRICT, Store, read_book
 from tallymark.functions.parsing import type_problem, typed_value
 from tallymark.model import ASSIGNMENTS, COURSES, SCORES
+from tallymark.plans.changes.curves import curve_scores
 from tallymark.plans.changes.scores import migrate_scores_to_strict
 from tallymark.plans.quality.stored import audit_stored_tables
 from tallymark.plans.runs import load
+from tallymark.streaming.activity import stream_daily_entries
+from tallymark.streaming.runner import Feed
 from tests.support import assert_same_rows, by_key, frame, sample_dir, values
 
 # Raw text, much of it corrupted on purpose, with the value and the problem that it must give.
@@ -111,6 +114,17 @@ def test_tables_can_be_created_loaded_and_loaded_again(spark, store_dir):
         assert_same_rows(read_book(spark, store_dir).table(table.name), store.read(table.name))
 
 
+def test_a_rebuild_forgets_earlier_steps_and_streams(spark, school_dir, store_dir):
+    one_batch = Feed(playback_batches=1)
+    curve_scores(spark, school_dir, store_dir)
+    days = stream_daily_entries(spark, school_dir, store_dir, one_batch)
+
+    load.rebuild_and_load(spark, school_dir, store_dir)
+    assert not Store(spark, store_dir).has("daily_entries")
+    assert any(values(curve_scores(spark, school_dir, store_dir), "changed"))
+    assert_same_rows(stream_daily_entries(spark, school_dir, store_dir, one_batch), days)
+
+
 def test_the_audit_counts_each_rule(spark, school_dir, store_dir):
     violations = audit_stored_tables(spark, school_dir, store_dir)
     counts = by_key(Store(spark, store_dir).read("violation_counts"), "rule", "violations")
