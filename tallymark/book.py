@@ -8,6 +8,8 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.sources.scratch import materialize
+
 
 class Book:
     """Students, courses, enrollments, categories, assignments and scores.
@@ -61,17 +63,22 @@ class Book:
     ) -> Book:
         """Filter every table that has one of the given ids; ``None`` means all.
 
-        ``scores.course_id`` may be missing or wrong, so scores are narrowed to a course only by
-        their join with the assignments.
+        ``scores.course_id`` may be missing or wrong, so scores are narrowed to a course by its
+        assignments. Those are written out first, for the planner to see how few they are.
         """
         wanted = {"course_id": course_id, "student_id": student_id, "assignment_id": assignment_id}
 
         def open_filtered(name: str) -> DataFrame:
             rows = self.table(name)
             for column, value in wanted.items():
-                trusted = column in rows.columns and (name, column) != ("scores", "course_id")
-                if value is not None and trusted:
+                if value is None or column not in rows.columns:
+                    continue
+                if (name, column) == ("scores", "course_id"):
+                    work = materialize(filtered.assignments.select("assignment_id"))
+                    rows = rows.join(work, "assignment_id", "left_semi").select(*rows.columns)
+                else:
                     rows = rows.where(F.col(column) == value)
             return rows
 
-        return Book(open_filtered)
+        filtered = Book(open_filtered)
+        return filtered

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymark import settings
 from tallymark.book import Book
 from tallymark.model import SCORES
 from tallymark.operators.frames import any_of, flag_matches
@@ -32,6 +33,24 @@ def _stored_values(book: Book) -> DataFrame:
     return book.scores.select(*SCORE_KEY, "score_id", F.col("score").alias("stored_score"))
 
 
+def concerning(book: Book, entries: DataFrame) -> Book:
+    """The book cut down to the rows that ``entries`` name, if they are few enough to broadcast.
+
+    A left join cannot broadcast its left side, so a day's entries would shuffle all the scores.
+    """
+    if entries.count() > settings.max_broadcast_keys(entries.sparkSession):
+        return book
+
+    def named_rows(table: DataFrame, *key: str) -> DataFrame:
+        return table.join(F.broadcast(entries.select(*key)), list(key), "left_semi")
+
+    return book.replace(
+        assignments=named_rows(book.assignments, "assignment_id"),
+        enrollments=named_rows(book.enrollments, "student_id"),
+        scores=named_rows(book.scores, *SCORE_KEY),
+    )
+
+
 def of_kind(entries: DataFrame, kind: str) -> DataFrame:
     """The entries of one kind, each once."""
     return entries.where(F.col("kind") == kind).distinct()
@@ -71,8 +90,9 @@ def latest(entries: DataFrame) -> DataFrame:
 
 def vet_inserts(entries: DataFrame, book: Book) -> DataFrame:
     """Each ``insert`` entry with its ``outcome`` and, if accepted, its new ``score_id``."""
-    screened = screen(of_kind(entries, "insert"), book)
-    screened = materialize(flag_matches(screened, book.scores.select(*SCORE_KEY), "is_scored"))
+    concerned = concerning(book, entries)
+    screened = screen(of_kind(entries, "insert"), concerned)
+    screened = materialize(flag_matches(screened, concerned.scores.select(*SCORE_KEY), "is_scored"))
     first_unscored = (
         valid(screened.where("NOT is_scored"))
         .groupBy(*SCORE_KEY)
@@ -91,9 +111,10 @@ def vet_updates(entries: DataFrame, book: Book) -> DataFrame:
     Whether an entry is valid does not depend on the others. The value that it finds is therefore
     that of the last valid entry before it, and no entry-by-entry replay is needed.
     """
-    screened = screen(of_kind(entries, "update"), book)
+    concerned = concerning(book, entries)
+    screened = screen(of_kind(entries, "update"), concerned)
     ordered = over_groups(
-        screened.join(_stored_values(book), SCORE_KEY, "left"),
+        screened.join(_stored_values(concerned), SCORE_KEY, "left"),
         SCORE_KEY,
         ENTRY_ORDER,
         Crowding.count(entries, *SCORE_KEY),

@@ -56,12 +56,13 @@ def update_scores(spark: SparkSession, data_dir: str, store_dir: str | None = No
 def _merge_entries(tx: Transaction, data_dir: str) -> DataFrame:
     """Merge each pair's latest valid entry into the scores; returns those rows with ``status``."""
     offered = read_table(tx.store.spark, data_dir, SCORE_ENTRIES)
-    screened = entries.screen(offered, tx.store.book())
+    stored = tx.store.read("scores", traced=True)
+    concerned = entries.concerning(tx.store.book().replace(scores=stored), offered)
+    screened = entries.screen(offered, concerned)
     invalid = screened.where(F.isnotnull("fault")).withColumnRenamed("fault", "rule")
     tx.merge("score_upsert_quarantine", drop_copies(invalid, "entry_id"), ["entry_id"])
     winners = entries.latest(entries.valid(screened))
-    stored = tx.store.read("scores", traced=True)
-    upserts = entries.upserted_scores(winners, stored, ids=stored)
+    upserts = entries.upserted_scores(winners, concerned.scores, ids=stored)
     merged = tx.merge("scores", upserts, SCORE_KEY).result()
     status = F.col("status")
     report_counts(tx, merged, rows_inserted=status == "inserted", rows_changed=status == "changed")

@@ -37,7 +37,7 @@ def max_replay_edits(spark: SparkSession) -> int:
 
 
 def max_broadcast_keys(spark: SparkSession) -> int:
-    """How many ids of a micro-batch may be broadcast to filter the stored tables."""
+    """How many keys of incoming rows may be broadcast to filter the stored tables."""
     return int(spark.conf.get(MAX_BROADCAST_KEYS, "2000000"))
 
 
