@@ -1,4 +1,4 @@
-"""Name order, the wide sheet's files and the export."""
+"""Name order, optional ids, the wide sheet's files and the export."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 
 from tallymark import STRICT, Store, read_book
+from tallymark.jobs import all_jobs
 from tallymark.plans.reports import listings
 from tallymark.plans.runs.export import export_tables
 from tests.examples import patchy_course
@@ -38,6 +40,25 @@ def test_namesakes_interleave_on_the_score_sheet(spark, tmp_path):
     assert values(sheet, "score").count(None) == 14
 
 
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("score_sheet", "course_id"),
+        ("class_ranks", "course_id"),
+        ("marking_progress", "course_id"),
+        ("missing_work", "student_id"),
+        ("student_transcripts", "student_id"),
+        ("assignment_stats", "assignment_id"),
+    ],
+)
+def test_an_optional_id_gives_its_part_of_the_whole_report(spark, school_dir, name, column):
+    job = all_jobs()[name]
+    whole = job(spark, school_dir)
+    chosen = whole.first()[column]
+    part = job(spark, school_dir, **{column: chosen})
+    assert_same_rows(part, whole.where(whole[column] == chosen))
+
+
 def test_the_wide_sheet_is_written_as_csv_under_its_header(spark, tmp_path, store_dir):
     listings.score_sheet_wide(spark, write_tables(tmp_path, **patchy_course()), store_dir)
     files = _part_files(Store(spark, store_dir), "score_sheet_csv")
