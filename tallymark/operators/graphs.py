@@ -34,6 +34,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = materialize(_small_star(materialize(_large_star(links))))
 
 
+def star_components(links: DataFrame) -> DataFrame:
+    """As ``connected_components``, in built-in functions only and so in a few more passes."""
+    while not _are_stars(links):
+        links = materialize(_small_star(materialize(_large_star(links))))
+    return links.select("node", F.col("parent").alias("component"))
+
+
 def _collapse_blocks(links: DataFrame) -> DataFrame:
     """Replace each block of links by stars that connect the same nodes."""
 
