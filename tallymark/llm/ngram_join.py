@@ -74,14 +74,13 @@ def _partition(
     alone = loners(texts, width, percent, text_bytes)
     others = shingle_table(texts.join(alone, "doc_id", "left_anti"), width)
     everyone = settle(others.unionByName(alone, allowMissingColumns=True))
-    sets = everyone.where(F.col("digest").isNotNull())
-    copies = set_linking.name_copies(sets)
+    distinct, copies = set_linking.collapse_copies(everyone.where(F.col("digest").isNotNull()))
 
-    leading_bits = F.shiftright(F.shiftright("element", 32).cast("long") + 2**31, 32 - fragment_bits)
+    leading_bits = F.shiftright(F.shiftright("element", 32) + 2**31, 32 - fragment_bits)
     fragment = F.shiftleft("band", fragment_bits) + leading_bits
     of_node = Window.partitionBy("node")
     segments = (
-        set_linking.shared_elements(sets, copies)
+        set_linking.shared_elements(distinct)
         .repartition("node")
         .groupBy("node", "size", fragment.alias("fragment"))
         .agg(F.sort_array(F.collect_list("element")).alias("elements"))

@@ -32,28 +32,29 @@ def check_percent(percent: int) -> None:
         raise ValueError("The similarity must be a percentage above 0.")
 
 
-def name_copies(sets: DataFrame) -> DataFrame:
-    """For ``doc_id``, ``size`` and the ``digest`` of its set: the lowest id with it, as ``node``.
+def collapse_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct sets, and each document's ``node``, which is the lowest id with its set.
 
-    Empty sets are no copies of each other.
+    ``sets`` has ``doc_id``, ``size``, ``elements`` and their ``digest``. Empty sets are no copies
+    of each other.
     """
-    digests = sets.select("doc_id", "size", "digest")
-    lowest = digests.groupBy("digest").agg(F.min("doc_id").alias("node"))
+    distinct = settle(
+        sets.groupBy("digest", "size").agg(
+            F.min("doc_id").alias("node"), F.any_value("elements").alias("elements")
+        )
+    )
     node = F.when(F.col("size") > 0, F.col("node")).otherwise(F.col("doc_id"))
-    named = join_summary(digests, lowest, "digest")
-    return settle(named.select("doc_id", "size", node.alias("node")))
+    named = sets.join(distinct.select("digest", "node"), "digest")
+    return distinct, named.select("doc_id", "size", node.alias("node"))
 
 
-def shared_elements(sets: DataFrame, copies: DataFrame) -> DataFrame:
+def shared_elements(distinct: DataFrame) -> DataFrame:
     """A row per ``node`` and ``element`` that another node has too, with its frequency ``band``.
 
     The global order is by band, the logarithm of the number of nodes with the element, and then by
     element. Elements of a single node would come first, and can be left out as they match nothing.
     """
-    originals = copies.where("doc_id = node").select("doc_id")
-    elements = sets.join(originals, "doc_id", "left_semi").select(
-        F.col("doc_id").alias("node"), "size", F.explode("elements").alias("element")
-    )
+    elements = distinct.select("node", "size", F.explode("elements").alias("element"))
     repeated = elements.groupBy("element").count().where("count > 1")
     bands = settle(repeated.select("element", F.log2("count").cast("int").alias("band")))
     return elements.join(bands, "element")

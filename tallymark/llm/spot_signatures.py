@@ -120,17 +120,17 @@ def fingerprint_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
     columns are ignored.
     """
     set_linking.check_percent(percent)
-    signed = one_text_per_id(docs).select("doc_id", spot_signatures(F.col("text")).alias("elements"))
-    digest = F.struct(F.xxhash64("elements").alias("low"), F.xxhash64(F.lit(1), "elements").alias("high"))
-    sets = settle(signed.withColumns({"size": F.size("elements").cast("long"), "digest": digest}))
-    copies = set_linking.name_copies(sets)
+    signed = one_text_per_id(docs).withColumn("elements", spot_signatures(F.col("text")))
+    digest = F.struct(F.xxhash64("elements"), F.xxhash64(F.lit(1), "elements"))
+    sets = signed.withColumns({"size": F.size("elements").cast("long"), "digest": digest})
+    distinct, copies = set_linking.collapse_copies(settle(sets.drop("text")))
 
     def overlaps(pairs: DataFrame) -> DataFrame:
-        a, b = (sets.selectExpr(f"doc_id AS {name}", f"elements AS set_{name}") for name in "ab")
+        a, b = (distinct.selectExpr(f"node AS {name}", f"elements AS set_{name}") for name in "ab")
         overlap = F.size(F.array_intersect("set_a", "set_b")).alias("overlap")
         return pairs.join(b, "b").join(a, "a").select(*set_linking.PAIR, overlap)
 
-    index = _partitioned_index(set_linking.shared_elements(sets, copies), percent)
+    index = _partitioned_index(set_linking.shared_elements(distinct), percent)
     labels = set_linking.link_components(settle(index), overlaps, star_components, percent)
     class_id = F.coalesce("component", "node").alias("class_id")
     return copies.join(labels, "node", "left").select("doc_id", class_id)
