@@ -11,12 +11,11 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, compress, groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +28,12 @@ from tallymark.llm.training import Weights, minimise, sigmoid
 FEATURE_SLOTS = 1 << 16
 PRIOR_RELIABILITY = 0.8
 PRIOR_VOTES = 20
-# Most candidates that draw no vote are harmless, but some are what the labelers miss.
-SILENT_WEIGHT = 0.2
+# The weight of an example without votes. Most are harmless, but some are what the labelers miss.
+WEAK_WEIGHT = 0.1
 BASE_LOG_ODDS = -1.0
 RIDGE = 0.1
-BALLOT = pa.schema(
-    {"kind": pa.string(), "votes": pa.binary(), "features": pa.list_(pa.int32())}
-)
+FEATURES = pa.list_(pa.int32())
+BALLOT = pa.schema({"kind": pa.string(), "votes": pa.binary(), "form": FEATURES, "words": FEATURES})
 
 
 class PiiModel(NamedTuple):
@@ -60,12 +58,12 @@ def fit_pii_model(docs: DataFrame, examples_per_pattern: int = 32) -> PiiModel:
                 ballots = [_ballot(found) for text in texts for found in candidates(text)]
                 yield pa.RecordBatch.from_pylist(ballots, BALLOT)
 
-    ticket = F.xxhash64("features")
+    ticket = F.xxhash64("form", "words")
     tally = (
         docs.select(whole_text().alias("text"))
-        .mapInArrow(poll, "kind string, votes binary, features array<int>")
+        .mapInArrow(poll, "kind string, votes binary, form array<int>, words array<int>")
         .groupBy("kind", "votes", F.pmod(ticket, F.lit(examples_per_pattern)).alias("slot"))
-        .agg(F.count("*").alias("count"), F.min_by("features", ticket).alias("features"))
+        .agg(F.count("*").alias("count"), F.min_by(F.struct("form", "words"), ticket).alias("one"))
         .toArrow()
         .sort_by([(name, "ascending") for name in ("kind", "votes", "slot")])
     )
@@ -73,11 +71,16 @@ def fit_pii_model(docs: DataFrame, examples_per_pattern: int = 32) -> PiiModel:
     counts = tally["count"].to_numpy()
     reliabilities = estimate_reliabilities(votes, counts)
 
-    voted = votes.any(axis=1)
-    soft_labels = np.where(voted, _belief(votes, reliabilities), 0.0)
-    importance = np.where(voted, 1.0, SILENT_WEIGHT) * (1 + np.log(counts))
+    voted, belief, weight = votes.any(axis=1), _belief(votes, reliabilities), 1 + np.log(counts)
+    examples, weak = tally["one"].to_pylist(), WEAK_WEIGHT * weight
+    # Each voted example is shown a second time by its words alone, which must then explain it.
+    weights = _fit_classifier(
+        [one["form"] + one["words"] for one in examples]
+        + [one["words"] for one in compress(examples, voted)],
+        soft_labels=np.append(np.where(voted, belief, 0.0), belief[voted]),
+        importance=np.append(np.where(voted, weight, weak), weak[voted]),
+    )
     names = [labeler.__name__ for labeler in LABELERS]
-    weights = _fit_classifier(tally["features"], soft_labels, importance)
     return PiiModel(dict(zip(names, reliabilities.tolist())), weights)
 
 
@@ -95,7 +98,8 @@ def find_pii(docs: DataFrame, model: PiiModel, threshold: float = 0.6) -> DataFr
 
     def find(text: str) -> Iterator[Span]:
         for candidate in candidates(text):
-            score = sigmoid(BASE_LOG_ODDS + model.weights[_ballot(candidate)["features"]].sum())
+            ballot = _ballot(candidate)
+            score = sigmoid(BASE_LOG_ODDS + model.weights[ballot["form"] + ballot["words"]].sum())
             if candidate.span.kind in RULE_KINDS or score >= threshold:
                 yield candidate.span._replace(score=float(score))
 
@@ -124,14 +128,12 @@ def _belief(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
 
 
 def _ballot(candidate: Candidate) -> dict:
-    """The labelers' votes as signed bytes, and the candidate's hashed features."""
+    """The votes as signed bytes, and hashed features of the candidate's form and of its words."""
     kind = candidate.span.kind
     votes = [labeler(candidate) for labeler in LABELERS]
     shape = "".join(key for key, _ in groupby(map(_character_class, candidate.value)))
-    features = [
-        kind,
-        f"{kind} shape {shape}",
-        *(f"vote {index} {vote}" for index, vote in enumerate(votes) if vote),
+    cast = [f"vote {index} {vote}" for index, vote in enumerate(votes) if vote]
+    words = [
         *(f"{kind} word {word}" for word in candidate.words[:1] + candidate.words[-1:]),
         *(f"{kind} before {word}" for word in dict.fromkeys(candidate.before)),
         *(f"{kind} after {word}" for word in dict.fromkeys(candidate.after)),
@@ -139,10 +141,15 @@ def _ballot(candidate: Candidate) -> dict:
     return {
         "kind": kind,
         "votes": bytes(vote % 256 for vote in votes),
-        "features": [zlib.crc32(feature.encode()) % FEATURE_SLOTS for feature in features],
+        "form": _hashed([kind, f"{kind} shape {shape}", *cast]),
+        "words": _hashed(words),
     }
 
 
+def _hashed(features: list[str]) -> list[int]:
+    return [zlib.crc32(feature.encode()) % FEATURE_SLOTS for feature in features]
+
+
 def _character_class(character: str) -> str:
     if character.isalpha():
         return "A" if character.isupper() else "a"
@@ -150,11 +157,11 @@ def _character_class(character: str) -> str:
 
 
 def _fit_classifier(
-    features: pa.ChunkedArray, soft_labels: np.ndarray, importance: np.ndarray
+    features: list[list[int]], soft_labels: np.ndarray, importance: np.ndarray
 ) -> np.ndarray:
     """Ridge-penalised logistic regression on sparse features."""
-    example = owners_of(pc.list_value_length(features).to_numpy())
-    slots, column = np.unique(pc.list_flatten(features).to_numpy(), return_inverse=True)
+    example = owners_of(np.fromiter(map(len, features), np.int64))
+    slots, column = np.unique(np.fromiter(chain(*features), np.int64), return_inverse=True)
 
     def gradient(current: Weights) -> Weights:
         sums = np.bincount(example, current["used"][column], len(soft_labels))
