@@ -45,7 +45,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the standard mixture. A document that is used in two epochs appears twice."""
-    return mix_sources(with_domain(docs.select(*DOCUMENT_COLUMNS)), MIXTURE).select(*DOCUMENT_COLUMNS)
+    mixed = mix_sources(with_domain(docs.select(*DOCUMENT_COLUMNS)), MIXTURE)
+    return mixed.select(*DOCUMENT_COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

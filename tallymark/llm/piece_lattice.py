@@ -48,7 +48,7 @@ def load_vocabulary(model_path: str) -> Vocabulary:
     byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
     expected = f" {NORMALIZATION_PROBE}".replace(" ", SPACE_MARK)
     if not all(map(model.is_byte, byte_ids)) or model.normalize(NORMALIZATION_PROBE) != expected:
-        raise ValueError(f"{model_path} changes texts or lacks byte fallback, so it is not lossless.")
+        raise ValueError(f"{model_path} is not lossless: it changes texts or lacks byte pieces.")
 
     special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
     pieces = {

@@ -51,8 +51,8 @@ CONTEXT_WORDS = 3
 GIVEN_NAMES = frozenset(
     """james john robert michael william david richard thomas daniel paul mark peter mary patricia
     jennifer linda elizabeth susan sarah emma anna laura jane alice hans klaus jürgen stefan ursula
-    sabine jean pierre michel françois marie sophie camille josé juan carlos luis maría maria carmen
-    lucía""".split()
+    sabine jean pierre michel françois marie sophie camille josé juan carlos luis maría maria
+    carmen lucía""".split()
 )
 LAST_WORDS = {
     "name": frozenset(

@@ -45,7 +45,9 @@ CONTEXT = "(?i:{})".format(
 )
 CONTEXTS = re.compile(CONTEXT, re.ASCII)
 # A variable, template field, mask or call that stands in for the value.
-INDIRECTION = re.compile(r"\$\{.*|\$[A-Z_]+|\{.*\}|\{\{.*|<.*>|\[.*\]\W*|%\w+%|[\w.]+[(\[](?:.*[)\]])?")
+INDIRECTION = re.compile(
+    r"\$\{.*|\$[A-Z_]+|\{.*\}|\{\{.*|<.*>|\[.*\]\W*|%\w+%|[\w.]+[(\[](?:.*[)\]])?"
+)
 HINT = "|".join(
     (CONTEXT, "(?i:passw|secret|token|api_?key)", *(key.pattern for key in KEY_FORMATS.values()))
 )

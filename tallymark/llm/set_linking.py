@@ -84,7 +84,8 @@ def link_components(
 
     typicality = F.col("shared") / F.col("size")
     hubs = prefixes.groupBy("bucket").agg(
-        F.max(F.struct(typicality, "node", "size", "rest")).alias("hub"), F.count("*").alias("nodes")
+        F.max(F.struct(typicality, "node", "size", "rest")).alias("hub"),
+        F.count("*").alias("nodes"),
     )
     met = settle(join_summary(prefixes, hubs.where("nodes > 1").drop("nodes"), "bucket"))
     spokes = met.select(

@@ -39,7 +39,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def shingle_table(texts: DataFrame, width: int) -> DataFrame:
-    """Per ``doc_id``: its shingles as ``elements``, their number ``size`` and a 128-bit ``digest``."""
+    """Per ``doc_id``: its shingles as ``elements``, their ``size`` and a 128-bit ``digest``."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets, sizes in _shingled_blocks(batches, width):

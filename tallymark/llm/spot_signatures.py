@@ -9,7 +9,7 @@ Duplicate Detection in Large Web Collections", 2008).
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +78,8 @@ def spot_signatures(text: Column) -> Column:
 
 def fingerprint(signatures: Column) -> Column:
     """Signatures as one string: each in base 36, with spaces between them."""
-    return F.array_join(F.transform(signatures, lambda one: F.conv(one.cast("string"), 10, 36)), " ")
+    digits = F.transform(signatures, lambda signature: F.conv(signature.cast("string"), 10, 36))
+    return F.array_join(digits, " ")
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -87,15 +88,15 @@ def likeness(left: Column, right: Column) -> Column:
     return _let(common, lambda both: both / (F.size(left) + F.size(right) - both))
 
 
-def compare_texts(rows: DataFrame, others: Mapping[str, str] = {}) -> DataFrame:
+def compare_texts(rows: DataFrame, others: Sequence[str] = ()) -> DataFrame:
     """Add the ``fingerprint`` of ``text``, and compare it with other text columns of the same row.
 
-    For each name and column in ``others`` this adds ``<name>_fingerprint``, and the likeness from
+    For each column named in ``others`` this adds ``<name>_fingerprint``, and the likeness from
     0 to 1 as ``near_<name>``. Equal texts have equal fingerprints and a likeness of 1, and null
     counts as empty. Rows are handled one by one, so they may repeat or hold nulls anywhere. An
     empty table stays empty, and columns with the new names are replaced.
     """
-    texts = F.array("text", *others.values())
+    signatures = F.transform(F.array("text", *others), spot_signatures)
 
     def report(sets: Column) -> Column:
         fields = [fingerprint(sets[0]).alias("fingerprint")]
@@ -105,7 +106,7 @@ def compare_texts(rows: DataFrame, others: Mapping[str, str] = {}) -> DataFrame:
         return F.struct(*fields)
 
     names = [column for name in others for column in (f"{name}_fingerprint", f"near_{name}")]
-    return with_fields(rows, _let(F.transform(texts, spot_signatures), report), "fingerprint", *names)
+    return with_fields(rows, _let(signatures, report), "fingerprint", *names)
 
 
 def fingerprint_classes(docs: DataFrame, percent: int = 80) -> DataFrame:

@@ -26,7 +26,7 @@ MAX_SQUARED_LENGTH = 9.2e18
 
 
 def quantize(vector: Column, scale: int = 1024) -> Column:
-    """``floor(scale * x)`` for each component; null for one that is not finite or fits no bigint."""
+    """``floor(scale * x)`` per component; null for one that is not finite or fits no bigint."""
 
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * scale
