@@ -3,10 +3,15 @@
 Work is *early* if it is due in the first half of its course's span of due dates. The features use
 only early scores, the course's set-up and the student's grades from earlier years, so nothing
 marked later in the year can reach a forecast.
+
+The models learn a correction to a plain projection of the early marks. A ridge penalty of fixed
+strength pulls that correction towards zero, so it counts for more the more past grades there are.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -32,11 +37,11 @@ FEATURES = [
     "thin_projection",
 ]
 
-# With fewer examples than this, the projection stands in for a fitted model.
-MIN_EXAMPLES = 30
-# The grade points by which that stand-in is taken to be off when it is turned into a risk.
+# The grade points by which a projection is taken to be off when it is turned into a risk.
 PROJECTION_SPREAD = 6.0
-RIDGE_PENALTY = 1e-4
+RIDGE_STRENGTH = 10.0
+
+_log = logging.getLogger(__name__)
 
 
 def _course_plans(book: Book) -> tuple[DataFrame, DataFrame]:
@@ -121,24 +126,33 @@ def midterm_features(book: Book) -> DataFrame:
     return examples.select(*GRADE_KEY, "course_year", "final_grade", *FEATURES)
 
 
-def _forecast(book: Book, family: str, label: Column, stand_in: Column) -> DataFrame:
-    """The latest year's examples with a ``prediction`` of ``label`` by a model of earlier years."""
+def _forecast(book: Book, family: str, label: Column, projection: Column) -> DataFrame:
+    """The latest year's examples with a ``prediction`` of ``label`` by a model of earlier years.
+
+    ``projection`` is the model's offset: a grade, or for the binomial family its log odds.
+    """
     latest_year = F.lit(book.courses.agg(F.max("course_year")).first()[0])
-    examples = materialize(midterm_features(book)).withColumn("label", label.cast("double"))
+    examples = materialize(midterm_features(book)).withColumns(
+        {"label": label.cast("double"), "offset": projection}
+    )
     past = examples.where(F.col("course_year") < latest_year)
     latest = examples.where(F.col("course_year") == latest_year)
 
     count, variation = past.agg(F.count("*"), F.max("label") - F.min("label")).first()
-    if count < MIN_EXAMPLES or not variation:
-        return latest.withColumn("prediction", stand_in)
+    if not count or (family == "binomial" and not variation):
+        _log.warning("Nothing can be fitted to %d past grades; forecasting by projection", count)
+        unfitted = 1 / (1 + F.exp(-projection)) if family == "binomial" else projection
+        return latest.withColumn("prediction", unfitted)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    regression = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY)
+    regression = GeneralizedLinearRegression(
+        family=family, offsetCol="offset", regParam=RIDGE_STRENGTH / count
+    )
     return regression.fit(assembler.transform(past)).transform(assembler.transform(latest))
 
 
 def predict_final_grades(book: Book) -> DataFrame:
     """The latest year's true and forecast grades, by least squares."""
-    forecast = _forecast(book, "gaussian", _capped_grade(), stand_in=F.col("projected_grade"))
+    forecast = _forecast(book, "gaussian", _capped_grade(), F.col("projected_grade"))
     predicted = F.greatest("prediction", F.lit(0.0))
     return forecast.select(*GRADE_KEY, "final_grade", predicted.alias("predicted_grade"))
 
@@ -146,6 +160,6 @@ def predict_final_grades(book: Book) -> DataFrame:
 def failure_risks(book: Book, pass_mark: int) -> DataFrame:
     """Whether each of the latest year's grades ``failed``, and the ``risk`` of it at mid-term."""
     failed = F.col("final_grade") < pass_mark
-    stand_in = 1 / (1 + F.exp((F.col("projected_grade") - pass_mark) / PROJECTION_SPREAD))
-    forecast = _forecast(book, "binomial", failed, stand_in)
+    log_odds = (pass_mark - F.col("projected_grade")) / PROJECTION_SPREAD
+    forecast = _forecast(book, "binomial", failed, log_odds)
     return forecast.select(*GRADE_KEY, failed.alias("failed"), F.col("prediction").alias("risk"))

@@ -10,7 +10,7 @@ from tallymark.functions.amounts import cents, from_cents, int_div
 from tallymark.learning.baseline import Baseline
 from tallymark.model import POINTS
 from tallymark.operators.entries import screen, valid
-from tallymark.operators.skew import drop_copies
+from tallymark.operators.skew import drop_copies, join_summary
 
 # Even a student with identical results so far is allowed this much spread, as a ratio.
 MIN_SPREAD = 0.02
@@ -18,6 +18,10 @@ MIN_SPREAD = 0.02
 EXPLAINED_WITHIN = 2.0
 # Markers give quarter points, so ten times a typed value is known only to within five of these.
 MARKING_STEP_CENTS = 25
+# From this share of a student's or an assignment's scores on, a zero is a habit and no surprise.
+HABITUAL_ZERO_RATE = 0.05
+# How many scores' worth of belief the overall share of zeros gets.
+ZERO_RATE_PRIOR = 20
 
 
 def _deviation(hundredths: Column) -> Column:
@@ -29,7 +33,10 @@ def _deviation(hundredths: Column) -> Column:
 def _intended_values(typed: Column) -> dict[str, tuple[Column, int]]:
     """For each kind of slip, the hundredths that the marker would have meant, give or take."""
     tens, ones = int_div(typed, 1000) % 10, int_div(typed, 100) % 10
+    expected_tens = F.round(F.col("expected") * cents("max_points") / 1000).cast("bigint")
+    lost_its_tens = (typed == 0) & expected_tens.between(1, 9)
     return {
+        "tens_dropped": (F.when(lost_its_tens, expected_tens * 1000), 0),
         "digit_dropped": (typed * 10, 5 * MARKING_STEP_CENTS),
         "digit_added": (int_div(typed, 10), 0),
         "digits_swapped": (F.when(typed >= 1000, typed + (ones - tens) * 900), 0),
@@ -47,20 +54,38 @@ def _best_explanation(typed: Column) -> Column:
     return F.least(*fits)
 
 
+def _with_zero_rate(cells: DataFrame, scores: DataFrame) -> DataFrame:
+    """Add ``zero_rate``: the higher of the student's and the assignment's share of zeros."""
+    is_zero = (F.col("score") == 0).cast("double")
+    overall = scores.select(F.zeroifnull(F.avg(is_zero))).scalar()
+    rated = cells.withColumn("zero_rate", F.lit(0.0))
+    for key in ("student_id", "assignment_id"):
+        tally = scores.groupBy(key).agg(F.sum(is_zero).alias("zeros"), F.count("*").alias("scored"))
+        zeros = F.zeroifnull("zeros") + overall * ZERO_RATE_PRIOR
+        rate = F.greatest("zero_rate", zeros / (F.zeroifnull("scored") + ZERO_RATE_PRIOR))
+        tallied = join_summary(rated, tally, key, "left")
+        rated = tallied.select(*cells.columns, rate.alias("zero_rate"))
+    return rated
+
+
 def suspicious_entries(entries: DataFrame, book: Book, threshold: float) -> DataFrame:
     """The valid entries at least ``threshold`` spreads away from what the stored scores suggest.
 
-    A zero is how markers record work that was not handed in, so it is never suspicious and says
-    nothing about how the student usually does.
+    The model has two parts: how often a student or a class scores 0, and what they score otherwise.
+    An entered 0 is measured against the second part like any score, unless the first explains it.
     """
-    model = Baseline.fit(book.scores.where("score > 0"), book.assignments)
-    candidates = valid(screen(entries, book)).where("score > 0")
-    cells = candidates.select("entry_id", "assignment_id", "student_id", "score")
+    cells = valid(screen(entries, book)).select("entry_id", "assignment_id", "student_id", "score")
+    otherwise = Baseline.fit(book.scores.where("score <> 0"), book.assignments)
     typed = cents("score")
-    flagged = (
-        model.expect(cells)
+    is_habit = (typed == 0) & (F.col("zero_rate") >= HABITUAL_ZERO_RATE)
+    far = (
+        otherwise.expect(cells)
         .withColumn("deviation", _deviation(typed))
         .where(F.abs("deviation") >= threshold)
+    )
+    flagged = (
+        _with_zero_rate(far, book.scores)
+        .where(~is_habit)
         .withColumn("best", _best_explanation(typed))
         .select(
             *cells.columns,

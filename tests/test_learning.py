@@ -219,5 +219,38 @@ def test_slips_are_measured_against_the_students_own_level(spark):
     assert by_key(flagged, "entry_id", "likely_slip", "suggested_score") == {
         1: ("digits_swapped", 82),
         2: ("digit_dropped", 85),
+        4: ("tens_dropped", 80),
         5: ("unexplained", None),
     }
+
+
+def test_a_zero_is_no_slip_for_a_student_or_a_class_that_often_scores_it(spark):
+    def points(student: int, work: int) -> int:
+        skipped = (student == 0 and work % 3 == 0) or (work == 1 and student > 20)
+        return 0 if skipped else 80 + work % 3
+
+    marked = [(student, work) for student in range(30) for work in range(30) if work != student]
+    tables = {
+        "enrollments": [(student, student, 1) for student in range(30)],
+        "assignments": [(work, 1, 1, "Quiz", 100) for work in range(30)],
+        "scores": [(n, work, who, 1, points(who, work)) for n, (who, work) in enumerate(marked)],
+    }
+    book = Book.of(**{name: frame(spark, name, rows) for name, rows in tables.items()})
+    zeros = frame(spark, "score_entries", [entry(n, "insert", n, n, 1, 0) for n in range(3)])
+    assert values(slips.suspicious_entries(zeros, book, 4.0), "entry_id") == [2]
+
+
+def test_few_and_many_past_grades_go_through_the_same_model(spark):
+    def forecast_with(past_students: int) -> float:
+        """In the past year everyone's late work was 20 points below their early work."""
+        past = [(s, w, 60 + s - 20 * w) for s in range(past_students) for w in (0, 1)]
+        tables = {
+            "courses": [(year, "GEO", "1", "Rivers", "Autumn", year) for year in (2024, 2025)],
+            "categories": [(year, year, "All", 100) for year in (2024, 2025)],
+            "assignments": [(w, *[2024 + w // 2] * 2, "Quiz", 100, w) for w in range(4)],
+            "scores": [(n, w, s, None, x) for n, (s, w, x) in enumerate([*past, (99, 2, 75)])],
+        }
+        book = Book.of(**{name: frame(spark, name, rows) for name, rows in tables.items()})
+        return forecast.predict_final_grades(book).first().predicted_grade
+
+    assert [forecast_with(count) for count in (1, 29, 30)] == pytest.approx([65] * 3, abs=0.01)
