@@ -15,7 +15,7 @@ from tallymark.operators.frames import union_all
 from tallymark.operators.grading import GRADE_KEY
 from tallymark.operators.ordering import Crowding, group_size, over_groups, position
 from tallymark.operators.repeats import with_first_holder
-from tallymark.operators.skew import fan_out, join_summary
+from tallymark.operators.skew import fan_out_numbered, join_summary
 from tallymark.sources.scratch import materialize
 
 
@@ -57,7 +57,7 @@ def assignment_stats(book: Book) -> DataFrame:
     )
 
 
-def _in_name_order(book: Book, *details: str) -> DataFrame:
+def _in_name_order(book: Book, crowding: Crowding, *details: str) -> DataFrame:
     """The enrollments with the students' names and other ``details``, numbered in each course."""
     members = book.enrollments.join(book.courses, "course_id").join(book.students, "student_id")
     columns = ["course_id", "course_name", "student_id", "first_name", "last_name", *details]
@@ -65,14 +65,14 @@ def _in_name_order(book: Book, *details: str) -> DataFrame:
         members.select(*columns),
         ["course_id"],
         [folded("last_name"), folded("first_name"), "student_id"],
-        Crowding.count(book.enrollments, "course_id"),
+        crowding,
         sort_position=position(),
     )
 
 
 def course_roster(book: Book) -> DataFrame:
     """Each course's students, numbered by last name, first name and id."""
-    return _in_name_order(book, "email")
+    return _in_name_order(book, Crowding.count(book.enrollments, "course_id"), "email")
 
 
 def sheet_columns(book: Book) -> DataFrame:
@@ -87,23 +87,17 @@ def sheet_columns(book: Book) -> DataFrame:
 
 
 def _sheet_lines(book: Book) -> DataFrame:
-    """The roster, with how many ``namesakes`` each student is one of and where the first stands.
+    """The roster, with how many ``namesakes`` each student is one of, and which of them.
 
     Collated grouping is slow, so it is done once per student and not once per enrollment.
     """
     enrolled = book.students.join(book.enrollments, "student_id", "left_semi")
     students = with_first_holder(enrolled, ["last_name", "first_name"], "student_id")
-    roster = materialize(_in_name_order(book.replace(students=students), "first_holder"))
-    name = ["course_id", "first_holder"]
-    shared_names = roster.groupBy(*name).agg(
-        F.count("*").alias("namesakes"), F.min("sort_position").alias("first_place")
-    )
-    return join_summary(roster, shared_names.where("namesakes > 1"), name, "left").withColumns(
-        {
-            "namesakes": F.coalesce("namesakes", F.lit(1)),
-            "first_place": F.coalesce("first_place", "sort_position"),
-        }
-    )
+    students = students.withColumn("first_holder", F.coalesce("first_holder", "student_id"))
+    crowding = Crowding.count(book.enrollments, "course_id")
+    roster = _in_name_order(book.replace(students=students), crowding, "first_holder")
+    numbers = {"namesakes": group_size(), "namesake_no": position()}
+    return over_groups(roster, ["course_id", "first_holder"], ["student_id"], crowding, **numbers)
 
 
 def score_sheet(book: Book) -> DataFrame:
@@ -115,11 +109,10 @@ def score_sheet(book: Book) -> DataFrame:
     columns = sheet_columns(book).join(
         book.categories.select("category_id", "category_name"), "category_id"
     )
-    cells = fan_out(_sheet_lines(book), columns, ["course_id"], spread_by="student_id")
-    cells_of_earlier_names = (F.col("first_place") - 1) * F.col("cell_count")
+    cells = fan_out_numbered(materialize(_sheet_lines(book)), columns, "course_id", "sort_position")
+    cells_of_earlier_names = (F.col("sort_position") - F.col("namesake_no")) * F.col("cell_count")
     cells_of_earlier_columns = (F.col("column_no") - 1) * F.col("namesakes")
-    place_among_namesakes = F.col("sort_position") - F.col("first_place") + 1
-    place = cells_of_earlier_names + cells_of_earlier_columns + place_among_namesakes
+    place = cells_of_earlier_names + cells_of_earlier_columns + F.col("namesake_no")
     scores = book.scores.select("student_id", "assignment_id", "score")
     return cells.join(scores, ["student_id", "assignment_id"], "left").select(
         "course_id",

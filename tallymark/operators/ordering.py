@@ -134,10 +134,10 @@ def over_groups(
 
     # As a struct, a key that contains a null still matches itself in a join.
     key = F.struct(*crowding.key).alias("_key")
-    sizes = crowding.groups.select(key, "group_rows")
-    marked = materialize(join_summary(rows.select("*", key), sizes, "_key", "left").drop("_key"))
-    small = marked.where(F.isnull("group_rows")).withColumns(unsliced)
-    large = marked.where(F.isnotnull("group_rows")).withColumn("_group", F.struct(*group))
+    keyed, crowded = rows.select("*", key), crowding.groups.select(key)
+    small = join_summary(keyed, crowded, "_key", "left_anti").withColumns(unsliced)
+    large = join_summary(keyed, crowded, "_key", "left_semi").drop("_key")
+    large = materialize(large).withColumn("_group", F.struct(*group))
     wanted = [*rows.columns, *columns]
     return small.select(*wanted).union(_over_slices(large, order, columns).select(*wanted))
 
