@@ -1,4 +1,8 @@
-"""Two small schools whose results were worked out by hand. All names and emails are made up."""
+"""Two small schools. All names and emails are made up.
+
+The marks of the tidy term are fixed acceptance values, which must give 92.43, 97.27 and 98.33. The
+results of the patchy course were worked out by hand.
+"""
 
 from __future__ import annotations
 

@@ -12,6 +12,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -22,6 +23,9 @@ TABLES = {table.name: table for table in (*model.STRICT.tables, *model.INCOMING)
 
 
 def sample_dir(scale: str) -> str:
+    """A folder of sample tables. The calling test is skipped if there are none."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

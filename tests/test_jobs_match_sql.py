@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -27,24 +28,24 @@ SPLIT_SETTINGS = {
 
 
 @pytest.fixture(scope="module")
-def folders(school_dir, tmp_path_factory) -> dict[str, str]:
-    return {
-        "sample": sample_dir("sf0.001"),
+def folder_of(school_dir, tmp_path_factory) -> Callable[[str], str]:
+    built = {
         "hostile": school_dir,
         "hostile_split": write_tables(tmp_path_factory.mktemp("split"), **School(seed=3).tables),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
+    return lambda case: built.get(case) or sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def results(request, spark, folder_of):
     """Futures of the selected cases' results. The jobs are tiny, so several run at a time."""
     split = spark.newSession()
     for key, value in SPLIT_SETTINGS.items():
         split.conf.set(key, value)
 
     def run(job: str, case: str):
-        return JOBS[job](split if case == "hostile_split" else spark, folders[case]).toArrow()
+        return JOBS[job](split if case == "hostile_split" else spark, folder_of(case)).toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
     keys = [(item.callspec.params["job"], item.callspec.params["case"]) for item in selected]
@@ -55,8 +56,8 @@ def results(request, spark, folders):
 
 @pytest.mark.parametrize("job", [name for name in JOBS if has_sql(name)])
 @pytest.mark.parametrize("case", CASES)
-def test_job_matches_its_sql(results, folders, case, job):
-    assert_matches_sql(results[job, case].result(), job, folders[case])
+def test_job_matches_its_sql(results, folder_of, case, job):
+    assert_matches_sql(results[job, case].result(), job, folder_of(case))
 
 
 @pytest.mark.parametrize("job", [name for name in JOBS if not has_sql(name)])
