@@ -8,6 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.model import STRICT, Profile
 from tallymark.sources.scratch import materialize
 
 
@@ -16,11 +17,13 @@ class Book:
 
     A table is opened on first use, so a job never lists the files of one it does not need.
     Operators rely on the rules that both profiles share: unique ids, unique keys, required
-    columns and existing parents.
+    columns and existing parents. ``profile`` says by which rules changes to the tables are judged
+    and whether grading is gated; it is strict unless the tables are known to be flat.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], profile: Profile | None = None):
         self.table = cache(open_table)
+        self.profile = profile or STRICT
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Book:
@@ -53,7 +56,7 @@ class Book:
 
     def replace(self, **tables: DataFrame) -> Book:
         """This book with some tables swapped."""
-        return Book(lambda name: tables[name] if name in tables else self.table(name))
+        return Book(lambda name: tables[name] if name in tables else self.table(name), self.profile)
 
     def only(
         self,
@@ -80,5 +83,5 @@ class Book:
                     rows = rows.where(F.col(column) == value)
             return rows
 
-        filtered = Book(open_filtered)
+        filtered = Book(open_filtered, self.profile)
         return filtered

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,14 +17,15 @@ Result = TypeVar("Result")
 
 
 class JobPool(ThreadPoolExecutor):
-    """Threads whose Spark jobs keep the submitter's job group, tags and scheduler pool."""
+    """Threads that keep the submitter's job group, tags, scheduler pool and scratch folder."""
 
     def __init__(self, spark: SparkSession):
         super().__init__(CONCURRENT_JOBS)
         self._spark = spark
 
     def submit(self, work: Callable[..., Result], /, *args, **kwargs) -> Future[Result]:
-        return super().submit(inheritable_thread_target(self._spark)(work), *args, **kwargs)
+        inheriting = inheritable_thread_target(self._spark)(work)
+        return super().submit(copy_context().run, inheriting, *args, **kwargs)
 
 
 def side_by_side(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 from decimal import Decimal
 
@@ -83,6 +84,10 @@ class Profile:
     tables: tuple[Table, ...]
     cross_row_rules: bool
 
+    @property
+    def max_total_weight(self) -> float:
+        return FULL_WEIGHT if self.cross_row_rules else math.inf
+
     def table(self, name: str) -> Table:
         return {table.name: table for table in self.tables}[name]
 
@@ -188,6 +193,7 @@ FLAT_SCORES = replace(
 _COMMON = (STUDENTS, COURSES, ENROLLMENTS, CATEGORIES)
 STRICT = Profile("strict", (*_COMMON, ASSIGNMENTS, SCORES), cross_row_rules=True)
 FLAT = Profile("flat", (*_COMMON, FLAT_ASSIGNMENTS, FLAT_SCORES), cross_row_rules=False)
+PROFILES = {profile.name: profile for profile in (STRICT, FLAT)}
 STORED_NAMES = tuple(table.name for table in STRICT.tables)
 
 

@@ -9,7 +9,7 @@ from tallymark.book import Book
 from tallymark.functions.parsing import out_of_range, too_long, typed_value
 from tallymark.functions.text import folded
 from tallymark.model import ASSIGNMENTS, DEFAULT_MAX_POINTS, POINTS, Profile
-from tallymark.operators.frames import any_of
+from tallymark.operators.frames import any_of, flag_matches
 from tallymark.operators.gate import course_totals, gate_status
 from tallymark.operators.ordering import assign_ids
 from tallymark.operators.skew import join_summary
@@ -31,11 +31,12 @@ def _screen(requests: DataFrame, book: Book, profile: Profile) -> DataFrame:
     """Add ``fault``: the first rule that a request breaks, apart from its name being in use."""
     table = profile.table("assignments")
     categories = book.categories.select("course_id", "category_id")
+    placed = flag_matches(requests, categories, "is_own_category")
     if profile.cross_row_rules:
-        gates = course_totals(book.categories).select("course_id", gate_status().alias("gate"))
-        categories = join_summary(categories, gates, "course_id")
+        totalled = join_summary(placed, course_totals(book.categories), "course_id", "left")
+        placed = totalled.fillna({"category_count": 0}).withColumn("gate", gate_status())
     else:
-        categories = categories.withColumn("gate", F.lit("ok"))
+        placed = placed.withColumn("gate", F.lit("ok"))
 
     required = ["course_id", "category_id", "assignment_name"]
     bad_date = F.isnotnull("due_date_text") & F.isnull("due_date")
@@ -43,10 +44,9 @@ def _screen(requests: DataFrame, book: Book, profile: Profile) -> DataFrame:
         F.when(any_of(F.isnull(name) for name in required), "null_value")
         .when(too_long(table.field("assignment_name")) | bad_date, "bad_type")
         .when(out_of_range(table.field("max_points")), "out_of_range")
-        .when(F.isnull("gate"), "category_course_mismatch")
         .when(F.col("gate") != "ok", F.col("gate"))
+        .when(~F.col("is_own_category"), "category_course_mismatch")
     )
-    placed = requests.join(categories, ["course_id", "category_id"], "left")
     return placed.select(*requests.columns, fault.alias("fault"))
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallymark.book import Book
 from tallymark.functions.parsing import out_of_range
-from tallymark.model import FLAT_ASSIGNMENTS, FLAT_SCORES, FULL_WEIGHT, SCORES
+from tallymark.model import FLAT, FLAT_ASSIGNMENTS, FLAT_SCORES, FULL_WEIGHT
 from tallymark.operators.frames import explode_rules, flag_matches, union_all
 from tallymark.operators.gate import gate_failures
+from tallymark.operators.repeats import natural_key
 
 
 def _scores_in_context(book: Book) -> DataFrame:
@@ -67,7 +68,7 @@ def migrate_scores(book: Book) -> DataFrame:
         .when(F.col("stated_course") != F.col("course_id"), "corrected")
         .otherwise("kept")
     )
-    return _scores_in_context(book).select(*SCORES.columns, outcome.alias("outcome"))
+    return _scores_in_context(book).select(*book.scores.columns, outcome.alias("outcome"))
 
 
 def _flat_score_rules(rows: DataFrame, book: Book) -> DataFrame:
@@ -89,3 +90,19 @@ def flat_violations(book: Book, entries: DataFrame) -> DataFrame:
             _violations(_flat_score_rules(entries, book), "score_entries", "entry_id").distinct(),
         ]
     )
+
+
+def broken_keys(book: Book) -> DataFrame:
+    """The rows that repeat an id or a unique key, or lack a parent that both profiles demand."""
+    findings = []
+    for table in FLAT.tables:
+        rows = book.table(table.name)
+        for key in ([F.col(table.id).alias("id")], natural_key(table)):
+            holders = rows.groupBy(*key).agg(F.max(table.id).alias("last"), F.count("*").alias("n"))
+            repeats = holders.where("n > 1").withColumn("rule", F.lit("duplicate_key"))
+            findings.append(_violations(repeats, table.name, "last"))
+        for key in table.foreign_keys:
+            orphans = rows.join(book.table(key.parent), list(key.columns), "left_anti")
+            orphans = orphans.withColumn("rule", F.lit(key.rule))
+            findings.append(_violations(orphans, table.name, table.id))
+    return union_all(findings)

@@ -1,4 +1,4 @@
-"""Single edits to categories, applied in order, none of which may take a course above 100."""
+"""Single edits to categories, applied in order. None may take a strict course above 100."""
 
 from __future__ import annotations
 
@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tallymark.book import Book
 from tallymark.functions.amounts import cents, from_cents
-from tallymark.functions.parsing import too_long
+from tallymark.functions.parsing import out_of_range, too_long
 from tallymark.functions.text import folded
 from tallymark.model import CATEGORIES
-from tallymark.operators.edit_replay import FULL_CENTS, replay
+from tallymark.operators.edit_replay import replay
 from tallymark.operators.frames import any_of, union_all
-from tallymark.operators.gate import course_totals, gate_status, totals_of
+from tallymark.operators.gate import course_totals, totals_of
 from tallymark.operators.ordering import assign_ids
 from tallymark.operators.skew import join_summary
 from tallymark.sources.scratch import materialize
@@ -73,28 +73,34 @@ def _update_moves(updates: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def _replay(moves: DataFrame, totals: DataFrame) -> DataFrame:
-    """Replay the moves of the courses that ``totals`` lists."""
+def _replay(moves: DataFrame, totals: DataFrame, book: Book) -> DataFrame:
+    """Replay the moves of the courses that ``totals`` lists, and mark those ``too_heavy``."""
     starts = totals.select(
         "course_id", cents("total_weight").alias("total"), F.col("category_count").alias("size")
     )
-    return replay(join_summary(moves, starts, "course_id"))
+    ceiling = book.profile.max_total_weight * 100
+    replayed = replay(join_summary(moves, starts, "course_id"), ceiling)
+    return replayed.withColumn("too_heavy", F.col("projected") > ceiling)
+
+
+def _weight_out_of_range() -> Column:
+    return out_of_range(CATEGORIES.field("weight_percentage"))
 
 
 def vet_inserts(edits: DataFrame, book: Book) -> DataFrame:
     """Each ``insert`` edit with its ``outcome`` and, if accepted, its new ``category_id``."""
     inserts = _of_kind(edits, "insert").drop("category_id")
     totals = totals_of(book.courses.select("course_id"), book.categories)
-    replayed = _replay(_insert_moves(inserts, book.categories), totals)
-    decisions = materialize(replayed.select("edit_id", "projected", "accepted"))
+    replayed = _replay(_insert_moves(inserts, book.categories), totals, book)
+    decisions = materialize(replayed.select("edit_id", "too_heavy", "accepted"))
     new_ids = assign_ids(
         decisions.where("accepted").select("edit_id"), "edit_id", book.categories, "category_id"
     )
     outcome = (
         _insert_fault()
         .when(F.isnull("accepted"), "orphan")
-        .when(F.col("projected") > FULL_CENTS, "weights_over_100")
-        .when(F.col("weight_percentage") < 0, "out_of_range")
+        .when(F.col("too_heavy"), "weights_over_100")
+        .when(_weight_out_of_range(), "out_of_range")
         .when(~F.col("accepted"), "duplicate_key")
         .otherwise("accepted")
     )
@@ -102,16 +108,17 @@ def vet_inserts(edits: DataFrame, book: Book) -> DataFrame:
     return vetted.select(*edits.columns, outcome.alias("outcome"))
 
 
-def vet_updates(edits: DataFrame, categories: DataFrame) -> DataFrame:
+def vet_updates(edits: DataFrame, book: Book) -> DataFrame:
     """Each ``update`` edit with its ``outcome`` and the ``course_total`` right after it."""
     updates = _of_kind(edits, "update")
-    replayed = _replay(_update_moves(updates, categories), course_totals(categories))
-    decisions = replayed.select("edit_id", "eligible", "projected", "accepted", "total_after")
+    moves = _update_moves(updates, book.categories)
+    replayed = _replay(moves, course_totals(book.categories), book)
+    decisions = replayed.select("edit_id", "eligible", "too_heavy", "accepted", "total_after")
     outcome = (
         F.when(F.isnull("accepted"), "no_such_category")
         .when(F.isnull("course_id") | F.isnull("weight_percentage"), "null_value")
         .when(~F.col("eligible"), "category_moved")
-        .when(F.col("projected") > FULL_CENTS, "weights_over_100")
+        .when(F.col("too_heavy"), "weights_over_100")
         .when(~F.col("accepted"), "out_of_range")
         .otherwise("accepted")
     )
@@ -122,35 +129,52 @@ def vet_updates(edits: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def gates_before(book: Book) -> DataFrame:
-    """Each course's totals and gate status before any edit."""
-    totals = totals_of(book.courses.select("course_id"), book.categories)
-    return totals.withColumns({"edits_accepted": F.lit(0).cast("bigint"), "gate": gate_status()})
-
-
-def gates_after(edits: DataFrame, book: Book) -> DataFrame:
-    """Each course's totals and gate status after edits of all three kinds."""
-    totals = totals_of(book.courses.select("course_id"), book.categories)
+def vet_edits(edits: DataFrame, book: Book) -> DataFrame:
+    """Each edit with its ``outcome`` when all three kinds are applied in one sequence."""
     moves = union_all(
         [
             _insert_moves(_of_kind(edits, "insert"), book.categories),
-            _update_moves(_of_kind(edits, "update"), book.categories).where("eligible"),
+            _update_moves(_of_kind(edits, "update"), book.categories),
             _as_moves(_of_kind(edits, "set_all").where(F.isnotnull("weight_percentage"))),
         ]
     )
-    ends = (
-        _replay(moves, totals)
-        .groupBy("course_id")
-        .agg(
-            F.max_by("size_after", "edit_id").alias("end_count"),
-            from_cents(F.max_by("total_after", "edit_id")).alias("end_total"),
-            F.count_if("accepted").alias("accepted"),
-        )
+    totals = totals_of(book.courses.select("course_id"), book.categories)
+    decisions = _replay(moves, totals, book).select("edit_id", "eligible", "too_heavy", "accepted")
+    kind = F.col("kind")
+    outcome = (
+        F.when(F.col("accepted"), "accepted")
+        .when(~kind.isin("insert", "update", "set_all"), "unknown_kind")
+        .when(F.isnull("course_id") | F.isnull("weight_percentage"), "null_value")
+        .when((kind == "insert") & _insert_fault().isNotNull(), _insert_fault())
+        .when(F.isnull("accepted") & (kind == "update"), "no_such_category")
+        .when(F.isnull("accepted"), "orphan")
+        .when(~F.col("eligible"), "category_moved")
+        .when(F.col("too_heavy"), "weights_over_100")
+        .when(_weight_out_of_range(), "out_of_range")
+        .when(kind == "insert", "duplicate_key")
+        .otherwise("no_categories")
+    )
+    vetted = edits.distinct().join(decisions, "edit_id", "left")
+    return vetted.select(*edits.columns, outcome.alias("outcome"))
+
+
+def edited_categories(categories: DataFrame, accepted: DataFrame) -> DataFrame:
+    """All categories after the accepted edits. New ones have no id yet, but an ``added_by``."""
+    written = F.struct("edit_id", "weight_percentage")
+
+    def last(kind: str, key: str) -> DataFrame:
+        return accepted.where(F.col("kind") == kind).groupBy(key).agg(F.max(written).alias(kind))
+
+    added = accepted.where("kind = 'insert'").select(
+        "course_id", "category_name", written.alias("insert")
     )
-    courses = totals.join(ends, "course_id", "left").select(
-        "course_id",
-        F.coalesce("end_count", "category_count").alias("category_count"),
-        F.coalesce("end_total", "total_weight").alias("total_weight"),
-        F.coalesce("accepted", F.lit(0)).alias("edits_accepted"),
+    updated = categories.join(last("update", "category_id"), "category_id", "left")
+    rows = updated.unionByName(added, allowMissingColumns=True)
+    newest = F.greatest("insert", "update", "set_all")["weight_percentage"]
+    weight = F.coalesce(newest, "weight_percentage")
+    return join_summary(rows, last("set_all", "course_id"), "course_id", "left").select(
+        *CATEGORIES.columns[:-1],
+        weight.alias("weight_percentage"),
+        F.col("insert.edit_id").alias("added_by"),
+        (~weight.eqNullSafe(F.col("weight_percentage"))).alias("changed"),
     )
-    return courses.withColumn("gate", gate_status())

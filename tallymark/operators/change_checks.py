@@ -18,8 +18,11 @@ def _complete(rows: DataFrame, kind: str, *required: str) -> DataFrame:
 
 
 def overweight_inserts(edits: DataFrame, categories: DataFrame) -> DataFrame:
-    """The new categories at which a course is above 100, if all offered before them go in too."""
-    inserts = _complete(edits, "insert", "course_id", "weight_percentage").distinct()
+    """The new categories at which a course is above 100, if all offered before them go in too.
+
+    A negative weight can never be stored, so it makes no room.
+    """
+    inserts = _complete(edits, "insert", "course_id").where("weight_percentage >= 0").distinct()
     offered = running_total(cents("weight_percentage"))
     running = over_groups(inserts, ["course_id"], ["edit_id"], offered=offered)
     total = from_cents(F.zeroifnull(cents("total_weight")) + F.col("offered"))
@@ -30,6 +33,12 @@ def overweight_inserts(edits: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def reweightings(edits: DataFrame, categories: DataFrame) -> DataFrame:
+    """The edits that can count towards a total: not negative, and not moving their category."""
+    staying = edits.join(categories, ["category_id", "course_id"], "left_semi")
+    return staying.where("weight_percentage >= 0")
+
+
 def categories_as_edited(edits: DataFrame, categories: DataFrame) -> DataFrame:
     """The categories as each one's last complete update would leave them, unchecked."""
     updates = (

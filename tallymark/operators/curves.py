@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymark.book import Book
 from tallymark.functions.amounts import Amount, amount_literal
 from tallymark.functions.text import contains_text
-from tallymark.model import POINTS
+from tallymark.model import FLAT_CAP, POINTS
 from tallymark.operators.frames import flag_matches
 from tallymark.operators.grading import marks
 
@@ -47,20 +47,40 @@ def _flag_named(scores: DataFrame, students: DataFrame, name_contains: str) -> D
     return flag_matches(scores, named, "is_named")
 
 
-def apply_curve(book: Book, curve: Curve) -> DataFrame:
-    """All scores after the curve, with ``changed`` true where the value really differs."""
-    scores, old = book.scores, F.col("score")
-    if curve.cap is None:
-        scores = scores.join(book.assignments.drop("course_id"), "assignment_id")
-        new = curved(old, curve.points)
-    else:
-        new = curved(old, curve.points, amount_literal(curve.cap, POINTS))
+def _with_new_score(scores: DataFrame, book: Book, curve: Curve) -> DataFrame:
+    """Add ``new_score``. Without a fixed cap, the scores must have their ``max_points``."""
+    cap = "max_points" if curve.cap is None else amount_literal(curve.cap, POINTS)
+    new = curved(F.col("score"), curve.points, cap)
     if curve.name_contains is not None:
         scores = _flag_named(scores, book.students, curve.name_contains)
-        new = F.when(F.col("is_named"), new).otherwise(old)
+        new = F.when(F.col("is_named"), new).otherwise(F.col("score"))
+    return scores.withColumn("new_score", new)
+
+
+def refused_assignments(book: Book, curve: Curve) -> DataFrame:
+    """The assignments on which the curve would break the book's profile, with the ``rule``."""
+    strict = book.profile.cross_row_rules
+    limit, rule = (F.col("max_points"), "score_over_max") if strict else (FLAT_CAP, "out_of_range")
+    changing = _with_new_score(marks(book), book, curve).where("new_score <> score")
+    breaking = changing.where(F.col("new_score") > limit)
+    return breaking.select("assignment_id", F.lit(rule).alias("rule")).distinct()
+
+
+def apply_curve(book: Book, curve: Curve, refused: DataFrame | None = None) -> DataFrame:
+    """All scores after the curve, with ``changed`` true where the value really differs.
+
+    The scores of the assignments that ``refused`` lists stay as they are.
+    """
+    scores, old, new = book.scores, F.col("score"), F.col("new_score")
+    if curve.cap is None:
+        scores = scores.join(book.assignments.drop("course_id"), "assignment_id")
+    if refused is not None:
+        scores = flag_matches(scores, refused.select("assignment_id"), "is_refused")
+        new = F.when(F.col("is_refused"), old).otherwise(new)
     stored_type = book.scores.schema["score"].dataType
-    changed = scores.withColumns({"score": new.cast(stored_type), "changed": new != old})
-    return changed.select(*book.scores.columns, "changed")
+    values = {"score": new.cast(stored_type), "changed": new != old}
+    curved_scores = _with_new_score(scores, book, curve).withColumns(values)
+    return curved_scores.select(*book.scores.columns, "changed")
 
 
 def rows_affected(book: Book, points: Amount, name_contains: str) -> DataFrame:

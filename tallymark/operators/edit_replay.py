@@ -2,11 +2,11 @@
 
 Courses are independent, so each is replayed by one scan of its sorted edits. A course with more
 edits than one task should take is cut into chunks that are scanned side by side, at first all
-from the stored state. Their decisions give each chunk a better starting state, and the scan is
-repeated until no starting state changes. Every pass settles at least one more chunk, so the
-result is exactly that of a single scan. With the usual handful of categories a wrong start is
-soon overwritten, and two or three passes do. Dozens of categories that keep competing for the
-last of the 100 can take a pass per chunk.
+from the stored state. Their decisions give each chunk a better starting state, and the chunks
+whose start changed are scanned again, until none does. Every pass settles at least one more chunk,
+so the result is exactly that of a single scan. With the usual handful of categories a wrong start
+is soon overwritten, and two or three passes do. If they do not, each further pass takes only a
+course's first unsettled chunk, so no edit is ever scanned more than five times.
 
 An edit comes in as
 
@@ -27,6 +27,7 @@ and leaves with the ``projected`` total it would give, ``accepted``, ``total_aft
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -35,12 +36,13 @@ from pyspark.sql import functions as F
 from tallymark import settings
 from tallymark.functions.amounts import int_div
 from tallymark.model import FULL_WEIGHT
-from tallymark.operators.frames import any_of
+from tallymark.operators.frames import any_of, overlay, union_all
 from tallymark.operators.ordering import earlier, group_size, over_groups, position, so_far
 from tallymark.operators.skew import crowded_groups, join_summary
 from tallymark.sources.scratch import materialize
 
 FULL_CENTS = FULL_WEIGHT * 100
+SPECULATIVE_PASSES = 4
 
 _STATE = ["total", "size", "held"]
 _EDIT = ["course_id", "edit_id", "kind", "target", "weight", "eligible", *_STATE]
@@ -54,16 +56,16 @@ _CHUNK = ["course_id", "chunk"]
 _TARGET = ["course_id", "kind", "target"]
 
 
-def replay(edits: DataFrame) -> DataFrame:
-    """Add the decisions to distinct edits, none of whose columns is null."""
+def replay(edits: DataFrame, ceiling: float = FULL_CENTS) -> DataFrame:
+    """Add the decisions to distinct edits without nulls. No total may pass ``ceiling``."""
     edits = materialize(edits.select(*_EDIT))
     limit = settings.max_replay_edits(edits.sparkSession)
     crowded = crowded_groups(edits, ["course_id"], limit)
     if crowded.isEmpty():
-        return _replay_whole(edits)
+        return _replay_whole(edits, ceiling)
     short = join_summary(edits, crowded, "course_id", "left_anti")
     long = materialize(join_summary(edits, crowded, "course_id", "left_semi"))
-    return _replay_whole(short).union(_replay_in_chunks(long, limit))
+    return _replay_whole(short, ceiling).union(_replay_in_chunks(long, limit, ceiling))
 
 
 def _from_stored_state(edits: DataFrame, chunk: Column) -> DataFrame:
@@ -71,26 +73,29 @@ def _from_stored_state(edits: DataFrame, chunk: Column) -> DataFrame:
     return edits.select(*_EDIT, chunk.alias("chunk"), *starts)
 
 
-def _replay_whole(edits: DataFrame) -> DataFrame:
-    return _scan_chunks(_from_stored_state(edits, F.lit(0))).select(*_EDIT, *_DECISION)
+def _replay_whole(edits: DataFrame, ceiling: float) -> DataFrame:
+    return _scan_chunks(_from_stored_state(edits, F.lit(0)), ceiling).select(*_EDIT, *_DECISION)
 
 
-def _replay_in_chunks(edits: DataFrame, limit: int) -> DataFrame:
+def _replay_in_chunks(edits: DataFrame, limit: int, ceiling: float) -> DataFrame:
     numbered = over_groups(edits, ["course_id"], ["edit_id"], place=position(), edits=group_size())
     fair_share = F.ceil(F.col("edits") / settings.shuffle_partitions(edits.sparkSession))
     chunk = int_div(F.col("place") - 1, F.greatest(F.lit(limit), fair_share))
-    chunks = _from_stored_state(numbered, chunk)
-    inputs = chunks.columns
-    while True:
-        scanned = materialize(_with_implied_starts(materialize(_scan_chunks(chunks))))
-        moved = any_of(F.col(f"implied_{name}") != F.col(f"start_{name}") for name in _STATE)
-        if scanned.where(moved).isEmpty():
-            return scanned.select(*_EDIT, *_DECISION)
-        restarted = {f"start_{name}": F.col(f"implied_{name}") for name in _STATE}
-        chunks = scanned.withColumns(restarted).select(*inputs)
-
-
-def _scan_chunks(chunks: DataFrame) -> DataFrame:
+    unsettled, scans, summaries = _from_stored_state(numbered, chunk), [], None
+    for turn in count(1):
+        scans.append(materialize(_scan_chunks(unsettled, ceiling).withColumn("turn", F.lit(turn))))
+        fresh = _summarise(scans[-1])
+        summaries = materialize(fresh if turn == 1 else overlay(summaries, fresh, _CHUNK))
+        starts = materialize(_changed_starts(summaries, first_only=turn >= SPECULATIVE_PASSES))
+        if starts.isEmpty():
+            break
+        unsettled = scans[0].select(*_EDIT, "chunk").join(starts, [*_TARGET, "chunk"])
+    last_scans = summaries.select(*_CHUNK, "turn").distinct()
+    settled = join_summary(union_all(scans), last_scans, [*_CHUNK, "turn"], "left_semi")
+    return settled.select(*_EDIT, *_DECISION)
+
+
+def _scan_chunks(chunks: DataFrame, ceiling: float) -> DataFrame:
     """Vet each chunk's edits in order, from the state in its ``start_`` columns."""
     needed = [*_CHUNK, "kind", "target", "weight", "eligible", *[f"start_{s}" for s in _STATE]]
 
@@ -112,7 +117,8 @@ def _scan_chunks(chunks: DataFrame) -> DataFrame:
                 else:
                     projected, possible = weight * size, size > 0
 
-                accepted = eligible and possible and weight >= 0 and projected <= FULL_CENTS
+                fits = 0 <= weight <= FULL_CENTS and projected <= ceiling
+                accepted = eligible and possible and fits
                 if accepted:
                     total = projected
                     if kind == "insert":
@@ -133,24 +139,39 @@ def _scan_chunks(chunks: DataFrame) -> DataFrame:
     return in_order.mapInArrow(scan, schema)
 
 
-def _last_accepted(condition: Column) -> Column:
-    """Aggregate: the id and weight of the last accepted edit that meets ``condition``."""
-    return F.max(F.when(F.col("accepted") & condition, F.struct("edit_id", "weight")))
+def _summarise(scanned: DataFrame) -> DataFrame:
+    """Per chunk and target: the start it was scanned from, its last ``write`` and last total."""
+    starts = [f"start_{name}" for name in _STATE]
+    return scanned.groupBy(*_TARGET, "chunk", "turn", *_STATE, *starts).agg(
+        F.max(F.when(F.col("accepted"), F.struct("edit_id", "weight"))).alias("write"),
+        F.max(F.struct("edit_id", "total_after")).alias("ending"),
+    )
+
 
+def _changed_starts(summaries: DataFrame, first_only: bool) -> DataFrame:
+    """The right start for every target of the chunks that were scanned from a wrong one."""
+    implied = materialize(_with_implied_starts(summaries))
+    moved = any_of(F.col(f"implied_{name}") != F.col(f"start_{name}") for name in _STATE)
+    chunks = implied.where(moved).select(*_CHUNK).distinct()
+    if first_only:
+        chunks = chunks.groupBy("course_id").agg(F.min("chunk").alias("chunk"))
+    starts = [F.col(f"implied_{name}").alias(f"start_{name}") for name in _STATE]
+    return implied.join(chunks, _CHUNK, "left_semi").select(*_TARGET, "chunk", *starts)
 
-def _with_implied_starts(scanned: DataFrame) -> DataFrame:
-    """Add the state at the start of each edit's chunk that the earlier chunks' decisions imply.
+
+def _with_implied_starts(summaries: DataFrame) -> DataFrame:
+    """Add the state at the start of each chunk that the earlier chunks' decisions imply.
 
     The windows here have one row per chunk of a course.
     """
     is_insert = F.col("kind") == "insert"
     course = Window.partitionBy("course_id").orderBy("chunk")
     chunks = (
-        scanned.groupBy(*_CHUNK, "total", "size")
+        summaries.groupBy(*_CHUNK, "total", "size")
         .agg(
-            F.count_if(F.col("accepted") & is_insert).alias("added"),
-            _last_accepted(F.col("kind") == "set_all").alias("levelling"),
-            F.max_by("total_after", "edit_id").alias("end_total"),
+            F.count(F.when(is_insert, F.col("write"))).alias("added"),
+            F.max(F.when(F.col("kind") == "set_all", F.col("write"))).alias("levelling"),
+            F.max("ending")["total_after"].alias("end_total"),
         )
         .withColumns(
             {
@@ -164,11 +185,8 @@ def _with_implied_starts(scanned: DataFrame) -> DataFrame:
     written = F.when(is_insert, F.when(last_write.isNotNull(), 1)).when(
         F.col("kind") == "update", F.greatest(last_write, "last_levelling")["weight"]
     )
-    targets = (
-        scanned.groupBy(*_TARGET, "chunk", "held")
-        .agg(_last_accepted(F.lit(True)).alias("write"))
-        .join(chunks.select(*_CHUNK, "last_levelling"), _CHUNK)
-        .withColumn("implied_held", F.coalesce(written, "held"))
+    targets = summaries.join(chunks.select(*_CHUNK, "last_levelling"), _CHUNK).withColumn(
+        "implied_held", F.coalesce(written, "held")
     )
 
     # A chunk with an accepted set_all fixes the total anew. Any other moves it by a difference.
@@ -182,6 +200,4 @@ def _with_implied_starts(scanned: DataFrame) -> DataFrame:
         .withColumn("moved", moved)
         .withColumn("implied_total", base + F.col("moved") - F.col("move"))
     )
-    return scanned.join(totals.select(*_CHUNK, "implied_total", "implied_size"), _CHUNK).join(
-        targets.select(*_TARGET, "chunk", "implied_held"), [*_TARGET, "chunk"]
-    )
+    return targets.join(totals.select(*_CHUNK, "implied_total", "implied_size"), _CHUNK)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallymark import settings
 from tallymark.book import Book
-from tallymark.model import SCORES
+from tallymark.functions.parsing import out_of_range
+from tallymark.model import FLAT_SCORES, SCORES
 from tallymark.operators.frames import any_of, flag_matches
 from tallymark.operators.ordering import (
     Crowding,
@@ -18,11 +19,12 @@ from tallymark.operators.ordering import (
     position,
     previous,
 )
-from tallymark.operators.skew import drop_copies
+from tallymark.operators.skew import drop_copies, join_summary
 from tallymark.sources.scratch import materialize
 
 SCORE_KEY = list(SCORES.unique_key)
 ENTRY_ORDER = ["entered_at", "entry_id"]
+APPLIED_UPDATES = ["changed", "unchanged"]
 
 
 def _entry_order() -> Column:
@@ -44,6 +46,8 @@ def concerning(book: Book, entries: DataFrame) -> Book:
     def named_rows(table: DataFrame, *key: str) -> DataFrame:
         return table.join(F.broadcast(entries.select(*key)), list(key), "left_semi")
 
+    if not book.profile.cross_row_rules:
+        book = book.replace(students=named_rows(book.students, "student_id"))
     return book.replace(
         assignments=named_rows(book.assignments, "assignment_id"),
         enrollments=named_rows(book.enrollments, "student_id"),
@@ -63,7 +67,23 @@ def with_cap(rows: DataFrame, assignments: DataFrame) -> DataFrame:
 
 
 def screen(entries: DataFrame, book: Book) -> DataFrame:
-    """Add ``fault``: the first strict rule that an entry breaks on its own, or null."""
+    """Add ``fault``: the first rule of the book's profile that an entry breaks on its own."""
+    return (_screen_strict if book.profile.cross_row_rules else _screen_flat)(entries, book)
+
+
+def _screen_flat(entries: DataFrame, book: Book) -> DataFrame:
+    known = flag_matches(entries, book.students.select("student_id"), "is_student")
+    known = flag_matches(known, book.assignments.select("assignment_id"), "is_assignment")
+    fault = (
+        F.when(any_of(F.isnull(name) for name in [*SCORE_KEY, "score"]), "null_value")
+        .when(out_of_range(FLAT_SCORES.field("score")), "out_of_range")
+        .when(~F.col("is_student"), "no_such_student")
+        .when(~F.col("is_assignment"), "no_such_assignment")
+    )
+    return known.select(*entries.columns, fault.alias("fault"))
+
+
+def _screen_strict(entries: DataFrame, book: Book) -> DataFrame:
     enrolled = book.enrollments.select("student_id", "course_id")
     known = flag_matches(with_cap(entries, book.assignments), enrolled, "is_enrolled")
     fault = (
@@ -105,22 +125,31 @@ def vet_inserts(entries: DataFrame, book: Book) -> DataFrame:
     )
 
 
-def vet_updates(entries: DataFrame, book: Book) -> DataFrame:
+def vet_updates(entries: DataFrame, book: Book, logged: DataFrame | None = None) -> DataFrame:
     """Each ``update`` entry with its ``outcome``, ``score_id`` and ``score_before``.
 
     Whether an entry is valid does not depend on the others. The value that it finds is therefore
     that of the last valid entry before it, and no entry-by-entry replay is needed.
+
+    ``logged`` is the result of earlier runs. A late entry takes its place among those of its
+    score, and they are returned too, with what they would have found had it been on time.
     """
     concerned = concerning(book, entries)
-    screened = screen(of_kind(entries, "update"), concerned)
-    ordered = over_groups(
-        screened.join(_stored_values(concerned), SCORE_KEY, "left"),
-        SCORE_KEY,
-        ENTRY_ORDER,
-        Crowding.count(entries, *SCORE_KEY),
-        last_entered=previous(F.when(F.isnull("fault"), F.col("score"))),
-    )
-    before = F.when(F.isnotnull("score_id"), F.coalesce("last_entered", "stored_score"))
+    screened = screen(of_kind(entries, "update"), concerned).withColumn("new", F.lit(True))
+    rows = screened.join(_stored_values(concerned), SCORE_KEY, "left")
+    keys = entries.select(*SCORE_KEY)
+    if logged is None:
+        crowding = Crowding.count(keys, *SCORE_KEY)
+    else:
+        logged = join_summary(logged, keys.distinct(), SCORE_KEY, "left_semi")
+        logged = materialize(logged.where(F.isnotnull("score_id")))
+        crowding = Crowding.count(keys.union(logged.select(*SCORE_KEY)), *SCORE_KEY)
+        rows = _among_logged(rows, logged, crowding)
+
+    last_valid = previous(F.when(F.isnull("fault"), F.struct("score", "new")))
+    ordered = over_groups(rows, SCORE_KEY, ENTRY_ORDER, crowding, last=last_valid)
+    found = F.when(F.col("last.new"), F.col("last.score")).otherwise(F.col("stored_score"))
+    before = F.when(F.isnotnull("score_id"), found)
     outcome = (
         F.when(F.col("fault") == "null_value", "null_value")
         .when(F.isnull("score_id"), "no_such_score")
@@ -129,26 +158,59 @@ def vet_updates(entries: DataFrame, book: Book) -> DataFrame:
         .otherwise("changed")
     )
     return ordered.select(
-        *entries.columns,
-        outcome.alias("outcome"),
-        "score_id",
-        before.alias("score_before"),
-        "stored_score",
+        *entries.columns, outcome.alias("outcome"), "score_id", before.alias("score_before")
+    )
+
+
+def _among_logged(new: DataFrame, logged: DataFrame, crowding: Crowding) -> DataFrame:
+    """New and logged corrections, each with the ``stored_score`` that held at its time.
+
+    For a late entry that is the value which the next logged one found.
+    """
+    fault = F.when(~F.col("outcome").isin(APPLIED_UPDATES), F.col("outcome"))
+    logged = logged.withColumns({"fault": fault, "new": F.lit(False)}).drop("outcome")
+    both = over_groups(
+        new.unionByName(logged, allowMissingColumns=True),
+        SCORE_KEY,
+        [F.desc(name) for name in ENTRY_ORDER],
+        crowding,
+        found_next=previous(F.col("score_before")),
     )
+    held = F.coalesce("score_before", "found_next", "stored_score")
+    return both.withColumn("stored_score", held).drop("score_before", "found_next")
+
 
+def vet_in_order(entries: DataFrame, book: Book) -> DataFrame:
+    """Each entry's ``outcome`` when inserts and corrections are offered in one sequence.
 
-def corrected_scores(vetted_updates: DataFrame) -> DataFrame:
-    """The score rows whose last accepted correction leaves them different from what is stored."""
-    changes = vetted_updates.where(F.col("outcome") == "changed")
-    final = latest(changes.select(*SCORES.columns, *ENTRY_ORDER, "stored_score"))
-    return final.where("score <> stored_score").select(*SCORES.columns, *ENTRY_ORDER)
+    An insert needs its score to be missing and a correction needs it to exist. Both follow from
+    whether it is stored and from the first valid insert, so no replay is needed.
+    """
+    concerned = concerning(book, entries)
+    screened = screen(entries.distinct(), concerned)
+    screened = materialize(flag_matches(screened, concerned.scores.select(*SCORE_KEY), "is_scored"))
+    creations = (
+        valid(screened.where("kind = 'insert' AND NOT is_scored"))
+        .groupBy(*SCORE_KEY)
+        .agg(F.min(_entry_order()).alias("created"))
+    )
+    is_insert = F.col("kind") == "insert"
+    outcome = (
+        F.when(~F.col("kind").isin("insert", "update"), "unknown_kind")
+        .when(F.isnotnull("fault"), F.col("fault"))
+        .when(is_insert & ~_entry_order().eqNullSafe(F.col("created")), "duplicate_key")
+        .when(F.col("is_scored") | (_entry_order() >= F.col("created")), "accepted")
+        .otherwise("no_such_score")
+    )
+    placed = join_summary(screened, creations, SCORE_KEY, "left")
+    return placed.select(*entries.columns, outcome.alias("outcome"))
 
 
-def upserted_scores(winners: DataFrame, traced_scores: DataFrame, ids: DataFrame) -> DataFrame:
-    """The score rows to merge for ``winners``, each ``inserted``, ``changed`` or ``unchanged``.
+def superseding(winners: DataFrame, traced_scores: DataFrame) -> DataFrame:
+    """The ``winners`` as score rows, each ``inserted`` (without id), ``changed`` or ``unchanged``.
 
     A winner is left out unless it is newer than the entry that set the stored value, so late and
-    repeated deliveries do no harm. New rows are numbered from the greatest ``score_id`` in ``ids``.
+    repeated deliveries do no harm.
     """
     stored = traced_scores.select(
         *SCORE_KEY, "score_id", F.col("score").alias("stored_score"), _entry_order().alias("set_by")
@@ -158,12 +220,17 @@ def upserted_scores(winners: DataFrame, traced_scores: DataFrame, ids: DataFrame
         .when(F.col("score") != F.col("stored_score"), "changed")
         .otherwise("unchanged")
     )
-    newer = (
-        winners.join(stored, SCORE_KEY, "left")
+    return (
+        winners.drop("score_id")
+        .join(stored, SCORE_KEY, "left")
         .where(F.isnull("set_by.entry_id") | (_entry_order() > F.col("set_by")))
         .select(*SCORES.columns, *ENTRY_ORDER, status.alias("status"))
     )
-    return complete_ids(newer, "entry_id", ids, "score_id")
+
+
+def upserted_scores(winners: DataFrame, traced_scores: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``superseding`` rows, the new ones numbered from the greatest ``score_id`` in ``ids``."""
+    return complete_ids(superseding(winners, traced_scores), "entry_id", ids, "score_id")
 
 
 def score_history(entries: DataFrame, book: Book) -> DataFrame:

@@ -50,6 +50,13 @@ def gate_status() -> Column:
     )
 
 
+def courses_to_check(courses: DataFrame, course_id: int | None) -> DataFrame:
+    """All courses, or the one that was asked for even if it is unknown."""
+    if course_id is None:
+        return courses
+    return courses.sparkSession.range(1).select(F.lit(course_id).cast("bigint").alias("course_id"))
+
+
 def gate_failures(course_ids: DataFrame, categories: DataFrame) -> DataFrame:
     """Those of the given distinct courses that fail, with the rule and their totals."""
     statuses = totals_of(course_ids.select("course_id"), categories).select(

@@ -4,14 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.text import folded
-from tallymark.model import TEXT
+from tallymark.model import TEXT, Table
 from tallymark.operators.skew import join_summary
 
 
+def natural_key(table: Table) -> list[Column]:
+    """The table's unique key as it is compared, under names that no table uses."""
+    return [
+        (folded(name) if table.field(name).type == TEXT else F.col(name)).alias(f"_{name}")
+        for name in table.unique_key
+    ]
+
+
 def with_first_holder(
     rows: DataFrame,
     key: Sequence[str],

@@ -116,15 +116,15 @@ def list_constant(categories: DataFrame, chosen: Column, weight: Amount) -> Data
     return categories.withColumn("new_weight_percentage", F.when(chosen, _weight_literal(weight)))
 
 
-def vet_updates(updates: DataFrame) -> DataFrame:
-    """Per course with a listed weight: its final total, ``applied`` unless that exceeds 100."""
+def vet_updates(updates: DataFrame, max_total: float) -> DataFrame:
+    """Per course with a listed weight: its final total, ``applied`` unless that is too high."""
     totals = updates.groupBy("course_id").agg(
         F.count("new_weight_percentage").alias("weights_listed"),
         F.sum(F.coalesce("new_weight_percentage", "weight_percentage"))
         .cast(TOTAL)
         .alias("proposed_total"),
     )
-    outcome = F.when(F.col("proposed_total") > FULL_WEIGHT, "weights_over_100").otherwise("applied")
+    outcome = F.when(F.col("proposed_total") > max_total, "weights_over_100").otherwise("applied")
     return totals.where("weights_listed > 0").withColumn("outcome", outcome)
 
 
@@ -134,17 +134,18 @@ def apply_updates(updates: DataFrame, decisions: DataFrame) -> DataFrame:
     return updated.drop("new_weight_percentage")
 
 
-def set_by_name(
+def list_by_name(
     categories: DataFrame, weights: Mapping[str, Amount], course_id: int | None = None
 ) -> DataFrame:
-    """All categories after giving the named ones new weights. Totals are not checked."""
+    """All categories, the named ones with their ``new_weight_percentage``."""
     name = folded("category_name")
     matches = [F.when(name == known, _weight_literal(weight)) for known, weight in weights.items()]
     in_scope = F.lit(True) if course_id is None else F.col("course_id") == course_id
-    return _set_weight(categories, F.when(in_scope, F.coalesce(*matches, F.lit(None))))
+    listed = F.when(in_scope, F.coalesce(*matches, F.lit(None).cast(WEIGHT)))
+    return categories.withColumn("new_weight_percentage", listed)
 
 
-def vet_levelling(edits: DataFrame, categories: DataFrame) -> DataFrame:
+def vet_levelling(edits: DataFrame, categories: DataFrame, max_total: float) -> DataFrame:
     """The ``set_all`` edits, each ``usable`` or with the rule that it breaks."""
     requests = edits.where(F.col("kind") == "set_all").distinct()
     sized = join_summary(requests, course_totals(categories), "course_id", "left")
@@ -152,8 +153,8 @@ def vet_levelling(edits: DataFrame, categories: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.isnull("course_id") | weight.isNull(), "null_value")
         .when(F.isnull("category_count"), "no_categories")
-        .when(weight < 0, "out_of_range")
-        .when(weight * F.col("category_count") > FULL_WEIGHT, "weights_over_100")
+        .when(weight * F.col("category_count") > max_total, "weights_over_100")
+        .when(~_in_range("weight_percentage"), "out_of_range")
         .otherwise("usable")
     )
     return sized.select(*edits.columns, outcome.alias("outcome"))

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.model import Table
 from tallymark.operators import gate
 from tallymark.sources.store import Store, Transaction
+from tallymark.sources.tables import read_table
 
 RUN_REPORT = "run_report"
 GATE_FAILURES = "gate_failures"
@@ -25,22 +28,60 @@ def unhandled(store: Store, queue: str, requests: DataFrame) -> DataFrame:
     return requests.join(store.read(f"{queue}_log"), requests.columns[0], "left_anti")
 
 
+def offered_rows(
+    store: Store,
+    queue: str,
+    data_dir: str,
+    table: Table,
+    row: Mapping[str, object] | None,
+    **defaults: object,
+) -> DataFrame:
+    """The unhandled rows of an incoming table, or in their place one ``row`` given by hand.
+
+    That row gets a negative id, lower than any in the queue's log, so it hides no queued row.
+    """
+    if row is None:
+        return unhandled(store, queue, read_table(store.spark, data_dir, table))
+    if unknown := row.keys() - set(table.columns[1:]):
+        raise ValueError(f"A row of {table.name} cannot set: {', '.join(sorted(unknown))}.")
+    log = f"{queue}_log"
+    lowest = store.has(log) and store.read(log).agg(F.min(table.id)).first()[0]
+    values = defaults | dict(row) | {table.id: min(lowest or 0, 0) - 1}
+    typed = [F.lit(values.get(each.name)).cast(each.type).alias(each.name) for each in table.fields]
+    return store.spark.range(1).select(*typed)
+
+
+def run_once(store: Store, step: str, write: Callable[[Transaction], object]) -> None:
+    """Commit what ``write`` does as ``step``, unless that step was committed before."""
+    if not store.applied(step):
+        with store.transaction(step) as tx:
+            write(tx)
+
+
 def bring_up_to_date(
-    store: Store, table: str, inputs: Sequence[str], build: Callable[[Store], DataFrame]
+    store: Store, table: str, inputs: Sequence[str], build: Callable[[], DataFrame]
 ) -> None:
     """Build a derived table in full if it is missing or older than one of its ``inputs``."""
     if not store.is_current(table, inputs):
         with store.transaction(f"build {table}") as tx:
-            tx.replace(table, build(store))
+            tx.replace(table, build())
 
 
 def log_decisions(
-    tx: Transaction, queue: str, vetted: DataFrame, passing: Sequence[str] = ("accepted",)
+    tx: Transaction,
+    queue: str,
+    vetted: DataFrame,
+    passing: Sequence[str] = ("accepted",),
+    revise_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Append to ``<queue>_log`` and ``<queue>_quarantine``; returns the requests that passed."""
-    logged = tx.append(f"{queue}_log", vetted).result()
+    """Add to ``<queue>_log`` and ``<queue>_quarantine``; returns the requests that passed.
+
+    With ``revise_by``, a decision takes the place of an earlier one that has the same key.
+    """
+    write = partial(tx.merge, key=revise_by) if revise_by else tx.append
+    logged = write(f"{queue}_log", vetted).result()
     passed = F.col("outcome").isin(*passing)
-    tx.append(f"{queue}_quarantine", logged.where(~passed).withColumnRenamed("outcome", "rule"))
+    write(f"{queue}_quarantine", logged.where(~passed).withColumnRenamed("outcome", "rule"))
     return logged.where(passed)
 
 

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.model import ASSIGNMENT_REQUESTS, ASSIGNMENTS, STRICT, Profile
+from tallymark.model import ASSIGNMENT_REQUESTS, ASSIGNMENTS, Profile
 from tallymark.operators import assignment_requests, gate
-from tallymark.plans.bookkeeping import log_decisions, report_counts, unhandled
+from tallymark.plans.bookkeeping import log_decisions, offered_rows, report_counts
 from tallymark.sources.store import Store, Transaction
 from tallymark.sources.tables import read_table
 
 
-def write_assignments(tx: Transaction, requests: DataFrame, profile: Profile) -> None:
-    """Append the new requests that the profile accepts, each traceable by its ``request_id``."""
-    pending = unhandled(tx.store, "assignment_request", requests)
+def pending_requests(
+    store: Store, data_dir: str, row: Mapping[str, object] | None = None
+) -> DataFrame:
+    return offered_rows(store, "assignment_request", data_dir, ASSIGNMENT_REQUESTS, row)
+
+
+def write_assignments(tx: Transaction, pending: DataFrame, profile: Profile) -> None:
+    """Append the requests that the profile accepts, each traceable by its ``request_id``."""
     vetted = assignment_requests.vet_requests(pending, tx.store.book(), profile)
     accepted = log_decisions(tx, "assignment_request", vetted)
     tx.append("assignments", accepted.select(*ASSIGNMENTS.columns, "request_id"))
@@ -22,22 +29,30 @@ def write_assignments(tx: Transaction, requests: DataFrame, profile: Profile) ->
 
 
 def add_assignments(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, stop_on_failure: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    stop_on_failure: bool = False,
+    row: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Append the requested assignments to courses whose weights total 100, and list them all.
 
     A request needs a category of its course, a name not in use there, positive points (100 if
     omitted) and a real date or none. New ids follow the greatest stored one in request order.
     Refused requests go to ``assignment_request_quarantine``. With ``stop_on_failure``, a request
-    for a course that fails the gate raises ``GateError`` before anything is written.
+    for a course that fails the gate raises ``GateError`` before anything is written. A flat store
+    has no gate, but refuses more than 100 points.
+
+    ``row`` offers one assignment in place of the queue: its ``course_id``, ``category_id``,
+    ``assignment_name`` and optionally ``max_points`` and ``due_date``.
     """
     store = Store(spark, store_dir, source=data_dir)
-    requests = read_table(spark, data_dir, ASSIGNMENT_REQUESTS)
-    if stop_on_failure:
-        requested = unhandled(store, "assignment_request", requests).select("course_id").dropna()
-        gate.stop_if_any(gate.gate_failures(requested.distinct(), store.book().categories))
+    book, pending = store.book(), pending_requests(store, data_dir, row)
+    if stop_on_failure and book.profile.cross_row_rules:
+        requested = pending.select("course_id").dropna().distinct()
+        gate.stop_if_any(gate.gate_failures(requested, book.categories))
     with store.transaction("add_assignments") as tx:
-        write_assignments(tx, requests, STRICT)
+        write_assignments(tx, pending, book.profile)
     return store.read("assignments", traced=True)
 
 

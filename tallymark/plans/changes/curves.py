@@ -2,6 +2,9 @@
 
 Adding points is not idempotent, so a store remembers every curve by its settings and ``run_id``.
 Repeating a call changes nothing. To apply the same curve again on purpose, give a new ``run_id``.
+
+A store that has a profile leaves out, whole, any assignment on which a fixed cap would let a score
+break that profile's rules, and lists it in ``refused_curves``.
 """
 
 from __future__ import annotations
@@ -16,10 +19,11 @@ from tallymark.operators import curve_queue, curves
 from tallymark.operators.curves import DEFAULT_NAME_PART, DEFAULT_POINTS, Curve
 from tallymark.operators.entries import SCORE_KEY
 from tallymark.operators.frames import flag_matches, overlay
-from tallymark.plans.bookkeeping import log_decisions, report_counts, unhandled
+from tallymark.plans.bookkeeping import log_decisions, report_counts, run_once, unhandled
 from tallymark.sources.store import Store, Transaction, read_book
 from tallymark.sources.tables import read_table
 
+REFUSED_CURVES = "refused_curves"
 _SCORE_IDS = ["score_id", "assignment_id", "student_id"]
 
 
@@ -28,23 +32,28 @@ def _traced_book(store: Store) -> Book:
     return store.book().replace(scores=store.read("scores", traced=True))
 
 
-def write_curve(tx: Transaction, curve: Curve, assignment_id: int | None = None) -> None:
+def write_curve(
+    tx: Transaction, curve: Curve, assignment_id: int | None = None, course_id: int | None = None
+) -> None:
     """Store the curved scores, noting the step in ``curved_by`` on those that really changed."""
-    curved = curves.apply_curve(_traced_book(tx.store).only(assignment_id=assignment_id), curve)
-    traced = curved.withColumn("curved_by", F.when(F.col("changed"), tx.step)).drop("changed")
-    if assignment_id is None:
-        written = tx.replace("scores", traced)
+    book = _traced_book(tx.store).only(course_id=course_id, assignment_id=assignment_id)
+    refused = None
+    if tx.store.profile and curve.cap is not None:
+        refusals = curves.refused_assignments(book, curve).withColumn("step", F.lit(tx.step))
+        refused = tx.append(REFUSED_CURVES, refusals).result()
+    curved_by = F.when(F.col("changed"), tx.step).otherwise(F.col("curved_by"))
+    curved = curves.apply_curve(book, curve, refused).withColumn("curved_by", curved_by)
+    if assignment_id is None and course_id is None:
+        written = tx.replace("scores", curved)
     else:
-        written = tx.merge("scores", traced, SCORE_KEY)
-    report_counts(tx, written.result(), rows_changed=F.isnotnull("curved_by"))
+        written = tx.merge("scores", curved.where("changed"), ["assignment_id", "student_id"])
+    report_counts(tx, written.result(), rows_changed=F.col("changed"))
 
 
 def _curve_once(store: Store, curve: Curve, assignment_id: int | None, run_id: str) -> DataFrame:
     scope = "all assignments" if assignment_id is None else f"assignment {assignment_id}"
     step = f"curve {run_id}: {curve} on {scope}"
-    if not store.applied(step):
-        with store.transaction(step) as tx:
-            write_curve(tx, curve, assignment_id)
+    run_once(store, step, lambda tx: write_curve(tx, curve, assignment_id))
 
     scores = store.read("scores", traced=True)
     changed = F.col("curved_by").eqNullSafe(step).alias("changed")
@@ -120,6 +129,19 @@ def rows_affected(
     return curves.rows_affected(read_book(spark, data_dir), points, name_contains)
 
 
+def write_curve_requests(tx: Transaction, queued: DataFrame) -> DataFrame:
+    """Apply and log the requests that are new; returns the scores that they hit."""
+    book = _traced_book(tx.store)
+    requests = unhandled(tx.store, "curve_request", queued)
+    known = flag_matches(requests.distinct(), book.assignments.select("assignment_id"), "known")
+    outcome = F.when(F.col("known"), "applied").otherwise("no_such_assignment").alias("outcome")
+    vetted = known.select(*requests.columns, outcome)
+    applied = log_decisions(tx, "curve_request", vetted, passing=["applied"])
+    hit = tx.merge("scores", curve_queue.apply_queue(book, applied), SCORE_KEY).result()
+    report_counts(tx, hit, rows_matched=F.lit(True), rows_changed=F.col("changed"))
+    return hit
+
+
 def apply_curve_requests(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -130,14 +152,8 @@ def apply_curve_requests(
     a later run takes only new ones.
     """
     store = Store(spark, store_dir, source=data_dir)
-    book = _traced_book(store)
-    requests = unhandled(store, "curve_request", read_table(spark, data_dir, CURVE_REQUESTS))
-    known = flag_matches(requests.distinct(), book.assignments.select("assignment_id"), "known")
-    outcome = F.when(F.col("known"), "applied").otherwise("no_such_assignment").alias("outcome")
+    before = store.book().scores
     with store.transaction("apply_curve_requests") as tx:
-        vetted = known.select(*requests.columns, outcome)
-        applied = log_decisions(tx, "curve_request", vetted, passing=["applied"])
-        hit = tx.merge("scores", curve_queue.apply_queue(book, applied), SCORE_KEY).result()
-        report_counts(tx, hit, rows_matched=F.lit(True), rows_changed=F.col("changed"))
-    listed = overlay(book.scores, hit, ["score_id"]).fillna({"hits": 0, "changed": False})
+        hit = write_curve_requests(tx, read_table(spark, data_dir, CURVE_REQUESTS))
+    listed = overlay(before, hit, ["score_id"]).fillna({"hits": 0, "changed": False})
     return listed.select(*_SCORE_IDS, "score", "hits", "changed")

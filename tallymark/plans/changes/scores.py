@@ -2,32 +2,72 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.model import SCORE_ENTRIES, SCORES
+from tallymark.book import Book
+from tallymark.model import SCORE_ENTRIES, SCORES, STRICT
 from tallymark.operators import audits, entries, grading
-from tallymark.operators.entries import ENTRY_ORDER, SCORE_KEY
+from tallymark.operators.entries import APPLIED_UPDATES, ENTRY_ORDER, SCORE_KEY
 from tallymark.operators.frames import overlay
 from tallymark.operators.grading import GRADE_INPUTS, GRADE_KEY
 from tallymark.operators.skew import drop_copies
-from tallymark.plans.bookkeeping import bring_up_to_date, log_decisions, report_counts, unhandled
+from tallymark.plans.bookkeeping import (
+    bring_up_to_date,
+    log_decisions,
+    offered_rows,
+    report_counts,
+    unhandled,
+)
 from tallymark.sources.store import Store, Transaction, read_book
 from tallymark.sources.tables import read_table
 
 GRADES = "grades"
 
 
-def add_scores(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def _entries_of_kind(
+    store: Store, data_dir: str, kind: str, row: Mapping[str, object] | None
+) -> DataFrame:
+    stamps = dict.fromkeys(["entered_at", "received_at"], datetime.now(UTC))
+    return offered_rows(store, f"score_{kind}", data_dir, SCORE_ENTRIES, row, kind=kind, **stamps)
+
+
+def _concerned(store: Store, offered: DataFrame) -> Book:
+    """The rows that the entries name, the scores with the entry that set each."""
+    traced = store.book().replace(scores=store.read("scores", traced=True))
+    return entries.concerning(traced, offered)
+
+
+def _write_upserts(tx: Transaction, winners: DataFrame, traced_scores: DataFrame) -> DataFrame:
+    upserts = entries.upserted_scores(winners, traced_scores, ids=tx.store.read("scores"))
+    merged = tx.merge("scores", upserts, SCORE_KEY).result()
+    status = F.col("status")
+    report_counts(tx, merged, rows_inserted=status == "inserted", rows_changed=status == "changed")
+    return merged
+
+
+def add_scores(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    row: Mapping[str, object] | None = None,
+) -> DataFrame:
     """Append the entered scores that are in bounds, for enrolled students and not scored yet.
 
     Returns every ``insert`` entry's new id, if any, and the first outcome that applies of
     ``null_value``, ``score_course_mismatch``, ``score_over_max``, ``out_of_range``,
     ``not_enrolled``, ``duplicate_key`` and ``accepted``. Of several valid entries for one score
-    the earliest wins. Refused entries go to ``score_insert_quarantine``.
+    the earliest wins. Refused entries go to ``score_insert_quarantine``. A flat store asks only for
+    a known student and assignment and a score within 0..100.
+
+    ``row`` offers one score in place of the queue: its ``assignment_id``, ``student_id``,
+    ``course_id`` and ``score``.
     """
     store = Store(spark, store_dir, source=data_dir)
-    offered = unhandled(store, "score_insert", read_table(spark, data_dir, SCORE_ENTRIES))
+    offered = _entries_of_kind(store, data_dir, "insert", row)
     with store.transaction("add_scores") as tx:
         accepted = log_decisions(tx, "score_insert", entries.vet_inserts(offered, store.book()))
         tx.append("scores", accepted.select(*SCORES.columns, *ENTRY_ORDER))
@@ -36,37 +76,48 @@ def add_scores(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     return log.select("entry_id", "assignment_id", "student_id", "outcome", "score_id")
 
 
-def update_scores(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def update_scores(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    row: Mapping[str, object] | None = None,
+) -> DataFrame:
     """Apply corrections to stored scores in the order in which they were entered.
 
     Returns every ``update`` entry with the value that it found and its outcome: ``changed``,
-    ``unchanged``, ``no_such_score`` or a rule as in ``add_scores``. Refused entries go to
-    ``score_update_quarantine``.
+    ``unchanged``, ``no_such_score`` or a rule as in ``add_scores``. That order holds across runs,
+    so a late correction never overwrites a newer one. Refused entries go to
+    ``score_update_quarantine``. ``row`` offers one correction, as in ``add_scores``.
     """
     store = Store(spark, store_dir, source=data_dir)
-    offered = unhandled(store, "score_update", read_table(spark, data_dir, SCORE_ENTRIES))
+    offered = _entries_of_kind(store, data_dir, "update", row)
+    logged = store.read("score_update_log") if store.has("score_update_log") else None
     with store.transaction("update_scores") as tx:
-        vetted = entries.vet_updates(offered, store.book())
-        applied = log_decisions(tx, "score_update", vetted, passing=["changed", "unchanged"])
-        corrected = tx.merge("scores", entries.corrected_scores(applied), SCORE_KEY).result()
-        report_counts(tx, corrected, rows_changed=F.lit(True))
+        vetted = entries.vet_updates(offered, store.book(), logged)
+        applied = log_decisions(tx, "score_update", vetted, APPLIED_UPDATES, revise_by=["entry_id"])
+        winners = entries.latest(applied.select(*SCORES.columns, *ENTRY_ORDER))
+        corrections = entries.superseding(winners, _concerned(store, applied).scores)
+        corrected = tx.merge("scores", corrections, SCORE_KEY).result()
+        report_counts(tx, corrected, rows_changed=F.col("status") == "changed")
     return store.read("score_update_log").select("entry_id", "outcome", "score_id", "score_before")
 
 
-def _merge_entries(tx: Transaction, data_dir: str) -> DataFrame:
+def write_entries_in_order(tx: Transaction, queued: DataFrame) -> None:
+    """Offer the new entries one after another: inserts add missing scores, updates replace."""
+    offered = unhandled(tx.store, "score_entry", queued)
+    accepted = log_decisions(tx, "score_entry", entries.vet_in_order(offered, tx.store.book()))
+    winners = entries.latest(accepted.select(*SCORES.columns[1:], *ENTRY_ORDER))
+    _write_upserts(tx, winners, _concerned(tx.store, accepted).scores)
+
+
+def merge_entries(tx: Transaction, data_dir: str) -> DataFrame:
     """Merge each pair's latest valid entry into the scores; returns those rows with ``status``."""
     offered = read_table(tx.store.spark, data_dir, SCORE_ENTRIES)
-    stored = tx.store.read("scores", traced=True)
-    concerned = entries.concerning(tx.store.book().replace(scores=stored), offered)
+    concerned = _concerned(tx.store, offered)
     screened = entries.screen(offered, concerned)
     invalid = screened.where(F.isnotnull("fault")).withColumnRenamed("fault", "rule")
     tx.merge("score_upsert_quarantine", drop_copies(invalid, "entry_id"), ["entry_id"])
-    winners = entries.latest(entries.valid(screened))
-    upserts = entries.upserted_scores(winners, concerned.scores, ids=stored)
-    merged = tx.merge("scores", upserts, SCORE_KEY).result()
-    status = F.col("status")
-    report_counts(tx, merged, rows_inserted=status == "inserted", rows_changed=status == "changed")
-    return merged
+    return _write_upserts(tx, entries.latest(entries.valid(screened)), concerned.scores)
 
 
 def upsert_scores(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -79,7 +130,7 @@ def upsert_scores(spark: SparkSession, data_dir: str, store_dir: str | None = No
     store = Store(spark, store_dir, source=data_dir)
     before = store.book().scores
     with store.transaction("upsert_scores") as tx:
-        merged = _merge_entries(tx, data_dir)
+        merged = merge_entries(tx, data_dir)
     after = overlay(before, merged, ["score_id"]).fillna({"status": "unchanged"})
     return after.select(*SCORE_KEY, "score_id", "score", "status")
 
@@ -94,14 +145,15 @@ def regrade_changed_students(
     """
     store = Store(spark, store_dir, source=data_dir)
     book = store.book()
-    bring_up_to_date(store, GRADES, GRADE_INPUTS, lambda _: grading.course_grades(book))
+    bring_up_to_date(store, GRADES, GRADE_INPUTS, lambda: grading.course_grades(book))
     old = store.read(GRADES).select(*GRADE_KEY, F.col("final_grade").alias("old_grade"))
 
     with store.transaction("regrade_changed_students") as tx:
-        merged = _merge_entries(tx, data_dir)
+        merged = merge_entries(tx, data_dir)
         touched = book.scores.join(merged, "student_id", "left_semi")
         after = book.replace(scores=overlay(touched, merged, ["score_id"]))
-        new = tx.merge(GRADES, grading.course_grades(after, only=merged), GRADE_KEY).result()
+        pairs = grading.marks(book.replace(scores=merged))
+        new = tx.merge(GRADES, grading.course_grades(after, only=pairs), GRADE_KEY).result()
     both = new.join(old, GRADE_KEY, "left")
     return both.select(*GRADE_KEY, "old_grade", F.col("final_grade").alias("new_grade"))
 
@@ -118,19 +170,27 @@ def score_history(spark: SparkSession, data_dir: str, store_dir: str | None = No
     return store.read("score_history")
 
 
+def write_strict_scores(tx: Transaction) -> DataFrame:
+    """Make the store strict, and return every score with the ``outcome`` of that."""
+    tx.profile = STRICT
+    book = tx.store.book(traced=True)
+    if not book.profile.cross_row_rules:
+        tx.replace("assignments", book.assignments)
+    is_refused = F.col("outcome").isin("score_over_max", "not_enrolled")
+    migrated = tx.sift("scores", audits.migrate_scores(book), ~is_refused).result()
+    refused = migrated.where(is_refused).withColumnRenamed("outcome", "rule")
+    tx.append("score_migration_quarantine", refused)
+    return migrated.select(*SCORES.columns, "outcome")
+
+
 def migrate_scores_to_strict(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Rewrite the scores under the strict rules, each with its assignment's course.
 
     Returns every score's outcome: its course was ``kept``, ``filled`` in or ``corrected``, or it
-    went to ``score_migration_quarantine`` as ``score_over_max`` or ``not_enrolled``.
+    went to ``score_migration_quarantine`` as ``score_over_max`` or ``not_enrolled``. From then on
+    the store judges every change by the strict rules.
     """
-    store = Store(spark, store_dir, source=data_dir)
-    migrated = audits.migrate_scores(store.book())
-    is_refused = F.col("outcome").isin("score_over_max", "not_enrolled")
-    with store.transaction("migrate_scores_to_strict") as tx:
-        kept = tx.replace("scores", migrated.where(~is_refused))
-        refused = migrated.where(is_refused).withColumnRenamed("outcome", "rule")
-        set_aside = tx.append("score_migration_quarantine", refused)
-    return kept.result().union(set_aside.result())
+    with Store(spark, store_dir, source=data_dir).transaction("migrate_scores_to_strict") as tx:
+        return write_strict_scores(tx)

@@ -1,5 +1,4 @@
 SELECT category_id, course_id,
-       if(proposing, 0, weight_percentage)::DECIMAL(5, 2) AS weight_percentage,
-       if(proposing, 'applied', 'untouched') AS outcome
-FROM categories
-LEFT JOIN (SELECT DISTINCT course_id, true AS proposing FROM weight_changes) USING (course_id)
+       if(outcome = 'applied', 0, weight_percentage)::DECIMAL(5, 2) AS weight_percentage,
+       if(outcome = 'applied', 'applied', 'untouched') AS outcome
+FROM ($reweight_courses)

@@ -1,4 +1,7 @@
-"""Changes to categories and their weights."""
+"""Changes to categories and their weights.
+
+A flat store has no limit on a course's total, so there no change is ``weights_over_100``.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.functions.amounts import Amount
-from tallymark.model import CATEGORIES, CATEGORY_EDITS, WEIGHT_CHANGES
+from tallymark.model import CATEGORIES, CATEGORY_EDITS, FLAT, WEIGHT_CHANGES
 from tallymark.operators import category_edits, gate, weights
+from tallymark.operators.ordering import complete_ids
 from tallymark.operators.skew import join_summary
-from tallymark.plans.bookkeeping import log_decisions, report_counts, unhandled
+from tallymark.plans.bookkeeping import log_decisions, offered_rows, report_counts, unhandled
 from tallymark.sources.scratch import materialize
 from tallymark.sources.store import Store, Transaction
 from tallymark.sources.tables import read_table
@@ -47,13 +51,37 @@ def write_reweighting(tx: Transaction, changes: DataFrame) -> DataFrame:
     return write_categories(tx, weights.replace_weightings(categories, staging, decisions))
 
 
-def _write_updates(tx: Transaction, updates: DataFrame) -> DataFrame:
-    decisions = weights.vet_updates(updates)
+def _write_updates(tx: Transaction, updates: DataFrame, max_total: float) -> DataFrame:
+    decisions = weights.vet_updates(updates, max_total)
     tx.replace("refused_weight_updates", decisions.where(F.col("outcome") != "applied"))
-    updated = write_categories(tx, weights.apply_updates(updates, decisions))
+    return write_categories(tx, weights.apply_updates(updates, decisions))
+
+
+def _commit_updates(store: Store, step: str, updates: DataFrame) -> DataFrame:
+    with store.transaction(step) as tx:
+        updated = _write_updates(tx, updates, store.book().profile.max_total_weight)
     return updated.select("category_id", "course_id", "weight_percentage", "outcome")
 
 
+def write_weights_by_name(
+    tx: Transaction,
+    course_id: int | None = None,
+    new_weights: Mapping[str, Amount] = weights.STANDARD_WEIGHTS,
+) -> DataFrame:
+    """Store the weights by name. Totals are checked only if the store is known to be strict."""
+    updates = weights.list_by_name(tx.store.book().categories, new_weights, course_id)
+    return _write_updates(tx, updates, (tx.store.profile or FLAT).max_total_weight)
+
+
+def write_category_edits(tx: Transaction, queued: DataFrame) -> None:
+    """Apply the new edits of all kinds in one sequence, and quarantine those that are refused."""
+    book = tx.store.book()
+    vetted = category_edits.vet_edits(unhandled(tx.store, "category_edit", queued), book)
+    accepted = log_decisions(tx, "category_edit", vetted)
+    edited = category_edits.edited_categories(book.categories, accepted)
+    write_categories(tx, complete_ids(edited, "added_by", book.categories, "category_id"))
+
+
 def stage_weights(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Refill ``staged_weights`` with the complete, in-range, first rows for each category.
 
@@ -96,8 +124,8 @@ def update_weights(
     """
     store = Store(spark, store_dir, source=data_dir)
     changes = _read_changes(spark, data_dir, course_id)
-    with store.transaction("update_weights") as tx:
-        return _write_updates(tx, weights.list_updates(store.book().categories, changes))
+    updates = weights.list_updates(store.book().categories, changes)
+    return _commit_updates(store, "update_weights", updates)
 
 
 def set_weights(
@@ -110,8 +138,8 @@ def set_weights(
 ) -> DataFrame:
     """Give one category, or all of one course's, the same weight, unless the total passes 100.
 
-    Without either id it covers the courses that have a proposal in ``weight_changes``, which
-    makes room for redistributing them edit by edit. The result is that of ``update_weights``.
+    Without either id it covers the courses whose proposal in ``weight_changes`` would be accepted,
+    which makes room for redistributing them edit by edit. The result is that of ``update_weights``.
     """
     store = Store(spark, store_dir, source=data_dir)
     categories = store.book().categories
@@ -120,11 +148,11 @@ def set_weights(
     elif course_id is not None:
         chosen = F.col("course_id") == course_id
     else:
-        proposing = read_table(spark, data_dir, WEIGHT_CHANGES).groupBy("course_id").count()
-        categories = join_summary(categories, proposing, "course_id", "left")
-        chosen = F.isnotnull("count")
-    with store.transaction("set_weights") as tx:
-        return _write_updates(tx, weights.list_constant(categories, chosen, weight))
+        staging = weights.stage(read_table(spark, data_dir, WEIGHT_CHANGES))
+        acceptable = weights.vet_proposals(staging, categories).where("outcome = 'applied'")
+        categories = join_summary(categories, acceptable.drop("outcome"), "course_id", "left")
+        chosen = F.isnotnull("proposed_total")
+    return _commit_updates(store, "set_weights", weights.list_constant(categories, chosen, weight))
 
 
 def reweight_by_name(
@@ -136,12 +164,12 @@ def reweight_by_name(
 ) -> DataFrame:
     """Set weights by category name, as flat-profile schools do, without checking totals.
 
-    Returns all categories afterwards with their course's total, so that odd ones can be seen.
+    Returns all categories afterwards with their course's total, so that odd ones can be seen. Only
+    a strict store refuses courses that would pass 100, listing them in ``refused_weight_updates``.
     """
     store = Store(spark, store_dir, source=data_dir)
-    reweighted = weights.set_by_name(store.book().categories, new_weights, course_id)
     with store.transaction("reweight_by_name") as tx:
-        categories = write_categories(tx, reweighted)
+        categories = write_weights_by_name(tx, course_id, new_weights)
     return join_summary(categories, gate.course_totals(categories), "course_id").select(
         *CATEGORIES.columns, "changed", F.col("total_weight").alias("course_total")
     )
@@ -158,22 +186,30 @@ def set_course_weights(
     categories = store.book().categories
     edits = unhandled(store, "course_weight", read_table(spark, data_dir, CATEGORY_EDITS))
     with store.transaction("set_course_weights") as tx:
-        vetted = weights.vet_levelling(edits, categories)
+        vetted = weights.vet_levelling(edits, categories, store.book().profile.max_total_weight)
         usable = log_decisions(tx, "course_weight", vetted, passing=["usable"])
         levelled = write_categories(tx, weights.take_last(categories, usable, "course_id"))
     return levelled.select("category_id", "course_id", "weight_percentage", "changed")
 
 
-def add_categories(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def add_categories(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    row: Mapping[str, object] | None = None,
+) -> DataFrame:
     """Append new categories in order, refusing names in use and totals above 100.
 
     Returns every ``insert`` edit's new id, if any, and the first outcome that applies of
     ``null_value``, ``bad_type``, ``orphan``, ``weights_over_100``, ``out_of_range``,
     ``duplicate_key`` and ``accepted``. A refused edit takes neither room nor name, and goes to
     ``category_insert_quarantine``.
+
+    ``row`` offers one category in place of the queue: its ``course_id``, ``category_name`` and
+    ``weight_percentage``.
     """
     store = Store(spark, store_dir, source=data_dir)
-    edits = unhandled(store, "category_insert", read_table(spark, data_dir, CATEGORY_EDITS))
+    edits = offered_rows(store, "category_insert", data_dir, CATEGORY_EDITS, row, kind="insert")
     with store.transaction("add_categories") as tx:
         vetted = category_edits.vet_inserts(edits, store.book())
         accepted = log_decisions(tx, "category_insert", vetted)
@@ -196,7 +232,7 @@ def update_categories(
     categories = store.book().categories
     edits = unhandled(store, "category_update", read_table(spark, data_dir, CATEGORY_EDITS))
     with store.transaction("update_categories") as tx:
-        vetted = category_edits.vet_updates(edits, categories)
+        vetted = category_edits.vet_updates(edits, store.book())
         accepted = log_decisions(tx, "category_update", vetted)
         write_categories(tx, weights.take_last(categories, accepted, "category_id"))
     log = store.read("category_update_log")

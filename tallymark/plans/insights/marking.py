@@ -29,12 +29,13 @@ def moderation_sample(
 
 
 def suspicious_score_entries(
-    spark: SparkSession, data_dir: str, threshold: float = 4.0
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, threshold: float = 4.0
 ) -> DataFrame:
     """Valid entries far from what the class and the student usually score.
 
     ``deviation`` counts the student's standard deviations. Where a dropped, added or swapped
     digit would explain the entry, ``likely_slip`` names it and ``suggested_score`` undoes it.
+    A 0 is judged like any score, unless the student or the class often scores 0.
     """
     entries = read_table(spark, data_dir, SCORE_ENTRIES)
-    return slips.suspicious_entries(entries, read_book(spark, data_dir), threshold)
+    return slips.suspicious_entries(entries, read_book(spark, data_dir, store_dir), threshold)

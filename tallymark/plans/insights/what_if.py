@@ -12,10 +12,10 @@ from tallymark.sources.store import read_book
 from tallymark.sources.tables import read_table
 
 
-def reweight_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def reweight_impact(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each student's grade before and after the weight proposals that would be accepted."""
     changes = read_table(spark, data_dir, WEIGHT_CHANGES)
-    return impact.reweight_impact(read_book(spark, data_dir), changes)
+    return impact.reweight_impact(read_book(spark, data_dir, store_dir), changes)
 
 
 def curve_impact(spark: SparkSession, data_dir: str, points: Amount = DEFAULT_POINTS) -> DataFrame:

@@ -5,5 +5,5 @@ SELECT edit_id, course_id,
 FROM (SELECT DISTINCT * FROM category_edits)
 LEFT JOIN (SELECT course_id, sum(weight_percentage) AS stored FROM categories GROUP BY ALL)
     USING (course_id)
-WHERE kind = 'insert' AND course_id IS NOT NULL AND weight_percentage IS NOT NULL
+WHERE kind = 'insert' AND course_id IS NOT NULL AND weight_percentage >= 0
 QUALIFY projected_total > 100

@@ -1,4 +1,7 @@
-"""Dry runs that show what is wrong with a batch of changes before any of it is applied."""
+"""Dry runs that show what is wrong with a batch of changes before any of it is applied.
+
+With ``store_dir`` the batch is held against that store's tables as they are now.
+"""
 
 from __future__ import annotations
 
@@ -11,46 +14,58 @@ from tallymark.sources.store import read_book
 from tallymark.sources.tables import read_table
 
 
-def check_weight_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_weight_inserts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The new categories that would take their course above 100 if the whole batch went in."""
     edits = read_table(spark, data_dir, CATEGORY_EDITS)
-    return change_checks.overweight_inserts(edits, read_book(spark, data_dir).categories)
-
+    return change_checks.overweight_inserts(edits, read_book(spark, data_dir, store_dir).categories)
 
-def _categories_before_and_after(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    before = read_book(spark, data_dir).categories
-    edits = read_table(spark, data_dir, CATEGORY_EDITS)
-    return before, change_checks.categories_as_edited(edits, before)
 
+def check_weight_updates(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """The courses that would end above 100 if every category took its last updated weight.
 
-def check_weight_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The courses that would end above 100 if every category took its last updated weight."""
-    return change_checks.overweight_updates(*_categories_before_and_after(spark, data_dir))
+    Updates to a negative weight or to another course can never be stored, and do not count.
+    """
+    before = read_book(spark, data_dir, store_dir).categories
+    edits = change_checks.reweightings(read_table(spark, data_dir, CATEGORY_EDITS), before)
+    after = change_checks.categories_as_edited(edits, before)
+    return change_checks.overweight_updates(before, after)
 
 
-def check_category_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_category_moves(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The categories that their last update would move to another course."""
-    return change_checks.moved_categories(*_categories_before_and_after(spark, data_dir))
+    before = read_book(spark, data_dir, store_dir).categories
+    after = change_checks.categories_as_edited(read_table(spark, data_dir, CATEGORY_EDITS), before)
+    return change_checks.moved_categories(before, after)
 
 
-def check_score_course(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_score_course(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The score entries whose assignment is not in the course that they name."""
     entries = read_table(spark, data_dir, SCORE_ENTRIES)
-    faulty = change_checks.wrong_course(entries, read_book(spark, data_dir).assignments)
+    faulty = change_checks.wrong_course(entries, read_book(spark, data_dir, store_dir).assignments)
     return drop_copies(faulty, "entry_id").select("entry_id", "assignment_id", "course_id")
 
 
-def check_score_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_score_cap(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The score entries, in the right course, that are above their assignment's maximum."""
     entries = read_table(spark, data_dir, SCORE_ENTRIES)
-    faulty = change_checks.over_cap(entries, read_book(spark, data_dir).assignments)
+    faulty = change_checks.over_cap(entries, read_book(spark, data_dir, store_dir).assignments)
     listed = faulty.select("entry_id", "assignment_id", "score", "max_points")
     return drop_copies(listed, "entry_id")
 
 
-def check_score_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_score_updates(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The stored scores that their last correction would put in a wrong course or out of bounds."""
-    book = read_book(spark, data_dir)
+    book = read_book(spark, data_dir, store_dir)
     entries = read_table(spark, data_dir, SCORE_ENTRIES)
     corrected = change_checks.scores_as_corrected(entries, book.scores)
     return change_checks.score_faults(corrected, book.assignments)

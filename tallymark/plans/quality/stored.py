@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from tallymark.model import ASSIGNMENT_REQUESTS, SCORE_ENTRIES
 from tallymark.operators import audits, gate
-from tallymark.sources.store import Store, read_book
+from tallymark.sources.store import Store, Transaction, read_book
 from tallymark.sources.tables import read_table
 
 
 def check_weight_totals(
-    spark: SparkSession, data_dir: str, stop_on_failure: bool = False
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, stop_on_failure: bool = False
 ) -> DataFrame:
     """The stored or requested courses that have no categories or whose weights do not total 100.
 
     With ``stop_on_failure`` any such course raises ``GateError``, so that whatever was to run
     next never starts.
     """
-    book = read_book(spark, data_dir)
+    book = read_book(spark, data_dir, store_dir)
     requested = read_table(spark, data_dir, ASSIGNMENT_REQUESTS).select("course_id").dropna()
     courses = book.courses.select("course_id").union(requested).distinct()
     failures = gate.gate_failures(courses, book.categories)
@@ -28,19 +28,25 @@ def check_weight_totals(
     return failures
 
 
-def check_flat_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_flat_profile(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The assignments, scores and score entries that a flat-profile school would refuse."""
     entries = read_table(spark, data_dir, SCORE_ENTRIES)
-    return audits.flat_violations(read_book(spark, data_dir), entries)
+    return audits.flat_violations(read_book(spark, data_dir, store_dir), entries)
+
+
+def write_audit(tx: Transaction) -> DataFrame:
+    """Write ``violations`` and ``violation_counts``, and return the former."""
+    violations = tx.replace("violations", audits.strict_violations(tx.store.book())).result()
+    counts = violations.groupBy("table_name", "rule").agg(F.count("*").alias("violations"))
+    tx.replace("violation_counts", counts)
+    return violations
 
 
 def audit_stored_tables(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Write every broken strict rule to ``violations``, with totals in ``violation_counts``."""
-    store = Store(spark, store_dir, source=data_dir)
-    with store.transaction("audit_stored_tables") as tx:
-        violations = tx.replace("violations", audits.strict_violations(store.book())).result()
-        counts = violations.groupBy("table_name", "rule").agg(F.count("*").alias("violations"))
-        tx.replace("violation_counts", counts)
-    return violations
+    with Store(spark, store_dir, source=data_dir).transaction("audit_stored_tables") as tx:
+        return write_audit(tx)

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallymark.operators import grading, progress
+from tallymark.operators import gate, grading, progress
 from tallymark.plans.bookkeeping import report_gate
 from tallymark.sources.store import Store, read_book
 
@@ -14,10 +13,7 @@ def _gated_grades(
     store: Store, course_id: int | None, student_id: int | None, stop_on_failure: bool
 ) -> DataFrame:
     book = store.book().only(course_id=course_id, student_id=student_id)
-    courses = book.courses
-    if course_id is not None:
-        # A course that was asked for is checked even if it is unknown.
-        courses = store.spark.range(1).select(F.lit(course_id).cast("bigint").alias("course_id"))
+    courses = gate.courses_to_check(book.courses, course_id)
     with store.transaction("check_gate") as tx:
         report_gate(tx, courses, book.categories, stop_on_failure)
         return grading.named_grades(book)

@@ -8,20 +8,21 @@ from tallymark.model import STORED_NAMES, STRICT
 from tallymark.operators.frames import union_all
 from tallymark.operators.listings import as_text_rows
 from tallymark.operators.ordering import number_sorted_files
-from tallymark.sources.store import Store, read_book
+from tallymark.sources.store import Store
 
 
 def export_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Save the six tables in id order, register them as views, and list them as read back.
 
     The copy shares no files with its source, and takes the place of any earlier one only once it
-    is complete.
+    is complete. It keeps the source's profile and knows which entry set each score.
     """
-    book = read_book(spark, data_dir)
-    store = Store(spark, store_dir)
+    source = Store(spark, data_dir)
+    store = Store(spark, store_dir, source=data_dir)
     with store.transaction("export_tables") as tx:
+        tx.profile = source.profile
         for table in STRICT.tables:
-            tx.replace(table.name, book.table(table.name).orderBy(table.id))
+            tx.replace(table.name, source.book(traced=True).table(table.name).orderBy(table.id))
     store.create_views(*STORED_NAMES)
 
     listed = []

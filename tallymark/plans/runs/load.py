@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.book import Book
@@ -10,18 +12,18 @@ from tallymark.concurrency import side_by_side
 from tallymark.model import FLAT, IMPORT_ROWS, STORED_NAMES, STRICT, Profile, Table
 from tallymark.operators import gate, loading, raw_checks
 from tallymark.operators.frames import union_all
-from tallymark.sources.scratch import materialize
 from tallymark.sources.store import Store
 from tallymark.sources.tables import read_table
 
 # Parents come first. The tables of one stage do not depend on each other.
-_STAGES = (("students", "courses"), ("enrollments", "categories"), ("assignments",), ("scores",))
+STAGES = (("students", "courses"), ("enrollments", "categories"), ("assignments",), ("scores",))
 
 
 def create_tables(store: Store, profile: Profile = STRICT) -> None:
     """Drop all that the store holds and recreate the six tables empty, with declared types."""
     nothing = store.spark.range(0)
     with store.transaction(f"create_{profile.name}_tables", start_over=True) as tx:
+        tx.profile = profile
         for table in profile.tables:
             columns = [F.lit(None).cast(field.type).alias(field.name) for field in table.fields]
             tx.replace(table.name, nothing.select(*columns))
@@ -29,6 +31,8 @@ def create_tables(store: Store, profile: Profile = STRICT) -> None:
 
 def load_tables(store: Store, import_rows: DataFrame, profile: Profile = STRICT) -> DataFrame:
     """Fill the store's empty tables from raw lines, and return every line's outcome."""
+    if not store.version:
+        raise ValueError("A load needs empty tables, but none have been created.")
     if filled := [name for name in STORED_NAMES if not store.read(name).isEmpty()]:
         raise ValueError(f"A load needs empty tables, but there are rows in: {', '.join(filled)}.")
     return recreate_and_load(store, import_rows, profile)
@@ -39,29 +43,43 @@ def recreate_and_load(store: Store, import_rows: DataFrame, profile: Profile) ->
 
     It is one commit, so readers see the old tables or the new ones and never a partial load.
     """
-    vetted: dict[str, DataFrame] = {}
-    loaded = Book(
-        lambda name: vetted[name].where(F.isnull("fault")).select(*profile.table(name).columns)
-    )
-
-    def vet(name: str) -> DataFrame:
-        return materialize(loading.vet_lines(import_rows, profile.table(name), profile, loaded))
-
     with store.transaction(f"load_{profile.name}_tables", start_over=True) as tx:
-        for stage in _STAGES:
-            vetted.update(zip(stage, side_by_side(store.spark, vet, stage)))
-            for name in stage:
-                tx.replace(name, loaded.table(name))
-
-        outcomes = union_all(_outcomes(vetted[table.name], table) for table in profile.tables)
-        outcomes = outcomes.unionByName(_strays(import_rows), allowMissingColumns=True)
-        tx.replace("load_quarantine", _refused_lines(import_rows, outcomes))
+        tx.profile = profile
+        vetted, outcomes = vet_import(
+            import_rows, profile, lambda name, lines: tx.sift(name, lines, _is_sound()).result()
+        )
+        tx.replace("load_quarantine", refused_lines(import_rows, outcomes))
         if profile.cross_row_rules:
+            loaded = _loaded_book(vetted, profile)
             bare = loaded.courses.join(gate.course_totals(loaded.categories), "course_id", "anti")
             tx.replace("courses_without_categories", bare)
     return outcomes
 
 
+def vet_import(
+    import_rows: DataFrame, profile: Profile, save: Callable[[str, DataFrame], DataFrame]
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Each table's typed lines with their ``fault``, as ``save`` wrote them, and all outcomes."""
+    vetted: dict[str, DataFrame] = {}
+    loaded = _loaded_book(vetted, profile)
+
+    def vet(name: str) -> DataFrame:
+        return save(name, loading.vet_lines(import_rows, profile.table(name), profile, loaded))
+
+    for stage in STAGES:
+        vetted.update(zip(stage, side_by_side(import_rows.sparkSession, vet, stage)))
+    outcomes = union_all(_outcomes(vetted[table.name], table) for table in profile.tables)
+    return vetted, outcomes.unionByName(_strays(import_rows), allowMissingColumns=True)
+
+
+def _is_sound() -> Column:
+    return F.isnull("fault")
+
+
+def _loaded_book(vetted: dict[str, DataFrame], profile: Profile) -> Book:
+    return Book(lambda name: vetted[name].where(_is_sound()).select(*profile.table(name).columns))
+
+
 def _outcomes(vetted: DataFrame, table: Table) -> DataFrame:
     amount = next((F.col(field.name) for field in table.fields if field.low is not None), None)
     return vetted.select(
@@ -78,7 +96,8 @@ def _strays(import_rows: DataFrame) -> DataFrame:
     return unknown.select("line_id", target, F.lit("unknown_table").alias("outcome")).distinct()
 
 
-def _refused_lines(import_rows: DataFrame, outcomes: DataFrame) -> DataFrame:
+def refused_lines(import_rows: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The raw lines whose outcome is not ``loaded``, each once and with that as its ``rule``."""
     refused = outcomes.where(F.col("outcome") != "loaded")
     lines = import_rows.join(refused.select("line_id", F.col("outcome").alias("rule")), "line_id")
     # The extra shuffle lets adaptive execution split a line with very many copies in the join.
@@ -108,7 +127,7 @@ def rebuild_and_load(
     ``only="create"`` just makes the empty tables and lists their columns, and ``only="load"``
     just fills them.
     """
-    return _start_over(Store(spark, store_dir), data_dir, STRICT, only)
+    return _start_over(Store(spark, store_dir, source=data_dir), data_dir, STRICT, only)
 
 
 def flat_rebuild_and_load(
@@ -118,7 +137,7 @@ def flat_rebuild_and_load(
 
     The result and the options are those of ``rebuild_and_load``.
     """
-    return _start_over(Store(spark, store_dir), data_dir, FLAT, only)
+    return _start_over(Store(spark, store_dir, source=data_dir), data_dir, FLAT, only)
 
 
 def assign_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,16 +13,17 @@ from itertools import groupby
 from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymark.book import Book
 from tallymark.concurrency import side_by_side
-from tallymark.model import ASSIGNMENT_REQUESTS, FLAT, FLAT_CAP, STRICT, WEIGHT_CHANGES
-from tallymark.operators import grading, listings, weights
+from tallymark.model import FLAT, FLAT_CAP, STRICT, WEIGHT_CHANGES, Profile
+from tallymark.operators import gate, grading, listings
 from tallymark.operators.curves import DEFAULT_NAME_PART, Curve
 from tallymark.plans.bookkeeping import report_gate
-from tallymark.plans.changes.assignments import write_assignments
+from tallymark.plans.changes.assignments import pending_requests, write_assignments
 from tallymark.plans.changes.curves import write_curve
-from tallymark.plans.changes.weights import write_categories, write_reweighting
+from tallymark.plans.changes.weights import write_reweighting, write_weights_by_name
 from tallymark.sources import files
 from tallymark.sources.store import Store, Transaction
 from tallymark.sources.tables import read_table
@@ -41,41 +42,60 @@ class Task:
     group: str | None = None
 
 
-def _report(name: str, build: Callable[[Book], DataFrame]) -> Task:
-    return Task(name, name, lambda tx: tx.replace(name, build(tx.store.book())), group="reports")
+@dataclass(frozen=True)
+class Scope:
+    """The ids to which a run is limited; ``None`` means all."""
 
+    course_id: int | None
+    student_id: int | None
+    assignment_id: int | None
 
-_REPORTS = (
-    _report("table_contents", listings.table_contents),
-    _report("assignment_stats", listings.assignment_stats),
-    _report("course_roster", listings.course_roster),
-    _report("score_sheet", listings.score_sheet),
-)
+    def book(self, tx: Transaction) -> Book:
+        return tx.store.book().only(course_id=self.course_id, student_id=self.student_id)
 
+    def of_course(self, rows: DataFrame) -> DataFrame:
+        return rows if self.course_id is None else rows.where(F.col("course_id") == self.course_id)
+
+
+def _reports(scope: Scope) -> list[Task]:
+    def report(build: Callable[[Book], DataFrame]) -> Task:
+        name = build.__name__
+        return Task(name, name, lambda tx: tx.replace(name, build(scope.book(tx))), group="reports")
 
-def _curves(cap: int | None, assignment_id: int | None) -> list[Task]:
-    curves = {
-        "curve_scores": Curve(cap=cap),
-        "curve_scores_by_name": Curve(name_contains=DEFAULT_NAME_PART, cap=cap),
-    }
     return [
-        Task(name, "scores", partial(write_curve, curve=curve, assignment_id=assignment_id))
-        for name, curve in curves.items()
+        report(listings.table_contents),
+        report(listings.assignment_stats),
+        report(listings.course_roster),
+        report(listings.score_sheet),
     ]
 
 
-def _write_gated_grades(tx: Transaction, stop_on_failure: bool) -> None:
-    book = tx.store.book()
-    report_gate(tx, book.courses, book.categories, stop_on_failure)
-    tx.replace("final_grades", grading.named_grades(book))
+def _new_work(data_dir: str, scope: Scope, profile: Profile) -> Task:
+    def write(tx: Transaction) -> None:
+        pending = scope.of_course(pending_requests(tx.store, data_dir))
+        write_assignments(tx, pending, tx.store.profile or profile)
 
+    return Task("add_assignments", "assignments", write)
 
-def _write_ungated_grades(tx: Transaction) -> None:
-    tx.replace("final_grades", grading.named_grades(tx.store.book(), gated=False))
 
+def _curves(scope: Scope, cap: int | None) -> list[Task]:
+    curves = {
+        "curve_scores": Curve(cap=cap),
+        "curve_scores_by_name": Curve(name_contains=DEFAULT_NAME_PART, cap=cap),
+    }
+    write = partial(write_curve, assignment_id=scope.assignment_id, course_id=scope.course_id)
+    return [Task(name, "scores", partial(write, curve=curve)) for name, curve in curves.items()]
 
-def _write_standard_weights(tx: Transaction) -> None:
-    write_categories(tx, weights.set_by_name(tx.store.book().categories, weights.STANDARD_WEIGHTS))
+
+def _grades(scope: Scope, gated: bool, stop_on_failure: bool = False) -> Task:
+    def write(tx: Transaction) -> None:
+        book = scope.book(tx)
+        if gated:
+            courses = gate.courses_to_check(book.courses, scope.course_id)
+            report_gate(tx, courses, book.categories, stop_on_failure)
+        tx.replace("final_grades", grading.named_grades(book, gated))
+
+    return Task("final_grades", "final_grades", write)
 
 
 def _run(
@@ -110,24 +130,29 @@ def run_all_tasks(
     assignment_id: int | None = None,
     stop_on_failure: bool = False,
     run_id: str = "term",
+    course_id: int | None = None,
+    student_id: int | None = None,
 ) -> DataFrame:
     """Run every end-of-term task in order under the strict rules, and return both final grades.
 
     The tasks are ``table_contents``, ``assignment_stats``, ``course_roster``, ``score_sheet``,
     ``add_assignments``, ``reweight_courses``, ``curve_scores``, ``curve_scores_by_name`` and
     ``final_grades``. ``task`` runs just one on a fresh copy of the tables and returns its result.
-    ``assignment_id`` limits the curves. ``run_report`` gets the rows that each change really
-    altered, and ``gate_failures`` the courses that could not be graded. With ``stop_on_failure``
-    any such course raises ``GateError``, and no grades are written.
+    ``run_report`` gets the rows that each change really altered, and ``gate_failures`` the courses
+    that could not be graded. With ``stop_on_failure`` any such course raises ``GateError``, and no
+    grades are written.
+
+    ``course_id`` limits every task, ``student_id`` the reports and grades, and ``assignment_id``
+    the curves. A store runs each ``run_id`` once, so a run with other ids needs a new one.
     """
-    requests = read_table(spark, data_dir, ASSIGNMENT_REQUESTS)
-    changes = read_table(spark, data_dir, WEIGHT_CHANGES)
+    scope = Scope(course_id, student_id, assignment_id)
+    changes = scope.of_course(read_table(spark, data_dir, WEIGHT_CHANGES))
     tasks = [
-        *_REPORTS,
-        Task("add_assignments", "assignments", lambda tx: write_assignments(tx, requests, STRICT)),
+        *_reports(scope),
+        _new_work(data_dir, scope, STRICT),
         Task("reweight_courses", "categories", lambda tx: write_reweighting(tx, changes)),
-        *_curves(None, assignment_id),
-        Task("final_grades", "final_grades", lambda tx: _write_gated_grades(tx, stop_on_failure)),
+        *_curves(scope, cap=None),
+        _grades(scope, gated=True, stop_on_failure=stop_on_failure),
     ]
     return _run(spark, data_dir, store_dir, run_id, tasks, task)
 
@@ -139,17 +164,19 @@ def flat_run_all_tasks(
     task: str | None = None,
     assignment_id: int | None = None,
     run_id: str = "flat term",
+    course_id: int | None = None,
+    student_id: int | None = None,
 ) -> DataFrame:
     """The end-of-term run under the flat rules: weights by name, curves up to 100 and no gate.
 
     Returns both final grades, which may exceed 100. The options are those of ``run_all_tasks``.
     """
-    requests = read_table(spark, data_dir, ASSIGNMENT_REQUESTS)
+    scope = Scope(course_id, student_id, assignment_id)
     tasks = [
-        *_REPORTS,
-        Task("add_assignments", "assignments", lambda tx: write_assignments(tx, requests, FLAT)),
-        Task("reweight_by_name", "categories", _write_standard_weights),
-        *_curves(FLAT_CAP, assignment_id),
-        Task("final_grades", "final_grades", _write_ungated_grades),
+        *_reports(scope),
+        _new_work(data_dir, scope, FLAT),
+        Task("reweight_by_name", "categories", lambda tx: write_weights_by_name(tx, course_id)),
+        *_curves(scope, cap=FLAT_CAP),
+        _grades(scope, gated=False),
     ]
     return _run(spark, data_dir, store_dir, run_id, tasks, task)

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.tallymark.maxGroupRows"
 MAX_REPLAY_EDITS = "spark.tallymark.maxReplayEdits"
 MAX_BROADCAST_KEYS = "spark.tallymark.maxBroadcastKeys"
+STORE_BUCKETS = "spark.tallymark.storeBuckets"
 
 # No result depends on these. They let adaptive execution split a hot join key even at the price
 # of a shuffle, and spare sorting the scores when the other side's partitions prove to be small.
@@ -46,6 +47,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def store_buckets(spark: SparkSession) -> int:
+    """Into how many buckets a store clusters a table. A merge rewrites whole buckets."""
+    return int(spark.conf.get(STORE_BUCKETS, None) or shuffle_partitions(spark))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate results. Only a local session may go without one."""
     context = spark.sparkContext

@@ -20,11 +20,17 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return [found.getPath().toString() for found in system.globStatus(location) or ()]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The alphabetically last path that matches a glob pattern."""
     system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    found = system.globStatus(location)
+    return found[len(found) - 1].getPath().toString() if found else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

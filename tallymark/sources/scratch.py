@@ -31,13 +31,16 @@ def short_lived_results(spark: SparkSession) -> Iterator[None]:
             _short_lived_folder.reset(token)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, split_by: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once into the shared checkpoint folder and read them back.
 
     This cuts the lineage as ``checkpoint()`` does. Being Parquet, the copy also lets each later
-    reader skip the columns it does not need, and tells the planner its true size.
+    reader skip the columns it does not need, and tells the planner its true size. A reader that
+    filters on the column ``split_by`` skips the other rows too.
     """
     spark = spark or rows.sparkSession
     folder = files.new_folder_name(_short_lived_folder.get() or _scratch_root(spark), "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=split_by)
     return spark.read.schema(rows.schema).parquet(folder)

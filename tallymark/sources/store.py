@@ -4,77 +4,81 @@ Every write goes to a new folder, and nothing is overwritten or deleted. A chang
 when one small JSON file, listing the folders of every table, appears under ``_commits``. A job
 that stops before then leaves the previous tables as they were. The same file names the steps
 that are done, which is how a restarted job knows what to skip. A store has one writer at a time.
+
+Reading a table is always a plain scan of its folders. A table that is merged into is clustered by
+a hash of one id, with a folder per bucket, so that a merge rewrites only the buckets it touches.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 from copy import copy
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark import settings
 from tallymark.book import Book
 from tallymark.concurrency import JobPool
-from tallymark.model import STORED_NAMES, STRICT, Field
+from tallymark.model import PROFILES, STORED_NAMES, STRICT, Field, Profile, Table
 from tallymark.sources import files
-from tallymark.sources.tables import table_path
+from tallymark.sources.scratch import materialize
+from tallymark.sources.tables import commit_path, latest_commit, table_path
 
-# This many appends or merges of equal standing are rewritten as one, so that a table fed by a
-# stream for years still has only a few dozen folders.
-FOLDERS_PER_REWRITE = 8
+_BUCKET = "bucket_no"
 
 _log = logging.getLogger(__name__)
 
-Narrowing = Callable[[DataFrame], DataFrame]
-
-
-def _everything(rows: DataFrame) -> DataFrame:
-    return rows
-
 
 def _types(fields: Iterable[Field]) -> dict[str, str]:
     return {each.name: each.type.simpleString() for each in fields}
 
 
+def _trace_types(name: str) -> dict[str, str]:
+    return _types(STRICT.table(name).trace) if name in STORED_NAMES else {}
+
+
 @dataclass(frozen=True)
 class _Layout:
-    """Where a table's rows lie, with the number of appends or merges that each folder holds.
-
-    The rows of a patch take the place of all earlier rows with the same key.
-    """
+    """A table's columns, traces included, and its folders with the bucket that each holds."""
 
     columns: dict[str, str]
     folders: dict[str, int] = field(default_factory=dict)
-    patches: dict[str, int] = field(default_factory=dict)
-    key: list[str] = field(default_factory=list)
+    cluster_key: str | None = None
+    buckets: int = 1
     file_format: str = "parquet"
     version: int = 0
 
-    def scan(self, spark: SparkSession, folders: Iterable[str]) -> DataFrame:
+    @classmethod
+    def of(cls, name: str, rows: DataFrame, file_format: str = "parquet") -> _Layout:
+        """An empty table for ``rows``. A stored table takes only its declared columns."""
+        declared = STRICT.table(name).columns if name in STORED_NAMES else rows.columns
+        types = dict(rows.dtypes)
+        columns = {column: types[column] for column in declared if column in types}
+        return cls(columns | _trace_types(name), file_format=file_format)
+
+    @classmethod
+    def plain(cls, data_dir: str, table: Table) -> _Layout:
+        """A table in a plain input folder."""
+        return cls(_types(table.fields + table.trace), {table_path(data_dir, table): 0})
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.cluster_key), F.lit(self.buckets))
+
+    def scan(self, spark: SparkSession, buckets: Collection[int] | None = None) -> DataFrame:
         schema = ", ".join(f"`{name}` {type_}" for name, type_ in self.columns.items())
-        return spark.read.load(list(folders), self.file_format, schema)
+        wanted = [path for path, held in self.folders.items() if buckets is None or held in buckets]
+        return spark.read.load(wanted, self.file_format, schema)
 
-    def newest(
-        self, spark: SparkSession, patches: Iterable[str], within: Narrowing = _everything
-    ) -> DataFrame:
-        """For each key in ``patches``, its rows in the last of them that has it."""
-        numbered = [
-            self.scan(spark, [folder]).withColumn("_patch", F.lit(number))
-            for number, folder in enumerate(patches)
-        ]
-        rows = within(reduce(DataFrame.union, numbered))
-        if len(numbered) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_patch"))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return rows.select(*self.columns)
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the table's types in the columns that it has."""
+        differing = [name for name, type_ in rows.dtypes if self.columns.get(name, type_) != type_]
+        return rows.withColumns({name: F.col(name).cast(self.columns[name]) for name in differing})
 
 
 class Store:
@@ -82,29 +86,31 @@ class Store:
 
     A store without commits starts as a copy of the six stored tables of ``source``, which is a
     plain input folder or another store. The copy shares the source's files until a table is
-    rewritten, so it costs nothing, and those files must stay in place. ``version`` counts the
-    commits, and ``epoch`` the times that the store has started over.
+    rewritten, so it costs nothing, and those files must stay in place.
+
+    ``version`` counts the commits, and ``epoch`` the times that the store has started over.
+    ``profile`` is the set of rules that it was created under, or ``None`` for a copy of mixed
+    tables. ``origin`` is the plain input folder, where its incoming tables are found.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, source: str | None = None):
         root = root or files.new_folder_name(settings.checkpoint_dir(spark), "tallymark-store")
         self.spark = spark
-        self.root = files.qualify(spark, str(root))
+        self.root = self.origin = files.qualify(spark, str(root))
         self.version = self.epoch = 0
+        self.profile: Profile | None = None
         self._steps: dict[str, int] = {}
-        if latest := files.last_match(spark, f"{self.root}/_commits/*.json"):
-            commit = json.loads(files.read_text(spark, latest))
+        if commit := latest_commit(spark, self.root):
             self.version, self.epoch = commit["version"], commit["epoch"]
+            self.profile, self.origin = PROFILES.get(commit["profile"]), commit["origin"]
             self._steps = commit["steps"]
             self._tables = {name: _Layout(**found) for name, found in commit["tables"].items()}
         elif source:
-            original = Store(spark, source)._tables
-            self._tables = {name: replace(original[name], version=0) for name in STORED_NAMES}
+            other = Store(spark, source)
+            self.profile, self.origin = other.profile, other.origin
+            self._tables = {name: replace(other._tables[name], version=0) for name in STORED_NAMES}
         else:
-            self._tables = {
-                table.name: _Layout(_types(table.fields), {table_path(self.root, table): 0})
-                for table in STRICT.tables
-            }
+            self._tables = {table.name: _Layout.plain(self.root, table) for table in STRICT.tables}
 
     @property
     def names(self) -> list[str]:
@@ -115,7 +121,15 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold the table's rows."""
-        return [*self._tables[name].folders, *self._tables[name].patches]
+        return list(self._tables[name].folders)
+
+    def cluster_key(self, name: str) -> str | None:
+        """The id by which the table is clustered, if it is."""
+        return self._tables[name].cluster_key
+
+    def bucket_of(self, name: str) -> Column:
+        """The bucket of a clustered table in which a row's cluster key belongs."""
+        return self._tables[name].bucket()
 
     def is_current(self, name: str, inputs: Sequence[str]) -> bool:
         """Whether a derived table exists and none of its ``inputs`` was written after it."""
@@ -127,32 +141,36 @@ class Store:
         """Whether ``step``, or that batch of it, has been committed."""
         return self._steps.get(step, -1) >= batch
 
-    def read(self, name: str, traced: bool = False, within: Narrowing = _everything) -> DataFrame:
-        """A table's rows; if ``traced``, a stored table's with the columns that say who set them.
+    def read(
+        self, name: str, traced: bool = False, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """A table's rows, or some ``buckets`` of them; if ``traced``, with who set each row."""
+        rows = self._tables[name].scan(self.spark, buckets)
+        return rows if traced else rows.drop(*_trace_types(name))
 
-        ``within`` picks rows by their key. It is applied before patches are joined in, so that
-        the rest of a large table is never shuffled.
-        """
-        layout = self._tables[name]
-        if traced:
-            layout = replace(layout, columns=layout.columns | _types(STRICT.table(name).trace))
-        rows = within(layout.scan(self.spark, layout.folders))
-        if layout.patches:
-            patched_keys = within(layout.scan(self.spark, layout.patches))
-            rows = rows.join(patched_keys, layout.key, "left_anti")
-            rows = rows.unionByName(layout.newest(self.spark, layout.patches, within))
-        return rows.select(*layout.columns)
-
-    def book(self) -> Book:
-        """The six stored tables as they are now. Flat-profile scores get a null ``course_id``."""
+    def book(self, traced: bool = False) -> Book:
+        """The six stored tables as they are now, in the strict profile's columns and types."""
         snapshot = copy(self)
-        return Book(lambda name: snapshot.read(name).to(STRICT.table(name).schema))
+
+        def open_table(name: str) -> DataFrame:
+            table = STRICT.table(name)
+            shown = replace(table, fields=table.fields + table.trace) if traced else table
+            return snapshot.read(name, traced).to(shown.schema)
+
+        return Book(open_table, self.profile)
 
     def create_views(self, *names: str) -> None:
         """Make tables, by default all of them, queryable by name through ``spark.sql``."""
         for name in names or self.names:
             self.read(name).createOrReplaceTempView(name)
 
+    def cluster(self, **keys: str) -> None:
+        """Cluster each named table by the given id, unless it already is."""
+        if pending := [name for name, key in keys.items() if self.cluster_key(name) != key]:
+            with self.transaction("cluster") as tx:
+                for name in pending:
+                    tx.cluster(name, keys[name])
+
     @contextmanager
     def transaction(
         self, step: str, batch: int = 0, start_over: bool = False
@@ -166,102 +184,119 @@ class Store:
             yield transaction
             written = transaction._finish()
 
-        version, epoch = self.version + 1, self.epoch + start_over
+        version, epoch, profile = self.version + 1, self.epoch + start_over, transaction.profile
         tables = {name: replace(layout, version=version) for name, layout in written.items()}
         steps = {step: batch}
         if not start_over:
             tables, steps = self._tables | tables, self._steps | steps
-        commit = {"version": version, "epoch": epoch, "steps": steps, "tables": tables}
-        path = f"{self.root}/_commits/{version:012d}.json"
-        files.publish_text(self.spark, path, json.dumps(commit, default=asdict, indent=1))
-        self.version, self.epoch, self._tables, self._steps = version, epoch, tables, steps
+        commit = {
+            "version": version,
+            "epoch": epoch,
+            "profile": profile and profile.name,
+            "origin": self.origin,
+            "steps": steps,
+            "tables": tables,
+        }
+        text = json.dumps(commit, default=asdict, indent=1)
+        files.publish_text(self.spark, commit_path(self.root, version), text)
+        self.version, self.epoch, self.profile = version, epoch, profile
+        self._tables, self._steps = tables, steps
         _log.info("%s wrote %s in %s", step, ", ".join(sorted(written)), self.root)
 
 
 class Transaction:
     """Writes to different tables, run side by side as Spark jobs.
 
-    Each method returns a future of the rows just written, read back from their files, so nothing
-    derived from them is computed twice. A stored table's rows may carry further columns for that
-    purpose, such as an outcome. They do not become part of the table.
+    Writing rows returns a future of those rows, read back from files, so nothing derived from them
+    is computed twice. A stored table's rows may carry further columns for that purpose, such as an
+    outcome. They do not become part of the table. Setting ``profile`` changes the store's rules.
     """
 
     def __init__(self, store: Store, step: str, pool: JobPool):
         self.store = store
         self.step = step
+        self.profile = store.profile
+        self._spark = store.spark
         self._pool = pool
-        self._writes: dict[str, Future[DataFrame]] = {}
+        self._writes: dict[str, Future] = {}
         self._layouts: dict[str, _Layout] = {}
 
     def replace(
         self, name: str, rows: DataFrame, file_format: str = "parquet"
     ) -> Future[DataFrame]:
         """Make ``rows`` the whole table."""
-        declared = STRICT.table(name).columns if name in STORED_NAMES else rows.columns
-        types = dict(rows.dtypes)
-        columns = {column: types[column] for column in declared if column in types}
-        layout = _Layout(columns, file_format=file_format)
-        return self._write(name, rows, layout, lambda new: replace(layout, folders={new: 0}))
+        layout = _Layout.of(name, rows, file_format)
+        return self._start(name, lambda: self._add(name, layout, rows))
 
-    def append(self, name: str, rows: DataFrame) -> Future[DataFrame]:
-        """Add rows with new keys, creating the table if need be."""
-        if not self.store.has(name):
-            return self.replace(name, rows)
-        old = self.store._tables[name]
+    def sift(self, name: str, rows: DataFrame, keep: Column) -> Future[DataFrame]:
+        """Make the rows that meet ``keep`` the whole table, but write and return them all."""
 
-        def place(new: str) -> _Layout:
-            return replace(old, folders=self._add_folder(name, old.folders, new, old.scan))
+        def write() -> DataFrame:
+            folder = self._new_folder(name)
+            rows.withColumn("kept", keep).write.partitionBy("kept").parquet(folder)
+            kept = dict.fromkeys(files.matches(self._spark, f"{folder}/kept=true"), 0)
+            self._layouts[name] = replace(_Layout.of(name, rows), folders=kept)
+            return self._spark.read.schema(rows.schema).parquet(folder).drop("kept")
 
-        return self._write(name, rows, old, place)
+        return self._start(name, write)
+
+    def append(self, name: str, rows: DataFrame) -> Future[DataFrame]:
+        """Add rows with new keys, creating the table if need be."""
+        layout = self.store._tables.get(name) or _Layout.of(name, rows)
+        return self._start(name, lambda: self._add(name, layout, layout.typed(rows)))
 
     def merge(self, name: str, rows: DataFrame, key: Sequence[str]) -> Future[DataFrame]:
-        """Put ``rows`` in place of those with the same key. Only ``rows`` are written."""
-        if not self.store.has(name):
-            return self.replace(name, rows)
-        old = self.store._tables[name]
-        if old.patches and old.key != list(key):
-            raise ValueError(f"{name} is merged by {old.key}, not by {list(key)}")
-        old = replace(old, key=list(key))
+        """Put ``rows`` in place of those with the same key, creating the table if need be.
 
-        def place(new: str) -> _Layout:
-            return replace(old, patches=self._add_folder(name, old.patches, new, old.newest))
+        A table that is not clustered by a column of the key is rewritten by the first one.
+        """
+        old = self.store._tables.get(name) or _Layout.of(name, rows)
+        staged = self._pool.submit(materialize, old.typed(rows), self._spark)
+
+        def rewrite() -> None:
+            newer, touched, kept = staged.result(), None, self._emptied(old, key[0])
+            if old.cluster_key in key:
+                touched = set(newer.agg(F.collect_set(old.bucket())).first()[0])
+                others = {path: held for path, held in old.folders.items() if held not in touched}
+                kept = replace(old, folders=others)
+            staying = old.scan(self._spark, touched).join(newer, list(key), "left_anti")
+            merged = staying.unionByName(newer, allowMissingColumns=True)
+            self._add(name, kept, merged.select(*old.columns))
+
+        self._start(name, rewrite)
+        return staged
+
+    def cluster(self, name: str, key: str) -> None:
+        """Rewrite a table as it is, in buckets of the id ``key``."""
+        old = self.store._tables[name]
+        self._start(name, lambda: self._add(name, self._emptied(old, key), old.scan(self._spark)))
 
-        return self._write(name, rows, old, place)
+    def _emptied(self, layout: _Layout, cluster_key: str) -> _Layout:
+        buckets = settings.store_buckets(self._spark)
+        return replace(layout, folders={}, cluster_key=cluster_key, buckets=buckets)
 
-    def _write(
-        self, name: str, rows: DataFrame, layout: _Layout, place: Callable[[str], _Layout]
-    ) -> Future[DataFrame]:
+    def _start(self, name: str, write: Callable[[], DataFrame | None]) -> Future:
         if name in self._writes:
             raise ValueError(f"{name} is written twice in one transaction")
-        for column, type_ in rows.dtypes:
-            if layout.columns.get(column, type_) != type_:
-                rows = rows.withColumn(column, F.col(column).cast(layout.columns[column]))
-
-        def write() -> DataFrame:
-            folder = self._save(name, rows, layout.file_format)
-            self._layouts[name] = place(folder)
-            return self.store.spark.read.load(folder, layout.file_format, rows.schema)
-
         self._writes[name] = self._pool.submit(write)
         return self._writes[name]
 
-    def _save(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
-        folder = files.new_folder_name(f"{self.store.root}/{name}", f"v{self.store.version + 1}")
-        rows.write.save(folder, file_format)
-        return folder
-
-    def _add_folder(
-        self,
-        name: str,
-        folders: dict[str, int],
-        new: str,
-        read_together: Callable[[SparkSession, list[str]], DataFrame],
-    ) -> dict[str, int]:
-        folders, writes = folders | {new: 1}, 1
-        while len(peers := [f for f in folders if folders[f] == writes]) >= FOLDERS_PER_REWRITE:
-            writes = sum(folders.pop(folder) for folder in peers)
-            folders[self._save(name, read_together(self.store.spark, peers))] = writes
-        return folders
+    def _new_folder(self, name: str) -> str:
+        return files.new_folder_name(f"{self.store.root}/{name}", f"v{self.store.version + 1}")
+
+    def _add(self, name: str, layout: _Layout, rows: DataFrame) -> DataFrame:
+        """Make the table the folders of ``layout`` and new ones that hold ``rows``."""
+        folder = self._new_folder(name)
+        if layout.cluster_key is None:
+            rows.write.save(folder, layout.file_format)
+            added = {folder: 0}
+        else:
+            gathered = rows.withColumn(_BUCKET, layout.bucket()).hint("rebalance", _BUCKET)
+            gathered.write.partitionBy(_BUCKET).save(folder, layout.file_format)
+            paths = files.matches(self._spark, f"{folder}/{_BUCKET}=*")
+            added = {path: int(path.rpartition("=")[2]) for path in paths}
+        self._layouts[name] = replace(layout, folders=layout.folders | added)
+        return self._spark.read.load(list(added), layout.file_format, rows.schema)
 
     def _finish(self) -> dict[str, _Layout]:
         for write in self._writes.values():
@@ -269,6 +304,7 @@ class Transaction:
         return self._layouts
 
 
-def read_book(spark: SparkSession, data_dir: str) -> Book:
-    """The six stored tables of a plain input folder or of a store."""
-    return Store(spark, data_dir).book()
+def read_book(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> Book:
+    """The six stored tables of a plain input folder or a store, with ``store_dir``'s changes."""
+    store = Store(spark, store_dir, source=data_dir) if store_dir else Store(spark, data_dir)
+    return store.book()

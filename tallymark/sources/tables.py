@@ -1,16 +1,35 @@
-"""Plain input folders, in which each table is a Parquet file or folder named after it."""
+"""Finding tables: in a plain input folder each is a Parquet file or folder named after it."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.model import Table
+from tallymark.sources import files
 
 
 def table_path(data_dir: str, table: Table) -> str:
     return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
 
 
+def commit_path(root: str, version: int) -> str:
+    return f"{root}/_commits/{version:012d}.json"
+
+
+def latest_commit(spark: SparkSession, root: str) -> dict | None:
+    """What the store at ``root`` last committed, or ``None`` if it is a plain folder."""
+    latest = files.last_match(spark, f"{root}/_commits/*.json")
+    return json.loads(files.read_text(spark, latest)) if latest else None
+
+
+def incoming_path(spark: SparkSession, data_dir: str, table: Table) -> str:
+    """Where an incoming table lies. Those of a store are in the folder that it was made from."""
+    commit = latest_commit(spark, data_dir)
+    return table_path(commit["origin"] if commit else data_dir, table)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a table with its declared schema; nothing is inferred."""
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+    """Read an incoming table with its declared schema; nothing is inferred."""
+    return spark.read.schema(table.schema).parquet(incoming_path(spark, data_dir, table))

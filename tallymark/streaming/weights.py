@@ -2,30 +2,81 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import Future
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallymark.model import CATEGORY_EDITS
-from tallymark.operators.category_edits import gates_after, gates_before
-from tallymark.plans.bookkeeping import bring_up_to_date
+from tallymark.book import Book
+from tallymark.model import CATEGORIES, CATEGORY_EDITS
+from tallymark.operators.category_edits import edited_categories, vet_edits
+from tallymark.operators.frames import overlay
+from tallymark.operators.gate import gate_status, totals_of
+from tallymark.sources.scratch import materialize
 from tallymark.sources.store import Store, Transaction
 from tallymark.streaming.runner import Batch, Feed, follow
 
 COURSE_GATES = "course_gates"
+_EDITED_CATEGORIES = "course_gates_categories"
 _EDIT_LOG = "course_gates_edits"
 
+Write = Callable[[str, DataFrame], Future[DataFrame]]
 
-def _all_gates(store: Store) -> DataFrame:
-    book = store.book()
-    return gates_after(store.read(_EDIT_LOG), book) if store.has(_EDIT_LOG) else gates_before(book)
 
+def _unedited(courses: DataFrame) -> DataFrame:
+    return courses.selectExpr("course_id", "0L AS edits_accepted", "bigint(NULL) AS last_edit_id")
 
-def _refresh_gates(tx: Transaction, batch: Batch) -> None:
-    tx.append(_EDIT_LOG, batch.first_deliveries(_EDIT_LOG))
-    edits = batch.rows
+
+def _save(write: Write, progress: DataFrame, categories: DataFrame) -> None:
+    """Store the state of the courses in ``progress``: their categories, totals and last edit."""
+    saved = write(_EDITED_CATEGORIES, categories.select(*CATEGORIES.columns)).result()
+    gates = totals_of(progress.select("course_id"), saved).join(progress, "course_id")
+    write(COURSE_GATES, gates.withColumn("gate", gate_status()))
+
+
+def _advance(write: Write, book: Book, edits: DataFrame) -> None:
+    """Apply ``edits`` to the book's categories. Its courses say how far each had come before."""
+    vetted = materialize(vet_edits(edits, book))
+    is_accepted = F.col("outcome") == "accepted"
+    steps = vetted.groupBy("course_id").agg(
+        F.count_if(is_accepted).alias("accepted"), F.max("edit_id").alias("reached")
+    )
+    progress = book.courses.join(steps, "course_id", "left").select(
+        "course_id",
+        (F.col("edits_accepted") + F.zeroifnull("accepted")).alias("edits_accepted"),
+        F.greatest("last_edit_id", "reached").alias("last_edit_id"),
+    )
+    _save(write, progress, edited_categories(book.categories, vetted.where(is_accepted)))
+
+
+def _build_gates(tx: Transaction) -> None:
+    book = tx.store.book().replace(courses=_unedited(tx.store.book().courses))
     if tx.store.has(_EDIT_LOG):
-        edits = edits.unionByName(batch.related(_EDIT_LOG, "course_id"))
-    book = batch.book(courses="course_id", categories="course_id")
-    tx.merge(COURSE_GATES, gates_after(edits, book), ["course_id"])
+        _advance(tx.replace, book, tx.store.read(_EDIT_LOG))
+    else:
+        _save(tx.replace, book.courses, book.categories)
+
+
+def _refresh_gates(tx: Transaction, batch: Batch) -> None:
+    edits = tx.append(_EDIT_LOG, batch.first_deliveries(_EDIT_LOG)).result()
+    courses = batch.related(COURSE_GATES, "course_id")
+    categories = batch.related(_EDITED_CATEGORIES, "course_id")
+
+    earliest = edits.groupBy("course_id").agg(F.min("edit_id").alias("earliest"))
+    overtaken = earliest.join(courses, "course_id").where("earliest < last_edit_id")
+    late = materialize(overtaken.select("course_id"))
+    if not late.isEmpty():
+        stored, history = (
+            batch.related(table, "course_id").join(late, "course_id", "left_semi")
+            for table in ("categories", _EDIT_LOG)
+        )
+        courses = overlay(courses, _unedited(late), ["course_id"])
+        categories = categories.join(late, "course_id", "left_anti").unionByName(stored)
+        edits = edits.unionByName(history)
+    book = tx.store.book().replace(courses=courses, categories=categories)
+    _advance(partial(tx.merge, key=["course_id"]), book, edits)
 
 
 def stream_weight_totals(
@@ -33,10 +84,12 @@ def stream_weight_totals(
 ) -> DataFrame:
     """Keep ``course_gates`` as if all category edits so far had been applied in id order.
 
-    An edit that arrives late can overturn the decisions on later ones, so the edits of each
-    touched course are replayed from its stored categories.
+    Each course goes on from the state that its last batch left. Only an edit that arrives after a
+    higher one can overturn earlier decisions, and then that course's history is replayed.
     """
     store = Store(spark, store_dir, source=data_dir)
-    bring_up_to_date(store, COURSE_GATES, ["courses", "categories"], _all_gates)
+    if not store.is_current(COURSE_GATES, ["courses", "categories"]):
+        with store.transaction(f"build {COURSE_GATES}") as tx:
+            _build_gates(tx)
     follow(store, COURSE_GATES, CATEGORY_EDITS, data_dir, feed, _refresh_gates)
-    return store.read(COURSE_GATES)
+    return store.read(COURSE_GATES).drop("last_edit_id")

@@ -7,8 +7,9 @@ import pytest
 from tallymark import Store, read_book
 from tallymark.operators import audits, grading
 from tallymark.plans.changes import assignments, curves, scores, students, weights
+from tallymark.plans.runs.export import export_tables
 from tests.examples import entry, patchy_course
-from tests.support import assert_same_rows, by_key, values, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, by_key, values, write_tables
 
 
 @pytest.fixture
@@ -206,3 +207,85 @@ def test_migrated_scores_break_no_strict_rule(spark, school, school_dir, store_d
     assert audits.strict_violations(store.book()).where("table_name = 'scores'").isEmpty()
     set_aside = store.read("score_migration_quarantine").count()
     assert store.read("scores").count() + set_aside == len(school["scores"])
+
+
+def test_nine_curves_in_a_row_each_report_their_own_changes(spark, patchy, store_dir):
+    data_dir = patchy()
+    for run in range(9):
+        work, changes = [(2, 3), (5, 1)][run % 2]
+        listed = curves.curve_scores(spark, data_dir, store_dir, work, run_id=f"run {run}")
+        assert values(listed.where("changed"), "assignment_id") == [work] * changes
+
+
+def test_nine_batches_of_assignments_keep_their_requests(spark, patchy, store_dir):
+    for request in range(1, 10):
+        data_dir = patchy(assignment_requests=[(request, 1, 1, f"Quiz {request}")])
+        listed = assignments.add_assignments(spark, data_dir, store_dir)
+    assert values(listed.orderBy("assignment_id"), "request_id") == [None] * 5 + [*range(1, 10)]
+
+
+def test_migrating_or_exporting_lets_no_old_entry_undo_a_curve(spark, patchy, store_dir):
+    data_dir = patchy(score_entries=[entry(1, "update", 4, 1, 1, 30)])
+    for job in (scores.upsert_scores, curves.curve_scores, scores.migrate_scores_to_strict):
+        job(spark, data_dir, store_dir)
+    export_tables(spark, store_dir, f"{store_dir}-copy")
+    for target in (store_dir, f"{store_dir}-copy"):
+        scores.upsert_scores(spark, data_dir, target)
+        assert _exam(spark, target)[1] == 32
+
+
+def test_a_late_correction_takes_its_place_before_a_newer_one(spark, patchy, store_dir):
+    def correct(entry_id: int, score: int, minute: int) -> dict:
+        data_dir = patchy(score_entries=[entry(entry_id, "update", 4, 1, 1, score, minute)])
+        return by_key(scores.update_scores(spark, data_dir, store_dir), "entry_id", "score_before")
+
+    assert correct(1, 45, minute=60) == {1: 40}
+    curves.curve_scores(spark, patchy(), store_dir)
+    assert correct(2, 5, minute=1) == {2: 40, 1: 5}
+    assert _exam(spark, store_dir)[1] == 47
+    assert correct(3, 9, minute=90) == {2: 40, 1: 5, 3: 47}
+    assert _exam(spark, store_dir)[1] == 9
+
+
+def test_corrections_split_over_runs_end_as_in_one_run(spark, school, school_dir, tmp_path):
+    for part in range(3):
+        tables = school | {"score_entries": school["score_entries"][part::3]}
+        data_dir = write_tables(tmp_path / f"part{part}", **tables)
+        listed = scores.update_scores(spark, data_dir, f"{tmp_path}/split")
+    assert_matches_sql(listed, "update_scores", school_dir)
+    scores.update_scores(spark, school_dir, f"{tmp_path}/whole")
+    split, whole = (read_book(spark, f"{tmp_path}/{name}") for name in ("split", "whole"))
+    assert_same_rows(split.scores, whole.scores)
+
+
+def test_single_rows_can_be_offered_without_a_queue(spark, patchy, store_dir):
+    data_dir = patchy(assignment_requests=[(1, 1, 1, "Queued")])
+    category = {"course_id": 1, "category_name": "Viva", "weight_percentage": 0}
+    added = weights.add_categories(spark, data_dir, store_dir, row=category)
+    assert values(added) == [(-1, 1, "accepted", 4)]
+    work = {"course_id": 1, "category_id": 4, "assignment_name": "Oral", "due_date": "2025-05-05"}
+    listed = assignments.add_assignments(spark, data_dir, store_dir, row=work)
+    assert values(listed.where("assignment_id > 5"), "assignment_id", "max_points") == [(6, 100)]
+
+    mark = {"assignment_id": 6, "student_id": 2, "course_id": 1, "score": 77.5}
+    for _ in range(2):
+        vetted = scores.add_scores(spark, data_dir, store_dir, row=mark)
+    assert by_key(vetted, "entry_id", "outcome") == {-1: "accepted", -2: "duplicate_key"}
+    corrected = scores.update_scores(spark, data_dir, store_dir, row=mark | {"score": 80})
+    assert values(corrected, "outcome", "score_before") == [("changed", 77.5)]
+    with pytest.raises(ValueError, match="cannot set: points"):
+        scores.add_scores(spark, data_dir, store_dir, row={"points": 5})
+
+
+def test_a_request_for_a_course_without_categories_fails_the_gate(spark, patchy, store_dir):
+    data_dir = patchy(assignment_requests=[(1, 2, 1, "Quiz"), (2, 1, 9, "Quiz")])
+    assignments.add_assignments(spark, data_dir, store_dir)
+    refused = Store(spark, store_dir).read("assignment_request_quarantine")
+    rules = by_key(refused, "request_id", "rule")
+    assert rules == {1: "no_categories", 2: "category_course_mismatch"}
+
+
+@pytest.mark.parametrize(("proposed", "exam"), [(100, 0), (99, 50)])
+def test_only_an_acceptable_proposal_clears_the_weights(spark, patchy, store_dir, proposed, exam):
+    weights.set_weights(spark, patchy(weight_changes=[(1, 1, 1, proposed)]), store_dir)
+    assert _weights(spark, store_dir)["Exam"] == exam

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark import settings
 from tallymark.jobs import all_jobs
-from tallymark.operators import ordering
+from tallymark.operators import edit_replay, ordering
 from tallymark.operators.skew import fan_out, join_summary
 from tests.support import assert_same_rows, configured, values
 
@@ -96,3 +98,26 @@ def test_new_ids_are_consecutive_across_files(spark, rows):
     existing = spark.createDataFrame([(41,), (7,)], "new_id bigint")
     numbered = ordering.assign_ids(rows, "turn", existing, "new_id")
     assert values(numbered.orderBy("turn"), "new_id") == list(range(42, 42 + ROWS))
+
+
+def test_settled_chunks_of_edits_are_not_scanned_again(spark, monkeypatch):
+    """Fifty categories keep competing for the last of the 100, so early guesses stay wrong."""
+    dice = random.Random(1)
+    rows = [(1, n, "update", dice.randrange(50), dice.randrange(900), True) for n in range(480)]
+    columns = ["course_id", "edit_id", "kind", "target", "weight", "eligible"]
+    stored = ["10000L AS total", "50L AS size", "200L AS held"]
+    edits = spark.createDataFrame(rows, columns).selectExpr("*", *stored)
+    in_one_scan = edit_replay.replay(edits).toArrow()
+    passes, scan_chunks = [], edit_replay._scan_chunks
+
+    def recording(chunks, ceiling):
+        if scanned := set(values(chunks, "chunk")):
+            passes.append(scanned)
+        return scan_chunks(chunks, ceiling)
+
+    monkeypatch.setattr(edit_replay, "_scan_chunks", recording)
+    with configured(spark, {settings.MAX_REPLAY_EDITS: 80}):
+        assert_same_rows(edit_replay.replay(edits), in_one_scan)
+    assert len(passes) > edit_replay.SPECULATIVE_PASSES
+    assert all(min(chunks) >= turn for turn, chunks in enumerate(passes))
+    assert all(len(chunks) == 1 for chunks in passes[edit_replay.SPECULATIVE_PASSES :])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,10 +12,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallymark import Store, read_book, settings
-from tallymark.sources import store as store_module
 from tallymark.sources.scratch import materialize, short_lived_results
 from tests.examples import patchy_course
-from tests.support import values, write_tables
+from tests.support import by_key, configured, values, write_tables
 
 
 def _pairs(spark, *rows):
@@ -46,8 +46,7 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, store_dir):
     assert values(Store(spark, store_dir).read("pairs")) == [(1, "early")]
 
 
-def test_merges_and_appends_stack_up_in_few_folders(spark, store_dir, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLDERS_PER_REWRITE", 2)
+def test_merges_and_appends_stack_up(spark, store_dir):
     store = Store(spark, store_dir)
     batches = [
         [(1, "a"), (1, "b"), (2, "a"), (3, "a")],
@@ -65,10 +64,33 @@ def test_merges_and_appends_stack_up_in_few_folders(spark, store_dir, monkeypatc
     assert sorted(values(store.read("log"))) == sorted(row for rows in batches for row in rows)
     merged = sorted(values(Store(spark, store_dir).read("pairs")))
     assert merged == [(1, "g"), (2, "d"), (2, "e"), (3, "a"), (4, "d"), (5, "f")]
-    assert len(store.folders("pairs")) == len(store.folders("log")) == 3
     assert store.applied("merge", len(batches) - 1) and not store.applied("merge", len(batches))
-    with pytest.raises(ValueError, match="merged by"), store.transaction("other key") as tx:
-        tx.merge("pairs", _pairs(spark, (1, "h")), ["value"])
+    with store.transaction("other key") as tx:
+        tx.merge("pairs", _pairs(spark, (9, "d")), ["value"])
+    with store.transaction("append to buckets") as tx:
+        tx.append("pairs", _pairs(spark, (7, "z")))
+    assert sorted(values(store.read("pairs"), "key")) == [1, 2, 3, 5, 7, 9]
+
+
+def test_after_20_merges_scores_are_a_plain_scan_with_their_traces(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path / "input", **patchy_course())
+    store = Store(spark, str(tmp_path / "store"), source=data_dir)
+    for number in range(20):
+        before = set(store.folders("scores"))
+        row = spark.range(100 + number, 101 + number).selectExpr(
+            "id score_id", "1 assignment_id", "id student_id", "7 score", "id entry_id"
+        )
+        with store.transaction("merge", number) as tx:
+            tx.merge("scores", row, ["student_id", "assignment_id"])
+    assert len(set(store.folders("scores")) - before) == 1
+
+    traced = store.read("scores", traced=True)
+    entered = by_key(traced.where("entry_id IS NOT NULL"), "score_id", "entry_id")
+    assert entered == {n: n for n in range(100, 120)} and traced.count() == 31
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        store.book().scores.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and not re.search("Join|Exchange|Window", plan)
 
 
 def test_a_copy_is_independent_of_its_source(spark, tmp_path):
