@@ -68,6 +68,14 @@ def outranks(
     return (scores > other_scores) | ((scores == other_scores) & (ids < other_ids))
 
 
+def inner_products(queries: np.ndarray, vectors: np.ndarray, ceiling: float) -> np.ndarray:
+    """Exact products, given a ``ceiling`` on their size. Those beyond 64 bits are clamped."""
+    if ceiling < 2.0**62:
+        return queries @ vectors.T
+    unbounded = queries.astype(object) @ vectors.astype(object).T
+    return unbounded.clip(NO_SCORE, -NO_SCORE).astype(np.int64)
+
+
 def search_tree(
     tree: BallTree, query_ids: np.ndarray, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray
 ) -> int:
@@ -78,12 +86,13 @@ def search_tree(
     """
     points = queries.astype(np.float64)
     norms = np.linalg.norm(points, axis=1)
+    ceiling = norms.max() * (np.linalg.norm(tree.centres[1]) + tree.radii[1])
     agenda: list[tuple[float, int, np.ndarray, np.ndarray]] = []
     products = 0
 
     def schedule(node: int, asking: np.ndarray) -> None:
         bounds = np.floor(points[asking] @ tree.centres[node] + norms[asking] * tree.radii[node])
-        heapq.heappush(agenda, (-bounds.max(), node, asking, bounds))
+        heapq.heappush(agenda, (-bounds.max(), node, asking, bounds.clip(NO_SCORE)))
 
     schedule(1, np.arange(len(queries)))
     while agenda:
@@ -97,7 +106,8 @@ def search_tree(
             schedule(2 * node + 1, asking)
             continue
         leaf = slice(*tree.extents[node])
-        found, found_ids = queries[asking] @ tree.vectors[leaf].T, tree.ids[leaf]
+        found_ids = tree.ids[leaf]
+        found = inner_products(queries[asking], tree.vectors[leaf], ceiling)
         products += found.size
         better = outranks(found, found_ids, scores[asking, -1:], ids[asking, -1:])
         better &= found_ids != query_ids[asking, None]

@@ -21,16 +21,13 @@ from tallymark.llm.frames import settle
 
 HITS = "query_id long, vec_id long, score long"
 WAVE_GROWTH = 16
-# Two vectors whose squared lengths stay below this have a product that fits a bigint.
-MAX_SQUARED_LENGTH = 9.2e18
 
 
 def quantize(vector: Column, scale: int = 1024) -> Column:
-    """``floor(scale * x)`` per component; null for one that is not finite or fits no bigint."""
+    """``floor(scale * x)`` per component, within the range of a bigint; null if not finite."""
 
     def whole(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return F.when(F.abs(component) < math.inf, F.floor(component.cast("double") * scale))
 
     return F.transform(vector, whole)
 
@@ -49,8 +46,8 @@ def top_inner_products(
     Both inputs have ``vec_id`` and an integer array ``vector``; other columns are ignored. A query
     never finds its own id, and gets all other candidates if there are fewer than ``k``. Ties go to
     the smaller id. Shorter vectors count as padded with zeros. Of rows with one id, the greatest
-    vector counts. A row takes no part if its id, vector or any component is null, or if its
-    squared length would not fit a bigint. Without queries or candidates the result is empty.
+    vector counts. A row takes no part if its id, vector or any component is null. A score beyond
+    the range of a bigint stops at its end. Without queries or candidates the result is empty.
 
     A shard holds about ``shard_values`` components and a block of queries ``block_values``. These
     and ``leaf_rows`` bound a task's memory and never change the result.
@@ -91,9 +88,8 @@ def top_inner_products(
 
 def _deal(rows: DataFrame, part: str, values: int) -> tuple[DataFrame, int, int]:
     """The usable vectors hashed into parts, the number of parts, and the greatest length."""
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     usable = settle(
-        rows.where(F.col("vec_id").isNotNull() & (squared < MAX_SQUARED_LENGTH))
+        rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.max("vector").cast("array<long>").alias("vector"))
     )

@@ -53,7 +53,7 @@ def test_bounds_and_a_shared_last_hit_both_save_work():
 
 
 def test_odd_rows(spark):
-    unusable = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1e30, 1.0], [1e9, 1.0]]
+    unusable = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf]]
     rows = [(0, [1.0, -0.0001]), (0, [1.0, -0.0001]), (1, [0.5]), (2, []), (None, [9.0, 9.0])]
     rows += [(3, [-1.0, 2.0, 7.0]), *enumerate(unusable, 10)]
     embeddings = cluttered(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
@@ -62,6 +62,15 @@ def test_odd_rows(spark):
     assert sorted(values(found)) == [(0, 1, 1, 2**19), (0, 2, 2, 0), (0, 3, 3, -(2**20) - 2048)]
 
 
+def test_huge_vectors_take_part_and_their_scores_do_not_wrap_round(spark):
+    rows = list(enumerate([[1e6, 1e6], [1.0, 0.0], [1e30, 1.0], [-1e9, 0.0], [1e9, -1e9]]))
+    embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    vectors = embeddings.withColumn("vector", quantize(F.col("embedding")))
+    found = top_inner_products(vectors.where("vec_id = 0"), vectors, leaf_rows=1).orderBy("rank")
+    expected = [(2, 2**63 - 1), (1, 2**20 * 10**6), (4, 0), (3, 1 - 2**63)]
+    assert values(found, "vec_id", "score") == expected
+
+
 def test_nothing_is_found_without_queries_or_candidates(spark):
     some, none = _frame(spark, [(1, [1]), (2, [2])]), _frame(spark, [])
     assert top_inner_products(some, none).isEmpty() and top_inner_products(none, some).isEmpty()
