@@ -105,8 +105,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
         scores = np.where(windows > 0, sigmoid(_evidence(flagged, windows) @ model.curve), 0.0)
         return pa.StructArray.from_arrays([scores, flagged], ["score", "flagged_windows"])
 
-    verdict = map_texts(score, "score double, flagged_windows long")
-    scored = with_fields(docs, verdict, "score", "flagged_windows")
+    rating = map_texts(score, "score double, flagged_windows long")
+    scored = with_fields(docs, rating, "score", "flagged_windows")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
