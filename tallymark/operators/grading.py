@@ -33,7 +33,11 @@ def marks(book: Book) -> DataFrame:
 
 
 def category_weights(book: Book, gated: bool = True) -> DataFrame:
-    """``category_id`` and ``weight_cents``; if ``gated``, only in courses that pass the gate."""
+    """``category_id`` and ``weight_cents``; if ``gated``, only in courses that pass the gate.
+
+    A book that is known to be flat has no gate.
+    """
+    gated = gated and book.profile.cross_row_rules
     categories = in_passing_courses(book.categories, book.categories) if gated else book.categories
     return categories.select("category_id", cents("weight_percentage").alias("weight_cents"))
 

@@ -13,6 +13,8 @@ def _gated_grades(
     store: Store, course_id: int | None, student_id: int | None, stop_on_failure: bool
 ) -> DataFrame:
     book = store.book().only(course_id=course_id, student_id=student_id)
+    if not book.profile.cross_row_rules:
+        return grading.named_grades(book)
     courses = gate.courses_to_check(book.courses, course_id)
     with store.transaction("check_gate") as tx:
         report_gate(tx, courses, book.categories, stop_on_failure)
@@ -30,7 +32,7 @@ def final_grades(
     """The weighted grade of every student with a score in a course whose weights total 100.
 
     The other courses get no grades. They are written to ``gate_failures``, or with
-    ``stop_on_failure`` they raise ``GateError``.
+    ``stop_on_failure`` they raise ``GateError``. A flat store grades every course.
     """
     store = Store(spark, store_dir, source=data_dir)
     grades = _gated_grades(store, course_id, student_id, stop_on_failure)

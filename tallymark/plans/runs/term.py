@@ -90,7 +90,7 @@ def _curves(scope: Scope, cap: int | None) -> list[Task]:
 def _grades(scope: Scope, gated: bool, stop_on_failure: bool = False) -> Task:
     def write(tx: Transaction) -> None:
         book = scope.book(tx)
-        if gated:
+        if gated and book.profile.cross_row_rules:
             courses = gate.courses_to_check(book.courses, scope.course_id)
             report_gate(tx, courses, book.categories, stop_on_failure)
         tx.replace("final_grades", grading.named_grades(book, gated))

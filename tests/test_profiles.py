@@ -6,6 +6,7 @@ import pytest
 
 from tallymark import FLAT, STRICT, Store, read_book
 from tallymark.plans.changes import assignments, curves, scores, weights
+from tallymark.plans.reports.grades import final_grades
 from tallymark.plans.runs.load import flat_rebuild_and_load, rebuild_and_load
 from tallymark.plans.runs.profiles import enforce_school_profiles
 from tallymark.streaming.runner import Feed
@@ -83,6 +84,7 @@ def test_only_a_strict_store_minds_the_total(spark, root, store_dir, profile, to
     quiz = {"course_id": 1, "category_id": 1, "assignment_name": "Quiz"}
     listed = assignments.add_assignments(spark, source, store_dir, row=quiz)
     assert values(listed.where("request_id IS NOT NULL"), "assignment_name") == work
+    assert final_grades(spark, store_dir).isEmpty() == (profile == "strict")
 
 
 def test_a_stream_follows_the_flat_rules_too(spark, root, tmp_path):

@@ -78,11 +78,19 @@ def test_a_single_task_starts_from_a_fresh_copy(spark, data_dir, finished):
         term.run_all_tasks(spark, data_dir, task="nothing")
 
 
+def test_a_run_can_be_limited_to_one_course_and_student(spark, data_dir, store_dir):
+    graded = term.run_all_tasks(spark, data_dir, store_dir, course_id=2, student_id=8)
+    assert values(graded, "course_id", "student_id", "final_grade") == [(2, 8, 87)]
+    store = Store(spark, store_dir)
+    assert values(store.read("score_sheet").orderBy("sort_position"), "score") == [88, 79, 90]
+    assert values(store.read("run_report").orderBy("version"), "row_count") == [0, 0, 9, 0]
+
+
 def test_a_restart_applies_no_change_twice(spark, data_dir, store_dir, finished, monkeypatch):
     write_curve = term.write_curve
 
-    def stop_during_second_curve(tx, curve, assignment_id):
-        write_curve(tx, curve, assignment_id)
+    def stop_during_second_curve(tx, curve, **scope):
+        write_curve(tx, curve, **scope)
         if curve.name_contains:
             raise InterruptedError
 
