@@ -58,18 +58,22 @@ def loners(texts: DataFrame, width: int, percent: int, text_bytes: int) -> DataF
     """The ``doc_id`` and ``size`` of documents with too many shingles of their own to be linked.
 
     Only the leading fragments of the hash order are shuffled. That is enough to prove it for most
-    unique texts, and the others are simply not reported. A shingle that is repeated within a block
-    is sent once, so a frequent one cannot swell its fragment. ``text_bytes`` sizes the fragments.
+    unique texts, and the others are simply not reported. A task sends a frequent shingle only
+    once, so it cannot swell its fragment. ``text_bytes`` sizes the fragments.
     """
     fragments = max(MIN_FRAGMENTS, text_bytes // TEXT_BYTES_PER_FRAGMENT)
     inspected = min(1.0, 1 - percent / 100 + INSPECTION_MARGIN)
     fragment_width = np.uint64(int(2**63 * inspected) // fragments * 2 - 1)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = np.zeros(0, np.uint64)
         for ids, sets, sizes in _shingled_blocks(batches, width):
             shingles = np.concatenate(sets)
             leading = np.flatnonzero(shingles < fragment_width * np.uint64(fragments))
             shingles, first, counts = np.unique(shingles[leading], True, return_counts=True)
+            unsent = ~np.isin(shingles, frequent, assume_unique=True)
+            frequent = shingles[(counts > 1) | ~unsent]
+            shingles, first, counts = shingles[unsent], first[unsent], counts[unsent]
             # The owner after the last stands for "several", and has size 0.
             owner = np.where(counts == 1, owners_of(sizes)[leading[first]], len(sets))
             fragment = (shingles // fragment_width).astype(np.int64)

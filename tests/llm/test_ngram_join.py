@@ -90,6 +90,13 @@ def test_unique_texts_are_set_aside_early(spark):
     assert sorted(values(loners(docs, 5, 80, 0), "doc_id")) == list(range(1, 20))
 
 
+def test_a_text_that_recurs_through_a_tasks_blocks_is_no_loner(spark):
+    dice = random.Random(7)
+    common, *rare = (" ".join(words(dice, 100_000)) for _ in range(3))
+    docs = documents(spark, enumerate([common] * 5 + [rare[0], common, rare[1], common]))
+    assert sorted(values(loners(docs.coalesce(1), 5, 80, 0), "doc_id")) == [5, 7]
+
+
 def test_words_are_hashed_whole():
     texts = ["x" * 1000 + "a", "x" * 1000 + "b", "12345678abcdefgh", "abcdefgh12345678"]
     texts += ["a", "a\0", "a b", "b a"]
