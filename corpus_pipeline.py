@@ -1,8 +1,9 @@
 """From raw documents to training tokens: filter, deduplicate, redact, mix and encode.
 
 Each stage takes all that the one before it kept. All but the last return ``doc_id``, ``text``,
-``lang``, ``source`` and ``n_chars``, and drop any other column. Any value may be null, and an empty
-table passes through every stage.
+``lang``, ``source`` and ``n_chars``, and drop any other column. Any value may be null, texts of any
+length are read whole, and an empty table passes through every stage. Repeated rows are treated
+alike, and only the second stage reduces them to one.
 """
 
 from __future__ import annotations
@@ -44,13 +45,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the standard mixture. A document that is used in two epochs appears twice."""
+    """Draw the standard mixture: a document once per epoch that uses it, a wordless one never."""
     mixed = mix_sources(with_domain(docs.select(*DOCUMENT_COLUMNS)), MIXTURE)
     return mixed.select(*DOCUMENT_COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row as many different SentencePiece encodings as the mixture has epochs."""
+    """Give every row a different encoding for each epoch, or one empty one if it has no text."""
     return sample_encodings(docs, read_vocabulary(), samples=MIXTURE.max_epochs)
 
 

@@ -14,7 +14,7 @@ import corpus_pipeline
 from tallymark.jobs import sql_for
 from tallymark.llm import queries
 from tallymark.llm.frames import read_corpus_table, settle
-from tests.llm.corpus import DOCUMENTS, cluttered, prose, words, write_corpus
+from tests.llm.corpus import DOCUMENTS, cluttered, documents, prose, words, write_corpus
 from tests.support import assert_same_rows, by_key, sample_dir, values
 
 needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer")
@@ -49,6 +49,22 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert Counter(values(encoded.where("round_trip"), "doc_id")) == uses + uses
 
 
+@needs_tokenizer
+@pytest.mark.parametrize(
+    ("stage", "expected"),
+    [
+        (corpus_pipeline.drop_near_duplicates, {1: 1, 2: 1, 3: 1}),
+        (corpus_pipeline.redact_secrets, {1: 1, 2: 1, 3: 2, None: 1}),
+        (corpus_pipeline.mix_to_target_weights, {3: 2, None: 2}),
+        (corpus_pipeline.encode_pieces, {1: 1, 2: 1, 3: 4, None: 2}),
+    ],
+)
+def test_a_later_stage_takes_odd_rows_on_its_own(spark, stage, expected):
+    long = (3, prose(random.Random(2), 60_000), "en", "src0")
+    docs = cluttered(documents(spark, [(1, None), (2, ""), long, long, (None, "no id")]))
+    assert Counter(values(stage(spark, docs, "unused"), "doc_id")) == expected
+
+
 @needs_tokenizer
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()
