@@ -49,7 +49,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def store_buckets(spark: SparkSession) -> int:
     """Into how many buckets a store clusters a table. A merge rewrites whole buckets."""
-    return int(spark.conf.get(STORE_BUCKETS, None) or shuffle_partitions(spark))
+    return int(spark.conf.get(STORE_BUCKETS, None) or spark.sparkContext.defaultParallelism)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
