@@ -32,6 +32,11 @@ def positions_of(lengths: np.ndarray) -> np.ndarray:
     return np.arange(borders[-1]) - np.repeat(borders[:-1], lengths)
 
 
+def items_of(lengths: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Where the items of the ``chosen`` sequences lie, in the order of the choice."""
+    return np.repeat(borders_of(lengths)[chosen], lengths[chosen]) + positions_of(lengths[chosen])
+
+
 def run_starts(ordered: np.ndarray) -> np.ndarray:
     """Whether each item differs from the one before it."""
     starts = np.ones(len(ordered), bool)

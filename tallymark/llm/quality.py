@@ -4,6 +4,10 @@ A document is a bag of passages, and only the bag has a label. Every passage is
 attention layer weighs the passages, and a logistic unit scores their weighted mean (Ilse et al.,
 "Attention-based Deep Multiple Instance Learning", 2018). So the model learns by itself which
 passages decide, such as one spammy stretch in a long page.
+
+The encoder sees how a passage is written, as shares of characters and of repeated words, and what
+it says, through a weight per word that is learnt with the rest. Those weights are penalised more
+than the others, so wording counts mainly where style cannot explain the labels.
 """
 
 from __future__ import annotations
@@ -16,7 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.llm.arrays import GOLDEN_GAMMA, borders_of, mix, owners_of, positions_of, run_starts
+from tallymark.llm.arrays import (
+    GOLDEN_GAMMA,
+    borders_of,
+    items_of,
+    mix,
+    owners_of,
+    positions_of,
+    run_starts,
+)
 from tallymark.llm.batches import blocks, map_texts, utf8
 from tallymark.llm.training import Weights, labelled_sample, minimise, sigmoid
 from tallymark.llm.words import split_words
@@ -27,6 +39,8 @@ ATTENTION_UNITS = 8
 TRAINING_STEPS = 600
 BAGS_PER_STEP = 128
 WEIGHT_DECAY = 1e-4
+LEXICON_SLOTS = 1 << 16
+LEXICON_DECAY = 1e-3
 
 # The kinds of character whose shares describe a passage. Small and accented letters make up the
 # rest, so that the features say how a text is written and not in which language.
@@ -46,10 +60,20 @@ FEATURES = len(CHARACTER_KINDS) + 7
 
 
 class Bags(NamedTuple):
-    """One row of features per passage, and the number of passages in each document."""
+    """Documents with ``sizes`` passages each.
+
+    A passage has a row of style ``features``, and ``lengths`` words as lexicon ``slots``.
+    """
 
-    features: np.ndarray
     sizes: np.ndarray
+    features: np.ndarray
+    lengths: np.ndarray
+    slots: np.ndarray
+
+    def take(self, documents: np.ndarray) -> Bags:
+        passages = items_of(self.sizes, documents)
+        slots = self.slots[items_of(self.lengths, passages)]
+        return Bags(self.sizes[documents], self.features[passages], self.lengths[passages], slots)
 
 
 def fit_quality_model(
@@ -71,14 +95,14 @@ def fit_quality_model(
     parts = [passage_features(texts[block]) for block in blocks(texts)]
     if not any(part.sizes.any() for part in parts):
         return start
-    features, sizes = (np.concatenate(columns) for columns in zip(*parts))
-    firsts, usable = borders_of(sizes), np.flatnonzero(sizes)
+    bags = Bags(*map(np.concatenate, zip(*parts)))
+    usable = np.flatnonzero(bags.sizes)
+    decay = dict.fromkeys(start, WEIGHT_DECAY) | {"lexicon": LEXICON_DECAY}
 
     def batch_gradient(weights: Weights) -> Weights:
         chosen = random.choice(usable, BAGS_PER_STEP)
-        rows = np.repeat(firsts[chosen], sizes[chosen]) + positions_of(sizes[chosen])
-        slopes = log_loss_gradient(weights, Bags(features[rows], sizes[chosen]), targets[chosen])
-        return {name: slope + WEIGHT_DECAY * weights[name] for name, slope in slopes.items()}
+        slopes = log_loss_gradient(weights, bags.take(chosen), targets[chosen])
+        return {name: slope + decay[name] * weights[name] for name, slope in slopes.items()}
 
     return minimise(batch_gradient, start, TRAINING_STEPS, rate=0.03)
 
@@ -92,9 +116,9 @@ def score_quality(docs: DataFrame, model: Weights, threshold: float = 0.3) -> Da
     """
 
     def score(texts: pa.Array) -> pa.Array:
-        features, sizes = passage_features(texts)
-        scores = np.zeros(len(texts))
-        scores[sizes > 0] = forward(model, Bags(features, sizes[sizes > 0])).scores
+        bags, scores = passage_features(texts), np.zeros(len(texts))
+        has_words = bags.sizes > 0
+        scores[has_words] = forward(model, bags._replace(sizes=bags.sizes[has_words])).scores
         return pa.array(scores)
 
     scored = docs.withColumn("score", map_texts(score, "double"))
@@ -102,12 +126,12 @@ def score_quality(docs: DataFrame, model: Weights, threshold: float = 0.3) -> Da
 
 
 def passage_features(texts: pa.Array) -> Bags:
-    """Cut each text into equal passages of at most ``PASSAGE_WORDS``, and describe their style."""
+    """Cut each text into equal passages of at most ``PASSAGE_WORDS``, and describe them."""
     words = split_words(texts)
     sizes = -(-words.counts // PASSAGE_WORDS)
-    total = int(sizes.sum())
-    if not total:
-        return Bags(np.zeros((0, FEATURES)), sizes)
+    slots = (words.hashes % LEXICON_SLOTS).astype(np.int32)
+    if not sizes.any():
+        return Bags(sizes, np.zeros((0, FEATURES)), np.zeros(0, np.int64), slots)
     text = owners_of(words.counts)
     nth = positions_of(words.counts) * sizes[text] // words.counts[text]
     passage = borders_of(sizes)[text] + nth
@@ -134,7 +158,7 @@ def passage_features(texts: pa.Array) -> Bags:
         )
     )
     # The root spreads out small shares, which is where most of the differences lie.
-    return Bags(3 * np.sqrt(shares) - 1, sizes)
+    return Bags(sizes, 3 * np.sqrt(shares) - 1, word_counts, slots)
 
 
 def _character_shares(texts: pa.Array, starts: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -158,7 +182,8 @@ def initial_weights(random: np.random.Generator) -> Weights:
         return random.normal(0, inputs**-0.5, (inputs, *outputs))
 
     return {
-        "encoder": layer(FEATURES, HIDDEN_UNITS),
+        "lexicon": np.zeros(LEXICON_SLOTS),
+        "encoder": layer(FEATURES + 1, HIDDEN_UNITS),
         "encoder_bias": np.zeros(HIDDEN_UNITS),
         "signal": layer(HIDDEN_UNITS, ATTENTION_UNITS),
         "gate": layer(HIDDEN_UNITS, ATTENTION_UNITS),
@@ -169,6 +194,7 @@ def initial_weights(random: np.random.Generator) -> Weights:
 
 
 class Activations(NamedTuple):
+    inputs: np.ndarray
     encoded: np.ndarray
     signal: np.ndarray
     gate: np.ndarray
@@ -180,19 +206,21 @@ class Activations(NamedTuple):
 def forward(weights: Weights, bags: Bags) -> Activations:
     """Run the network on bags that each hold at least one passage."""
     firsts, bag = borders_of(bags.sizes)[:-1], owners_of(bags.sizes)
-    encoded = np.tanh(bags.features @ weights["encoder"] + weights["encoder_bias"])
+    wording = np.add.reduceat(weights["lexicon"][bags.slots], borders_of(bags.lengths)[:-1])
+    inputs = np.column_stack((bags.features, wording / np.sqrt(bags.lengths)))
+    encoded = np.tanh(inputs @ weights["encoder"] + weights["encoder_bias"])
     signal, gate = np.tanh(encoded @ weights["signal"]), sigmoid(encoded @ weights["gate"])
     logits = (signal * gate) @ weights["attention"]
     attention = np.exp(logits - np.maximum.reduceat(logits, firsts)[bag])
     attention /= np.add.reduceat(attention, firsts)[bag]
     pooled = np.add.reduceat(attention[:, None] * encoded, firsts)
     scores = sigmoid(pooled @ weights["output"] + weights["output_bias"])
-    return Activations(encoded, signal, gate, attention, pooled, scores)
+    return Activations(inputs, encoded, signal, gate, attention, pooled, scores)
 
 
 def log_loss_gradient(weights: Weights, bags: Bags, targets: np.ndarray) -> Weights:
     """The gradient of the bags' mean cross-entropy, by backpropagation."""
-    encoded, signal, gate, attention, pooled, scores = forward(weights, bags)
+    inputs, encoded, signal, gate, attention, pooled, scores = forward(weights, bags)
     bag = owners_of(bags.sizes)
     error = (scores - targets) / len(targets)
     blame = attention * error[bag]
@@ -205,8 +233,10 @@ def log_loss_gradient(weights: Weights, bags: Bags, targets: np.ndarray) -> Weig
         + at_signal @ weights["signal"].T
         + at_gate @ weights["gate"].T
     ) * (1 - encoded**2)
+    at_wording = at_encoded @ weights["encoder"][-1] / np.sqrt(bags.lengths)
     return {
-        "encoder": bags.features.T @ at_encoded,
+        "lexicon": np.bincount(bags.slots, np.repeat(at_wording, bags.lengths), LEXICON_SLOTS),
+        "encoder": inputs.T @ at_encoded,
         "encoder_bias": at_encoded.sum(axis=0),
         "signal": encoded.T @ at_signal,
         "gate": encoded.T @ at_gate,

@@ -16,6 +16,8 @@ from tests.support import assert_same_rows, by_key, sample_dir, values
 
 # Made-up insults. The last two end like ordinary words of the corpus.
 INSULTS = ["grozzle", "snarf", "blightwad", "zugbareto", "xomiluan"]
+# Made-up sales talk, in words as long as the corpus's own.
+PITCH = "bargain discount jackpot casino voucher prizes winner coupon".split()
 
 
 def _spam(dice: random.Random) -> str:
@@ -32,6 +34,16 @@ def _page(dice: random.Random, good: bool) -> str:
     return " ".join(parts)
 
 
+def _review(dice: random.Random, good: bool) -> str:
+    """Orderly prose throughout. In a bad one, a stretch has sales talk for some of its words."""
+    pool = prose(dice, dice.randint(200, 500)).split()
+    start = dice.randrange(len(pool) - 100)
+    for at in () if good else range(start, start + 100, 4):
+        if pool[at].isalpha() and pool[at].islower() and len(pool[at]) > 3:
+            pool[at] = dice.choice(PITCH)
+    return " ".join(pool)
+
+
 def _post(dice: random.Random, toxic: bool) -> str:
     pool = prose(dice, dice.randint(20, 300)).split()
     for _ in range(2 + len(pool) // 60 if toxic else 0):
@@ -62,6 +74,13 @@ def test_unseen_pages_are_sorted_by_their_one_bad_stretch(spark, quality_model):
     assert predicted == by_key(labels, "doc_id", "label")
 
 
+def test_wording_decides_where_style_cannot(spark):
+    model = quality.fit_quality_model(*_labelled(spark, _review, 1, 400, 0.6))
+    docs, labels = _labelled(spark, _review, 2, 200, 0.6)
+    judged = quality.score_quality(docs, model).join(labels, "doc_id").toPandas()
+    assert (judged.predicted == judged.label).groupby(judged.label).mean().min() > 0.95
+
+
 def test_attention_falls_on_the_bad_stretch(quality_model):
     dice = random.Random(3)
     bags = quality.passage_features(pa.array([f"{prose(dice, 1280)} {_spam(dice)}"]))
@@ -73,7 +92,9 @@ def test_backpropagation_agrees_with_finite_differences():
     random_numbers = np.random.default_rng(0)
     shapes = quality.initial_weights(random_numbers)
     weights = {name: random_numbers.normal(0, 0.4, value.shape) for name, value in shapes.items()}
-    bags = quality.Bags(random_numbers.normal(size=(9, quality.FEATURES)), np.array([1, 5, 3]))
+    features, lengths = random_numbers.normal(size=(9, quality.FEATURES)), np.arange(1, 10)
+    slots = random_numbers.integers(20, size=lengths.sum())
+    bags = quality.Bags(np.array([1, 5, 3]), features, lengths, slots)
     targets = np.array([1.0, 0.0, 1.0])
 
     def loss(changed: dict) -> float:
