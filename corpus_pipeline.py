@@ -2,8 +2,8 @@
 
 Each stage takes all that the one before it kept. All but the last return ``doc_id``, ``text``,
 ``lang``, ``source`` and ``n_chars``, and drop any other column. Any value may be null, texts of any
-length are read whole, and an empty table passes through every stage. Repeated rows are treated
-alike, and only the second stage reduces them to one.
+length are read whole, and an empty table passes through every stage. The second stage reduces
+repeated rows to one, the last takes them for uses of one document, and the others treat them alike.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallymark.llm.frames import read_corpus_table, settle
 from tallymark.llm.mixing import mix_sources
 from tallymark.llm.ngram_join import jaccard_components
-from tallymark.llm.piece_sampling import read_vocabulary, sample_encodings
+from tallymark.llm.piece_sampling import encode_uses, read_vocabulary
 from tallymark.llm.quality import score_quality
 from tallymark.llm.queries import MIXTURE, quality_model, with_domain
 from tallymark.llm.secret_scan import rank_words, scan_secrets
@@ -51,8 +51,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a different encoding for each epoch, or one empty one if it has no text."""
-    return sample_encodings(docs, read_vocabulary(), samples=MIXTURE.max_epochs)
+    """Encode each use of a document once, and differently in each epoch. No text gives no ids."""
+    return encode_uses(docs, read_vocabulary(), variants=MIXTURE.max_epochs)
 
 
 STAGES = [

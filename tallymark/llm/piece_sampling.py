@@ -8,7 +8,8 @@ task gives the same ids however the rows are partitioned.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -48,20 +49,33 @@ def sample_encodings(
     with the same ``doc_id``, null included, share their noise, so repeated rows are encoded alike.
     An empty table stays empty, and other columns are ignored.
     """
-    if samples < 1:
-        raise ValueError("At least one segmentation must be drawn.")
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+    _check_samples(samples)
+    encode = partial(encode_block, samples=samples, alpha=alpha)
+    return _over_blocks(_seeded(docs, seed), vocabulary, encode, ENCODINGS)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch["text"]):
-                yield encode_block(batch[block], Vocabulary(*shared.value), samples, alpha)
 
-    key = F.col("doc_id").cast("long")
-    keyed = docs.select(
-        key.alias("doc_id"), F.xxhash64(F.lit(seed), key).alias("seed"), whole_text().alias("text")
-    )
-    return keyed.mapInArrow(encode, ENCODINGS)
+def encode_uses(
+    docs: DataFrame, vocabulary: Vocabulary, variants: int = 2, *, alpha: float = 0.5, seed: int = 0
+) -> DataFrame:
+    """Encode a mixture so that each use of a document has a segmentation of its own.
+
+    Rows equal in ``doc_id`` and text are the uses of one document. It gets as many different
+    segmentations, but at most ``variants`` and at most all that it has. The added column ``uses``
+    shares the rows out evenly among them, so its sum is the number of input rows. All else is as
+    in ``sample_encodings``.
+    """
+    _check_samples(variants)
+
+    def encode(block: pa.RecordBatch, pieces: Vocabulary) -> pa.RecordBatch:
+        uses = block["count"].to_numpy()
+        encoded = encode_block(block, pieces, np.minimum(uses, variants), alpha)
+        sample = encoded["sample"].to_numpy()
+        text = np.cumsum(sample == 0) - 1
+        each, spare = np.divmod(uses, np.bincount(text))
+        return encoded.append_column("uses", pa.array(each[text] + (sample < spare[text])))
+
+    counted = _seeded(docs, seed).groupBy("doc_id", "seed", "text").count()
+    return _over_blocks(counted, vocabulary, encode, f"{ENCODINGS}, uses long")
 
 
 def decode_ids(encodings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -81,15 +95,16 @@ def decode_ids(encodings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def encode_block(
-    block: pa.RecordBatch, vocabulary: Vocabulary, samples: int, alpha: float
+    block: pa.RecordBatch, vocabulary: Vocabulary, samples: int | np.ndarray, alpha: float
 ) -> pa.RecordBatch:
-    """Encode rows of ``doc_id``, ``seed`` and ``text``."""
+    """Encode rows of ``doc_id``, ``seed`` and ``text``. ``samples`` may differ by row."""
     seeds = block["seed"].to_numpy().view(np.uint64)
     lattice = Lattice(vocabulary, block["text"], alpha)
-    draws = [lattice.draw_paths(mix(seeds + np.uint64(number))) for number in range(samples)]
+    wanted = np.broadcast_to(samples, len(block))
+    draws = [lattice.draw_paths(mix(seeds + np.uint64(number))) for number in range(wanted.max())]
     found = []
     for text, seed in enumerate(seeds.tolist()):
-        paths, threshold = PathSearch(lattice, text, seed).best_paths(draws)
+        paths, threshold = PathSearch(lattice, text, seed).best_paths(draws[: wanted[text]])
         for number, (edges, log_probs) in enumerate(paths):
             log_prob = float(log_probs[-1])
             pieces = lattice.piece.take(edges)
@@ -110,3 +125,31 @@ def encode_block(
             "round_trip": pc.equal(spell(vocabulary, ids), sources["text"].cast(pa.binary())),
         }
     )
+
+
+def _check_samples(samples: int) -> None:
+    if samples < 1:
+        raise ValueError("At least one segmentation must be drawn.")
+
+
+def _seeded(docs: DataFrame, seed: int) -> DataFrame:
+    key = F.col("doc_id").cast("long")
+    return docs.select(
+        key.alias("doc_id"), F.xxhash64(F.lit(seed), key).alias("seed"), whole_text().alias("text")
+    )
+
+
+def _over_blocks(
+    rows: DataFrame,
+    vocabulary: Vocabulary,
+    encode: Callable[[pa.RecordBatch, Vocabulary], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+
+    def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                yield encode(batch[block], Vocabulary(*shared.value))
+
+    return rows.mapInArrow(encode_all, schema)

@@ -12,9 +12,9 @@ import pytest
 import sentencepiece
 
 from tallymark.llm import piece_sampling
-from tallymark.llm.piece_sampling import decode_ids, encode_block, sample_encodings
+from tallymark.llm.piece_sampling import decode_ids, encode_block, encode_uses, sample_encodings
 from tests.llm.corpus import cluttered, documents, prose
-from tests.support import values
+from tests.support import assert_same_rows, values
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer")
 
@@ -104,6 +104,21 @@ def test_odd_rows(spark, vocabulary):
     assert sample_encodings(documents(spark, []), vocabulary).isEmpty()
 
 
+def test_the_uses_of_a_document_are_shared_out_among_its_segmentations(spark, vocabulary):
+    text = prose(random.Random(4), 40)
+    rows = [(1, text), *[(2, text)] * 2, *[(None, text)] * 1001, (4, None), (4, ""), (4, "")]
+    encoded = encode_uses(cluttered(documents(spark, rows)).repartition(5), vocabulary, 3)
+    assert Counter(values(encoded, "doc_id", "sample", "uses")) == Counter(
+        [(1, 0, 1), (2, 0, 1), (2, 1, 1), (None, 0, 334), (None, 1, 334), (None, 2, 333), (4, 0, 3)]
+    )
+    for count in (1, 2):
+        alone = sample_encodings(documents(spark, [(count, text)]), vocabulary, count)
+        shared_out = encoded.where(f"doc_id = {count}").drop("uses")
+        assert values(shared_out, "ids") == values(alone, "ids")
+        assert_same_rows(shared_out.drop("ids"), alone.drop("ids"))
+    assert encode_uses(documents(spark, []), vocabulary).isEmpty()
+
+
 def test_decoding_odd_ids(spark, vocabulary):
     letter, stray = (int(vocabulary.byte_ids[byte]) for byte in (0x41, 0xFF))
     lists = [(None,), ([],), ([1, letter, None, -5, 10**6, 2],), ([stray],)]

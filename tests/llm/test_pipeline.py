@@ -46,7 +46,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert by_key(redacted, "doc_id", "text", "n_chars") == texts | {300: (masked, len(masked))}
     uses = Counter(values(mixed, "doc_id"))
     assert [uses[n] for n in range(3)] == [2, 2, 2] and uses.keys() < texts.keys()
-    assert Counter(values(encoded.where("round_trip"), "doc_id")) == uses + uses
+    assert Counter(values(encoded.where("round_trip AND uses = 1"), "doc_id")) == uses
+    assert encoded.count() == encoded.select("ids").distinct().count() == uses.total()
 
 
 @needs_tokenizer
@@ -56,7 +57,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         (corpus_pipeline.drop_near_duplicates, {1: 1, 2: 1, 3: 1}),
         (corpus_pipeline.redact_secrets, {1: 1, 2: 1, 3: 2, None: 1}),
         (corpus_pipeline.mix_to_target_weights, {3: 2, None: 2}),
-        (corpus_pipeline.encode_pieces, {1: 1, 2: 1, 3: 4, None: 2}),
+        (corpus_pipeline.encode_pieces, {1: 1, 2: 1, 3: 2, None: 1}),
     ],
 )
 def test_a_later_stage_takes_odd_rows_on_its_own(spark, stage, expected):
