@@ -5,7 +5,8 @@ to 1. Sorting all rows by that fractional rank interleaves the sources in propor
 of the order, and therefore any shard, matches the whole.
 
 No source is ranked in one task. Both orders are cut into bins of near equal size, and a row's rank
-is the number of rows in earlier bins plus its place in its own.
+is the number of rows in earlier bins plus its place in its own. The seat that belongs to each place
+follows from the bins' counts alone, so the texts are shuffled only once, to meet their seats.
 """
 
 from __future__ import annotations
@@ -47,22 +48,18 @@ def interleave_shards(
         F.xxhash64(F.lit(seed), source).alias("stratum"),
         F.xxhash64(F.lit(seed), *key).alias("ticket"),
     ).withColumn("bin", F.floor(unit_interval(F.col("ticket")) * bins))
-    source_bins = settle(_bin_offsets(rows, "stratum"))
-
-    # Fractional ranks follow from the counts alone, so their bins need no pass over the texts.
-    ranks = F.explode(F.sequence("offset", F.col("offset") + F.col("count") - 1))
-    all_ranks = source_bins.repartition(bins // BINS_PER_PARTITION, "stratum", "bin").select(
-        "stratum", "total", ranks.alias("rank")
-    )
-    corpus_bins = settle(_bin_offsets(_spread(all_ranks, bins)))
+    seats = _seats(settle(_bin_offsets(rows, "bin", "stratum")), shards, bins)
 
+    # A join on the place would shuffle the texts again. Sorting puts each row before its seat.
+    in_bin, rows_first = Window.partitionBy("stratum", "bin"), F.asc_nulls_last("ticket")
     values = F.xxhash64(*[F.col("row")[name].cast("string") for name in docs.columns])
-    in_source = _ranked(rows, source_bins, ["stratum", "bin"], ["ticket", values])
-    in_corpus = _ranked(_spread(in_source, bins), corpus_bins, ["bin"], ["fraction", "stratum"])
-    cut = in_corpus.withColumn("shard", F.expr(f"rank * {shards} div total"))
-    first_rank = F.expr(f"(shard * total + {shards - 1}) div {shards}")
-    return cut.select(
-        "row.*", F.col("shard").cast("int"), (F.col("rank") - first_rank).alias("slot")
+    place = F.row_number().over(in_bin.orderBy(rows_first, values))
+    return (
+        rows.unionByName(seats, allowMissingColumns=True)
+        .withColumn("place", F.coalesce("place", place))
+        .withColumn("seat", F.lead("seat").over(in_bin.orderBy("place", rows_first)))
+        .where(F.col("ticket").isNotNull())
+        .select("row.*", "seat.*")
     )
 
 
@@ -72,24 +69,31 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _bin_offsets(rows: DataFrame, *group: str) -> DataFrame:
+def _seats(source_bins: DataFrame, shards: int, bins: int) -> DataFrame:
+    """For each ``place`` (from 1) in each source's bin, its shard and slot as ``seat``."""
+    # A seeded phase per source keeps small sources from bunching.
+    phase = unit_interval(F.col("stratum"))
+    fraction = (F.col("offset") + F.col("place") - 1 + phase) / F.col("total")
+    places = (
+        source_bins.repartition(bins // BINS_PER_PARTITION, "stratum", "bin")
+        .withColumn("place", F.explode(F.sequence(F.lit(1), "count")))
+        .select("stratum", "bin", "place", fraction.alias("fraction"))
+        .withColumn("corpus_bin", F.floor(F.col("fraction") * bins))
+    )
+    in_order = Window.partitionBy("corpus_bin").orderBy("fraction", "stratum")
+    slot = F.expr(f"rank - (shard * total + {shards - 1}) div {shards}")
+    seat = F.struct(F.col("shard").cast("int").alias("shard"), slot.alias("slot"))
+    return (
+        places.join(settle(_bin_offsets(places, "corpus_bin")), "corpus_bin")
+        .withColumn("rank", F.col("offset") + F.row_number().over(in_order) - 1)
+        .withColumn("shard", F.expr(f"rank * {shards} div total"))
+        .select("stratum", "bin", "place", seat.alias("seat"))
+    )
+
+
+def _bin_offsets(rows: DataFrame, bin_column: str, *group: str) -> DataFrame:
     """Per group and bin: its ``count``, the rows in earlier bins and the group's ``total``."""
     whole = Window.partitionBy(*group)
-    counts = rows.groupBy(*group, "bin").count()
-    offset = F.sum("count").over(whole.orderBy("bin")) - F.col("count")
+    counts = rows.groupBy(*group, bin_column).count()
+    offset = F.sum("count").over(whole.orderBy(bin_column)) - F.col("count")
     return counts.withColumns({"offset": offset, "total": F.sum("count").over(whole)})
-
-
-def _ranked(
-    rows: DataFrame, offsets: DataFrame, on: list[str], order: list[str | Column]
-) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*on).orderBy(*order))
-    ranked = rows.join(offsets.drop("count"), on).withColumn("rank", F.col("offset") + place - 1)
-    return ranked.drop("offset")
-
-
-def _spread(ranked: DataFrame, bins: int) -> DataFrame:
-    """Replace ranks by fractions. A seeded phase per source keeps small sources from bunching."""
-    fraction = (F.col("rank") + unit_interval(F.col("stratum"))) / F.col("total")
-    spread = ranked.withColumns({"fraction": fraction, "bin": F.floor(fraction * bins)})
-    return spread.drop("rank", "total")

@@ -110,6 +110,12 @@ def test_sharding_is_native_and_independent_of_the_partition_count(spark, docs,
         assert_same_rows(interleave_shards(docs, 8), sharded)
 
 
+def test_sharding_shuffles_the_texts_once(docs, capsys):
+    interleave_shards(docs, 8).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("row#" in columns or "text#" in columns for columns in shuffled) == 1
+
+
 def test_written_shards_hold_their_rows_in_slot_order(docs, tmp_path):
     sharded = interleave_shards(docs, 3)
     write_shards(sharded, str(tmp_path / "out"))
