@@ -28,12 +28,14 @@ from tallymark.llm.training import labelled_sample, sigmoid
 from tallymark.llm.words import hash_words, split_words
 
 WINDOW_CODES = 48
-STEM_BYTES = 5
+STEM_BYTES = (4, 7)
 SHARED_CODES = 128
 MAX_TYPICAL_CODES = 4096
 MAX_COUNT_PER_TEXT = 3
 MIN_RATE_RATIO = 12
+# G statistics that a neutral code reaches by chance about once in 100,000 and once in 1,000.
 MIN_SURPRISE = 20
+WEAK_SURPRISE = 11
 CALIBRATION_FOLDS = 5
 THRESHOLDS = range(2, 13)
 RIDGE = 0.02
@@ -111,17 +113,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
 
 
 def encode_words(texts: pa.Array) -> list[np.ndarray]:
-    """Per text, an 8-byte code for each word and before it one for its stem, if it is longer."""
+    """Per text, an 8-byte code for each word, and before it one for each shorter stem."""
     data, borders = utf8(pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_PUNCTUATION, " "))
     letters = WORD_BYTES[data]
     words = split_words(
         pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(borders), pa.py_buffer(letters))
     )
-    has_stem = words.lengths > STEM_BYTES
-    places = borders_of(1 + has_stem)
-    codes = np.repeat(words.hashes, 1 + has_stem)
-    starts = words.starts[has_stem]
-    codes[places[:-1][has_stem]] = ~hash_words(letters, starts, np.full(len(starts), STEM_BYTES))
+    stems = np.searchsorted(STEM_BYTES, words.lengths)
+    places, codes = borders_of(stems + 1), np.repeat(words.hashes, stems + 1)
+    for nth, length in enumerate(STEM_BYTES):
+        longer = np.flatnonzero(stems > nth)
+        lengths = np.full(len(longer), length)
+        codes[places[longer] + nth] = ~hash_words(letters, words.starts[longer], lengths)
     return np.split(codes, places[borders_of(words.counts)[1:-1]])
 
 
@@ -129,27 +132,31 @@ def train_dictionaries(coded: Sequence[np.ndarray], labels: np.ndarray) -> Dicti
     """Each class's typical codes, followed by the most frequent of those typical of neither.
 
     A code is typical of a class if two of its texts have it, and it is far more frequent there
-    than in the other class, by a margin that chance does not explain (a G-test).
+    than in the other class, by a margin that chance does not explain (a G-test). A weaker margin
+    is enough if two of those texts have no code with the full one, as when a language is rare.
     """
     tallies = [np.unique(codes, return_counts=True) for codes in coded]
     if not tallies:
         return Dictionaries(*[bytes(8 * PADDING_CODES)] * 2)
     codes, slot = np.unique(np.concatenate([found for found, _ in tallies]), return_inverse=True)
     uses = np.minimum(np.concatenate([count for _, count in tallies]), MAX_COUNT_PER_TEXT)
-    label_of = np.repeat(labels, [len(found) for found, _ in tallies])
+    text_of = owners_of(np.array([len(found) for found, _ in tallies]))
     overall = np.bincount(slot, uses)
 
+    def in_two_texts(counted: np.ndarray) -> np.ndarray:
+        return np.bincount(slot[counted], minlength=len(codes)) > 1
+
     def typical_of(label: int) -> np.ndarray:
-        mine = label_of == label
+        mine = labels[text_of] == label
         own = np.bincount(slot[mine], uses[mine], len(codes))
         share = (own.sum() + 1) / (overall.sum() + 2)
         cells = (own, share), (overall - own, 1 - share)
         surprise = 2 * sum(n * np.log(np.maximum(n, 1) / (overall * p)) for n, p in cells)
-        chosen = np.flatnonzero(
-            (np.bincount(slot[mine], minlength=len(codes)) > 1)
-            & (own / share >= MIN_RATE_RATIO * (overall - own) / (1 - share))
-            & (surprise >= MIN_SURPRISE)
-        )
+        favoured = own / share >= MIN_RATE_RATIO * (overall - own) / (1 - share)
+        sure = favoured & (surprise >= MIN_SURPRISE) & in_two_texts(mine)
+        unexplained = mine & ~np.isin(text_of, text_of[sure[slot]])
+        likely = favoured & (surprise >= WEAK_SURPRISE) & in_two_texts(unexplained)
+        chosen = np.flatnonzero(sure | likely)
         return chosen[np.argsort(surprise[chosen], kind="stable")[-MAX_TYPICAL_CODES:]]
 
     typical = typical_of(0), typical_of(1)

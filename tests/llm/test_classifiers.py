@@ -123,6 +123,20 @@ def test_each_dictionary_compresses_its_own_kind_better():
     assert savings[0] < -5 and savings[1] > 5 and savings[2] == 0
 
 
+def test_the_forms_of_a_word_share_the_codes_of_their_stems():
+    forms = ["blightwad", "blightwads", "blighter", "blip"]
+    word, *others = (set(codes.tolist()) for codes in toxicity.encode_words(pa.array(forms)))
+    assert [len(word & other) for other in others] == [2, 1, 0]
+
+
+def test_a_rare_word_is_learnt_only_from_texts_that_nothing_else_explains():
+    toxic = ["we go zug"] * 12 + ["zug go cat"] * 3 + ["we go xom"] * 3
+    coded = toxicity.encode_words(pa.array(["we go on"] * 162 + toxic))
+    dictionaries = toxicity.train_dictionaries(coded, np.repeat([0, 1], [162, len(toxic)]))
+    ordinary, insulting = (set(np.frombuffer(content, np.uint64)) for content in dictionaries)
+    assert insulting - ordinary == set(toxicity.encode_words(pa.array(["zug xom"]))[0])
+
+
 def test_odd_rows(spark, quality_model, toxicity_model):
     dice = random.Random(5)
     short, long = prose(dice, 200), prose(dice, 400_000)
