@@ -23,6 +23,8 @@ from tallymark.llm.gumbel_search import PathSearch, log_inclusion
 from tallymark.llm.piece_lattice import Lattice, Vocabulary, load_vocabulary, spell
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+# A lattice takes some eighty times the memory of its texts, so its blocks are kept small.
+LATTICE_TEXT_BYTES = 512 << 10
 ENCODINGS = (
     "doc_id long, sample int, ids array<int>, n_tokens int, log_prob double, log_inclusion double,"
     " round_trip boolean"
@@ -149,7 +151,7 @@ def _over_blocks(
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], LATTICE_TEXT_BYTES):
                 yield encode(batch[block], Vocabulary(*shared.value))
 
     return rows.mapInArrow(encode_all, schema)
