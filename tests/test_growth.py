@@ -24,6 +24,7 @@ AS_IF_LARGE = {
 # How many rows a job may shuffle for each stored score.
 SHUFFLES = {
     "stream_assignment_stats": 0.5,
+    "stream_live_grades": 3.5,
 }
 
 
