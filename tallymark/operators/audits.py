@@ -5,12 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymark import settings
 from tallymark.book import Book
 from tallymark.functions.parsing import out_of_range
 from tallymark.model import FLAT, FLAT_ASSIGNMENTS, FLAT_SCORES, FULL_WEIGHT
+from tallymark.operators.entries import with_cap
 from tallymark.operators.frames import explode_rules, flag_matches, union_all
 from tallymark.operators.gate import gate_failures
 from tallymark.operators.repeats import natural_key
+from tallymark.sources.key_filter import KeyFilter
+from tallymark.sources.scratch import materialize
+
+
+def _split_off_sound_scores(book: Book) -> tuple[DataFrame, Book]:
+    """Scores that are known to meet every strict rule, and the book with all the others.
+
+    Joining every score to tables that cannot be broadcast would shuffle it twice. Instead, what the
+    scores state is checked once per assignment and enrollment, and only the doubtful are left.
+    """
+    scores = book.scores
+    if book.enrollments.count() <= settings.max_broadcast_keys(scores.sparkSession):
+        return scores.limit(0), book
+
+    work, member = ["assignment_id", "course_id"], ["student_id", "course_id"]
+    highest = with_cap(scores.groupBy(*work).agg(F.max("score").alias("score")), book.assignments)
+    misfits = highest.where(F.isnull("max_points") | (F.col("score") > F.col("max_points")))
+    strays = scores.select(*member).distinct().join(book.enrollments, member, "left_anti")
+    misfit, stray = KeyFilter(materialize(misfits.select(*work))), KeyFilter(materialize(strays))
+    fitting = misfit.others(scores)
+    doubtful = misfit.candidates(scores).union(stray.candidates(fitting))
+    return stray.others(fitting), book.replace(scores=doubtful)
 
 
 def _scores_in_context(book: Book) -> DataFrame:
@@ -68,7 +92,9 @@ def migrate_scores(book: Book) -> DataFrame:
         .when(F.col("stated_course") != F.col("course_id"), "corrected")
         .otherwise("kept")
     )
-    return _scores_in_context(book).select(*book.scores.columns, outcome.alias("outcome"))
+    sound, doubtful = _split_off_sound_scores(book)
+    judged = _scores_in_context(doubtful).select(*book.scores.columns, outcome.alias("outcome"))
+    return sound.withColumn("outcome", F.lit("kept")).unionByName(judged)
 
 
 def _flat_score_rules(rows: DataFrame, book: Book) -> DataFrame:

@@ -25,6 +25,7 @@ AS_IF_LARGE = {
 SHUFFLES = {
     "stream_assignment_stats": 0.5,
     "stream_live_grades": 3.5,
+    "enforce_school_profiles": 8,
 }
 
 
