@@ -73,7 +73,8 @@ def _score_violations(book: Book) -> DataFrame:
     detail = F.coalesce(
         *[F.when(F.col("rule") == rule, F.format_string(*text)) for rule, text in wordings.items()]
     )
-    broken = explode_rules(_scores_in_context(book), rules)
+    _, doubtful = _split_off_sound_scores(book)
+    broken = explode_rules(_scores_in_context(doubtful), rules)
     return _violations(broken, "scores", "score_id", detail.alias("detail"))
 
 

@@ -26,6 +26,7 @@ SHUFFLES = {
     "stream_assignment_stats": 0.5,
     "stream_live_grades": 3.5,
     "enforce_school_profiles": 8,
+    "apply_queues_and_regrade": 5,
 }
 
 
