@@ -27,6 +27,7 @@ SHUFFLES = {
     "stream_live_grades": 3.5,
     "enforce_school_profiles": 8,
     "apply_queues_and_regrade": 5,
+    "stream_score_upserts": 0.5,
 }
 
 
