@@ -6,12 +6,13 @@ from datetime import date
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymark import settings
 from tallymark.jobs import all_jobs
 from tallymark.sources.key_filter import KeyFilter, unmatched
 from tests.examples import entry
-from tests.support import assert_matches_sql, assert_same_rows, configured, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, configured, values, write_tables
 
 STUDENTS, COURSES, WORK = 200, 4, 50
 SCORES = STUDENTS * COURSES * WORK
@@ -84,3 +85,16 @@ def test_a_key_filter_of_any_size_loses_no_row(spark, limit):
     expected = rows.join(keys, "key", "left_anti")
     assert_same_rows(unmoved.unionByName(moved).select(*expected.columns), expected)
     assert candidates.where("key < 150 OR key IS NULL").count() == 300
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "grade_progress",
+    ],
+)
+def test_a_task_takes_a_bounded_number_of_scores(large, full_school, name):
+    result = all_jobs()[name](large, full_school)
+    sizes = values(result.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(sizes) / sum(sizes) * SCORES < 2 * AS_IF_LARGE[settings.TASK_ROWS]
+    assert_matches_sql(result, name, full_school)
