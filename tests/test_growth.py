@@ -6,11 +6,13 @@ from datetime import date
 from itertools import product
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tallymark import settings
+from tallymark import Store, settings
 from tallymark.jobs import all_jobs
 from tallymark.sources.key_filter import KeyFilter, unmatched
+from tallymark.sources.writing import OPEN_FILES
 from tests.examples import entry
 from tests.support import assert_matches_sql, assert_same_rows, configured, values, write_tables
 
@@ -29,6 +31,7 @@ SHUFFLES = {
     "enforce_school_profiles": 8,
     "apply_queues_and_regrade": 5,
     "stream_score_upserts": 0.5,
+    "migrate_scores_to_strict": 0.5,
 }
 
 
@@ -98,3 +101,19 @@ def test_a_task_takes_a_bounded_number_of_scores(large, full_school, name):
     sizes = values(result.groupBy(F.spark_partition_id()).count(), "count")
     assert max(sizes) / sum(sizes) * SCORES < 2 * AS_IF_LARGE[settings.TASK_ROWS]
     assert_matches_sql(result, name, full_school)
+
+
+@pytest.mark.parametrize("chosen", [{}, {OPEN_FILES: "3"}])
+def test_sifting_keeps_its_files_open_and_the_session_as_it_was(spark, monkeypatch, chosen):
+    open_files, save = [], DataFrameWriter.save
+
+    def recording(*arguments, **options):
+        open_files.append(spark.conf.get(OPEN_FILES))
+        save(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", recording)
+    with configured(spark, chosen), Store(spark).transaction("sift") as tx:
+        assert tx.sift("numbers", spark.range(9), F.col("id") < 4).result().count() == 9
+        assert spark.conf.get(OPEN_FILES, None) == chosen.get(OPEN_FILES)
+    assert open_files == [chosen.get(OPEN_FILES, "16")]
+    assert tx.store.read("numbers").count() == 4
