@@ -32,6 +32,7 @@ SHUFFLES = {
     "apply_queues_and_regrade": 5,
     "stream_score_upserts": 0.5,
     "migrate_scores_to_strict": 0.5,
+    "regrade_changed_students": 3,
 }
 
 
