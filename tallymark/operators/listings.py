@@ -8,16 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.book import Book
-from tallymark.functions.amounts import rounded_mean
+from tallymark.functions.amounts import int_div, rounded_mean
 from tallymark.functions.text import folded
 from tallymark.model import POINTS, STRICT, Table
 from tallymark.operators.frames import union_all
 from tallymark.operators.grading import GRADE_KEY
 from tallymark.operators.ordering import Crowding, group_size, over_groups, position
 from tallymark.operators.repeats import with_first_holder
-from tallymark.operators.skew import fan_out_numbered, join_summary
+from tallymark.operators.skew import fan_out_numbered, join_summary, spread
 from tallymark.sources.scratch import materialize
 
+_BLOCK_COLUMNS = 32
+
 
 def row_text(table: Table) -> Column:
     """A row's values joined by bars, with nulls as empty text."""
@@ -104,17 +106,33 @@ def score_sheet(book: Book) -> DataFrame:
     """Every enrolled student against every assignment of the course, with the score or null.
 
     The sheet runs by name, then assignment, then student, so namesakes interleave. A cell's
-    position follows from its line and its column, and the cells are never sorted.
+    position follows from its line and its column, and the cells are never sorted. Nor are they
+    shuffled, with all their names: a line takes its scores along, a block of columns at a time.
     """
     columns = sheet_columns(book).join(
         book.categories.select("category_id", "category_name"), "category_id"
     )
-    cells = fan_out_numbered(materialize(_sheet_lines(book)), columns, "course_id", "sort_position")
+    columns = columns.withColumn("block", int_div(F.col("column_no") - 1, _BLOCK_COLUMNS))
+    columns = materialize(columns.drop("category_id", "max_points", "due_date"))
+    blocks = columns.select("course_id", "block").distinct()
+    lines = materialize(_sheet_lines(book))
+    pieces = fan_out_numbered(lines, blocks, ["course_id"], "sort_position")
+
+    piece = [*GRADE_KEY, "block"]
+    marked = book.scores.drop("course_id").join(columns, "assignment_id")
+    scored = (
+        spread(marked, book.scores.count(), *piece)
+        .groupBy(*piece)
+        .agg(F.collect_list(F.struct("column_no", "score")).alias("scores"))
+    )
+    filled = pieces.join(scored, piece, "left")
+    cells = fan_out_numbered(filled, columns, ["course_id", "block"], "sort_position")
+    own_score = F.filter("scores", lambda each: each["column_no"] == F.col("column_no"))["score"]
+
     cells_of_earlier_names = (F.col("sort_position") - F.col("namesake_no")) * F.col("cell_count")
     cells_of_earlier_columns = (F.col("column_no") - 1) * F.col("namesakes")
     place = cells_of_earlier_names + cells_of_earlier_columns + F.col("namesake_no")
-    scores = book.scores.select("student_id", "assignment_id", "score")
-    return cells.join(scores, ["student_id", "assignment_id"], "left").select(
+    return cells.withColumn("score", F.explode_outer(own_score)).select(
         "course_id",
         "course_name",
         "student_id",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from itertools import product
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymark import Store, settings
 from tallymark.jobs import all_jobs
+from tallymark.plans.reports import listings
 from tallymark.sources.key_filter import KeyFilter, unmatched
 from tallymark.sources.writing import OPEN_FILES
 from tests.examples import entry
@@ -33,6 +35,7 @@ SHUFFLES = {
     "stream_score_upserts": 0.5,
     "migrate_scores_to_strict": 0.5,
     "regrade_changed_students": 3,
+    "run_all_tasks": 7,
 }
 
 
@@ -118,3 +121,12 @@ def test_sifting_keeps_its_files_open_and_the_session_as_it_was(spark, monkeypat
         assert spark.conf.get(OPEN_FILES, None) == chosen.get(OPEN_FILES)
     assert open_files == [chosen.get(OPEN_FILES, "16")]
     assert tx.store.read("numbers").count() == 4
+
+
+def test_the_cells_of_a_score_sheet_are_never_shuffled(large, full_school, capsys):
+    sheet = listings.score_sheet(large, full_school)
+    sheet.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled
+    assert not any("first_name" in row and "assignment_name" in row for row in shuffled)
+    assert_matches_sql(sheet, "score_sheet", full_school)
