@@ -9,6 +9,7 @@ from tallymark.book import Book
 from tallymark.model import STORED_NAMES, STRICT
 from tallymark.operators.archiving import LIVE, by_place
 from tallymark.operators.frames import overlay, union_all
+from tallymark.operators.skew import spread
 from tallymark.sources import files
 from tallymark.sources.store import Store
 
@@ -52,6 +53,19 @@ def _archived_ids(live: Store) -> list[DataFrame]:
     ]
 
 
+def _lost_rows(expected: DataFrame, archived: DataFrame) -> DataFrame:
+    """The ``expected`` rows that are not ``archived``.
+
+    An anti join would be planned beneath the repartitioning, and sort far more rows in a task.
+    """
+    key = expected.columns
+    both = expected.withColumn("found", F.lit(False)).unionByName(
+        archived.withColumn("found", F.lit(True))
+    )
+    checked = spread(both, both.count(), *key).groupBy(*key).agg(F.max("found").alias("found"))
+    return checked.where(~F.col("found")).drop("found")
+
+
 def archive_past_years(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -73,7 +87,7 @@ def archive_past_years(
     expected, is_live = _row_ids(placed, F.col("place")), F.col("place") == LIVE
     archived = _archived_ids(live)
     if years:
-        lost = expected.where(~is_live).join(union_all(archived), expected.columns, "left_anti")
+        lost = _lost_rows(expected.where(~is_live), union_all(archived))
         if row := lost.first():
             raise RuntimeError(f"The {row.place} archive lacks {row.table_name} {row.row_id}.")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallymark import Store, settings
 from tallymark.jobs import all_jobs
 from tallymark.plans.reports import listings
+from tallymark.plans.runs import archive
 from tallymark.sources.key_filter import KeyFilter, unmatched
 from tallymark.sources.writing import OPEN_FILES
 from tests.examples import entry
@@ -130,3 +131,10 @@ def test_the_cells_of_a_score_sheet_are_never_shuffled(large, full_school, capsy
     assert shuffled
     assert not any("first_name" in row and "assignment_name" in row for row in shuffled)
     assert_matches_sql(sheet, "score_sheet", full_school)
+
+
+def test_an_archive_is_checked_in_as_many_tasks_as_its_rows_need(large):
+    expected = large.range(SCORES).selectExpr("'2024' AS place", "id AS row_id")
+    lost = archive._lost_rows(expected, expected.where("row_id <> 77"))
+    assert values(lost) == [("2024", 77)]
+    assert lost.rdd.getNumPartitions() >= 2 * SCORES / AS_IF_LARGE[settings.TASK_ROWS]
