@@ -13,6 +13,7 @@ from tallymark.functions.text import contains_text
 from tallymark.model import FLAT_CAP, POINTS
 from tallymark.operators.frames import flag_matches
 from tallymark.operators.grading import marks
+from tallymark.sources.key_filter import KeyFilter
 
 DEFAULT_POINTS = 2
 DEFAULT_NAME_PART = "Q"
@@ -41,10 +42,13 @@ def curved(score: Column, points: Amount, cap: Column | str = "max_points") -> C
     return F.greatest(raised, F.lit(0).cast(POINTS)).cast(POINTS)
 
 
+def _named(students: DataFrame, name_contains: str) -> DataFrame:
+    return students.where(contains_text("last_name", name_contains)).select("student_id")
+
+
 def _flag_named(scores: DataFrame, students: DataFrame, name_contains: str) -> DataFrame:
     """Add ``is_named``. The text is searched once per student, not once per score."""
-    named = students.where(contains_text("last_name", name_contains)).select("student_id")
-    return flag_matches(scores, named, "is_named")
+    return flag_matches(scores, _named(students, name_contains), "is_named")
 
 
 def _with_new_score(scores: DataFrame, book: Book, curve: Curve) -> DataFrame:
@@ -69,8 +73,17 @@ def refused_assignments(book: Book, curve: Curve) -> DataFrame:
 def apply_curve(book: Book, curve: Curve, refused: DataFrame | None = None) -> DataFrame:
     """All scores after the curve, with ``changed`` true where the value really differs.
 
-    The scores of the assignments that ``refused`` lists stay as they are.
+    The scores of the assignments that ``refused`` lists stay as they are. A curve by name passes
+    the other students' scores through without joining them to anything.
     """
+    if curve.name_contains is None:
+        return _curved_scores(book, curve, refused)
+    named = KeyFilter(_named(book.students, curve.name_contains), book.students.count())
+    changing = _curved_scores(book.replace(scores=named.candidates(book.scores)), curve, refused)
+    return named.others(book.scores).withColumn("changed", F.lit(False)).unionByName(changing)
+
+
+def _curved_scores(book: Book, curve: Curve, refused: DataFrame | None) -> DataFrame:
     scores, old, new = book.scores, F.col("score"), F.col("new_score")
     if curve.cap is None:
         scores = scores.join(book.assignments.drop("course_id"), "assignment_id")

@@ -37,6 +37,7 @@ SHUFFLES = {
     "migrate_scores_to_strict": 0.5,
     "regrade_changed_students": 3,
     "run_all_tasks": 7,
+    "flat_run_all_tasks": 6,
 }
 
 
