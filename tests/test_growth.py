@@ -100,6 +100,7 @@ def test_a_key_filter_of_any_size_loses_no_row(spark, limit):
     "name",
     [
         "grade_progress",
+        "category_averages",
     ],
 )
 def test_a_task_takes_a_bounded_number_of_scores(large, full_school, name):
