@@ -18,7 +18,7 @@ from tallymark.model import CURVE_REQUESTS, FLAT_CAP
 from tallymark.operators import curve_queue, curves
 from tallymark.operators.curves import DEFAULT_NAME_PART, DEFAULT_POINTS, Curve
 from tallymark.operators.entries import SCORE_KEY
-from tallymark.operators.frames import flag_matches, overlay
+from tallymark.operators.frames import flag_matches, overlay_stored
 from tallymark.plans.bookkeeping import log_decisions, report_counts, run_once, unhandled
 from tallymark.sources.store import Store, Transaction, read_book
 from tallymark.sources.tables import read_table
@@ -155,5 +155,5 @@ def apply_curve_requests(
     before = store.book().scores
     with store.transaction("apply_curve_requests") as tx:
         hit = write_curve_requests(tx, read_table(spark, data_dir, CURVE_REQUESTS))
-    listed = overlay(before, hit, ["score_id"]).fillna({"hits": 0, "changed": False})
+    listed = overlay_stored(before, hit, ["score_id"]).fillna({"hits": 0, "changed": False})
     return listed.select(*_SCORE_IDS, "score", "hits", "changed")

@@ -12,7 +12,7 @@ from tallymark.book import Book
 from tallymark.model import SCORE_ENTRIES, SCORES, STRICT
 from tallymark.operators import audits, entries, grading
 from tallymark.operators.entries import APPLIED_UPDATES, ENTRY_ORDER, SCORE_KEY
-from tallymark.operators.frames import overlay
+from tallymark.operators.frames import overlay_stored
 from tallymark.operators.grading import GRADE_INPUTS, GRADE_KEY
 from tallymark.operators.skew import drop_copies
 from tallymark.plans.bookkeeping import (
@@ -131,7 +131,7 @@ def upsert_scores(spark: SparkSession, data_dir: str, store_dir: str | None = No
     before = store.book().scores
     with store.transaction("upsert_scores") as tx:
         merged = merge_entries(tx, data_dir)
-    after = overlay(before, merged, ["score_id"]).fillna({"status": "unchanged"})
+    after = overlay_stored(before, merged, ["score_id"]).fillna({"status": "unchanged"})
     return after.select(*SCORE_KEY, "score_id", "score", "status")
 
 

@@ -38,6 +38,7 @@ SHUFFLES = {
     "regrade_changed_students": 3,
     "run_all_tasks": 7,
     "flat_run_all_tasks": 6,
+    "upsert_scores": 0.5,
 }
 
 
