@@ -102,6 +102,7 @@ def test_a_key_filter_of_any_size_loses_no_row(spark, limit):
     [
         "grade_progress",
         "category_averages",
+        "category_averages_after_drop",
     ],
 )
 def test_a_task_takes_a_bounded_number_of_scores(large, full_school, name):
