@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.ratios import score_ratio
 from tallymark.operators.grading import GRADE_KEY
-from tallymark.operators.skew import join_summary
+from tallymark.operators.skew import join_summary, spread
 from tallymark.sources.scratch import materialize
 
 # How many scores' worth of belief the wider mean gets at each level.
@@ -76,9 +76,13 @@ class Baseline:
             )
         )
 
-        residual = capped_ratio() - F.col("level")
+        # The join scatters a student's scores, so partial aggregates would only widen the rows.
+        residual = F.col("residual")
+        compared = scores.join(levels, "assignment_id").select(
+            *GRADE_KEY, (capped_ratio() - F.col("level")).alias("residual")
+        )
         residuals = (
-            scores.join(levels, "assignment_id")
+            spread(compared, scores.count(), *GRADE_KEY)
             .groupBy(*GRADE_KEY)
             .agg(
                 F.sum(residual).alias("total"),

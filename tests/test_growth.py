@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tallymark import Store, settings
+from tallymark import Store, read_book, settings
 from tallymark.jobs import all_jobs
+from tallymark.learning import baseline
 from tallymark.plans.reports import listings
 from tallymark.plans.runs import archive
 from tallymark.sources.key_filter import KeyFilter, unmatched
@@ -142,3 +143,12 @@ def test_an_archive_is_checked_in_as_many_tasks_as_its_rows_need(large):
     lost = archive._lost_rows(expected, expected.where("row_id <> 77"))
     assert values(lost) == [("2024", 77)]
     assert lost.rdd.getNumPartitions() >= 2 * SCORES / AS_IF_LARGE[settings.TASK_ROWS]
+
+
+def test_residuals_are_shuffled_as_one_number_each(large, full_school, monkeypatch, capsys):
+    monkeypatch.setattr(baseline, "materialize", lambda rows: rows)
+    book = read_book(large, full_school)
+    baseline.Baseline.fit(book.scores, book.assignments).residuals.explain("formatted")
+    plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    shuffled = re.findall(r": \[(.*)\]\nArguments: hashpartitioning\(course_id, student_id", plan)
+    assert shuffled == ["course_id, student_id, residual"]
