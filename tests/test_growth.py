@@ -40,6 +40,7 @@ SHUFFLES = {
     "run_all_tasks": 7,
     "flat_run_all_tasks": 6,
     "upsert_scores": 0.5,
+    "update_scores": 0.5,
 }
 
 
