@@ -87,6 +87,25 @@ def test_the_stored_scores_are_seldom_shuffled(large, full_school, name):
     assert 0 < shuffled < SHUFFLES[name] * SCORES
 
 
+@pytest.mark.parametrize("merging", [True, False])
+def test_a_large_table_in_short_splits_is_copied_without_a_shuffle(large, merging):
+    cores = large.sparkContext.defaultParallelism
+    size = cores * settings.store_buckets(large) * settings.task_rows(large)
+    store = Store(large)
+    with store.transaction("fill") as tx:
+        tx.replace("numbers", large.range(0, size, 1, 3 * cores).withColumn("new", F.lit(False)))
+    before = _rows_shuffled(large)
+    short_splits = {"spark.sql.files.maxPartitionBytes": "1m"}
+    with configured(large, short_splits), store.transaction("rewrite") as tx:
+        if merging:
+            tx.merge("numbers", large.range(5).withColumn("new", F.lit(True)), ["id"])
+        else:
+            tx.cluster("numbers", "id")
+    assert _rows_shuffled(large) - before < size / 10
+    expected = large.range(size).withColumn("new", (F.col("id") < 5) & F.lit(merging))
+    assert_same_rows(store.read("numbers"), expected)
+
+
 @pytest.mark.parametrize("limit", [0, 60, 1000])
 def test_a_key_filter_of_any_size_loses_no_row(spark, limit):
     rows = spark.range(4000).selectExpr("id", "nullif(id % 2000, 7) AS key")
