@@ -133,6 +133,18 @@ def test_a_task_takes_a_bounded_number_of_scores(large, full_school, name):
     assert_matches_sql(result, name, full_school)
 
 
+@pytest.mark.parametrize("name", ["category_averages_after_drop", "final_grades"])
+def test_scores_meet_their_assignments_unsorted_in_bounded_tasks(large, full_school, capsys, name):
+    with configured(large, {settings.TASK_ROWS: 400}):
+        result = all_jobs()[name](large, full_school)
+    result.explain()
+    plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    assert "Sort [assignment_id" not in plan
+    (width,) = set(re.findall(r"hashpartitioning\(assignment_id, (\d+)\)", plan))
+    assert SCORES / int(width) <= 8 * 400
+    assert_matches_sql(result, name, full_school)
+
+
 @pytest.mark.parametrize("chosen", [{}, {OPEN_FILES: "3"}])
 def test_sifting_keeps_its_files_open_and_the_session_as_it_was(spark, monkeypatch, chosen):
     open_files, save = [], DataFrameWriter.save

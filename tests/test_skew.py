@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallymark import settings
 from tallymark.jobs import all_jobs
 from tallymark.operators import edit_replay, ordering
-from tallymark.operators.skew import fan_out, join_summary
+from tallymark.operators.skew import fan_out, join_parents, join_summary
 from tests.support import assert_same_rows, configured, values
 
 ROWS = 30_000
@@ -94,6 +94,15 @@ def test_fanning_out_salts_the_crowded_key(spark, rows):
         assert _largest_share(salted) < 0.1
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 1000])
+def test_joining_parents_spreads_the_crowded_key(spark, rows, broadcast_keys):
+    parents = spark.range(900).selectExpr("cast(id AS int) AS key", "-id AS label")
+    with configured(spark, {settings.TASK_ROWS: 200, settings.MAX_BROADCAST_KEYS: broadcast_keys}):
+        joined = join_parents(rows, ROWS, parents, "key", spread_by="id")
+    assert_same_rows(joined, rows.join(parents, "key"))
+    assert _largest_share(joined) < 0.15
+
+
 def test_new_ids_are_consecutive_across_files(spark, rows):
     existing = spark.createDataFrame([(41,), (7,)], "new_id bigint")
     numbered = ordering.assign_ids(rows, "turn", existing, "new_id")
