@@ -76,9 +76,11 @@ def log_decisions(
 ) -> DataFrame:
     """Add to ``<queue>_log`` and ``<queue>_quarantine``; returns the requests that passed.
 
-    With ``revise_by``, a decision takes the place of an earlier one that has the same key.
+    With ``revise_by``, a decision takes the place of an earlier one that has the same key. A new
+    log has none to replace, so it is written as it comes, without being staged or shuffled.
     """
-    write = partial(tx.merge, key=revise_by) if revise_by else tx.append
+    revising = revise_by and tx.store.has(f"{queue}_log")
+    write = partial(tx.merge, key=revise_by) if revising else tx.append
     logged = write(f"{queue}_log", vetted).result()
     passed = F.col("outcome").isin(*passing)
     write(f"{queue}_quarantine", logged.where(~passed).withColumnRenamed("outcome", "rule"))

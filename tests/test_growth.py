@@ -13,12 +13,21 @@ from pyspark.sql import functions as F
 from tallymark import Store, read_book, settings
 from tallymark.jobs import all_jobs
 from tallymark.learning import baseline
+from tallymark.operators.entries import vet_updates
+from tallymark.plans.bookkeeping import log_decisions
 from tallymark.plans.reports import listings
 from tallymark.plans.runs import archive
 from tallymark.sources.key_filter import KeyFilter, unmatched
 from tallymark.sources.writing import OPEN_FILES
 from tests.examples import entry
-from tests.support import assert_matches_sql, assert_same_rows, configured, values, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    configured,
+    frame,
+    values,
+    write_tables,
+)
 
 STUDENTS, COURSES, WORK = 200, 4, 50
 SCORES = STUDENTS * COURSES * WORK
@@ -184,3 +193,30 @@ def test_residuals_are_shuffled_as_one_number_each(large, full_school, monkeypat
     plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
     shuffled = re.findall(r": \[(.*)\]\nArguments: hashpartitioning\(course_id, student_id", plan)
     assert shuffled == ["course_id, student_id, residual"]
+
+
+def test_a_new_log_is_written_without_a_shuffle_and_can_be_revised(large):
+    store = Store(large)
+
+    def decide(count: int, outcome: str) -> None:
+        vetted = large.range(count).selectExpr("id", f"if(id < 2, '{outcome}', 'accepted') outcome")
+        with store.transaction("decide") as tx:
+            log_decisions(tx, "request", vetted, revise_by=["id"])
+
+    before = _rows_shuffled(large)
+    decide(3, "late")
+    assert _rows_shuffled(large) == before
+    decide(1, "early")
+    refused = [(0, "early"), (1, "late")]
+    assert sorted(values(store.read("request_log"))) == [*refused, (2, "accepted")]
+    assert sorted(values(store.read("request_quarantine"))) == refused
+
+
+def test_queued_inserts_cost_the_corrections_no_shuffle(large, full_school):
+    cells = enumerate(product(range(1, 11), range(1, STUDENTS + 1)), start=2)
+    inserts = [entry(n, "insert", a, s, 1, 5) for n, (a, s) in cells]
+    queued = frame(large, "score_entries", [entry(1, "update", 1, 2, 1, 50), *inserts])
+    before = _rows_shuffled(large)
+    vetted = vet_updates(queued, read_book(large, full_school))
+    assert values(vetted, "entry_id", "outcome", "score_before") == [(1, "changed", 2)]
+    assert _rows_shuffled(large) - before < len(inserts) / 10
